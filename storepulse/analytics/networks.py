@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from storepulse.functions import ratings
 from storepulse.functions.text import trimmed
 from storepulse.operators import graphs, overlap
-from storepulse.operators.joins import lookup
+from storepulse.operators.joins import lookup, numbered_values
 from storepulse.operators.ordering import with_previous
 from storepulse.operators.review_log import current_versions, dated, of_apps, rated, signed
-from storepulse.scratch import materialize_measured
+from storepulse.scratch import materialize, materialize_measured
 
 
 def competitors(reviews: DataFrame, count: int = 5) -> DataFrame:
@@ -57,13 +57,16 @@ def adjusted_ratings(reviews: DataFrame, iterations: int = 10, shrinkage: float
     A score is modelled as the overall mean plus an app effect plus a user bias. The two are fitted in turns,
     each pulled toward zero as if by `shrinkage` average reviews, so a few reviews cannot make an extreme.
     """
-    pairs, overall = materialize_measured(
+    named_pairs, overall = materialize_measured(
         rated(signed(of_apps(current_versions(reviews))))
         .groupBy("app_id", "userName")
         .agg(F.count("*").alias("rows"), F.sum("score").alias("score_sum")),
         mean=F.sum("score_sum") / F.sum("rows"),
     )
     mean = F.lit(overall["mean"]).cast("double")
+    apps, users = numbered_values(named_pairs, "app_id", "app"), numbered_values(named_pairs, "userName", "user")
+    pairs = lookup(lookup(named_pairs, apps, "app_id"), users, "userName")
+    pairs = materialize(pairs.select("app", "user", "rows", "score_sum"))
 
     def fit(side: str, rows_with_offsets: DataFrame) -> DataFrame:
         residual = F.col("score_sum") - F.col("rows") * (mean + F.col("offset"))
@@ -72,12 +75,13 @@ def adjusted_ratings(reviews: DataFrame, iterations: int = 10, shrinkage: float
     def turn(side: str, other_side: str) -> Callable[[DataFrame], DataFrame]:
         return lambda offsets: fit(side, lookup(pairs, offsets, other_side, "inner"))
 
-    first_effects = fit("app_id", pairs.withColumn("offset", F.lit(0.0)))
-    turns = [turn("userName", "app_id"), turn("app_id", "userName")] * (iterations - 1)
+    first_effects = fit("app", pairs.withColumn("offset", F.lit(0.0)))
+    effects = graphs.iterate(first_effects, [turn("user", "app"), turn("app", "user")] * (iterations - 1))
     return (
-        pairs.groupBy("app_id")
+        pairs.groupBy("app")
         .agg(F.sum("rows").alias("reviews"), (F.sum("score_sum") / F.sum("rows")).alias("avg_score"))
-        .join(graphs.iterate(first_effects, turns), "app_id")
+        .join(effects, "app")
+        .join(apps, "app")
         .select("app_id", "reviews", "avg_score", (mean + F.col("offset")).alias("adjusted_score"))
     )
 
@@ -86,7 +90,7 @@ def switch_rank(reviews: DataFrame, iterations: int = 20, damping: float = 0.85)
     """PageRank of apps, where a user whose next review rates another app higher casts a vote for that app."""
     steps = dated(rated(signed(of_apps(reviews)))).select("userName", "review_at", "line_no", "app_id", "score")
     moves = (
-        with_previous(steps, ["userName"], ["review_at", "line_no"])
+        with_previous(steps, "userName", ["review_at", "line_no"])
         .where((F.col("app_id") != F.col("previous.app_id")) & (F.col("score") > F.col("previous.score")))
         .groupBy(F.col("previous.app_id").alias("source"), F.col("app_id").alias("target"))
         .agg(F.count("*").alias("weight"))

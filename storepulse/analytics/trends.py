@@ -135,7 +135,7 @@ def release_shifts(reviews: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("reviews"), F.avg("score").alias("avg_score"))
         .withColumn("numbers", F.split("version", r"\.").cast("array<int>"))
     )
-    return with_previous(releases, ["app_id"], ["numbers", "version"]).select(
+    return with_previous(releases, "app_id", ["numbers", "version"]).select(
         "app_id",
         "version",
         "reviews",
@@ -190,7 +190,7 @@ def edit_transitions(reviews: DataFrame) -> DataFrame:
     differs = (F.col("score") != F.col("previous.score")) | ~F.col("digest").eqNullSafe(F.col("previous.digest"))
     hours_since = (F.col("micros") - F.col("previous.micros")) / (timedelta(hours=1) / timedelta(microseconds=1))
     return (
-        with_previous(versions, ["reviewId"], ["micros", "line_no"])
+        with_previous(versions, "reviewId", ["micros", "line_no"])
         .where(F.col("previous").isNotNull() & differs)
         .groupBy(F.col("previous.score").alias("old_score"), F.col("score").alias("new_score"))
         .agg(

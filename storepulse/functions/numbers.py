@@ -11,8 +11,8 @@ from storepulse.functions import ColumnOrName, as_column
 from storepulse.functions.text import trimmed
 
 # Spark's cast alone would also accept "4d", "0x1p3" and "inf".
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_ABBREVIATED_COUNT = r"\A[0-9]++(?:\.[0-9]++)?[KMB]?\z"
+_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_ABBREVIATED_COUNT = r"\A\d++(?:\.\d++)?[KMB]?\z"
 _COUNT_LIMIT = float(2**63)
 
 # The suffixes of abbreviated install labels.
@@ -27,7 +27,7 @@ def finite(number: ColumnOrName) -> Column:
 
 def to_number(text: ColumnOrName) -> Column:
     """Decimal text such as `+4`, `.5` or `5e0` as a double; null for anything else."""
-    text = trimmed(text)
+    text = as_column(text)
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
@@ -39,7 +39,7 @@ def whole_part(number: ColumnOrName) -> Column:
 
 def to_count(text: ColumnOrName) -> Column:
     """Decimal text cut toward zero. Whole numbers bypass doubles, so all 64 bits stay exact."""
-    text = trimmed(text)
+    text = as_column(text)
     count = F.coalesce(text.try_cast("bigint"), whole_part(text.try_cast("double")))
     return F.when(text.rlike(_NUMBER), count)
 

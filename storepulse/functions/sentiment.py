@@ -46,8 +46,8 @@ def keyword_hits(searchable_text: ColumnOrName, keywords: Sequence[str]) -> Colu
 
 def prevailing(positive_hits: ColumnOrName, negative_hits: ColumnOrName) -> Column:
     """The sentiment with more hits; neutral on a tie."""
-    lead = F.signum(as_column(positive_hits) - as_column(negative_hits)).cast("int")
-    return F.lit([NEGATIVE, NEUTRAL, POSITIVE])[lead + 1]
+    lead = as_column(positive_hits) - as_column(negative_hits)
+    return F.when(lead > 0, POSITIVE).when(lead < 0, NEGATIVE).otherwise(NEUTRAL)
 
 
 def contradicts(sentiment: ColumnOrName, score: ColumnOrName) -> Column:

@@ -23,7 +23,7 @@ def trimmed(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty once trimmed; null for null."""
-    return trimmed(text) == ""
+    return F.ltrim(text, F.lit(WHITESPACE)) == ""
 
 
 def null_if_token(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from storepulse.functions import ColumnOrName, as_column
 from storepulse.functions.text import trimmed
 
-# The patterns decide which shapes are accepted. Spark's cast, which is much laxer about shape but does
-# not throw, then converts them and rejects impossible dates.
-_YEAR = r"\A(?!0000)\d{4}"
-_ISO_8601 = _YEAR + r"-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
-_DELIVERY_FORMS = _YEAR + r"(?:-\d\d?-\d\d?[T ]\d\d?:\d\d?:\d\d?|/\d\d?/\d\d? \d\d?:\d\d?)\z"
+# The patterns decide which shapes are accepted. Spark's cast, which is much laxer about shape, then skips
+# the outer white space, converts them and rejects impossible dates.
+_YEAR, _END = r"\A\s*+(?!0000)\d{4}", r"\s*+\z"
+_ISO_8601 = _YEAR + r"-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?" + _END
+_DELIVERY_FORMS = _YEAR + r"(?:-\d\d?-\d\d?[T ]\d\d?:\d\d?:\d\d?|/\d\d?/\d\d? \d\d?:\d\d?)" + _END
 
 
 def iso_timestamp(text: ColumnOrName) -> Column:
     """An ISO-8601 date or time as a timestamp, null if unreadable. No offset means UTC."""
-    text = trimmed(text)
+    text = as_column(text)
     return F.when(text.rlike(_ISO_8601), text.try_cast("timestamp"))
 
 
@@ -28,9 +28,10 @@ def delivery_timestamp(text: ColumnOrName, extra_formats: Sequence[str] = ()) ->
     The forms are `yyyy-M-d H:m:s`, `yyyy/M/d H:m` and `yyyy-M-dTH:m:s`; bare dates, fractions and
     offsets are refused. `extra_formats` are Spark datetime patterns to try after them, in order.
     """
-    text = trimmed(text)
-    agreed = F.when(text.rlike(_DELIVERY_FORMS), F.replace(text, F.lit("/"), F.lit("-")).try_cast("timestamp"))
-    return F.coalesce(agreed, *(F.try_to_timestamp(text, F.lit(pattern)) for pattern in extra_formats))
+    text = as_column(text)
+    with_dashes = F.replace(text, F.lit("/"), F.lit("-"))
+    agreed = F.when(text.rlike(_DELIVERY_FORMS), with_dashes.try_cast("timestamp"))
+    return F.coalesce(agreed, *(F.try_to_timestamp(trimmed(text), F.lit(form)) for form in extra_formats))
 
 
 def iso_text(time: ColumnOrName, separator: str = "T") -> Column:
@@ -47,6 +48,12 @@ def date_key(time: ColumnOrName) -> Column:
     return F.year(time) * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
 
 
+def date_of_key(key: ColumnOrName) -> Column:
+    """The day that a `date_key` stands for."""
+    key = as_column(key)
+    return F.make_date((key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+
+
 def is_weekend(time: ColumnOrName) -> Column:
     """Whether the day is a Saturday or a Sunday."""
     return F.weekday(time) >= 5

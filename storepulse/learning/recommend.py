@@ -37,7 +37,7 @@ def _affinities(likings: DataFrame, listed: DataFrame, total_liking: float) -> D
         F.struct(F.col("app_id").alias("source"), "previous.app_id", "previous.liking"),
     )
     links = materialize(
-        with_previous(likings, ["userName"], ["line_no"])
+        with_previous(likings, "userName", ["line_no"])
         .where(F.col("previous").isNotNull())
         .select(F.inline(both_ways))
         .groupBy("source", "app_id")

@@ -27,7 +27,7 @@ def star_segments(reviews: DataFrame, segments: int = 5, min_reviews: int = 10,
         return profiles.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
 
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARE_COLUMNS)))
-    clustered = KMeans(k=segments, maxIter=40, tol=1e-3, seed=seed).fit(points).transform(points)
+    clustered = KMeans(k=segments, maxIter=40, tol=1e-3, solver="row", seed=seed).fit(points).transform(points)
     centres = clustered.groupBy("prediction").agg(F.array(*map(F.avg, SHARE_COLUMNS)).alias("shares")).collect()
     centres.sort(key=lambda centre: -sum(stars * share for stars, share in zip(ratings.STARS, centre.shares)))
 

@@ -21,6 +21,9 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # Terms are hashed into this many features, so a model has one size however large the vocabulary grows.
 FEATURES = 2**15
 
+# Each iteration is a pass over the examples, and more of them barely move the held-out error.
+ITERATIONS = 10
+
 # Words in any script, and emoji, which are all that some reviews consist of.
 _TOKEN = r"\p{L}+|\p{So}"
 
@@ -59,8 +62,9 @@ class SentimentModel:
             always_neutral = SQLTransformer(statement=f"SELECT *, {SENTIMENTS.index(NEUTRAL)} AS prediction FROM __THIS__")
             return cls(PipelineModel([always_neutral]))
         label = F.array_position(F.lit(list(SENTIMENTS)), F.col("labelled")) - 1
-        classifier = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=20)
-        return cls(PipelineModel([classifier.fit(with_features(examples).withColumn("label", label))]))
+        classifier = LogisticRegression(family="multinomial", regParam=0.05, maxIter=ITERATIONS)
+        fitted = classifier.fit(with_features(examples).withColumn("label", label))
+        return cls(PipelineModel([fitted.setRawPredictionCol("").setProbabilityCol("")]))
 
     @classmethod
     def load(cls, path: str) -> "SentimentModel":
@@ -89,7 +93,7 @@ def implied_scores(reviews: DataFrame, learn_before: str, mismatch_stars: float
     if examples.isEmpty():
         predicted = to_predict.withColumn("prediction", F.lit((lowest + highest) / 2))
     else:
-        regression = LinearRegression(labelCol="score", regParam=0.01, standardization=False, maxIter=20)
+        regression = LinearRegression(labelCol="score", regParam=0.01, standardization=False, maxIter=ITERATIONS)
         predicted = regression.fit(with_features(examples)).transform(with_features(to_predict))
     is_far_off = ratings.is_valid("score") & (F.abs(F.col("score") - F.col("predicted_score")) >= mismatch_stars)
     on_scale = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))

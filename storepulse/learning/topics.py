@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from storepulse.functions import ratings
 from storepulse.functions.text import words
 from storepulse.operators.review_log import current_versions, of_apps, rated
-from storepulse.scratch import materialize
+from storepulse.scratch import materialize_measured
 
 TOPIC_MIX = "app_id string, topic int, top_words string, complaints bigint, share double"
 
+# Online LDA learns from mini-batches. Together they amount to at least this many passes over all complaints.
+_PASSES, _BATCHES, _SMALLEST_BATCH = 2, 20, 2000
+
 
 def _vocabulary(complaints: DataFrame, size: int) -> list[str]:
     """The `size` words that most complaints use. A word of a single complaint cannot be a recurring topic."""
@@ -28,20 +31,20 @@ def complaint_topics(
     An app's shares add up to 1. `complaints` counts its low-rated reviews that use a word of the vocabulary.
     """
     stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-    complaints = materialize(
+    complaints, corpus = materialize_measured(
         rated(of_apps(current_versions(reviews)))
         .where(ratings.is_low("score") & F.col("content").isNotNull())
-        .select("app_id", F.array_except(words("content"), stop_words).alias("words"))
+        .select("app_id", F.array_except(words("content"), stop_words).alias("words")),
+        size=F.count("*"),
     )
     vocabulary = _vocabulary(complaints, vocabulary_size)
     if not vocabulary:
         return reviews.sparkSession.createDataFrame([], TOPIC_MIX)
 
     documents = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(complaints)
-    lda = LDA(
-        k=topics, maxIter=10, subsamplingRate=1.0, learningOffset=1.0, optimizeDocConcentration=False, seed=seed
-    )
-    model = lda.fit(documents)
+    batch_share = min(1.0, max(_PASSES / _BATCHES, _SMALLEST_BATCH / corpus["size"]))
+    lda = LDA(k=topics, maxIter=_BATCHES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
+    model = lda.setOptimizeDocConcentration(False).fit(documents)
     top_words = [
         " ".join(vocabulary[index] for index in topic.termIndices)
         for topic in sorted(model.describeTopics(words_shown).collect())

@@ -24,6 +24,16 @@ def present(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [name for name in names if name in rows.columns]
 
 
+def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are costly to compute and that later steps filter on.
+
+    The optimizer moves a filter in front of a projection by copying the column's expression into it, so the
+    work is done once more for every use. It cannot do so to the output of a generator, here one of one row.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def with_absent_as_null(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add each of `names` that the table lacks as a column of nulls."""
     return rows.withColumns({name: F.lit(None).cast("string") for name in names if name not in rows.columns})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.text import is_blank
-from storepulse.operators.columns import null_out_tokens
+from storepulse.operators.columns import null_out_tokens, with_computed_once
 
 BROKEN_QUOTING = "broken_quoting"
 TOO_MANY_FIELDS = "too_many_fields"
@@ -38,8 +38,7 @@ def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         for index, name in enumerate(columns)
     ]
     split = (
-        lines.where(~is_blank("line"))
-        .withColumn("fields", fields)
+        with_computed_once(lines.where(~is_blank("line")), fields=fields)
         .withColumn("problem", problem)
         .select("line_no", "line", "problem", *values)
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.joins import lookup
@@ -27,29 +27,35 @@ def link_to_smallest(rows: DataFrame, group: Sequence[str], node: str) -> DataFr
     return lookup(rows, shared, list(group), "inner").select(F.col(node).alias("node"), "parent")
 
 
+def _downhill(links: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
+    """The links between two different nodes, each from the larger to the smaller."""
+    return links.where(one_end != other_end).select(
+        F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("parent"), "moved"
+    )
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` of the undirected links (`node`, `parent`), its `component`: the smallest one it reaches.
 
-    This is the large-star, small-star method of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). The links never grow in number, and a chain of n nodes takes about log n passes.
+    Each node hangs on its smallest neighbour. A pass moves it up to that neighbour's, and moves its other
+    links up at both ends, until only stars are left (after Liu and Tarjan, "Simple Concurrent Labeling
+    Algorithms for Connected Components", 2019). Links never multiply, and a chain of n takes about log n passes.
     """
-    downhill = links.where(F.col("node") != F.col("parent")).select(
-        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
-    )
-    links, progress = materialize_measured(downhill.distinct(), moved=F.count("*"))
-    while progress["moved"]:
-        grandparents = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        lifted = lookup(links, grandparents, "parent").select(
-            "node", F.coalesce("grandparent", "parent").alias("parent"), F.isnotnull("grandparent").alias("moved")
-        )
-        lowest = lifted.groupBy("node").agg(F.min("parent").alias("lowest"), F.bool_or("moved").alias("any_moved"))
-        other_parents = lookup(lifted, lowest, "node", "inner").where(F.col("parent") != F.col("lowest"))
-        relinked = lowest.union(other_parents.select("parent", "lowest", F.lit(True))).toDF("node", "parent", "moved")
-        links, progress = materialize_measured(
-            relinked.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved")), moved=F.count_if("moved")
+    node, parent = F.col("node"), F.col("parent")
+    links = _downhill(links.withColumn("moved", F.lit(True)), node, parent).distinct()
+    while True:
+        links, progress = materialize_measured(links, moved=F.count_if("moved"))
+        if not progress["moved"]:
+            break
+        hooks = links.groupBy("node").agg(F.min("parent"))
+        hooked = lookup(lookup(links, hooks.toDF("node", "hook"), "node"), hooks.toDF("parent", "parent_hook"), "parent")
+        is_hook = parent == F.col("hook")
+        links = _downhill(
+            hooked.withColumn("moved", ~is_hook | F.isnotnull("parent_hook")),
+            F.when(is_hook, node).otherwise(F.col("hook")),
+            F.coalesce("parent_hook", parent),
         )
-    roots = links.select("parent").distinct().select(F.col("parent").alias("node"), "parent")
-    return links.select("node", "parent").union(roots).withColumnRenamed("parent", "component")
+    return links.select(F.explode(F.array(node, parent)).alias("node"), parent.alias("component")).distinct()
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:

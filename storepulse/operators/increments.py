@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.functions import ColumnOrName
 from storepulse.functions.numbers import add_up, or_zero
+from storepulse.functions.times import date_of_key
 from storepulse.operators.catalog import listed_app_ids
 from storepulse.operators.dedupe import keep_first
 from storepulse.operators.joins import lookup
@@ -18,20 +20,30 @@ def landed_before(cutoff: str | None) -> Column:
     return F.lit(True) if cutoff is None else F.col("landed_at") < F.lit(cutoff).cast("timestamp")
 
 
-def high_water_mark(staged_reviews: DataFrame, fact: DataFrame) -> DataFrame:
-    """One row: the latest time among the staged rows whose review is in the fact; null if there is none.
+def latest_time(rows: DataFrame, time: ColumnOrName) -> Column | None:
+    """The greatest `time` as a literal that filters can push down; None if no row has one.
 
-    The fact keeps only the day of a review, so the time has to come from staging.
+    It travels as microseconds so that no local time zone can shift it.
     """
-    latest = staged_reviews.groupBy("review_key").agg(F.max("review_at").alias("review_at"))
-    loaded = fact.select(F.col("review_id").alias("review_key")).distinct()
-    return latest.join(loaded, "review_key", "left_semi").agg(F.max("review_at").alias("mark"))
+    micros = rows.agg(F.unix_micros(F.max(time))).first()[0]
+    return None if micros is None else F.timestamp_micros(F.lit(micros))
 
 
-def mark_as_literal(mark: DataFrame) -> Column | None:
-    """Evaluate a one-row `mark`. It travels as microseconds so that no local time zone can shift it."""
-    micros = mark.select(F.unix_micros("mark")).first()[0]
-    return None if micros is None else F.timestamp_micros(F.lit(micros))
+def high_water_mark(staged_reviews: DataFrame, fact: DataFrame) -> Column | None:
+    """The latest time among the staged rows whose review is in the fact; None if there is none.
+
+    The fact keeps only the day of a review, so the time has to come from staging. The mark nearly always
+    lies on or after the fact's last day, so those few staged rows are tried before all of them are.
+    """
+    loaded = fact.select(F.col("review_id").alias("review_key"))
+
+    def latest_loaded(candidates: DataFrame) -> Column | None:
+        times = candidates.groupBy("review_key").agg(F.max("review_at").alias("review_at"))
+        return latest_time(lookup(loaded, materialize(times), "review_key", "inner"), "review_at")
+
+    last_day = fact.agg(date_of_key(F.max("date_key"))).scalar()
+    mark = latest_loaded(staged_reviews.where(F.to_date("review_at") >= last_day))
+    return latest_loaded(staged_reviews) if mark is None else mark
 
 
 def newer_versions(arrivals: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -110,7 +122,7 @@ def missed_by_mark(raw_reviews: DataFrame, apps: DataFrame, cutoffs: Sequence[st
     is_loaded = F.lit(False)
     for index in range(len(loads)):
         view = F.col(f"load_{index}")
-        mark = mark_as_literal(due.where(is_loaded).agg(F.max(view["latest"]).alias("mark"))) if index else None
+        mark = latest_time(due.where(is_loaded), view["latest"]) if index else None
         takes = view["is_due"] if mark is None else view["latest_due"] > mark
         is_loaded = is_loaded | takes.eqNullSafe(True)
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.scratch import materialize
+
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
 
 
@@ -21,6 +23,14 @@ def lookup(
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def numbered_values(rows: DataFrame, column: str, number: str) -> DataFrame:
+    """The distinct values of `column`, each with an arbitrary 64-bit `number` that is cheaper to join on.
+
+    The numbers are stored, because computing them again would give other ones.
+    """
+    return materialize(rows.select(column).distinct().withColumn(number, F.monotonically_increasing_id()))
+
+
 def having_key_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose key occurs in `table`, where null equals null."""
     wanted = table.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys))

@@ -31,8 +31,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text, seal = F.col("_text"), F.xxhash64("_text")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     is_record = text.startswith("{") & (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
+    is_tight = F.col("line").startswith("{") & F.col("line").endswith("}")
     return (
-        lines.withColumn("_text", trimmed("line"))
+        lines.withColumn("_text", F.when(is_tight, F.col("line")).otherwise(trimmed("line")))
         .withColumn("_sealed", sealed)
         .withColumns({"blank": text == "", "record": F.when(is_record, F.variant_get("_sealed", "$[0]", "variant"))})
         .drop("_text", "_sealed")
@@ -92,13 +93,17 @@ def loadable_records(lines: DataFrame, audit: DataFrame) -> DataFrame:
     return parse_lines(lookup(lines, audit.where("loadable"), "file_name", "inner")).where(~F.col("blank"))
 
 
-def _kind_of_value() -> Column:
-    kinds = F.map_from_arrays(F.lit(list(_KIND_OF_VARIANT_TYPE)), F.lit(list(_KIND_OF_VARIANT_TYPE.values())))
-    kind = kinds[F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1)]
+def _type_of_value() -> Column:
+    stored_as = F.schema_of_variant("value")
     # A whole number beyond 64 bits is stored like a fraction; only the way it was written tells them apart.
-    is_huge = (kind == "double") & (F.abs(F.try_variant_get("value", "$", "double")) >= float(2**63))
+    is_huge = stored_as.startswith("D") & (F.abs(F.try_variant_get("value", "$", "double")) >= float(2**63))
     as_written = F.from_json(trimmed("line"), "map<string, string>")[F.col("field")]
-    return F.when(is_huge & as_written.rlike(r"\A-?\d+\z"), "long").otherwise(kind)
+    return F.when(is_huge & as_written.rlike(r"\A-?\d+\z"), "BIGINT").otherwise(stored_as)
+
+
+def _kind(variant_type: str) -> Column:
+    matches = (F.when(F.col(variant_type).startswith(name), kind) for name, kind in _KIND_OF_VARIANT_TYPE.items())
+    return F.coalesce(*matches)
 
 
 def describe_fields(lines: DataFrame, by: str) -> DataFrame:
@@ -111,10 +116,10 @@ def describe_fields(lines: DataFrame, by: str) -> DataFrame:
     )
     opens_record = F.col("is_record") & (F.coalesce("position", F.lit(0)) == 0)
     by_kind = materialize(
-        entries.groupBy(by, "field", _kind_of_value().alias("kind")).agg(
+        entries.groupBy(by, "field", _type_of_value().alias("type")).agg(
             F.count("*").alias("values"), F.count_if(opens_record).alias("records")
         )
-    )
+    ).withColumn("kind", _kind("type"))
     fields = (
         by_kind.where(F.col("field").isNotNull())
         .groupBy(by, "field")

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from storepulse.functions import ColumnOrName
 from storepulse.scratch import materialize
 
+SMALL_GROUP = 20_000
+
+_LARGE_GROUPS = 1000
 _RANGE = "_range"
 
 
@@ -40,23 +43,44 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     return running_total(rows, order, F.lit(1), name)
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `previous`, a struct of the row just before among those with the same key; null for the first.
+def _large_groups(rows: DataFrame, key: str, small_group: int) -> list:
+    """The keys that seem to hold over `small_group` rows, largest first and at most `_LARGE_GROUPS` of them.
 
-    `order` must not tie within a key. A key with many rows simply spans many ranges.
+    Any key beyond those holds under a thousandth of the table. The sample steers only how rows are spread
+    over tasks, never what comes out.
     """
-    ranged = _cut_into_ranges(rows, [*keys, *order])
+    fraction = min(1.0, 100 / small_group)
+    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    large = sizes.where(F.col("count") > small_group * fraction)
+    return [row[key] for row in large.orderBy(F.desc("count")).take(_LARGE_GROUPS)]
+
+
+def _with_lag(rows: DataFrame, partition: Sequence[str], order: Sequence[str], values: Column) -> DataFrame:
+    return rows.withColumn("previous", F.lag(values).over(Window.partitionBy(*partition).orderBy(*order)))
+
+
+def _with_lag_across_ranges(rows: DataFrame, key: str, order: Sequence[str], values: Column) -> DataFrame:
+    ranged = _cut_into_ranges(rows, [key, *order])
     # Each range lends its last row to the next one, where it sorts first.
     lent = (
         ranged.groupBy(_RANGE)
-        .agg(F.max_by(F.struct(*rows.columns), F.struct(*keys, *order)).alias("last"))
+        .agg(F.max_by(F.struct(*rows.columns), F.struct(key, *order)).alias("last"))
         .select("last.*", (F.col(_RANGE) + 1).alias(_RANGE), F.lit(True).alias("_lent"))
     )
-    values = F.struct(*(column for column in rows.columns if column not in keys))
-    return (
-        ranged.withColumn("_lent", F.lit(False))
-        .unionByName(lent)
-        .withColumn("previous", F.lag(values).over(Window.partitionBy(*keys, _RANGE).orderBy(*order)))
-        .where(~F.col("_lent"))
-        .drop(_RANGE, "_lent")
-    )
+    both = ranged.withColumn("_lent", F.lit(False)).unionByName(lent)
+    return _with_lag(both, [key, _RANGE], order, values).where(~F.col("_lent")).drop(_RANGE, "_lent")
+
+
+def with_previous(rows: DataFrame, key: str, order: Sequence[str], small_group: int = SMALL_GROUP) -> DataFrame:
+    """Add `previous`, a struct of the row just before among those with the same `key`; null for the first.
+
+    The key must not be null, and `order` must not tie within it. Keys with up to about `small_group` rows go
+    through an ordinary window, and only larger ones are cut into ranges.
+    """
+    values = F.struct(*(column for column in rows.columns if column != key))
+    large = _large_groups(rows, key, small_group)
+    if not large:
+        return _with_lag(rows, [key], order, values)
+    is_large = F.col(key).isin(large)
+    in_small_groups = _with_lag(rows.where(~is_large), [key], order, values)
+    return in_small_groups.unionByName(_with_lag_across_ranges(rows.where(is_large), key, order, values))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import ratings
 from storepulse.functions.times import iso_timestamp
+from storepulse.operators.columns import with_computed_once
 from storepulse.operators.dedupe import keep_first
 
 # Display names that many different people share.
@@ -18,7 +19,7 @@ def with_time(reviews: DataFrame) -> DataFrame:
 
 def dated(reviews: DataFrame) -> DataFrame:
     """The rows with a readable time, which is added as `review_at`."""
-    return with_time(reviews).where(F.col("review_at").isNotNull())
+    return with_computed_once(reviews, review_at=iso_timestamp("at")).where(F.col("review_at").isNotNull())
 
 
 def rated(reviews: DataFrame) -> DataFrame:

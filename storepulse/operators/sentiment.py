@@ -16,6 +16,7 @@ from storepulse.functions.sentiment import (
     prevailing,
     searchable,
 )
+from storepulse.operators.columns import with_computed_once
 from storepulse.operators.review_log import of_apps
 
 # Anything that adds a `sentiment` column to rows that have `content`.
@@ -24,16 +25,12 @@ Classifier = Callable[[DataFrame], DataFrame]
 
 def score_sentiment(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """Add `positive_hits`, `negative_hits` and the `sentiment` that prevails. Negation is not understood."""
-    hits = {
-        "positive_hits": keyword_hits("_text", lexicon.positive),
-        "negative_hits": keyword_hits("_text", lexicon.negative),
-    }
-    return (
-        reviews.withColumn("_text", searchable("content"))
-        .withColumns(hits)
-        .withColumn("sentiment", prevailing("positive_hits", "negative_hits"))
-        .drop("_text")
+    counted = with_computed_once(
+        reviews.withColumn("_text", searchable("content")),
+        positive_hits=keyword_hits("_text", lexicon.positive),
+        negative_hits=keyword_hits("_text", lexicon.negative),
     )
+    return counted.withColumn("sentiment", prevailing("positive_hits", "negative_hits")).drop("_text")
 
 
 def flag_contradictions(labelled: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from storepulse.operators.columns import (
     null_out_tokens,
     rename_columns,
     require_columns,
+    with_computed_once,
 )
 from storepulse.operators.dedupe import keep_first
 from storepulse.schemas import REVIEW_COLUMNS
@@ -57,9 +58,8 @@ def grade(delivery: DataFrame, extra_time_formats: Sequence[str] = ()) -> DataFr
     else:
         parsed_at = delivery_timestamp("at", extra_time_formats)
     by_time = F.when(F.col("parsed_at").isNull(), BAD_TIME).otherwise(ACCEPTED)
-    return delivery.withColumns({"parsed_score": as_number(delivery, "score"), "parsed_at": parsed_at}).withColumn(
-        "outcome", F.when(ratings.is_valid("parsed_score"), by_time).otherwise(BAD_SCORE)
-    )
+    parsed = with_computed_once(delivery, parsed_score=as_number(delivery, "score"), parsed_at=parsed_at)
+    return parsed.withColumn("outcome", F.when(ratings.is_valid("parsed_score"), by_time).otherwise(BAD_SCORE))
 
 
 def accepted_rows(graded: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from storepulse.learning import forecast, recommend, segments, text_models, topi
 from storepulse.learning.text_models import SentimentModel
 from storepulse.operators import sentiment
 from storepulse.scratch import materialize
+from storepulse.session import spread
 from storepulse.sources.feeds import APPS, LABELS, REVIEWS, UNORDERED_REVIEWS
 from storepulse.sources.output import Output
 
@@ -17,7 +18,8 @@ def learned_sentiment(spark: SparkSession, input_dir: str, output_dir: str | Non
     The report gives its accuracy on the labelled rows that were held out.
     """
     output = Output(spark, output_dir)
-    reviews = text_models.with_split(REVIEWS.read(spark, input_dir), LABELS.read(spark, input_dir))
+    texts = spread(REVIEWS.read(spark, input_dir).select("line_no", "app_id", "score", "content"))
+    reviews = text_models.with_split(texts, LABELS.read(spark, input_dir))
     labelled = materialize(reviews.where(F.col("labelled").isNotNull()).select("split", "labelled", "content"))
     SentimentModel.fit(labelled.where(F.col("split") == text_models.TRAIN)).save(output.path("sentiment_model"))
 

@@ -30,8 +30,10 @@ log AS (
                 '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)(?:Z|([+-])(\d\d):([0-5]\d))?)?$',
                 ['day', 'time', 'sign', 'hours', 'minutes']
             ) AS part,
-            len(list_filter(praise, lambda word: contains(lower(content), word)))::INT AS positive_hits,
-            len(list_filter(complaints, lambda word: contains(lower(content), word)))::INT AS negative_hits
+            -- Unicode lower-cases a dotted capital I to two code points, and DuckDB to one.
+            lower(replace(content, chr(304), 'i' || chr(775))) AS lowered,
+            len(list_filter(praise, lambda word: contains(lowered, word)))::INT AS positive_hits,
+            len(list_filter(complaints, lambda word: contains(lowered, word)))::INT AS negative_hits
         FROM raw_reviews, settings
     )
 ),
@@ -102,8 +104,9 @@ graded AS (
             )) AS BIGINT), 0) AS thumbsUpCount,
             try_strptime(regexp_extract(trim(d."at", white_space), '^' || delivery_time_form || '$'),
                 ['%Y-%m-%d %H:%M:%S', '%Y/%m/%d %H:%M', '%Y-%m-%dT%H:%M:%S']) AS "at",
-            len(list_filter(praise, lambda word: contains(lower(d.content), word)))
-                - len(list_filter(complaints, lambda word: contains(lower(d.content), word))) AS praise_lead
+            lower(replace(d.content, chr(304), 'i' || chr(775))) AS lowered,
+            len(list_filter(praise, lambda word: contains(lowered, word)))
+                - len(list_filter(complaints, lambda word: contains(lowered, word))) AS praise_lead
         FROM delivered d, settings
     )
 ),

@@ -3,7 +3,7 @@ WITH monthly AS (
     FROM (
         SELECT app_id, date_trunc('month', review_at)::DATE AS month, score,
             count(*) OVER (PARTITION BY app_id, month) AS reviews,
-            unnest(list_filter(complaints, lambda word: contains(lower(content), word))) AS keyword
+            unnest(list_filter(complaints, lambda word: contains(lowered, word))) AS keyword
         FROM log, settings WHERE app_id IS NOT NULL AND review_at IS NOT NULL
     )
     GROUP BY ALL

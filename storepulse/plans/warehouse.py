@@ -77,6 +77,11 @@ def _app_dimension(staged_apps: DataFrame) -> DataFrame:
     return star_schema.dim_apps(staged_apps, star_schema.dim_categories(staged_apps))
 
 
+def _keys_of_app_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stored, so that Spark knows their true size when it decides whether the reviews need a shuffle."""
+    return materialize(_app_dimension(_staged_apps(spark, input_dir)).select("app_id", "app_key", "developer_key"))
+
+
 def _publish_view(name: str, staged: DataFrame) -> DataFrame:
     view = staged.drop(*star_schema.LINEAGE_COLUMNS)
     view.createOrReplaceTempView(name)
@@ -91,7 +96,7 @@ def _load_past_mark(fact: KeyedTable, staged_reviews: DataFrame, apps: DataFrame
     if not fact.exists():
         fact.replace(star_schema.fact_reviews(staged_reviews, apps))
         return
-    mark = increments.mark_as_literal(increments.high_water_mark(staged_reviews, fact.read()))
+    mark = increments.high_water_mark(staged_reviews, fact.read())
     if mark is None:
         fact.upsert(star_schema.fact_reviews(staged_reviews, apps))
     else:
@@ -140,7 +145,7 @@ def dim_apps(spark: SparkSession, input_dir: str, output_dir: str | None = None)
 
 def fact_reviews(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the review fact table in full, keyed to the app, developer and date dimensions."""
-    rows = star_schema.fact_reviews(_staged_reviews(spark, input_dir), _app_dimension(_staged_apps(spark, input_dir)))
+    rows = star_schema.fact_reviews(_staged_reviews(spark, input_dir), _keys_of_app_rows(spark, input_dir))
     return _fact_table(Output(spark, output_dir)).replace(rows)
 
 
@@ -154,7 +159,7 @@ def fact_reviews_incremental(
     `fact_reviews_merge` misses nothing.
     """
     fact = _fact_table(Output(spark, output_dir))
-    apps = materialize(_app_dimension(_staged_apps(spark, input_dir)).select("app_id", "app_key", "developer_key"))
+    apps = _keys_of_app_rows(spark, input_dir)
     reviews = _staged_reviews(spark, input_dir)
     for cutoff in (None,) if fact.exists() else (*cutoffs, None):
         _load_past_mark(fact, reviews.where(increments.landed_before(cutoff)), apps)
@@ -216,7 +221,7 @@ def restate_daily_metrics(
     if not table.exists():
         table.replace(increments.daily_totals(reviews.where(increments.landed_before(first_cutoff))))
     stored = table.read()
-    covered = increments.mark_as_literal(stored.agg(F.max("landed_through").alias("mark")))
+    covered = increments.latest_time(stored, "landed_through")
     arrivals = reviews if covered is None else reviews.where(F.col("landed_at") > covered)
     restated = materialize(increments.restate_daily_totals(arrivals, stored))
     table.upsert(restated)

@@ -1,11 +1,11 @@
-"""Spark session settings, and running independent actions side by side."""
+"""Spark session settings, and keeping all of a session's cores busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on these: days are UTC, an overflowing cast fails, and a repeated JSON key is legal.
 REQUIRED_SETTINGS = {
@@ -17,11 +17,13 @@ REQUIRED_SETTINGS = {
 # These only affect speed and capacity, so a value that the session already has is left alone.
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -41,7 +43,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         SparkSession.builder.appName("storepulse")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Two conveniences for shared, interactive sessions that slow the planning of every query.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config(map=settings or {})
     )
     if master:
@@ -49,6 +53,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return configure(builder.getOrCreate())
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan of only a few files among all cores before costly work on each row. Large ones stay as is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

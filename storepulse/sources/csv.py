@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from storepulse.functions.text import NULL_TOKENS, is_blank
 from storepulse.functions.times import iso_text
-from storepulse.operators.columns import named, null_out_tokens
+from storepulse.operators.columns import named, null_out_non_finite, null_out_tokens
 from storepulse.operators.csv_lines import accepted, rejected, split_lines
 from storepulse.operators.dedupe import keep_first
 from storepulse.sources.lines import read_lines
@@ -53,7 +53,7 @@ def read_csv(
     """
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", line_breaks_in_fields)
     rows = reader.csv(path, schema=schema)
-    return null_out_tokens(rows, rows.columns, null_tokens) if null_tokens else rows
+    return null_out_non_finite(null_out_tokens(rows, rows.columns, null_tokens)) if null_tokens else rows
 
 
 def read_csv_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

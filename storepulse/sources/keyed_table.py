@@ -41,6 +41,7 @@ class KeyedTable:
     ):
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.compact_after = compact_after
@@ -49,6 +50,10 @@ class KeyedTable:
         """Whether anything, even an empty change, has been committed."""
         return bool(self._commits())
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether the change of that streaming batch has been committed."""
+        return any(commit.batch == str(batch) for commit in self._commits())
+
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist yet."""
         commits = self._live_commits()

@@ -13,7 +13,7 @@ from storepulse.operators.review_log import dated, of_apps, rated
 from storepulse.scratch import cached
 from storepulse.sources import feeds
 from storepulse.sources.output import Output
-from storepulse.streaming.runner import append_to_files, catch_up, for_each_batch
+from storepulse.streaming.runner import append_to_files, catch_up, for_each_batch, upsert_changes
 
 
 def stream_app_kpis(
@@ -23,7 +23,7 @@ def stream_app_kpis(
     output = Output(spark, output_dir)
     kpis = metrics.app_kpis(lenient.apps_reviews(feeds.UNORDERED_REVIEWS.stream(spark, input_dir, files_per_batch)))
     table = output.keyed_table("live_app_kpis", kpis.schema, ["app_id"])
-    catch_up(for_each_batch(kpis, output, "live_app_kpis", table.upsert))
+    catch_up(upsert_changes(kpis, output, table))
     return table.read()
 
 
@@ -47,10 +47,7 @@ def stream_daily_metrics_late(
         F.count_if(is_late).alias("late_rows"),
     )
     table = output.keyed_table("live_daily_metrics", daily.schema, ["app_id", "date"])
-    catch_up(
-        for_each_batch(daily, output, "live_daily_metrics", table.upsert),
-        append_to_files(reviews.where(is_late), output, "late_reviews"),
-    )
+    catch_up(upsert_changes(daily, output, table), append_to_files(reviews.where(is_late), output, "late_reviews"))
     return table.read()
 
 
@@ -83,11 +80,7 @@ def stream_low_rating_alerts(
         )
     )
     alerts = output.keyed_table("low_rating_alerts", periods.schema, ["app_id", "period_start"])
-
-    def raise_or_withdraw(changed: DataFrame, batch: int) -> None:
-        alerts.upsert(changed, batch, remove=F.col("low_reviews") * 2 <= F.col("reviews"))
-
-    catch_up(for_each_batch(periods, output, "low_rating_alerts", raise_or_withdraw))
+    catch_up(upsert_changes(periods, output, alerts, remove=F.col("low_reviews") * 2 <= F.col("reviews")))
     return alerts.read()
 
 
@@ -115,7 +108,7 @@ def stream_contradiction_rates(
         added = catalog.with_category(by_app, apps).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
         table.upsert(increments.add_to_totals(added, table.read(), keys, sums), batch)
 
-    catch_up(for_each_batch(flagged, output, "weekly_contradictions", add_batch))
+    catch_up(for_each_batch(flagged, output, table.name, add_batch))
     return table.read()
 
 
@@ -155,7 +148,7 @@ def stream_latest_ratings(
         counted = totals.withColumn("reviews", add_up(map(F.col, metrics.STAR_COLUMNS)))
         histograms.upsert(counted, batch, remove=F.col("reviews") == 0)
 
-    catch_up(for_each_batch(reviews, output, "live_star_histograms", apply_batch))
+    catch_up(for_each_batch(reviews, output, histograms.name, apply_batch))
     return histograms.read().withColumn("avg_score", metrics.mean_of_star_counts())
 
 
@@ -181,5 +174,5 @@ def stream_complaint_bursts(
             stored = table.read().join(new, "app_id", "left_semi")
             table.upsert(bursts.merge(new, stored, gap), batch, remove=F.col("absorbed"))
 
-    catch_up(for_each_batch(complaints, output, "complaint_bursts", merge_batch))
+    catch_up(for_each_batch(complaints, output, table.name, merge_batch))
     return table.read().where(F.col("complaints") >= min_complaints)

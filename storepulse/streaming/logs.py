@@ -37,7 +37,7 @@ def stream_dedupe_reviews(
         is_seen = F.col("reviewId").eqNullSafe(F.col("seen_id"))
         table.append(keep_first(arrivals, ["reviewId"]).join(seen, is_seen, "left_anti"), batch)
 
-    catch_up(for_each_batch(reviews, output, "first_copies", append_unseen))
+    catch_up(for_each_batch(reviews, output, table.name, append_unseen))
     return table.read()
 
 
@@ -92,7 +92,7 @@ def stream_app_changes(
             events.append(history.change_events(new.unionByName(known)), batch)
             last_seen.upsert(keep_first(new, ["app_id"], [F.desc("crawled_at")]), batch)
 
-    catch_up(for_each_batch(crawls, output, "app_changes", log_changes))
+    catch_up(for_each_batch(crawls, output, events.name, log_changes))
     return events.read()
 
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from storepulse.sources.keyed_table import KeyedTable
 from storepulse.sources.output import Output
 
 _POLL_SECONDS = 5
@@ -25,11 +26,26 @@ def append_to_files(
 def for_each_batch(
     stream: DataFrame, output: Output, name: str, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """Hand each batch, or the aggregates it changed, to `handle` with the batch's number.
+    """Hand each batch to `handle` with the batch's number.
 
     A batch is replayed after a failure, so `handle` must pass that number on to the `KeyedTable` it writes.
     """
-    return _checkpointed(stream, output, name).outputMode("update").foreachBatch(handle)
+    return _checkpointed(stream, output, name).foreachBatch(handle)
+
+
+def upsert_changes(
+    aggregates: DataFrame, output: Output, table: KeyedTable, remove: Column | None = None
+) -> DataStreamWriter:
+    """Upsert into `table` the rows of a streaming aggregation that each batch changed."""
+
+    def upsert(changed: DataFrame, batch: int) -> None:
+        if table.has_batch(batch):
+            # Spark saves the aggregation's state only as the batch is computed, so a replay must compute it.
+            changed.write.save(format="noop", mode="append")
+        else:
+            table.upsert(changed, batch, remove)
+
+    return for_each_batch(aggregates, output, table.name, upsert).outputMode("update")
 
 
 def catch_up(*writers: DataStreamWriter) -> list[dict]:
