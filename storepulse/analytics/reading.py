@@ -55,8 +55,8 @@ def complaint_phrases(reviews: DataFrame, min_share: float = 0.002) -> DataFrame
         .agg(F.count("*").alias("occurrences")),
         phrases=or_zero(F.sum("occurrences")),
     )
-    frequent = counts.where(F.col("occurrences") >= min_share * totals["phrases"])
-    return frequent.withColumn("total_phrases", F.lit(totals["phrases"]).cast("bigint"))
+    counts = counts.withColumn("total_phrases", F.lit(totals["phrases"]).cast("bigint"))
+    return counts.where(F.try_divide("occurrences", "total_phrases") >= min_share)
 
 
 def telling_words(reviews: DataFrame, count: int = 25, min_reviews: int = 10) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql.window import WindowSpec
 
 from storepulse.functions.numbers import finite, or_zero
 from storepulse.functions.sentiment import DEFAULT_LEXICON, searchable
-from storepulse.functions.times import month_start, period_number, week_start
+from storepulse.functions.times import month_start, week_start
 from storepulse.operators import history, metrics
-from storepulse.operators.joins import lookup
+from storepulse.operators.joins import within_interval
 from storepulse.operators.ordering import with_previous
 from storepulse.operators.review_log import current_versions, dated, of_apps, rated
+from storepulse.scratch import materialize
 
 _DOTTED_NUMBERS = r"\A\d{1,9}+(?:\.\d{1,9}+)*+\z"
 
@@ -44,7 +45,8 @@ def rolling_scores(reviews: DataFrame, days: int = metrics.SMOOTHING_DAYS) -> Da
     """Each app's daily mean, smoothed over its last `days` reviewed days and its last `days` calendar days."""
     daily = _daily_totals(reviews).withColumn("daily_avg_score", _mean_score())
     calendar_score = _mean_score(_calendar_days(1 - days, 0)).alias("calendar_score")
-    return metrics.rolling_score(daily, days).select("app_id", "date", "daily_avg_score", "rolling_score", calendar_score)
+    smoothed = metrics.rolling_score(daily, days)
+    return smoothed.select("app_id", "date", "daily_avg_score", "rolling_score", calendar_score)
 
 
 def weekly_series(reviews: DataFrame) -> DataFrame:
@@ -147,7 +149,7 @@ def release_shifts(reviews: DataFrame) -> DataFrame:
 
 def price_change_impact(reviews: DataFrame, crawls: DataFrame, span: timedelta = timedelta(days=30)) -> DataFrame:
     """Per price change that the crawls show: the app's reviews and mean score in the `span` on either side."""
-    changes = (
+    changes = materialize(
         history.sightings(crawls)
         .where(finite("price").isNotNull())
         .select(
@@ -158,15 +160,8 @@ def price_change_impact(reviews: DataFrame, crawls: DataFrame, span: timedelta =
         )
         .where(F.col("old_price") != F.col("new_price"))
     )
-    # A change reaches into three periods of the span's length, so a review meets only the changes near it.
     changed_at, review_at = F.col("changed_at"), F.col("review_at")
-    periods = F.sequence(period_number(changed_at - span, span), period_number(changed_at + span, span))
-    nearby = lookup(
-        dated(rated(reviews)).withColumn("period", period_number(review_at, span)),
-        changes.select("app_id", "changed_at", F.explode(periods).alias("period")),
-        ["app_id", "period"],
-        "inner",
-    ).where((review_at >= changed_at - span) & (review_at < changed_at + span))
+    nearby = within_interval(dated(rated(reviews)), "review_at", changes, changed_at - span, 2 * span, on="app_id")
     before, after = F.when(review_at < changed_at, F.col("score")), F.when(review_at >= changed_at, F.col("score"))
     impact = nearby.groupBy("app_id", "changed_at").agg(
         F.count(before).alias("reviews_before"),

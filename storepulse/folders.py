@@ -15,12 +15,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_same(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths, however they are spelled, name the same place."""
-    one, other = (system.makeQualified(location) for system, location in (file_system(spark, first), file_system(spark, second)))
-    return one.equals(other)
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = file_system(spark, pattern)

@@ -1,5 +1,7 @@
 """Forecasting weekly review volume with a trend that outages and campaigns cannot bend."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from storepulse.operators.review_log import dated
 YEAR, HALF_YEAR = 52, 26
 
 
-def _median_over_half_year(value_of_week) -> Column:
+def _median_over_half_year(value_of_week: Callable[[Column], Column]) -> Column:
     ordered = F.sort_array(F.transform(F.sequence(F.lit(-HALF_YEAR), F.lit(-1)), value_of_week))
     return (ordered[(HALF_YEAR - 1) // 2] + ordered[HALF_YEAR // 2]) / 2
 
@@ -34,8 +36,8 @@ def weekly_volume(
         .groupBy("category_id", "week")
         .agg(F.sum("count").alias("reviews"))
         .groupBy("category_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("week", "reviews"))).alias("series"), F.min("week").alias("since"))
-        .where(F.col("since") < 0)
+        .agg(F.map_from_entries(F.collect_list(F.struct("week", "reviews"))).alias("series"))
+        .where(F.array_min(F.map_keys("series")) < 0)
     )
 
     def volume(week: Column) -> Column:
@@ -43,8 +45,9 @@ def weekly_volume(
 
     last_year = F.sequence(F.lit(-YEAR), F.lit(-1))
     growth = F.lit([float(sum(damping**step for step in range(1, ahead + 1))) for ahead in range(weeks)])
+    slope = _median_over_half_year(lambda week: volume(week) - volume(week - HALF_YEAR)) / HALF_YEAR
     return (
-        series.withColumn("slope", _median_over_half_year(lambda week: volume(week) - volume(week - HALF_YEAR)) / HALF_YEAR)
+        series.withColumn("slope", slope)
         .withColumn("level", _median_over_half_year(lambda week: volume(week) - week * F.col("slope")))
         .select("*", F.posexplode(growth).alias("week", "growth"))
         .select(

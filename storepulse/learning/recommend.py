@@ -68,8 +68,8 @@ def recommend(reviews: DataFrame, apps: DataFrame, count: int = 10) -> DataFrame
     lists = entries.groupBy("source").agg(F.min("entry"), F.max("entry")).toDF("list", "first", "last")
 
     users = likings.groupBy("userName").agg(F.count("*").alias("seen"))
-    tastes = lookup(likings.where(F.col("liking") > 0), users, "userName").select("userName", "seen", "app_id", "liking")
-    tastes = tastes.union(users.select("userName", "seen", F.lit(None), F.lit(1.0)))
+    liked = lookup(likings.where(F.col("liking") > 0), users, "userName").select("userName", "seen", "app_id", "liking")
+    tastes = liked.union(users.select("userName", "seen", F.lit(None), F.lit(1.0)))
     worth_a_look = F.sequence("first", F.least("last", F.col("first") + F.col("seen") + (count - 1)))
     wanted = lookup(tastes, lists, F.col("app_id").eqNullSafe(F.col("list")), "inner").select(
         "userName", "liking", F.explode(worth_a_look).alias("entry")

@@ -18,7 +18,9 @@ def star_segments(reviews: DataFrame, segments: int = 5, min_reviews: int = 10,
 
     Segments are numbered from 1 by falling mean rating, so that numbers mean much the same from run to run.
     """
-    shares = [(F.col(count) / F.col("reviews")).alias(share) for count, share in zip(metrics.STAR_COLUMNS, SHARE_COLUMNS)]
+    shares = [
+        (F.col(count) / F.col("reviews")).alias(share) for count, share in zip(metrics.STAR_COLUMNS, SHARE_COLUMNS)
+    ]
     profiles, size = materialize_measured(
         metrics.star_counts(reviews).where(F.col("reviews") >= min_reviews).select("app_id", "reviews", *shares),
         apps=F.count("*"),

@@ -59,8 +59,8 @@ class SentimentModel:
     def fit(cls, examples: DataFrame) -> "SentimentModel":
         """Learn from `content` and its `labelled` sentiment. With no examples, every text is neutral."""
         if examples.isEmpty():
-            always_neutral = SQLTransformer(statement=f"SELECT *, {SENTIMENTS.index(NEUTRAL)} AS prediction FROM __THIS__")
-            return cls(PipelineModel([always_neutral]))
+            always_neutral = f"SELECT *, {SENTIMENTS.index(NEUTRAL)} AS prediction FROM __THIS__"
+            return cls(PipelineModel([SQLTransformer(statement=always_neutral)]))
         label = F.array_position(F.lit(list(SENTIMENTS)), F.col("labelled")) - 1
         classifier = LogisticRegression(family="multinomial", regParam=0.05, maxIter=ITERATIONS)
         fitted = classifier.fit(with_features(examples).withColumn("label", label))
@@ -72,8 +72,8 @@ class SentimentModel:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the model, replacing an earlier one."""
-        self.pipeline.write().overwrite().save(path)
+        """Store the model in a new folder."""
+        self.pipeline.save(path)
 
     def __call__(self, reviews: DataFrame) -> DataFrame:
         predicted = F.lit(list(SENTIMENTS))[F.col("prediction").cast("int")]
@@ -87,7 +87,9 @@ def implied_scores(reviews: DataFrame, learn_before: str, mismatch_stars: float
     A review whose stars lie `mismatch_stars` or more from its `predicted_score` is a `mismatch`.
     """
     is_example = F.col("review_at") < F.lit(learn_before).cast("timestamp")
-    current = materialize(dated(current_versions(reviews)).select("reviewId", "app_id", "score", "content", "review_at"))
+    current = materialize(
+        dated(current_versions(reviews)).select("reviewId", "app_id", "score", "content", "review_at")
+    )
     examples, to_predict = rated(current.where(is_example)), current.where(~is_example)
     lowest, highest = float(ratings.STARS[0]), float(ratings.STARS[-1])
     if examples.isEmpty():

@@ -47,8 +47,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, progress = materialize_measured(links, moved=F.count_if("moved"))
         if not progress["moved"]:
             break
-        hooks = links.groupBy("node").agg(F.min("parent"))
-        hooked = lookup(lookup(links, hooks.toDF("node", "hook"), "node"), hooks.toDF("parent", "parent_hook"), "parent")
+        hooks = links.groupBy("node").agg(F.min("parent").alias("hook"))
+        hooked = lookup(lookup(links, hooks, "node"), hooks.toDF("parent", "parent_hook"), "parent")
         is_hook = parent == F.col("hook")
         links = _downhill(
             hooked.withColumn("moved", ~is_hook | F.isnotnull("parent_hook")),
@@ -66,9 +66,10 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     no total to fetch in between.
     """
     links = materialize(links)
-    ends = links.select("target", "weight", F.lit(0)).union(links.select("source", F.lit(0), "weight"))
+    heads, tails = links.select("target", "weight", F.lit(0)), links.select("source", F.lit(0), "weight")
+    ends = heads.union(tails).toDF("node", "in", "out")
     nodes, size = materialize_measured(
-        ends.toDF("node", "in", "out").groupBy("node").agg(F.sum("in").alias("weight_in"), F.sum("out").alias("weight_out")),
+        ends.groupBy("node").agg(F.sum("in").alias("weight_in"), F.sum("out").alias("weight_out")),
         nodes=F.count("*"),
     )
     pool = F.lit(None).cast(nodes.schema["node"].dataType)

@@ -12,8 +12,10 @@ from storepulse.functions.text import surrogate_key
 from storepulse.operators.catalog import LISTING_COLUMNS
 from storepulse.operators.dedupe import keep_first
 from storepulse.operators.joins import lookup
+from storepulse.operators.ordering import number_rows
 from storepulse.operators.review_log import with_time
 from storepulse.operators.star_schema import money_or_rating
+from storepulse.scratch import materialize
 
 # A change in one of these opens a new version of an app. The others keep the values they opened with.
 TRACKED_COLUMNS = ("app_name", "developer_name", "category_name", "price")
@@ -99,6 +101,27 @@ def change_events(seen: DataFrame) -> DataFrame:
     )
 
 
+def churn(crawls: DataFrame) -> DataFrame:
+    """Per crawl: its apps, how many are new or back after a gap, and how many of the last crawl's it lacks."""
+    seen = crawls.where(F.col("appId").isNotNull()).select("appId", "crawled_at")
+    numbered = number_rows(seen.select("crawled_at").distinct(), ["crawled_at"], "crawl")
+    in_time, crawl = Window.partitionBy("appId").orderBy("crawl"), F.col("crawl")
+    counts = (
+        lookup(seen.distinct(), numbered, "crawled_at")
+        .withColumns({"before": F.lag(crawl).over(in_time), "after": F.lead(crawl).over(in_time)})
+        .groupBy("crawled_at", "crawl")
+        .agg(
+            F.count("*").alias("apps"),
+            F.count_if(F.col("before").isNull()).alias("new_apps"),
+            F.count_if(F.col("before") < crawl - 1).alias("returned_apps"),
+            F.count_if(~F.col("after").eqNullSafe(crawl + 1)).alias("not_in_next"),
+        )
+        .transform(materialize)
+    )
+    lost = counts.select((crawl + 1).alias("crawl"), F.col("not_in_next").alias("missing_apps"))
+    return counts.join(lost, "crawl", "left").drop("crawl", "not_in_next").fillna(0, "missing_apps")
+
+
 def with_listing_in_force(raw_reviews: DataFrame, crawls: DataFrame) -> DataFrame:
     """Every review with the listing that its app's latest crawl before the review showed.
 

@@ -80,9 +80,9 @@ def daily_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
-def restate_daily_totals(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new `daily_totals` of the app days that `arrivals` touch, each with what it `replaces`."""
-    return add_to_totals(daily_totals(arrivals), stored, ["app_id", "date"], ["daily_reviews", "scores", "score_sum"])
+def restate_daily_totals(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `daily_totals` that have `arrived` added to the stored ones, each with what it `replaces`."""
+    return add_to_totals(arrived, stored, ["app_id", "date"], ["daily_reviews", "scores", "score_sum"])
 
 
 def describe_restatement(restated: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.functions import ColumnOrName, as_column
+from storepulse.functions.times import period_number
 from storepulse.scratch import materialize
 
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
@@ -23,6 +26,25 @@ def lookup(
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def within_interval(
+    events: DataFrame, time: str, intervals: DataFrame, start: ColumnOrName, length: timedelta, on: str
+) -> DataFrame:
+    """Pair each event with the intervals of its key that hold its `time`. An interval excludes its end.
+
+    Time is cut into periods of that `length`, of which an interval touches two. Joining on key and period
+    compares an event only with the intervals near it, not with all of its key.
+    """
+    start, end = as_column(start), as_column(start) + length
+    periods = F.sequence(period_number(start, length), period_number(end, length))
+    nearby = lookup(
+        events.withColumn("_period", period_number(time, length)),
+        intervals.withColumn("_period", F.explode(periods)),
+        [on, "_period"],
+        "inner",
+    )
+    return nearby.where((F.col(time) >= start) & (F.col(time) < end)).drop("_period")
+
+
 def numbered_values(rows: DataFrame, column: str, number: str) -> DataFrame:
     """The distinct values of `column`, each with an arbitrary 64-bit `number` that is cheaper to join on.
 

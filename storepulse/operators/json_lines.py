@@ -142,3 +142,25 @@ def describe_fields(lines: DataFrame, by: str) -> DataFrame:
         "kinds",
         inferred_type.alias("inferred_type"),
     )
+
+
+def drifted_fields(lines: DataFrame, by: str) -> DataFrame:
+    """Per file, the usual fields that it lacks and the unusual ones that it has.
+
+    A field is usual if most files with the same value of `by` have it. Files without a record are left out.
+    """
+    keys = F.map_keys(F.col("record").cast("map<string, variant>"))
+    # Every record also gets a null field, which marks its file as one with records.
+    marked_keys = F.array_append(keys, F.lit(None).cast("string"))
+    used = materialize(parse_lines(lines).select(by, "file_name", F.explode(marked_keys).alias("field")).distinct())
+    files, used = used.where(F.col("field").isNull()).drop("field"), used.where(F.col("field").isNotNull())
+
+    file_counts = files.groupBy(by).agg(F.count("*").alias("files"))
+    shares = lookup(used.groupBy(by, "field").count(), file_counts, by).select(
+        by, "field", (F.col("count") / F.col("files")).alias("share_of_files")
+    )
+    is_usual = F.col("share_of_files") > 0.5
+    missing = lookup(files, shares.where(is_usual), by, "inner").join(used, used.columns, "left_anti")
+    extra = lookup(used, shares.where(~is_usual), [by, "field"], "inner")
+    drift = F.when(is_usual, "missing_field").otherwise("extra_field").alias("drift")
+    return missing.unionByName(extra).select(by, "file_name", "field", drift, "share_of_files")

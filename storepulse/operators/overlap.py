@@ -144,7 +144,8 @@ def co_occurrence_links(visits: DataFrame) -> DataFrame:
     attended_both = (
         visits.where(~person_is_busier)
         .join(_other(visits, "person"), "person")
-        .where((F.col("other_occasion") < F.col("occasion")) & (F.col("other_occasion.place") != F.col("occasion.place")))
+        .where(F.col("other_occasion") < F.col("occasion"))
+        .where(F.col("other_occasion.place") != F.col("occasion.place"))
         .select("occasion", "other_occasion", "person.name")
     )
     return from_persons.union(link_to_smallest(attended_both, ["occasion", "other_occasion"], "name"))

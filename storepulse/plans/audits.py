@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators import catalog, json_lines, pages, profiling
+from storepulse.operators import catalog, history, json_lines, pages, profiling
 from storepulse.sources import feeds
 from storepulse.sources.output import Output
 
@@ -19,6 +19,11 @@ def infer_json_schema(spark: SparkSession, input_dir: str) -> DataFrame:
     return json_lines.describe_fields(_json_lines(spark, input_dir), by="feed")
 
 
+def json_schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Name the raw JSON files whose fields differ from their feed's, which would load as silent nulls."""
+    return json_lines.drifted_fields(_json_lines(spark, input_dir), by="feed")
+
+
 def json_file_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every raw JSON-lines file, and quarantine the malformed lines that would abort its load."""
     output = Output(spark, output_dir)
@@ -39,6 +44,11 @@ def catalog_field_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return catalog.field_conflicts(feeds.APPS.read(spark, input_dir))
 
 
+def catalog_churn(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the apps that each crawl gained and lost, since the app history keeps a vanished app open."""
+    return history.churn(feeds.CRAWLS.read(spark, input_dir))
+
+
 def raw_review_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile each source field of the review log for missing, blank, distinct and oversized values."""
     reviews = feeds.UNORDERED_REVIEWS.read(spark, input_dir).drop("landed_at")

@@ -95,7 +95,8 @@ def _publish(output: Output) -> None:
     daily = output.read_csv(DAILY_METRICS, schemas.DAILY_APP_METRICS)
 
     def publish_ranking() -> None:
-        ranked = metrics.app_leaderboard(kpis.select("app_id", "title", "total_reviews", "avg_score", "total_thumbs_up"))
+        shown = kpis.select("app_id", "title", "total_reviews", "avg_score", "total_thumbs_up")
+        ranked = metrics.app_leaderboard(shown)
         summary = ranked.join(metrics.recent_activity(daily), "app_id", "left").select(
             *ranked.columns, or_zero("active_days").alias("active_days"), "last_day", "rolling_score"
         )

@@ -30,6 +30,10 @@ def _clean_batch(spark: SparkSession, input_dir: str) -> DataFrame:
     return clean.select("line_no", *schemas.REVIEW_COLUMNS)
 
 
+def _stored_clean_batch(output: Output) -> DataFrame:
+    return output.read_csv(CLEAN_BATCH, schemas.NUMBERED_REVIEWS)
+
+
 def _catalog_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return csv_lines.split_lines(feeds.CATALOG_UPDATE.read(spark, input_dir), schemas.CATALOG_COLUMNS)
 
@@ -120,7 +124,7 @@ def refresh_catalog(spark: SparkSession, input_dir: str, output_dir: str | None
         "findings": catalog.update_findings(split),
     }
     if output.has(CLEAN_BATCH):
-        tables["unmatched_app_ids"] = catalog.unmatched_app_ids(output.read_csv(CLEAN_BATCH, schemas.NUMBERED_REVIEWS), apps)
+        tables["unmatched_app_ids"] = catalog.unmatched_app_ids(_stored_clean_batch(output), apps)
     elif feeds.REVIEW_DELIVERY.exists(spark, input_dir):
         tables["unmatched_app_ids"] = catalog.unmatched_app_ids(_clean_batch(spark, input_dir), apps)
     return _publish(output, "refresh_catalog", tables, **figures)["apps_catalog"]
@@ -141,7 +145,7 @@ def sentiment_report(
     output = Output(spark, output_dir)
     if refresh:
         refresh_review_batch(spark, input_dir, output.folder)
-    clean = output.read_csv(CLEAN_BATCH, schemas.NUMBERED_REVIEWS)
+    clean = _stored_clean_batch(output)
     flagged = sentiment.flag_contradictions(classifier(clean).select(*clean.columns, "sentiment"))
     flagged, figures = materialize_measured(flagged, rows_loaded=F.count("*"))
     tables = {
@@ -204,7 +208,8 @@ def enrich_reviews(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Attach the updated catalog to the clean batch reviews, and list the app ids that get no title."""
     output = Output(spark, output_dir)
     apps = catalog.catalog_of_update(_catalog_lines(spark, input_dir))
-    enriched = output.write_parquet("enrich_reviews/reviews", catalog.enrich_reviews(_clean_batch(spark, input_dir), apps))
+    reviews = _clean_batch(spark, input_dir)
+    enriched = output.write_parquet("enrich_reviews/reviews", catalog.enrich_reviews(reviews, apps))
     unmatched = enriched.where("unmatched").groupBy("app_id").agg(F.count("*").alias("review_rows"))
     output.write_csv("enrich_reviews/unmatched_app_ids", unmatched)
     output.report("enrich_reviews", tables=output.row_counts)

@@ -6,10 +6,9 @@ The output folder of these jobs is a valid input folder for the jobs that read `
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse import folders
 from storepulse.operators import pages
 from storepulse.scratch import materialize
-from storepulse.sources import feeds, jsonl
+from storepulse.sources import feeds, jsonl, versions
 from storepulse.sources.output import Output
 from storepulse.streaming.runner import append_to_files, catch_up
 
@@ -20,8 +19,6 @@ def land_app_metadata(spark: SparkSession, input_dir: str, output_dir: str | Non
     An empty fetch is far more likely a failure than an empty store, so it leaves the earlier catalog alone.
     """
     output = Output(spark, output_dir)
-    if folders.is_same(spark, input_dir, output.folder):
-        raise ValueError(f"The output folder is the input folder, so {feeds.APPS.name} would overwrite itself.")
     apps = feeds.APPS.read(spark, input_dir)
     saved = apps if apps.isEmpty() else output.write_jsonl(feeds.APPS.name, apps)
     output.report("land_app_metadata", records_saved=output.row_counts.get(feeds.APPS.name, 0))
@@ -29,9 +26,9 @@ def land_app_metadata(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def _current_log(output: Output, new_ingest: bool) -> str:
-    earlier = feeds.ingests(output.spark, output.path(feeds.REVIEWS.name))
-    number = int(earlier[-1].rpartition(feeds.INGEST_PREFIX)[2]) + new_ingest if earlier else 1
-    return f"{feeds.REVIEWS.name}/{feeds.INGEST_PREFIX}{number:06d}"
+    table = output.path(feeds.REVIEWS.name)
+    resumed = None if new_ingest else versions.current(output.spark, table)
+    return f"{feeds.REVIEWS.name}/{resumed or versions.following(output.spark, table)}"
 
 
 def land_review_pages(

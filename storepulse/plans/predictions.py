@@ -21,9 +21,9 @@ def learned_sentiment(spark: SparkSession, input_dir: str, output_dir: str | Non
     texts = spread(REVIEWS.read(spark, input_dir).select("line_no", "app_id", "score", "content"))
     reviews = text_models.with_split(texts, LABELS.read(spark, input_dir))
     labelled = materialize(reviews.where(F.col("labelled").isNotNull()).select("split", "labelled", "content"))
-    SentimentModel.fit(labelled.where(F.col("split") == text_models.TRAIN)).save(output.path("sentiment_model"))
+    trained = SentimentModel.fit(labelled.where(F.col("split") == text_models.TRAIN))
 
-    classify = SentimentModel.load(output.path("sentiment_model"))
+    classify = SentimentModel.load(output.replace("sentiment_model", trained.save))
     is_right = (F.col("sentiment") == F.col("labelled")).cast("int")
     held_out = classify(labelled.where(F.col("split") == text_models.TEST))
     figures = held_out.agg(F.count("*").alias("held_out_rows"), F.avg(is_right).alias("accuracy")).first()

@@ -8,6 +8,7 @@ SELECT * FROM (
             if(is_sound AND list_sum(histogram) <> ratings, 'histogram_total', NULL)
         ]) AS conflict,
         appId
-    FROM (SELECT *, len(histogram) = 5 AND len(list_filter(histogram, lambda count: count >= 0)) = 5 AS is_sound FROM apps)
+    FROM (SELECT *, len(histogram) = 5 AND len(list_filter(histogram, lambda count: count >= 0)) = 5 AS is_sound
+        FROM apps)
 )
 WHERE conflict IS NOT NULL

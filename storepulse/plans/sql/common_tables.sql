@@ -21,13 +21,15 @@ log AS (
     SELECT * EXCLUDE (part),
         CASE WHEN part.day NOT LIKE '0000%' THEN
             try_cast(part.day || ' ' || coalesce(nullif(left(part.time, 15), ''), '00:00:00') AS TIMESTAMP)
-            - to_minutes(coalesce(try_cast(part.sign || part.hours AS INT) * 60 + try_cast(part.sign || part.minutes AS INT), 0))
+            - to_minutes(coalesce(try_cast(part.sign || part.hours AS INT) * 60
+                + try_cast(part.sign || part.minutes AS INT), 0))
         END AS review_at
     FROM (
         SELECT raw_reviews.*,
             regexp_extract(
                 trim("at", white_space),
-                '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)(?:Z|([+-])(\d\d):([0-5]\d))?)?$',
+                '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)'
+                    || '(?:Z|([+-])(\d\d):([0-5]\d))?)?$',
                 ['day', 'time', 'sign', 'hours', 'minutes']
             ) AS part,
             -- Unicode lower-cases a dotted capital I to two code points, and DuckDB to one.
@@ -38,7 +40,8 @@ log AS (
     )
 ),
 current_log AS (
-    SELECT * FROM log WHERE line_no IN (SELECT max(line_no) FROM raw_reviews WHERE reviewId IS NOT NULL GROUP BY reviewId)
+    SELECT * FROM log WHERE line_no IN (SELECT max(line_no) FROM raw_reviews WHERE reviewId IS NOT NULL
+        GROUP BY reviewId)
 ),
 log_kpis AS (
     SELECT app_id, count(reviewId) AS total_reviews, avg(score) AS avg_score,
@@ -54,7 +57,8 @@ log_days AS (
 
 -- The catalog and its crawls.
 apps AS (
-    SELECT * REPLACE (if(isfinite(price), price, NULL) AS price, if(isfinite(score), score, NULL) AS score) FROM raw_apps
+    SELECT * REPLACE (if(isfinite(price), price, NULL) AS price, if(isfinite(score), score, NULL) AS score)
+        FROM raw_apps
 ),
 app_records AS (
     SELECT appId AS app_id, coalesce(genreId, 'unknown') AS category_id, * EXCLUDE (line_no, score)
@@ -81,7 +85,8 @@ page_reviews AS (
 
 -- Both CSV review deliveries, graded.
 delivered AS (
-    SELECT 'batch' AS feed, line_no, file_name, app_id, app_name, reviewId, userName, score, content, thumbsUpCount, "at"
+    SELECT 'batch' AS feed, line_no, file_name, app_id, app_name, reviewId, userName, score, content, thumbsUpCount,
+        "at"
     FROM review_batches
     UNION ALL
     SELECT 'drift', NULL, NULL, appId, appTitle, review_id, username, rating, review_text, likes, review_time
@@ -89,7 +94,8 @@ delivered AS (
 ),
 graded AS (
     SELECT *,
-        CASE WHEN NOT coalesce(score BETWEEN 1 AND 5, false) THEN 'bad_score' WHEN "at" IS NULL THEN 'bad_time' ELSE 'accepted' END
+        CASE WHEN NOT coalesce(score BETWEEN 1 AND 5, false) THEN 'bad_score' WHEN "at" IS NULL THEN 'bad_time'
+            ELSE 'accepted' END
             AS outcome
     FROM (
         SELECT feed, line_no, file_name,
@@ -120,7 +126,8 @@ clean_batch AS (
 
 -- The CSV catalog update.
 update_lines AS (
-    SELECT line_no, fields, CASE WHEN NOT is_csv THEN 'broken_quoting' WHEN len(fields) > 8 THEN 'too_many_fields' END AS problem
+    SELECT line_no, fields, CASE WHEN NOT is_csv THEN 'broken_quoting'
+        WHEN len(fields) > 8 THEN 'too_many_fields' END AS problem
     FROM (
         SELECT line_no,
             regexp_full_match(',' || line, '(,("([^"]|"")*"|[^",]*))+') AS is_csv,
@@ -145,7 +152,8 @@ updated_catalog AS (
     FROM (
         SELECT update_records.*,
             list_value(fields[4], fields[5], regexp_replace(fields[6], '[,+]', '', 'g'), replace(fields[8], '$', ''))
-                .list_transform(lambda text: try_cast(regexp_extract(trim(text, white_space), '^' || number_form || '$') AS DOUBLE))
+                .list_transform(lambda text: try_cast(regexp_extract(trim(text, white_space),
+                    '^' || number_form || '$') AS DOUBLE))
                 .list_transform(lambda number: if(isfinite(number), number, NULL)) AS numbers
         FROM update_records, settings WHERE is_first
     )
@@ -178,7 +186,8 @@ staged_reviews AS (
     FROM log WHERE reviewId IS NOT NULL
 ),
 category_rows AS (
-    SELECT DISTINCT md5(category_id) AS category_key, category_id, category_name FROM staged_apps WHERE category_id IS NOT NULL
+    SELECT DISTINCT md5(category_id) AS category_key, category_id,
+        category_name FROM staged_apps WHERE category_id IS NOT NULL
 ),
 developer_rows AS (
     SELECT md5(developer_name) AS developer_key, developer_name, developer_website, developer_email

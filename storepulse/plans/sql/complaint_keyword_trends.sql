@@ -1,5 +1,6 @@
 WITH monthly AS (
-    SELECT app_id, month, keyword, count(*) AS mentions, count(*) / any_value(reviews) AS mention_share, avg(score) AS avg_score
+    SELECT app_id, month, keyword, count(*) AS mentions, count(*) / any_value(reviews) AS mention_share,
+        avg(score) AS avg_score
     FROM (
         SELECT app_id, date_trunc('month', review_at)::DATE AS month, score,
             count(*) OVER (PARTITION BY app_id, month) AS reviews,
@@ -9,4 +10,5 @@ WITH monthly AS (
     GROUP BY ALL
 )
 SELECT m.*, coalesce(p.mentions, 0) AS previous_mentions
-FROM monthly m LEFT JOIN monthly p ON (p.app_id, p.keyword) = (m.app_id, m.keyword) AND p.month + INTERVAL 1 MONTH = m.month
+FROM monthly m LEFT JOIN monthly p ON (p.app_id, p.keyword) = (m.app_id, m.keyword) AND p.month
+    + INTERVAL 1 MONTH = m.month

@@ -1,5 +1,6 @@
 WITH RECURSIVE five_stars AS (
-    SELECT DISTINCT userName, app_id, review_at::DATE AS date FROM log WHERE score = 5 AND userName NOT IN ('', 'Anonymous')
+    SELECT DISTINCT userName, app_id,
+        review_at::DATE AS date FROM log WHERE score = 5 AND userName NOT IN ('', 'Anonymous')
 ),
 links AS (
     SELECT a.userName AS source, b.userName AS target FROM five_stars a JOIN five_stars b USING (app_id, date)

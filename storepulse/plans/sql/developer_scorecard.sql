@@ -1,5 +1,6 @@
 WITH portfolios AS (
-    SELECT developer, count(*) AS apps, count(*) FILTER (NOT free) AS paid_apps, coalesce(sum(realInstalls), 0)::BIGINT AS installs
+    SELECT developer, count(*) AS apps, count(*) FILTER (NOT free) AS paid_apps,
+        coalesce(sum(realInstalls), 0)::BIGINT AS installs
     FROM app_records WHERE developer IS NOT NULL GROUP BY developer
 ),
 reviewed AS (

@@ -1,5 +1,6 @@
 WITH kinds AS (SELECT unnest(['positive', 'neutral', 'negative']) AS kind, unnest([1, 0, -1]) AS lead),
-judged AS (SELECT sentiment, sign(positive_hits - negative_hits) AS lead FROM log JOIN sentiment_labels USING (line_no)),
+judged AS (SELECT sentiment, sign(positive_hits - negative_hits) AS lead
+    FROM log JOIN sentiment_labels USING (line_no)),
 cells AS (
     SELECT l.kind AS labelled, p.kind AS predicted, count(sentiment) AS reviews
     FROM kinds l CROSS JOIN kinds p LEFT JOIN judged ON sentiment = l.kind AND judged.lead = p.lead

@@ -23,12 +23,14 @@ WITH failures AS (
         count(*) - unnest([count(review_id), count(rating), count(app_key), count(date_key)])
     FROM fact_rows
     UNION ALL
-    SELECT 'stage_apps', 'app_key', 'unique', count(*) FROM (SELECT 1 FROM staged_apps GROUP BY app_key HAVING count(app_key) > 1)
+    SELECT 'stage_apps', 'app_key', 'unique',
+        count(*) FROM (SELECT 1 FROM staged_apps GROUP BY app_key HAVING count(app_key) > 1)
     UNION ALL
     SELECT 'stage_reviews', 'review_key', 'unique', count(*)
     FROM (SELECT 1 FROM staged_reviews GROUP BY review_key HAVING count(review_key) > 1)
     UNION ALL
-    SELECT 'dim_apps', 'app_key', 'unique', count(*) FROM (SELECT 1 FROM app_rows GROUP BY app_key HAVING count(app_key) > 1)
+    SELECT 'dim_apps', 'app_key', 'unique',
+        count(*) FROM (SELECT 1 FROM app_rows GROUP BY app_key HAVING count(app_key) > 1)
     UNION ALL
     SELECT 'dim_categories', 'category_key', 'unique', count(*)
     FROM (SELECT 1 FROM category_rows GROUP BY category_key HAVING count(category_key) > 1)
@@ -36,15 +38,18 @@ WITH failures AS (
     SELECT 'dim_developers', 'developer_key', 'unique', count(*)
     FROM (SELECT 1 FROM developer_rows GROUP BY developer_key HAVING count(developer_key) > 1)
     UNION ALL
-    SELECT 'dim_date', 'date_key', 'unique', count(*) FROM (SELECT 1 FROM date_rows GROUP BY date_key HAVING count(date_key) > 1)
+    SELECT 'dim_date', 'date_key', 'unique',
+        count(*) FROM (SELECT 1 FROM date_rows GROUP BY date_key HAVING count(date_key) > 1)
     UNION ALL
     SELECT 'fact_reviews', 'review_id', 'unique', count(*)
     FROM (SELECT 1 FROM fact_rows GROUP BY review_id HAVING count(review_id) > 1)
     UNION ALL
-    SELECT 'stage_reviews', 'app_id', 'relationships', count(app_id) FROM staged_reviews ANTI JOIN staged_apps USING (app_id)
+    SELECT 'stage_reviews', 'app_id', 'relationships',
+        count(app_id) FROM staged_reviews ANTI JOIN staged_apps USING (app_id)
     UNION ALL
     SELECT 'fact_reviews', 'app_key', 'relationships', count(app_key) FROM fact_rows ANTI JOIN app_rows USING (app_key)
     UNION ALL
-    SELECT 'fact_reviews', 'date_key', 'relationships', count(date_key) FROM fact_rows ANTI JOIN date_rows USING (date_key)
+    SELECT 'fact_reviews', 'date_key', 'relationships',
+        count(date_key) FROM fact_rows ANTI JOIN date_rows USING (date_key)
 )
 SELECT *, failures = 0 AS passed FROM failures

@@ -1,6 +1,7 @@
 WITH by_calendar AS (
     SELECT DISTINCT app_id, review_at::DATE AS date,
-        avg(score) OVER (PARTITION BY app_id ORDER BY review_at::DATE RANGE INTERVAL 13 DAYS PRECEDING) AS calendar_score
+        avg(score) OVER (PARTITION BY app_id ORDER BY review_at::DATE RANGE INTERVAL 13 DAYS PRECEDING)
+            AS calendar_score
     FROM log WHERE app_id IS NOT NULL AND review_at IS NOT NULL
 )
 SELECT app_id, date, daily_avg_score,

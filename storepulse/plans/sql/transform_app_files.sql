@@ -7,7 +7,8 @@ chosen AS (
         list_filter(['realInstalls', 'minInstalls', 'installs'], lambda key: list_contains(keys, key))[1] AS source,
         upper(regexp_replace(trim(record ->> 'installs', white_space), '[,+]', '', 'g')) AS label,
         list_value(record ->> 'score', record ->> 'ratings', record ->> source, record ->> 'price')
-            .list_transform(lambda value: try_cast(regexp_extract(trim(value, white_space), '^' || number_form || '$') AS DOUBLE))
+            .list_transform(lambda value: try_cast(regexp_extract(trim(value, white_space), '^' || number_form || '$')
+                AS DOUBLE))
             .list_transform(lambda number: if(isfinite(number), number, NULL)) AS numbers
     FROM loadable_records JOIN shapes USING (file_name), settings
     WHERE feed = 'apps'
@@ -16,11 +17,13 @@ SELECT line_no, record ->> if('appId' IN keys, 'appId', 'app_id') AS appId,
     record ->> 'title' AS title, record ->> 'developer' AS developer,
     numbers[1] AS score, try_cast(trunc(numbers[2]) AS BIGINT) AS ratings,
     CASE
-        WHEN source <> 'installs' OR json_type(record, '$.installs') <> 'VARCHAR' THEN try_cast(trunc(numbers[3]) AS BIGINT)
+        WHEN source <> 'installs' OR json_type(record,
+            '$.installs') <> 'VARCHAR' THEN try_cast(trunc(numbers[3]) AS BIGINT)
         WHEN regexp_full_match(label, '\d+(\.\d+)?[KMB]?')
             THEN try_cast(trunc(try_cast(rtrim(label, 'KMB') AS DOUBLE) * 1000 ** strpos('KMB', label[-1])) AS BIGINT)
         ELSE try_cast(regexp_replace(label, '\D', '', 'g') AS BIGINT)
     END AS installs,
     record ->> 'genre' AS genre,
-    CASE WHEN 'price' NOT IN keys THEN NULL WHEN (record -> 'free')::VARCHAR = 'true' THEN 0 ELSE numbers[4] END AS price
+    CASE WHEN 'price' NOT IN keys THEN NULL WHEN (record -> 'free')::VARCHAR = 'true' THEN 0
+        ELSE numbers[4] END AS price
 FROM chosen

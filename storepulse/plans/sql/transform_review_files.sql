@@ -1,5 +1,6 @@
 SELECT line_no, record ->> 'app_id' AS app_id, record ->> 'app_name' AS app_name, record ->> 'reviewId' AS reviewId,
-    record ->> 'userName' AS userName, if(isfinite(numbers[1]), numbers[1], NULL) AS score, record ->> 'content' AS content,
+    record ->> 'userName' AS userName, if(isfinite(numbers[1]), numbers[1], NULL) AS score,
+    record ->> 'content' AS content,
     try_cast(trunc(numbers[2]) AS BIGINT) AS thumbsUpCount,
     CASE
         WHEN written LIKE '0000%' THEN NULL
@@ -11,7 +12,8 @@ SELECT line_no, record ->> 'app_id' AS app_id, record ->> 'app_name' AS app_name
 FROM (
     SELECT line_no, record, trim(record ->> 'at', white_space) AS written,
         list_value(record ->> 'score', record ->> 'thumbsUpCount')
-            .list_transform(lambda value: try_cast(regexp_extract(trim(value, white_space), '^' || number_form || '$') AS DOUBLE))
+            .list_transform(lambda value: try_cast(regexp_extract(trim(value, white_space), '^' || number_form || '$')
+                AS DOUBLE))
             AS numbers
     FROM loadable_records, settings WHERE feed = 'reviews'
 )

@@ -1,6 +1,7 @@
 SELECT reviewId, feed, app_id, score, content, "at", count(*) OVER (PARTITION BY reviewId) AS copies
 FROM (
-    SELECT reviewId, 'log' AS feed, app_id, score::DOUBLE AS score, coalesce(content, '') AS content, review_at AS "at" FROM log
+    SELECT reviewId, 'log' AS feed, app_id, score::DOUBLE AS score, coalesce(content, '') AS content,
+        review_at AS "at" FROM log
     UNION ALL
     SELECT reviewId, feed, app_id, score, content, "at" FROM graded
 )

@@ -1,4 +1,5 @@
-SELECT category_id, pricing, day_type, count(*) AS reviews, avg(score) AS avg_rating, avg((score <= 2)::INT) AS low_share
+SELECT category_id, pricing, day_type, count(*) AS reviews, avg(score) AS avg_rating,
+    avg((score <= 2)::INT) AS low_share
 FROM (
     SELECT category_id, CASE free WHEN true THEN 'free' WHEN false THEN 'paid' ELSE 'unknown' END AS pricing,
         if(isodow(review_at) >= 6, 'weekend', 'weekday') AS day_type, score

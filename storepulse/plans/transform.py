@@ -68,4 +68,4 @@ def reviews_csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str
     """
     output = Output(spark, output_dir)
     output.write_csv("reviews_export", lenient.apps_reviews(feeds.REVIEWS.read(spark, input_dir)))
-    return read_csv(spark, output.path("reviews_export"), schemas.NUMBERED_REVIEWS)
+    return read_csv(spark, output.location("reviews_export"), schemas.NUMBERED_REVIEWS)

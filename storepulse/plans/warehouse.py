@@ -14,6 +14,7 @@ from storepulse import schemas
 from storepulse.operators import checks, history, increments, star_schema
 from storepulse.operators.checks import NotNull, Relationship, Unique
 from storepulse.operators.dedupe import keep_first
+from storepulse.operators.joins import lookup
 from storepulse.scratch import materialize
 from storepulse.session import together
 from storepulse.sources import feeds
@@ -92,21 +93,22 @@ def _fact_table(output: Output) -> KeyedTable:
     return output.keyed_table("fact_reviews", schemas.FACT_REVIEWS, ["review_id"])
 
 
-def _load_past_mark(fact: KeyedTable, staged_reviews: DataFrame, apps: DataFrame) -> None:
-    if not fact.exists():
-        fact.replace(star_schema.fact_reviews(staged_reviews, apps))
-        return
-    mark = increments.high_water_mark(staged_reviews, fact.read())
+def _load_past_mark(fact: KeyedTable, staged_reviews: DataFrame, apps: DataFrame, batch: int | None = None) -> None:
+    mark = increments.high_water_mark(staged_reviews, fact.read()) if fact.exists() else None
     if mark is None:
-        fact.upsert(star_schema.fact_reviews(staged_reviews, apps))
+        fact.upsert(star_schema.fact_reviews(staged_reviews, apps), batch)
     else:
-        # A stored review has no row later than the mark, so this upsert has nothing to replace.
-        fact.append(star_schema.fact_reviews(staged_reviews.where(F.col("review_at") > mark), apps))
+        # No stored review has a row later than the mark, so upserting these rows comes down to appending them.
+        fact.append(star_schema.fact_reviews(staged_reviews.where(F.col("review_at") > mark), apps), batch)
 
 
 def _update_history(output: Output, snapshots: DataFrame) -> DataFrame:
     table = output.keyed_table("app_history", schemas.APP_HISTORY, ["app_id", "valid_from"])
-    table.upsert(history.merge_snapshots(snapshots, table.read(), "app_id", history.TRACKED_COLUMNS))
+    stored = table.read()
+    latest_change = increments.latest_time(stored, "valid_from") if table.exists() else None
+    if latest_change is not None:
+        snapshots = snapshots.where(F.col("valid_from") >= latest_change)
+    table.upsert(history.merge_snapshots(snapshots, stored, "app_id", history.TRACKED_COLUMNS))
     return output.write_parquet("dim_apps_scd", history.with_current_flag(table.read()))
 
 
@@ -154,18 +156,32 @@ def fact_reviews_incremental(
 ) -> DataFrame:
     """Load the fact table with the reviews written after the latest one it already holds.
 
-    A new table first catches up with one load per cutoff, each seeing what had landed by then. This way of
-    loading never takes a late review or an edit: `incremental_load_gaps` finds what it missed, and
-    `fact_reviews_merge` misses nothing.
+    The table first catches up, once, with one load per cutoff, each seeing what had landed by then. This way of
+    loading never takes a late review or an edit: `incremental_load_gaps` finds the reviews it missed,
+    `backfill_fact_gaps` adds them, and `fact_reviews_merge` misses nothing in the first place.
     """
     fact = _fact_table(Output(spark, output_dir))
     apps = _keys_of_app_rows(spark, input_dir)
     reviews = _staged_reviews(spark, input_dir)
-    for cutoff in (None,) if fact.exists() else (*cutoffs, None):
-        _load_past_mark(fact, reviews.where(increments.landed_before(cutoff)), apps)
+    for number, cutoff in enumerate(cutoffs):
+        if not fact.has_batch(number):
+            _load_past_mark(fact, reviews.where(increments.landed_before(cutoff)), apps, number)
+    _load_past_mark(fact, reviews, apps)
     return fact.read()
 
 
+def backfill_fact_gaps(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoffs: Sequence[str] = LOAD_CUTOFFS
+) -> DataFrame:
+    """Load the fact table past its mark, then add the reviews that the mark skipped, and return their rows."""
+    output = Output(spark, output_dir)
+    loaded = fact_reviews_incremental(spark, input_dir, output.folder, cutoffs).select("review_id").distinct()
+    due = star_schema.fact_reviews(_staged_reviews(spark, input_dir), _keys_of_app_rows(spark, input_dir))
+    # The few missing keys are found first, so that review texts need not be shuffled to look for them.
+    missing = materialize(due.select("review_id").distinct().join(loaded, "review_id", "left_anti"))
+    return _fact_table(output).append(lookup(due, missing, "review_id", "left_semi"))
+
+
 def fact_reviews_merge(
     spark: SparkSession,
     input_dir: str,
@@ -219,12 +235,12 @@ def restate_daily_metrics(
     table = Output(spark, output_dir).keyed_table("daily_totals", schemas.DAILY_TOTALS, ["app_id", "date"])
     reviews = feeds.UNORDERED_REVIEWS.read(spark, input_dir)
     if not table.exists():
-        table.replace(increments.daily_totals(reviews.where(increments.landed_before(first_cutoff))))
-    stored = table.read()
-    covered = increments.latest_time(stored, "landed_through")
+        first_totals = increments.daily_totals(reviews.where(increments.landed_before(first_cutoff)))
+        table.replace(first_totals.withColumn("replaces", F.lit(None)))
+    covered = increments.latest_time(table.read(), "landed_through")
     arrivals = reviews if covered is None else reviews.where(F.col("landed_at") > covered)
-    restated = materialize(increments.restate_daily_totals(arrivals, stored))
-    table.upsert(restated)
+    arrived = materialize(increments.daily_totals(arrivals))
+    restated = table.upsert(increments.restate_daily_totals(arrived, table.matching(arrived)))
     return increments.describe_restatement(restated)
 
 

@@ -69,5 +69,6 @@ APP_HISTORY = """
 """
 
 DAILY_TOTALS = """
-    app_id string, date date, daily_reviews bigint, scores bigint, score_sum bigint, landed_through timestamp
+    app_id string, date date, daily_reviews bigint, scores bigint, score_sum bigint, landed_through timestamp,
+    replaces struct<daily_reviews: bigint, scores: bigint, score_sum: bigint>
 """

@@ -15,8 +15,15 @@ from storepulse.sources.lines import read_lines
 
 _DIALECT = {"header": "true", "escape": '"'}
 
-# A `nullValue` that no text holds (a Unicode noncharacter) keeps `""` apart from an empty field.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "nullValue": "\uffff\uffff"}
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": "true",
+    "enforceSchema": "false",
+    # A value that no text holds (a Unicode noncharacter) keeps `""` apart from an empty field.
+    "nullValue": "\uffff\uffff",
+    # Left unset, this is the NUL character, which the parser then drops from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 WRITE_OPTIONS = {
     **_DIALECT,
@@ -28,14 +35,14 @@ WRITE_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder at `path` with CSV files. Times are UTC with the offset `+00:00`."""
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of CSV files in one of Spark's save modes. Times are UTC with the offset `+00:00`."""
     times = {
         name: F.concat(iso_text(named(name), " "), F.lit("+00:00"))
         for name, kind in rows.dtypes
         if kind == "timestamp"
     }
-    rows.withColumns(times).write.options(**WRITE_OPTIONS).csv(path, mode="overwrite")
+    rows.withColumns(times).write.options(**WRITE_OPTIONS).csv(path, mode=mode)
 
 
 def read_csv(

@@ -1,7 +1,8 @@
 """The feeds in an input folder.
 
 A feed named `x` is either a folder `x/` of files as they arrived (JSON lines or CSV) or their archive, the
-Parquet table `x.parquet`. Both forms give the same columns, so every job runs on either.
+Parquet table `x.parquet`. Both forms give the same columns, so every job runs on either. If a landing job
+published the folder, its current version is read.
 """
 
 from abc import ABC, abstractmethod
@@ -14,16 +15,9 @@ from pyspark.sql.streaming import DataStreamReader
 from storepulse import folders, schemas
 from storepulse.operators.columns import null_out_non_finite
 from storepulse.session import configure
-from storepulse.sources import csv, jsonl
+from storepulse.sources import csv, jsonl, versions
 from storepulse.sources.lines import in_file_order, read_lines
 
-INGEST_PREFIX = "ingest-"
-
-
-def ingests(spark: SparkSession, path: str) -> list[str]:
-    """The numbered subfolders, oldest first, of a log that starts afresh with each full ingest."""
-    return folders.matching(spark, f"{path}/{INGEST_PREFIX}{'[0-9]' * 6}")
-
 
 @dataclass(frozen=True)
 class Feed(ABC):
@@ -52,7 +46,8 @@ class Feed(ABC):
         path = f"{input_dir}/{self.name}"
         if not folders.exists(spark, path):
             raise FileNotFoundError(f"{input_dir} holds neither {self.name}/ nor {self.name}.parquet.")
-        return max(ingests(spark, path), default=path)
+        version = versions.current(spark, path)
+        return f"{path}/{version}" if version else path
 
     @abstractmethod
     def _read_files(self, spark: SparkSession, path: str) -> DataFrame:

@@ -40,6 +40,6 @@ def json_ready(rows: DataFrame) -> DataFrame:
     return rows.select(*(_json_value(named(field.name), field.dataType).alias(field.name) for field in rows.schema))
 
 
-def write_jsonl(rows: DataFrame, path: str) -> None:
-    """Replace the folder at `path` with JSON lines. Null fields stay, and non-ASCII text is not escaped."""
-    json_ready(rows).write.options(**WRITE_OPTIONS).json(path, mode="overwrite")
+def write_jsonl(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write JSON lines in one of Spark's save modes. Null fields stay, and non-ASCII text is not escaped."""
+    json_ready(rows).write.options(**WRITE_OPTIONS).json(path, mode=mode)

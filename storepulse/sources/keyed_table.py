@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse import folders
-from storepulse.operators.joins import lookup
+from storepulse.operators.joins import having_key_in, lookup
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _FINISHED_COMMIT = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>[a-z]+)-(?P<batch>\d*)-\w+)/_SUCCESS")
@@ -27,7 +27,7 @@ class KeyedTable:
     """Each change is written to a folder of its own and counts once Spark has marked it finished.
 
     So a change costs as much as its own rows, a run that stops midway leaves the table as it was, and a
-    DataFrame from `read` stays valid while later changes are written. A change that names a streaming
+    DataFrame from `read` stays valid while later changes are written. A change that names its
     `batch` is applied only once, however often the batch is replayed. One writer at a time is assumed.
     """
 
@@ -51,7 +51,7 @@ class KeyedTable:
         return bool(self._commits())
 
     def has_batch(self, batch: int) -> bool:
-        """Whether the change of that streaming batch has been committed."""
+        """Whether the change of that batch has been committed."""
         return any(commit.batch == str(batch) for commit in self._commits())
 
     def read(self) -> DataFrame:
@@ -70,9 +70,13 @@ class KeyedTable:
             rows = lookup(rows, rewritten, superseded, "left_anti")
         return self._visible(rows)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in `rows`. If those are few, the table is not shuffled for it."""
+        return having_key_in(self.read(), rows.select(*self.keys).distinct(), self.keys)
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        return self._write(rows, _FULL)
+        return self._write(rows, _FULL, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows whose keys the table is known not to hold, and return them as stored.

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from storepulse import folders, scratch
 from storepulse.session import configure
+from storepulse.sources import versions
 from storepulse.sources.csv import read_csv, write_csv
 from storepulse.sources.jsonl import read_jsonl, write_jsonl
 from storepulse.sources.keyed_table import KeyedTable
@@ -24,9 +25,9 @@ class MissingTableError(FileNotFoundError):
 class Output:
     """Tables by name under one folder. Without a folder they last as long as the Spark application.
 
-    Each `write_*` method replaces the earlier table of that name and returns the rows as stored, so later
-    steps build on what was published rather than computing it again. The number of rows is taken during
-    the write and kept in `row_counts`.
+    Each `write_*` method replaces the earlier table of that name (see `versions`) and returns the rows as
+    stored, so later steps build on what was published rather than computing it again. The number of rows is
+    taken during the write and kept in `row_counts`.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -35,66 +36,62 @@ class Output:
         self.row_counts: dict[str, int] = {}
 
     def path(self, name: str) -> str:
-        """Where the table of that name lies."""
+        """The folder of that name, with all its versions."""
         return f"{self.folder}/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether the table has been written to its end."""
-        return folders.exists(self.spark, self.path(f"{name}/_SUCCESS"))
+        """Whether the table has been published."""
+        return versions.current(self.spark, self.path(name)) is not None
+
+    def location(self, name: str) -> str:
+        """The folder that holds the files of the table as last published."""
+        version = versions.current(self.spark, self.path(name))
+        if version is None:
+            raise MissingTableError(f"{self.path(name)} has not been published; run the job that writes it.")
+        return self.path(f"{name}/{version}")
+
+    def replace(self, name: str, write: Callable[[str], object]) -> str:
+        """Publish whatever `write` stores in the folder it is given, and return that folder."""
+        return versions.replace(self.spark, self.path(name), write)
 
     def write_parquet(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a table as Parquet."""
-        counted, observation = _counted(rows)
-        counted.write.parquet(self.path(name), mode="overwrite")
-        self.row_counts[name] = observation.get["rows"]
-        return self.read_parquet(name, rows.schema)
+        path = self._replace_table(name, rows, lambda counted, path: counted.write.parquet(path))
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a table as CSV files with a header."""
-        counted, observation = _counted(rows)
-        write_csv(counted, self.path(name))
-        self.row_counts[name] = observation.get["rows"]
-        return self.read_csv(name, rows.schema)
+        return read_csv(self.spark, self._replace_table(name, rows, write_csv), rows.schema, null_tokens=())
 
     def write_jsonl(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a table as JSON lines."""
-        counted, observation = _counted(rows)
-        write_jsonl(counted, self.path(name))
-        self.row_counts[name] = observation.get["rows"]
-        return read_jsonl(self.spark, self.path(name), rows.schema)
+        return read_jsonl(self.spark, self._replace_table(name, rows, write_jsonl), rows.schema)
 
-    def read_parquet(self, name: str, schema: StructType | str) -> DataFrame:
+    def read_parquet(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table that was published as Parquet."""
-        return self.spark.read.schema(schema).parquet(self._finished(name))
+        return self.spark.read.load(self.location(name), "parquet", schema)
 
-    def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
+    def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table that was published as CSV, with every value exactly as it was written."""
-        return read_csv(self.spark, self._finished(name), schema, null_tokens=())
+        return read_csv(self.spark, self.location(name), schema, null_tokens=())
 
     def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         """A table that is updated by key from run to run instead of being replaced."""
         return KeyedTable(self.spark, self.path(name), schema, keys)
 
     def report(self, job: str, **figures) -> None:
-        """Log a run's figures and keep them in `reports/<job>.json`."""
+        """Log a run's figures and publish them as `reports/<job>`."""
         text = json.dumps({"job": job, **figures}, ensure_ascii=False, default=str)
         log.info(text)
-        folders.write_text(self.spark, self.path(f"reports/{job}.json"), text + "\n")
+        self.replace(f"reports/{job}", lambda path: folders.write_text(self.spark, f"{path}/report.json", text))
 
     def read_reports(self, jobs: Sequence[str], figures: str) -> DataFrame:
         """The latest report of each of `jobs`, as `job` and the columns of the schema `figures`."""
-        paths = [self.path(f"reports/{job}.json") for job in jobs]
-        for job, path in zip(jobs, paths):
-            if not folders.exists(self.spark, path):
-                raise MissingTableError(f"{job} has not finished in {self.folder}; run it first.")
-        return self.spark.read.json(paths, schema=f"job string, {figures}")
-
-    def _finished(self, name: str) -> str:
-        if not self.has(name):
-            raise MissingTableError(f"{self.path(name)} is missing or incomplete; run the job that writes it.")
-        return self.path(name)
+        return self.spark.read.json([self.location(f"reports/{job}") for job in jobs], f"job string, {figures}")
 
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), observation
+    def _replace_table(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> str:
+        observation = Observation()
+        counted = rows.observe(observation, F.count("*").alias("rows"))
+        path = self.replace(name, lambda path: write(counted, path))
+        self.row_counts[name] = observation.get["rows"]
+        return path

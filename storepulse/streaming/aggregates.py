@@ -142,7 +142,8 @@ def stream_latest_ratings(
 
     def apply_batch(arrivals: DataFrame, batch: int) -> None:
         # The histograms move by the versions as stored, so a failure between the two writes does no harm.
-        newer = increments.newer_versions(arrivals, versions.read().drop("replaces"), "reviewId", ["line_no"])
+        stored = versions.matching(arrivals).drop("replaces")
+        newer = increments.newer_versions(arrivals, stored, "reviewId", ["line_no"])
         changes = _star_changes(versions.upsert(newer, batch))
         totals = increments.add_to_totals(changes, histograms.read(), ["app_id"], metrics.STAR_COLUMNS)
         counted = totals.withColumn("reviews", add_up(map(F.col, metrics.STAR_COLUMNS)))

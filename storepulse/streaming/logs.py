@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.text import null_if_token
-from storepulse.functions.times import period_number
 from storepulse.operators import history, strict
 from storepulse.operators.catalog import LISTING_COLUMNS
 from storepulse.operators.dedupe import keep_first
+from storepulse.operators.joins import within_interval
 from storepulse.operators.review_log import dated, of_apps, rated, with_time
 from storepulse.schemas import REVIEW_COLUMNS
 from storepulse.scratch import cached
+from storepulse.session import together
 from storepulse.sources import feeds
 from storepulse.sources.output import Output
 from storepulse.streaming.runner import append_to_files, catch_up, for_each_batch
@@ -33,7 +34,7 @@ def stream_dedupe_reviews(
     table = output.keyed_table("first_copies", reviews.schema, ["reviewId"])
 
     def append_unseen(arrivals: DataFrame, batch: int) -> None:
-        seen = table.read().select(F.col("reviewId").alias("seen_id"))
+        seen = table.matching(arrivals).select(F.col("reviewId").alias("seen_id"))
         is_seen = F.col("reviewId").eqNullSafe(F.col("seen_id"))
         table.append(keep_first(arrivals, ["reviewId"]).join(seen, is_seen, "left_anti"), batch)
 
@@ -75,7 +76,9 @@ def stream_app_changes(
     Crawls must arrive in time order. A crawl may be split between batches anywhere.
     """
     output = Output(spark, output_dir)
-    crawls = feeds.CRAWLS.stream(spark, input_dir, files_per_batch).select("line_no", "crawled_at", "appId", *LISTING_COLUMNS)
+    crawls = feeds.CRAWLS.stream(spark, input_dir, files_per_batch).select(
+        "line_no", "crawled_at", "appId", *LISTING_COLUMNS
+    )
     last_seen = output.keyed_table("last_sightings", history.sightings(crawls).schema, ["app_id"])
     events = output.keyed_table("app_changes", history.change_events(last_seen.read()).schema, ["app_id", "changed_at"])
 
@@ -105,29 +108,36 @@ def stream_reviews_after_crawl(
 ) -> DataFrame:
     """Pair each crawled store rating with the reviews written in the following week, whichever comes first.
 
-    The two streams join on app and week, not on the app alone. That spreads a dominant app's state over the
-    partitions and lets a row look through two weeks of it rather than all.
+    A partner may arrive at any later time, so both sides must be kept for good. They are kept as Parquet
+    rather than as the state of a stream-stream join, which could neither be that large nor split a hot key.
     """
-    output, span = Output(spark, output_dir), timedelta(days=days)
-    crawled_at, review_at = F.col("crawled_at"), F.col("review_at")
-    crawls = feeds.CRAWLS.stream(spark, input_dir, files_per_batch).select(
-        F.col("line_no").alias("crawl_line"),
-        F.col("appId").alias("app_id"),
-        crawled_at,
-        F.col("score").alias("store_score"),
-        F.explode(F.sequence(period_number(crawled_at, span), period_number(crawled_at + span, span))).alias("period"),
-    )
-    reviews = dated(rated(of_apps(feeds.REVIEWS.stream(spark, input_dir, files_per_batch)))).select(
-        F.col("line_no").alias("review_line"),
-        "app_id",
-        review_at,
-        F.col("score").alias("review_score"),
-        period_number(review_at, span).alias("period"),
+    output = Output(spark, output_dir)
+    crawls = feeds.CRAWLS.stream(spark, input_dir, files_per_batch).selectExpr(
+        "line_no AS crawl_line", "appId AS app_id", "crawled_at", "score AS store_score"
     )
-    pairs = (
-        crawls.join(reviews, ["app_id", "period"])
-        .where((review_at >= crawled_at) & (review_at < crawled_at + span))
-        .select("crawl_line", "review_line", "app_id", crawled_at, review_at, "store_score", "review_score")
+    reviews = dated(rated(feeds.REVIEWS.stream(spark, input_dir, files_per_batch))).selectExpr(
+        "line_no AS review_line", "app_id", "review_at", "score AS review_score"
     )
-    catch_up(append_to_files(pairs, output, "reviews_after_crawl"))
-    return spark.read.schema(pairs.schema).parquet(output.path("reviews_after_crawl"))
+
+    def pair(crawls: DataFrame, reviews: DataFrame) -> DataFrame:
+        pairs = within_interval(reviews, "review_at", crawls, "crawled_at", timedelta(days=days), on="app_id")
+        return pairs.select(
+            "crawl_line", "review_line", "app_id", "crawled_at", "review_at", "store_score", "review_score"
+        )
+
+    seen_crawls = output.keyed_table("seen_crawls", crawls.withColumn("batch", F.lit(0)).schema, ["crawl_line"])
+    seen_reviews = output.keyed_table("seen_reviews", reviews.schema, ["review_line"])
+    table = output.keyed_table("reviews_after_crawl", pair(crawls, reviews).schema, ["crawl_line", "review_line"])
+
+    def pair_arrivals(arrivals: DataFrame, batch: int) -> None:
+        new_crawls, new_reviews = together(
+            spark,
+            lambda: seen_crawls.append(arrivals.dropna(subset="crawl_line").withColumn("batch", F.lit(batch)), batch),
+            lambda: seen_reviews.append(arrivals.dropna(subset="review_line"), batch),
+        )
+        earlier_crawls = seen_crawls.read().where(F.col("batch") < batch)
+        table.append(pair(new_crawls, seen_reviews.read()).union(pair(earlier_crawls, new_reviews)), batch)
+
+    both = of_apps(crawls.unionByName(reviews, allowMissingColumns=True))
+    catch_up(for_each_batch(both, output, table.name, pair_arrivals))
+    return table.read()

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(review_at > lag(review_at) OVER (PARTITION BY app_id ORDER BY review_at) + INTERVAL 6 HOURS, true) AS opens
+    SELECT *, coalesce(review_at > lag(review_at) OVER (PARTITION BY app_id ORDER BY review_at) + INTERVAL 6 HOURS,
+        true) AS opens
     FROM log WHERE app_id IS NOT NULL AND review_at IS NOT NULL AND score IN (1, 2)
 )
 SELECT app_id, min(review_at) AS first_at, max(review_at) AS last_at, count(*) AS complaints,

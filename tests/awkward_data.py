@@ -16,11 +16,13 @@ UNLISTED_APP_IDS = ["gone.1", "gone.2"]
 USERS = [*(f"user {n}" for n in range(70)), "Anonymous", "anonymous", "None", "", " ", None]
 TITLES = ["Notes", "notes", "Plan, \"Pro\"", " padded ", "", "NULL", "メモ", "two\r\nlines", None]
 DEVELOPERS = [*(f"Dev {n}" for n in range(9)), "dev 0", "Dev 0 ", "", None]
-GENRES = [("Tools", "TOOLS"), ("Utilities", "TOOLS"), (None, "TOOLS"), ("Study", "STUDY"), ("Odd", "unknown"), ("No id", None)]
+GENRES = [
+    ("Tools", "TOOLS"), ("Utilities", "TOOLS"), (None, "TOOLS"), ("Study", "STUDY"), ("Odd", "unknown"), ("No id", None)
+]
 PRICES = [0.0, 0.0, 0.99, 1.0005, 1.0014, -1.0, NAN, INFINITY, None]
 TEXTS = [
     "Great app, love it", "not good", "good good bad", "DEBUG the async crash", "slow but nice and clean",
-    "bad sync, bad sync", "Stürzt ab", "HİÇ AÇILMIYOR", "заметки пропали", "👎", "", " \t", " ", "NULL", "None",
+    "bad sync, bad sync", "Stürzt ab", "HİÇ AÇILMIYOR", "заметки пропали", "👎", "", " \t", "\u00a0", "NULL", "None",
     'say "hi",\r\nthen\rgo\\', "\\", '"', " edges ", "worst " * 3000 + "great", None,
 ]
 NUMBERS = [
@@ -34,7 +36,9 @@ INSTALL_LABELS = [
 HISTOGRAMS = [[1, 2, 3, 4, 5], [5, 0, 0, 0, 1], [0] * 5, [1, 2, 3], [1, None, 3, 4, 5], [-1, 2, 3, 4, 7], [], None]
 VERSIONS = ["1", "1.0", "1.00", "01.0", "1.9", "1.10", "2.0.1", "1.2 ", "1..2", "1.2\n", "1234567890", "v3", "", None]
 
-CRAWL_TIMES = [datetime(2024, 12, 1), datetime(2024, 12, 31), datetime(2025, 1, 2, 6), datetime(2025, 7, 1), datetime(2025, 10, 25)]
+CRAWL_TIMES = [
+    datetime(2024, 12, 1), datetime(2024, 12, 31), datetime(2025, 1, 2, 6), datetime(2025, 7, 1), datetime(2025, 10, 25)
+]
 LANDMARKS = [datetime(2025, 1, 1), datetime(2025, 1, 30), datetime(2025, 7, 1), datetime(2025, 11, 1)]
 
 
@@ -87,13 +91,21 @@ def _review(random: Random) -> dict:
 
 def _app(random: Random) -> dict:
     genre, genre_id = random.choice(GENRES)
-    tags = [{"name": "Tools", "id": "TOOLS"}, {"name": "tools", "id": None}, {"name": "", "id": ""}, {"name": None, "id": None}, None]
+    tags = [
+        {"name": "Tools", "id": "TOOLS"},
+        {"name": "tools", "id": None},
+        {"name": "", "id": ""},
+        {"name": None, "id": None},
+        None,
+    ]
     return {
         "appId": random.choice([*APP_IDS, "unreviewed"]),
         "title": random.choice(TITLES),
         "developer": random.choice(DEVELOPERS),
         "developerId": random.choice(["d1", "", None]),
-        "developerEmail": random.choice([f"{random.randrange(40)}@mail.example", " 1@MAIL.example\t", "same", " ", "", None, None]),
+        "developerEmail": random.choice(
+            [f"{random.randrange(40)}@mail.example", " 1@MAIL.example\t", "same", " ", "", None, None]
+        ),
         "developerWebsite": random.choice([f"https://{random.randrange(40)}.example", "", None]),
         "genre": genre,
         "genreId": genre_id,
@@ -149,7 +161,19 @@ def _pages(random: Random) -> list[dict]:
 
 def _json_files(random: Random, record_of, optional_keys: list[str], loose_keys: list[str]) -> list[dict]:
     loose_values = [*NUMBERS, 4, -7, 2.7, 5.0, 1e30, True, [4], {"n": 4}]
-    malformed = ['{"cut": ', '{"a": 1}{"a": 2}', '{"a": 1} x', '{"a": 1},5', '{"a": 1}]', "[]", "[{}]", "null", "4", "{'a': 1}", " "]
+    malformed = [
+        '{"cut": ',
+        '{"a": 1}{"a": 2}',
+        '{"a": 1} x',
+        '{"a": 1},5',
+        '{"a": 1}]',
+        "[]",
+        "[{}]",
+        "null",
+        "4",
+        "{'a': 1}",
+        "\u00a0",
+    ]
     rows = []
     for file_number in range(40):
         lacking = [key for key in optional_keys if random.random() < 0.5]
@@ -157,11 +181,15 @@ def _json_files(random: Random, record_of, optional_keys: list[str], loose_keys:
         for _ in range(6):
             record = {key: value for key, value in record_of().items() if key not in lacking and random.random() < 0.9}
             record = {key: None if value in (NAN, INFINITY, -INFINITY) else value for key, value in record.items()}
-            record.update({key: random.choice(loose_values) for key in loose_keys if key in record and random.random() < 0.4})
+            record.update(
+                {key: random.choice(loose_values) for key in loose_keys if key in record and random.random() < 0.4}
+            )
             text = json.dumps(record, ensure_ascii=random.random() < 0.5, default=str)
             lines.append(random.choice([text, text, f" \v{text}\r"]))
         lines += malformed[file_number : file_number + 1]
-        rows += [{"file_name": f"file-{file_number:02d}.jsonl", "line": line} for line in random.sample(lines, len(lines))]
+        rows += [
+            {"file_name": f"file-{file_number:02d}.jsonl", "line": line} for line in random.sample(lines, len(lines))
+        ]
     return rows
 
 
@@ -181,7 +209,8 @@ def _catalog_line(random: Random) -> str:
         needs_quotes = "," in text or '"' in text
         return '"' + text.replace('"', '""') + '"' if random.random() < (0.9 if needs_quotes else 0.2) else text
 
-    ids, prices = [*APP_IDS, "gone.1", *(f"new.{n}" for n in range(40))], ["0", "$0.99", "$ 2", "$1,049.00", "Free", None]
+    ids = [*APP_IDS, "gone.1", *(f"new.{n}" for n in range(40))]
+    prices = ["0", "$0.99", "$ 2", "$1,049.00", "Free", None]
     line = ",".join(map(field, [ids, TITLES, DEVELOPERS, NUMBERS, NUMBERS, INSTALL_LABELS, ["Tools", None], prices]))
     return random.choice([line] * 8 + [f"{line},", f'"{line}', f'"x" {line}', line.rsplit(",", 3)[0], ",", "", " \t"])
 
@@ -197,7 +226,8 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
         "review_pages": _pages(random),
         "app_crawls": [_crawl(random, time) for time in CRAWL_TIMES for _ in range(30)],
         "sentiment_labels": [
-            {"line_no": 3 * n, "sentiment": random.choice(["positive", "negative", "Neutral", None])} for n in range(500)
+            {"line_no": 3 * n, "sentiment": random.choice(["positive", "negative", "Neutral", None])}
+            for n in range(500)
         ],
         "app_json_lines": _json_files(
             random,
@@ -212,6 +242,8 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
             loose_keys=["score", "thumbsUpCount", "at"],
         ),
         "review_batches": [*batch, {**batch[0], "file_name": "only-a-copy.csv"}],
-        "drifted_reviews": [{new: row[usual] for new, usual in DRIFTED_NAMES.items()} for row in drifted + drifted[:20]],
+        "drifted_reviews": [
+            {new: row[usual] for new, usual in DRIFTED_NAMES.items()} for row in drifted + drifted[:20]
+        ],
         "catalog_update_lines": [{"line": _catalog_line(random)} for _ in range(150)],
     }

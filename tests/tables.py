@@ -67,20 +67,35 @@ def write_file(folder: str | Path, name: str, text: str) -> str:
     return str(file.parent)
 
 
-def stored_text(output_dir: str, table: str) -> str:
-    """The content of all the table's files."""
-    return "".join(file.read_bytes().decode() for file in sorted(Path(output_dir, table).glob("part-*")))
+def published(output_dir: str, table: str) -> Path:
+    """The folder of the table's latest version."""
+    return max(Path(output_dir, table).glob("version-*"))
 
 
-def stored_csv(output_dir: str, table: str) -> list[dict]:
-    """The records of a CSV table, as a parser other than Spark's reads them."""
+def stored_text(folder: str | Path) -> str:
+    """The content of all the data files in a folder."""
+    return "".join(file.read_bytes().decode() for file in sorted(Path(folder).glob("part-*")))
+
+
+def csv_records(folder: str | Path) -> list[dict]:
+    """The records of a folder of CSV files, as a parser other than Spark's reads them."""
     records = []
-    for file in sorted(Path(output_dir, table).glob("part-*.csv")):
+    for file in sorted(Path(folder).glob("part-*.csv")):
         with file.open(newline="", encoding="utf-8") as lines:
             records.extend(csv.DictReader(lines, strict=True))
     return records
 
 
+def stored_csv(output_dir: str, table: str) -> list[dict]:
+    """The records of a table that was published as CSV."""
+    return csv_records(published(output_dir, table))
+
+
+def stored_parquet(output_dir: str, table: str) -> pa.Table:
+    """A table that was published as Parquet."""
+    return pq.read_table(published(output_dir, table))
+
+
 def stored_report(output_dir: str, job: str) -> dict:
     """The figures of the job's latest run."""
-    return json.loads(Path(output_dir, "reports", f"{job}.json").read_text("utf-8"))
+    return json.loads((published(output_dir, f"reports/{job}") / "report.json").read_text("utf-8"))

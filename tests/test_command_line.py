@@ -4,7 +4,7 @@ import pytest
 
 from storepulse.__main__ import main
 from storepulse.jobs import JOBS
-from tests.tables import stored_csv, stored_report
+from tests.tables import stored_csv, stored_parquet, stored_report
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -22,7 +22,7 @@ def test_an_analysis_is_shown_or_stored(spark, awkward_dir, output_dir, capsys):
     main(["run", "normalize_installs", "--input", awkward_dir])
     assert "installs_lenient" in capsys.readouterr().out
     main(["run", "normalize_installs", "--input", awkward_dir, "--output", output_dir])
-    assert spark.read.parquet(f"{output_dir}/normalize_installs").count() == 60
+    assert len(stored_parquet(output_dir, "normalize_installs")) == 60
 
 
 def test_parameters_reach_the_job(spark, awkward_dir, output_dir):
@@ -30,7 +30,9 @@ def test_parameters_reach_the_job(spark, awkward_dir, output_dir):
     assert stored_report(output_dir, "incremental_load_gaps")["rows_written"] == 0
 
 
-@pytest.mark.parametrize(("extra", "message"), [([], "holds neither raw_apps/"), (["--set", "colour=red"], "no parameter colour")])
+@pytest.mark.parametrize(
+    ("extra", "message"), [([], "holds neither raw_apps/"), (["--set", "colour=red"], "no parameter colour")]
+)
 def test_mistakes_end_with_a_message(spark, input_dir, capsys, extra, message):
     with pytest.raises(SystemExit) as stop:
         main(["run", "dim_apps", "--input", input_dir, *extra])

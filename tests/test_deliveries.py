@@ -92,7 +92,8 @@ def refreshed(spark, delivered, tmp_path_factory):
 def test_a_new_batch_keeps_first_copies_and_reviews_of_unknown_apps(refreshed):
     assert ("r2", "2.0") in column(refreshed, "refresh_review_batch/clean_reviews", "reviewId", "score")
     assert column(refreshed, "refresh_review_batch/orphan_app_ids", "app_id") == [("a7",), ("a9",)]
-    assert column(refreshed, "refresh_review_batch/app_kpis", "app_id", "num_reviews", "pct_low_rating")[0] == ("a1", "3", "33.33")
+    kpis = column(refreshed, "refresh_review_batch/app_kpis", "app_id", "num_reviews", "pct_low_rating")
+    assert kpis[0] == ("a1", "3", "33.33")
     assert column(refreshed, "refresh_review_batch/daily_metrics", "daily_reviews") == [("2",), ("3",), ("4",)]
     assert stored_report(refreshed, "refresh_review_batch")["duplicates"] == 1
 
@@ -124,7 +125,9 @@ def test_the_sentiment_report_stops_without_clean_reviews(spark, delivered, outp
 
 
 def test_another_classifier_can_replace_the_keywords(spark, delivered):
-    kpis = deliveries.sentiment_report(spark, delivered, classifier=lambda rows: rows.withColumn("sentiment", F.lit("negative")))
+    kpis = deliveries.sentiment_report(
+        spark, delivered, classifier=lambda rows: rows.withColumn("sentiment", F.lit("negative"))
+    )
     assert dict(rows_of(kpis, "app_id", "contradiction_count"))["a1"] == 2
 
 
@@ -138,7 +141,10 @@ def test_drifted_and_usual_names_give_the_same_rows(spark, refreshed, input_dir,
 
 @pytest.mark.parametrize(
     ("header", "message"),
-    [(HEADER.replace("score", "stars"), "Missing columns"), (HEADER.replace("userName", "rating"), "more than one column")],
+    [
+        (HEADER.replace("score", "stars"), "Missing columns"),
+        (HEADER.replace("userName", "rating"), "more than one column"),
+    ],
 )
 def test_an_unknown_or_ambiguous_drift_is_refused(spark, input_dir, header, message):
     write_file(input_dir, "drifted_reviews/batch.csv", header + DRIFTED_ROWS)
@@ -163,7 +169,9 @@ def test_dirty_rows_are_counted_and_never_reach_the_kpis(spark, input_dir, outpu
 
 
 def test_an_invalid_first_copy_costs_a_valid_one_in_a_later_file(spark, input_dir):
-    write_file(input_dir, "review_batches/2.csv", f"{HEADER}a1,Alpha,r1,u1,4,A much longer file,0,2025-02-06 08:00:00\n")
+    write_file(
+        input_dir, "review_batches/2.csv", f"{HEADER}a1,Alpha,r1,u1,4,A much longer file,0,2025-02-06 08:00:00\n"
+    )
     write_file(input_dir, "review_batches/1.csv", f"{HEADER}a1,Alpha,r1,u1,five,,0,2025-02-06 08:00:00\n")
     assert deliveries.refresh_review_batch(spark, input_dir).isEmpty()
     assert_rows(deliveries.cleaning_audit(spark, input_dir), [("1.csv", 1, 0, 1, 0, 0), ("2.csv", 1, 1, 0, 0, 0)])
@@ -175,7 +183,9 @@ def test_cleaning_clean_reviews_changes_nothing(spark, awkward_dir):
 
 
 def test_a_catalog_may_lack_text_columns_but_no_numeric_one(spark):
-    numbers = frame(spark, "extra int, price string, installs string, ratings double, score int", [(0, "$1", "5+", 2.9, 4)])
+    numbers = frame(
+        spark, "extra int, price string, installs string, ratings double, score int", [(0, "$1", "5+", 2.9, 4)]
+    )
     assert_rows(catalog.clean_apps(numbers), [(4.0, 2, 5, 1.0)])
     with pytest.raises(ValueError, match="ratings"):
         catalog.clean_apps(numbers.drop("ratings"))
@@ -190,7 +200,9 @@ def test_upserting_the_same_update_again_changes_no_app(spark, input_dir, output
     write_file(write_feeds(input_dir, raw_apps=old), "catalog_update_lines/update.csv", CATALOG_UPDATE)
     first = deliveries.upsert_catalog_update(spark, input_dir, output_dir)
     second = deliveries.upsert_catalog_update(spark, input_dir, output_dir)
-    assert rows_of(first, "appId", "action")[:4] == [("a0", "kept"), ("a1", "refreshed"), ("a2", "changed"), ("a3", "inserted")]
+    assert rows_of(first, "appId", "action")[:4] == [
+        ("a0", "kept"), ("a1", "refreshed"), ("a2", "changed"), ("a3", "inserted")
+    ]
     assert set(rows_of(second, "action")) == {("kept",), ("refreshed",)}
     assert_same_table(second.drop("action"), first.drop("action"))
 
@@ -198,7 +210,9 @@ def test_upserting_the_same_update_again_changes_no_app(spark, input_dir, output
 def test_the_latest_version_wins_across_feeds_and_then_the_more_trusted_feed(spark):
     schema = "reviewId string, app_id string, score double, content string, at timestamp"
     early, late = datetime(2025, 1, 1), datetime(2025, 1, 2)
-    trusted = frame(spark, schema, [("r1", "a", 1.0, None, late), ("r2", "a", 1.0, "old", early), ("r2", "a", 9.0, "bad", late)])
+    trusted = frame(
+        spark, schema, [("r1", "a", 1.0, None, late), ("r2", "a", 1.0, "old", early), ("r2", "a", 9.0, "bad", late)]
+    )
     other = frame(spark, schema, [("r1", "a", 5.0, "tie", late), ("r2", None, 2.0, "new", late)])
     assert_rows(
         strict.latest_across_feeds({"trusted": trusted, "other": other}),

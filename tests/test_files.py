@@ -6,12 +6,13 @@ from random import Random
 
 import pytest
 
-from storepulse.sources import feeds
+from storepulse.sources import feeds, versions
 from storepulse.sources.csv import read_csv, read_csv_tolerant, write_csv
 from storepulse.sources.jsonl import read_jsonl, write_jsonl
 from storepulse.sources.lines import read_lines
+from storepulse.sources.output import Output
 from tests.comparing import assert_rows, assert_same_table, rows_of
-from tests.tables import frame, stored_csv, stored_text, write_file
+from tests.tables import csv_records, frame, stored_text, write_file
 
 
 def test_jsonl_skips_blank_lines_and_infers_types(spark, input_dir):
@@ -30,7 +31,7 @@ def test_jsonl_keeps_nulls_and_renders_times_at_any_depth(spark, output_dir):
     schema = "name string, score double, log array<struct<at: timestamp>>, seen map<string, timestamp>"
     rows = frame(spark, schema, [("メモ", float("nan"), [{"at": just_after}, None, {"at": None}], [("first", noon)])])
     write_jsonl(rows, f"{output_dir}/records")
-    written = stored_text(output_dir, "records")
+    written = stored_text(f"{output_dir}/records")
     assert "メモ" in written
     assert json.loads(written) == {
         "name": "メモ",
@@ -42,18 +43,21 @@ def test_jsonl_keeps_nulls_and_renders_times_at_any_depth(spark, output_dir):
 
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, output_dir):
     random = Random(0)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "'", "a", "é", "😀", "﻿", " ", "\x85", "NULL"]
+    pieces = [*"\",\n\r\\ \t#'aé😀\0\x85\u2028\ufeff", '""', "\r\n", "NULL"]
     texts = [tuple("".join(random.choices(pieces, k=random.randrange(5))) for _ in range(2)) for _ in range(5000)]
     rows = frame(spark, "first string, last string", [*texts, (None, "x"), ("x" * 50_000, None)])
     write_csv(rows, f"{output_dir}/texts")
     assert_same_table(read_csv(spark, f"{output_dir}/texts", rows.schema, null_tokens=()), rows)
-    assert {tuple(record.values()) for record in stored_csv(output_dir, "texts")} >= set(texts)
+    assert {tuple(record.values()) for record in csv_records(f"{output_dir}/texts")} >= set(texts)
 
 
 def test_csv_writes_utc_times_with_their_offset(spark, output_dir):
-    rows = frame(spark, "id int, at timestamp", [(1, datetime(2025, 1, 2, 3)), (2, datetime(2025, 1, 2, 3, 0, 0, 50)), (3, None)])
+    rows = frame(
+        spark, "id int, at timestamp", [(1, datetime(2025, 1, 2, 3)), (2, datetime(2025, 1, 2, 3, 0, 0, 50)), (3, None)]
+    )
     write_csv(rows.coalesce(1), f"{output_dir}/times")
-    assert stored_text(output_dir, "times") == "id,at\n1,2025-01-02 03:00:00+00:00\n2,2025-01-02 03:00:00.000050+00:00\n3,\n"
+    written = stored_text(f"{output_dir}/times")
+    assert written == "id,at\n1,2025-01-02 03:00:00+00:00\n2,2025-01-02 03:00:00.000050+00:00\n3,\n"
     assert_same_table(read_csv(spark, f"{output_dir}/times", rows.schema), rows)
 
 
@@ -70,10 +74,12 @@ def test_a_csv_file_with_other_columns_fails_the_read(spark, input_dir):
 
 
 def test_tolerant_csv_pads_short_lines_and_rejects_malformed_ones(spark, input_dir):
-    folder = write_file(input_dir, "a.csv", '﻿id,"name"\n1,"a, ""b"""\n2\n\n3,a,\n4,"open\n5,in"side\n')
+    folder = write_file(input_dir, "a.csv", '\ufeffid,"name"\n1,"a, ""b"""\n2\n\n3,a,\n4,"open\n5,in"side\n')
     records, rejected = read_csv_tolerant(spark, folder, ["id", "name"])
     assert_rows(records, [(2, "1", 'a, "b"'), (3, "2", None)])
-    assert_rows(rejected, [(5, "too_many_fields", "3,a,"), (6, "broken_quoting", '4,"open'), (7, "broken_quoting", '5,in"side')])
+    assert_rows(
+        rejected, [(5, "too_many_fields", "3,a,"), (6, "broken_quoting", '4,"open'), (7, "broken_quoting", '5,in"side')]
+    )
 
 
 def test_tolerant_csv_copes_with_very_long_lines(spark, input_dir):
@@ -102,6 +108,20 @@ def test_raw_review_files_get_line_numbers_and_landing_times(spark, input_dir):
     assert_rows(reviews.where("landed_at IS NOT NULL").select("line_no", "reviewId"), [(1, "a"), (2, "b"), (3, "c")])
 
 
+def test_a_table_is_replaced_only_by_a_write_that_finishes(spark, output_dir):
+    output = Output(spark, output_dir)
+    first = output.write_csv("numbers", spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        output.write_csv("numbers", first.selectExpr("1 / id AS id"))
+    assert_rows(output.read_csv("numbers", "id bigint"), [(0,), (1,)])
+
+    output.write_csv("numbers", first.where("id = 1"))
+    assert_rows(output.read_csv("numbers", "id bigint"), [(1,)])
+    assert_rows(first, [(0,), (1,)])
+    obsolete = versions.obsolete_folders(spark, output.path("numbers"))
+    assert obsolete == [output.path(f"numbers/version-00000{number}") for number in (1, 2)]
+
+
 def test_a_missing_feed_is_named(spark, input_dir):
     with pytest.raises(FileNotFoundError, match="raw_apps"):
         feeds.APPS.read(spark, input_dir)

@@ -23,8 +23,8 @@ def check(spark):
 
 
 def test_trimming_removes_ascii_white_space_only(check):
-    check(text.trimmed, {" \t\r\n\v\fa b\f\n": "a b", " a": " a", "": "", None: None})
-    check(text.is_blank, {"": True, " \v\n": True, " ": False, " a": False, None: None})
+    check(text.trimmed, {" \t\r\n\v\fa b\f\n": "a b", "\u00a0a": "\u00a0a", "": "", None: None})
+    check(text.is_blank, {"": True, " \v\n": True, "\u00a0": False, " a": False, None: None})
 
 
 def test_null_tokens_must_be_the_whole_field(check):
@@ -32,7 +32,9 @@ def test_null_tokens_must_be_the_whole_field(check):
 
 
 def test_words_are_runs_of_letters_in_any_script(check):
-    check(text.words, {"Don't STOP2go": ["don", "t", "stop", "go"], "Stürzt, メモ 👍": ["stürzt", "メモ"], "": [], None: None})
+    check(
+        text.words, {"Don't STOP2go": ["don", "t", "stop", "go"], "Stürzt, メモ 👍": ["stürzt", "メモ"], "": [], None: None}
+    )
 
 
 def test_surrogate_key_hashes_the_text_of_any_type(check):
@@ -47,7 +49,9 @@ def test_numbers_are_plain_decimals(check):
 
 def test_counts_are_cut_toward_zero_and_exact_to_64_bits(check):
     largest = 2**63 - 1
-    check(numbers.to_count, {"2.9": 2, "-2.9": -2, "1e3": 1000, str(largest): largest, str(largest + 1): None, "x": None})
+    check(
+        numbers.to_count, {"2.9": 2, "-2.9": -2, "1e3": 1000, str(largest): largest, str(largest + 1): None, "x": None}
+    )
 
 
 def test_lenient_installs(check):
@@ -76,22 +80,31 @@ def test_iso_times_become_utc(check):
         " 2025-02-05 08:00:00.1234567Z\v": datetime(2025, 2, 5, 8, 0, 0, 123456),
         "2025-02-05": datetime(2025, 2, 5),
     }
-    unreadable = ["junk", "2025", "2025-2-5", "2025-02-30", "2025-02-05T08:00", "2025-02-05T24:00:00", "0000-01-01", None]
+    unreadable = [
+        "junk", "2025", "2025-2-5", "2025-02-30", "2025-02-05T08:00", "2025-02-05T24:00:00", "0000-01-01", None
+    ]
     check(times.iso_timestamp, readable | dict.fromkeys(unreadable))
 
 
 def test_delivery_times_come_in_three_forms(check):
     readable = dict.fromkeys(["2025-2-5 8:0:0", "2025/02/05 08:00\n", "2025-02-05T08:00:00"], datetime(2025, 2, 5, 8))
-    unreadable = ["2025-02-05", "2025-02-05 08:00", "2025/02/05 08:00:00", "2025-02-30 08:00:00", "2025-02-05 08:00:00+00:00"]
+    unreadable = [
+        "2025-02-05", "2025-02-05 08:00", "2025/02/05 08:00:00", "2025-02-30 08:00:00", "2025-02-05 08:00:00+00:00"
+    ]
     check(times.delivery_timestamp, readable | dict.fromkeys(unreadable))
 
 
 def test_a_further_delivery_time_format_can_be_allowed(check):
-    check(lambda at: times.delivery_timestamp(at, ["d.M.yyyy H:m"]), {" 5.2.2025 08:00": datetime(2025, 2, 5, 8), "x": None})
+    check(
+        lambda at: times.delivery_timestamp(at, ["d.M.yyyy H:m"]),
+        {" 5.2.2025 08:00": datetime(2025, 2, 5, 8), "x": None},
+    )
 
 
 def test_iso_text_shows_a_fraction_only_when_there_is_one(check):
-    cases = {datetime(2025, 2, 5, 8): "2025-02-05T08:00:00", datetime(1969, 1, 1, 0, 0, 0, 500): "1969-01-01T00:00:00.000500"}
+    cases = {
+        datetime(2025, 2, 5, 8): "2025-02-05T08:00:00", datetime(1969, 1, 1, 0, 0, 0, 500): "1969-01-01T00:00:00.000500"
+    }
     check(times.iso_text, cases | {None: None}, "timestamp")
 
 
@@ -118,5 +131,7 @@ def test_contradiction_is_never_null(spark):
         ("positive", 2): True, ("negative", 4): True, ("negative", 9): True, ("positive", 3): False,
         ("neutral", 1): False, ("negative", None): False, (None, 1): False,
     }
-    flagged = frame(spark, "label string, score int", list(cases)).withColumn("flag", sentiment.contradicts("label", "score"))
+    flagged = frame(spark, "label string, score int", list(cases)).withColumn(
+        "flag", sentiment.contradicts("label", "score")
+    )
     assert {(label, score): flag for label, score, flag in flagged.collect()} == cases

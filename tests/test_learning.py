@@ -29,21 +29,32 @@ def test_learned_sentiment_beats_the_commonest_label_and_can_be_reloaded(spark,
     assert errors <= 0.5 * sum(labels[row.line_no] != "positive" for row in held_out)
     assert stored_report(output_dir, "learned_sentiment")["accuracy"] == pytest.approx(1 - errors / len(held_out))
 
-    expected = [("The editor is really good", "positive"), ("The editor is not good", "negative"), (" ", "neutral"), (None, "neutral")]
+    expected = [
+        ("The editor is really good", "positive"),
+        ("The editor is not good", "negative"),
+        (" ", "neutral"),
+        (None, "neutral"),
+    ]
     texts = frame(spark, "content string", [(text,) for text, _ in expected])
     assert_rows(SentimentModel.load(f"{output_dir}/sentiment_model")(texts), expected)
 
 
-@pytest.mark.parametrize(("label", "learned"), [("NEGATIVE", "neutral"), ("negative", "negative"), ("positive", "positive")])
+@pytest.mark.parametrize(
+    ("label", "learned"), [("NEGATIVE", "neutral"), ("negative", "negative"), ("positive", "positive")]
+)
 def test_sentiment_with_no_usable_label_or_only_one(spark, input_dir, label, learned):
-    write_feeds(input_dir, raw_reviews=[{"content": "some text"}, {"content": "..."}], sentiment_labels=[{"sentiment": label}])
+    write_feeds(
+        input_dir, raw_reviews=[{"content": "some text"}, {"content": "..."}], sentiment_labels=[{"sentiment": label}]
+    )
     assert rows_of(predictions.learned_sentiment(spark, input_dir), "sentiment") == [(learned,)] * 2
 
 
 def test_predicted_scores_beat_the_mean_of_earlier_scores(spark, sample_dir):
     earlier = dated(rated(current_versions(feeds.REVIEWS.read(spark, sample_dir)))).where("review_at < '2025-07-01'")
     mean = earlier.agg(F.avg("score")).first()[0]
-    scores, predicted = np.array(rows_of(rated(predictions.predict_score_from_text(spark, sample_dir)), "score", "predicted_score")).T
+    scores, predicted = np.array(
+        rows_of(rated(predictions.predict_score_from_text(spark, sample_dir)), "score", "predicted_score")
+    ).T
     assert np.linalg.norm(predicted - scores) <= 0.85 * np.linalg.norm(mean - scores)
 
 
@@ -57,8 +68,14 @@ def test_predicted_scores_stay_on_the_scale_and_flag_mismatches(spark, awkward_d
 
 @pytest.mark.parametrize(("earlier_score", "predicted"), [(None, 3.0), (2, 2.0)])
 def test_score_prediction_with_no_example_or_only_one(spark, input_dir, earlier_score, predicted):
-    reviews = [{"reviewId": "old", "score": earlier_score, "at": "2025-06-30"}, {"reviewId": "new", "score": 5, "at": "2025-07-01"}]
-    assert_rows(predictions.predict_score_from_text(spark, write_feeds(input_dir, raw_reviews=reviews)), [("new", None, 5, predicted, True)])
+    reviews = [
+        {"reviewId": "old", "score": earlier_score, "at": "2025-06-30"},
+        {"reviewId": "new", "score": 5, "at": "2025-07-01"},
+    ]
+    assert_rows(
+        predictions.predict_score_from_text(spark, write_feeds(input_dir, raw_reviews=reviews)),
+        [("new", None, 5, predicted, True)],
+    )
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -93,9 +110,15 @@ def test_the_forecast_beats_last_years_mean_without_seeing_the_future(spark, lar
 def test_the_forecast_follows_a_trend_and_ignores_a_spike(spark):
     monday = date(2025, 11, 3)
     volumes = {week: 53 + week for week in range(-52, 1)} | {-3: 900}
-    reviews = [{"app_id": "a", "at": str(monday + timedelta(weeks=week))} for week, count in volumes.items() for _ in range(count)]
+    reviews = [
+        {"app_id": "a", "at": str(monday + timedelta(weeks=week))}
+        for week, count in volumes.items()
+        for _ in range(count)
+    ]
     reviews += [{"app_id": "long gone", "at": "2001-01-01"}, {"app_id": "b", "at": str(monday)}]
-    apps = feed_frame(spark, "raw_apps", [{"appId": "a", "genreId": "GROWING"}, {"appId": "b", "genreId": "NO_HISTORY"}])
+    apps = feed_frame(
+        spark, "raw_apps", [{"appId": "a", "genreId": "GROWING"}, {"appId": "b", "genreId": "NO_HISTORY"}]
+    )
     weeks = forecast.weekly_volume(feed_frame(spark, "raw_reviews", reviews), apps, str(monday), weeks=2, damping=1)
 
     baseline, next_monday = sum(count for week, count in volumes.items() if week < 0) / 52, monday + timedelta(weeks=1)
@@ -106,22 +129,34 @@ def test_the_forecast_follows_a_trend_and_ignores_a_spike(spark):
 def test_planted_complaint_topics_are_recovered(spark):
     random = Random(0)
     themes = {"a": ["battery", "drains", "hot", "charge"], "b": ["login", "password", "locked", "account"]}
-    texts = [(app, 1, f"The {' and '.join(random.sample(words, 3))}") for app, words in themes.items() for _ in range(60)]
+    texts = [
+        (app, 1, f"The {' and '.join(random.sample(words, 3))}") for app, words in themes.items() for _ in range(60)
+    ]
     texts += [("a", 5, "login password"), ("a", 1, None), ("c", 1, "👎")]
-    reviews = [{"reviewId": str(n), "app_id": app, "score": score, "content": text} for n, (app, score, text) in enumerate(texts)]
-    main_topics = topics.complaint_topics(feed_frame(spark, "raw_reviews", reviews), topics=2, words_shown=4).where("share > 0.8")
+    reviews = [
+        {"reviewId": str(n), "app_id": app, "score": score, "content": text}
+        for n, (app, score, text) in enumerate(texts)
+    ]
+    main_topics = topics.complaint_topics(
+        feed_frame(spark, "raw_reviews", reviews), topics=2, words_shown=4
+    ).where("share > 0.8")
     found = {row.app_id: (sorted(row.top_words.split()), row.complaints) for row in main_topics.collect()}
     assert found == {app: (sorted(words), 60) for app, words in themes.items()}
 
 
 def test_each_apps_topic_shares_add_up_to_one(spark, awkward_dir):
-    totals = [total for _, total in predictions.complaint_topics(spark, awkward_dir).groupBy("app_id").sum("share").collect()]
+    totals = [
+        total for _, total in predictions.complaint_topics(spark, awkward_dir).groupBy("app_id").sum("share").collect()
+    ]
     assert totals and totals == pytest.approx([1] * len(totals))
 
 
 def test_recommendations_equal_scoring_every_app_for_every_user(spark):
     random = Random(0)
-    log = [(f"user {random.randrange(40)}", f"app {int(random.triangular(0, 40, 0))}", random.choice([1, 3, 5, 5, None])) for _ in range(250)]
+    log = [
+        (f"user {random.randrange(40)}", f"app {int(random.triangular(0, 40, 0))}", random.choice([1, 3, 5, 5, None]))
+        for _ in range(250)
+    ]
     listed = [f"app {number}" for number in range(2, 45)]
     likings = defaultdict(dict)
     for user, app, score in log:
@@ -136,11 +171,16 @@ def test_recommendations_equal_scoring_every_app_for_every_user(spark):
 
     def strength(liked, app):
         return max(
-            liking * links[source][app] / (links[source].total() + recommend.SHRINKAGE) for source, liking in {None: 1, **liked}.items()
+            liking * links[source][app] / (links[source].total() + recommend.SHRINKAGE)
+            for source, liking in {None: 1, **liked}.items()
         )
 
-    reviews = feed_frame(spark, "raw_reviews", [{"userName": user, "app_id": app, "score": score} for user, app, score in log])
-    found = recommend.recommend(reviews, feed_frame(spark, "raw_apps", [{"appId": app} for app in listed]), count=3).collect()
+    reviews = feed_frame(
+        spark, "raw_reviews", [{"userName": user, "app_id": app, "score": score} for user, app, score in log]
+    )
+    found = recommend.recommend(
+        reviews, feed_frame(spark, "raw_apps", [{"appId": app} for app in listed]), count=3
+    ).collect()
     for user, liked in likings.items():
         own = sorted(row for row in found if row.userName == user)
         best = sorted((strength(liked, app) for app in listed if app not in liked), reverse=True)[:3]

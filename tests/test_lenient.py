@@ -10,7 +10,7 @@ from storepulse.plans.audits import infer_json_schema, json_file_audit
 from storepulse.plans.dashboard import app_kpis
 from storepulse.plans.transform import transform_app_files, transform_review_files
 from tests.comparing import assert_rows, rows_of
-from tests.tables import frame, stored_csv, stored_report, write_feeds, write_file
+from tests.tables import frame, stored_csv, stored_parquet, stored_report, write_feeds, write_file
 
 
 @pytest.mark.parametrize(
@@ -37,28 +37,41 @@ def test_each_app_file_chooses_its_own_sources_or_is_rejected_whole(spark, input
         write_file(input_dir, f"app_json_lines/{name}", text)
     catalog = transform_app_files(spark, input_dir, output_dir)
 
-    assert_rows(catalog.select("line_no", "appId", "installs", "price"), [(1, "a", None, 0.0), (3, None, None, 2.0), (4, "b", 1000, None)])
-    assert stored_csv(output_dir, "apps_catalog_rejected_files") == [{"file_name": "3.jsonl", "malformed_lines": "1", "first_bad_line": "6"}]
+    assert_rows(
+        catalog.select("line_no", "appId", "installs", "price"),
+        [(1, "a", None, 0.0), (3, None, None, 2.0), (4, "b", 1000, None)],
+    )
+    assert stored_csv(output_dir, "apps_catalog_rejected_files") == [
+        {"file_name": "3.jsonl", "malformed_lines": "1", "first_bad_line": "6"}
+    ]
     assert stored_report(output_dir, "transform_app_files")["rows_written"] == 3
     assert {file.name: file.read_text() for file in Path(input_dir, "app_json_lines").iterdir()} == files
 
 
 def test_review_lines_are_typed_and_a_repeated_key_takes_its_last_value(spark, input_dir):
-    line = r'{"reviewId": 7, "Score": 1, "score": 2, "score": "9", "thumbsUpCount": -2.7, "content": "é", "at": "2025-01-02"}'
+    line = (
+        '{"reviewId": 7, "Score": 1, "score": 2, "score": "9", "thumbsUpCount": -2.7,'
+        ' "content": "é", "at": "2025-01-02"}'
+    )
     reviews = transform_review_files(spark, write_feeds(input_dir, review_json_lines=[{"line": line}]))
     assert_rows(reviews, [(1, None, None, "7", None, 9.0, "é", -2, datetime(2025, 1, 2))])
 
 
 def test_malformed_lines_are_quarantined_unchanged(spark, input_dir, output_dir):
     lines = [{"line": line} for line in ("{}", " ", ' {"cut": ', '{"a": NaN}', '{"a": 1,}')]
-    audit = json_file_audit(spark, write_feeds(input_dir, app_json_lines=lines, review_json_lines=lines[:1]), output_dir)
+    audit = json_file_audit(
+        spark, write_feeds(input_dir, app_json_lines=lines, review_json_lines=lines[:1]), output_dir
+    )
     assert_rows(audit, [("apps", "only-file", 5, 1, 1, 3, 3, False), ("reviews", "only-file", 1, 0, 1, 0, None, True)])
-    quarantine = spark.read.parquet(f"{output_dir}/json_file_audit/quarantine")
+    quarantine = stored_parquet(output_dir, "json_file_audit/quarantine")
     assert_rows(quarantine, [("apps", number, "only-file", lines[number - 1]["line"]) for number in (3, 4, 5)])
 
 
 def test_a_number_is_long_or_double_by_how_it_is_written(spark, input_dir):
-    line = f'{{"point": 1.0, "exponent": 1e2, "huge": {10**25}, "vast": {10**45}, "huge_point": {10**25}.0, "a.b": null}}'
+    line = (
+        '{"point": 1.0, "exponent": 1e2, "a.b": null,'
+        f' "huge": {10**25}, "vast": {10**45}, "huge_point": {10**25}.0}}'
+    )
     fields = infer_json_schema(spark, write_feeds(input_dir, app_json_lines=[{"line": line}], review_json_lines=[]))
     assert dict(rows_of(fields, "field", "kinds")) == {
         "point": "double", "exponent": "double", "huge": "long", "vast": "long", "huge_point": "double", "a.b": "",
@@ -71,7 +84,9 @@ def test_app_kpis_count_identified_reviews_but_average_all(spark, input_dir, out
         {"app_id": "a", "score": 0},
         {"reviewId": "r2", "score": 3},
     ]
-    app_kpis(spark, write_feeds(input_dir, raw_reviews=reviews, raw_apps=[{"appId": "a", "title": "Alpha"}]), output_dir)
+    app_kpis(
+        spark, write_feeds(input_dir, raw_reviews=reviews, raw_apps=[{"appId": "a", "title": "Alpha"}]), output_dir
+    )
     assert stored_csv(output_dir, "app_kpis") == [
         {
             "app_id": "a", "total_reviews": "1", "avg_score": "2.5", "min_score": "0.0", "max_score": "5.0",
@@ -79,7 +94,7 @@ def test_app_kpis_count_identified_reviews_but_average_all(spark, input_dir, out
             "last_review_date": "2025-01-01 09:00:00+00:00", "title": "Alpha",
         }
     ]
-    assert spark.read.parquet(f"{output_dir}/typed/apps_reviews").count() == 3
+    assert len(stored_parquet(output_dir, "typed/apps_reviews")) == 3
 
 
 def test_the_rolling_score_spans_rows_and_skips_days_without_a_score(spark):

@@ -27,7 +27,9 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     chain = list(pairwise(random.sample(range(100), 100)))
     hub = [(199, spoke) for spoke in range(100, 199)]
     links = chain + hub + [(random.randrange(200, 300), random.randrange(200, 300)) for _ in range(60)] + [(400, 400)]
-    assert_rows(graphs.connected_components(frame(spark, "node int, parent int", links)), components_by_brute_force(links))
+    assert_rows(
+        graphs.connected_components(frame(spark, "node int, parent int", links)), components_by_brute_force(links)
+    )
 
 
 @pytest.mark.parametrize("narrow_reach", [1, 6, 1000])
@@ -63,7 +65,11 @@ def test_co_occurrence_links_connect_the_same_people_as_all_pairs_would(spark):
     occasions = defaultdict(set)
     for person, *occasion in visits:
         occasions[person].add(tuple(occasion))
-    pairs = [pair for pair in combinations(occasions, 2) if len({place for place, _ in occasions[pair[0]] & occasions[pair[1]]}) > 1]
+    pairs = [
+        pair
+        for pair in combinations(occasions, 2)
+        if len({place for place, _ in occasions[pair[0]] & occasions[pair[1]]}) > 1
+    ]
     expected = components_by_brute_force(pairs)
     assert len({component for _, component in expected}) > 3
 
@@ -119,12 +125,17 @@ def page_rank_by_brute_force(moves, iterations):
 
 def test_page_rank_with_dead_ends_and_unreached_nodes(spark):
     moves = [(1, 2), (1, 2), (1, 3), (2, 3), (2, 5), (4, 1)]
-    links = frame(spark, "source int, target int, weight bigint", [(*link, weight) for link, weight in Counter(moves).items()])
+    links = frame(
+        spark, "source int, target int, weight bigint", [(*link, weight) for link, weight in Counter(moves).items()]
+    )
     assert_rows(graphs.page_rank(links, 3, 0.85), page_rank_by_brute_force(moves, 3))
 
 
 def test_switch_rank_equals_twenty_plain_iterations(spark, awkward_dir, log):
-    steps = sorted((row for row in log if is_usable(row) and row.review_at), key=lambda row: (row.userName, row.review_at, row.line_no))
+    steps = sorted(
+        (row for row in log if is_usable(row) and row.review_at),
+        key=lambda row: (row.userName, row.review_at, row.line_no),
+    )
     moves = [
         (old.app_id, new.app_id)
         for old, new in pairwise(steps)

@@ -23,7 +23,9 @@ from tests.tables import frame
 def skewed(spark):
     """60,000 rows, half of them with the key 0."""
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    return spark.range(0, 60_000, 1, 8).select(key.alias("key"), F.col("id").alias("line_no"), F.xxhash64("id").alias("value"))
+    return spark.range(0, 60_000, 1, 8).select(
+        key.alias("key"), F.col("id").alias("line_no"), F.xxhash64("id").alias("value")
+    )
 
 
 def largest_partition(rows):
@@ -61,7 +63,10 @@ def test_previous_rows_do_not_depend_on_the_size_of_groups(spark, as_if_large, s
     random = Random(0)
     rows = [(random.choice("aaaabcdefgh") * random.choice([1, 1, 2]), random.randrange(3), line) for line in range(300)]
     ordered = sorted(rows)
-    expected = [(row[2], before[2] if before and before[0] == row[0] else None) for before, row in zip([None, *ordered], ordered)]
+    expected = [
+        (row[2], before[2] if before and before[0] == row[0] else None)
+        for before, row in zip([None, *ordered], ordered)
+    ]
     found = with_previous(frame(spark, "key string, day int, line int", rows), "key", ["day", "line"], small_group)
     assert_rows(found.select("line", F.col("previous.line").alias("before")), expected)
 
@@ -86,7 +91,8 @@ def test_a_time_that_is_filtered_on_is_parsed_once(spark, sample_dir, use_settin
 
 
 @pytest.mark.parametrize(
-    "name", ["rolling_app_scores", "review_spike_days", "developer_scorecard", "reviews_as_of_history", "cleaning_audit"]
+    "name",
+    ["rolling_app_scores", "review_spike_days", "developer_scorecard", "reviews_as_of_history", "cleaning_audit"],
 )
 def test_jobs_that_need_no_text_read_none_and_stay_in_the_jvm(spark, sample_dir, name):
     plan = final_plan(JOBS[name](spark, sample_dir))

@@ -83,4 +83,5 @@ def test_quantiles_lie_within_one_percent_of_their_rank(spark, folder, log):
     for app, name, count, *quantiles in estimates:
         ordered = sorted(values[app, name])
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            assert estimate in ordered[max(math.floor((share - 0.01) * count), 1) - 1 : math.ceil((share + 0.01) * count)]
+            first, last = max(math.floor((share - 0.01) * count), 1), math.ceil((share + 0.01) * count)
+            assert estimate in ordered[first - 1 : last]

@@ -22,7 +22,9 @@ def deliver(folder, start, end):
     feeds = awkward_feeds(seed=1)
     if start == 0:
         write_feeds(folder, raw_apps=feeds["raw_apps"])
-    write_feeds(folder, **{name: feeds[name][int(start * len(feeds[name])) : int(end * len(feeds[name]))] for name in STREAMED_FEEDS})
+    for name in STREAMED_FEEDS:
+        rows = feeds[name]
+        write_feeds(folder, **{name: rows[int(start * len(rows)) : int(end * len(rows))]})
 
 
 def forget_that_the_last_batch_finished(output_dir):
@@ -50,8 +52,13 @@ def test_batches_restarts_and_replays_change_nothing(after_interruptions, awkwar
     assert_same_table(after_interruptions[name].result(), run_sql(equivalent_sql(JOBS[name]), awkward_dir))
 
 
-@pytest.mark.parametrize(("name", "second_table"), [("stream_latest_ratings", "live_star_histograms"), ("stream_app_changes", "last_sightings")])
-def test_a_failure_between_two_writes_of_a_batch_changes_nothing(spark, awkward_dir, output_dir, monkeypatch, name, second_table):
+@pytest.mark.parametrize(
+    ("name", "second_table"),
+    [("stream_latest_ratings", "live_star_histograms"), ("stream_app_changes", "last_sightings")],
+)
+def test_a_failure_between_two_writes_of_a_batch_changes_nothing(
+    spark, awkward_dir, output_dir, monkeypatch, name, second_table
+):
     upsert = KeyedTable.upsert
 
     def failing_upsert(table, *arguments, **options):
@@ -77,8 +84,12 @@ def test_later_praise_withdraws_an_alert(spark, input_dir, output_dir):
 
 def test_late_complaints_extend_and_bridge_bursts(spark, input_dir, output_dir):
     def bursts_after(*hours):
-        bursts = aggregates.stream_complaint_bursts(spark, write_feeds(input_dir, raw_reviews=ratings(1, *hours)), output_dir)
-        return sorted((first.hour, last.hour, size) for first, last, size in rows_of(bursts, "first_at", "last_at", "complaints"))
+        bursts = aggregates.stream_complaint_bursts(
+            spark, write_feeds(input_dir, raw_reviews=ratings(1, *hours)), output_dir
+        )
+        return sorted(
+            (first.hour, last.hour, size) for first, last, size in rows_of(bursts, "first_at", "last_at", "complaints")
+        )
 
     assert bursts_after(2, 3, 15, 16, 17) == [(15, 17, 3)]
     assert bursts_after(1) == [(1, 3, 3), (15, 17, 3)]
@@ -95,11 +106,12 @@ def test_an_edit_takes_its_stars_back_from_the_app_it_leaves(spark, input_dir, o
 
 def test_late_rows_are_kept_in_a_table_of_their_own(spark, input_dir, output_dir):
     lines = [
-        f'{{"reviewId": "{name}", "app_id": "a", "score": 4, "at": "2025-01-01", "landed_at": "2025-01-08T00:00:0{second}Z"}}\n'
+        f'{{"reviewId": "{name}", "app_id": "a", "at": "2025-01-01", "landed_at": "2025-01-08T00:00:0{second}Z"}}\n'
         for second, name in enumerate(["just in time", "late"])
     ]
     write_file(input_dir, "raw_reviews/log.jsonl", "".join(lines))
-    assert rows_of(aggregates.stream_daily_metrics_late(spark, input_dir, output_dir), "daily_reviews", "late_rows") == [(1, 1)]
+    daily = aggregates.stream_daily_metrics_late(spark, input_dir, output_dir)
+    assert rows_of(daily, "daily_reviews", "late_rows") == [(1, 1)]
     assert rows_of(spark.read.parquet(f"{output_dir}/late_reviews"), "reviewId") == [("late",)]
 
 
@@ -111,9 +123,16 @@ def test_a_stream_that_orders_by_line_refuses_unnumbered_records(spark, input_di
 
 def test_arriving_csv_files_are_cleaned_or_quarantined_as_delivered(spark, input_dir, output_dir):
     usual = "app_id,app_name,reviewId,userName,score,content,thumbsUpCount,at\nNULL,A,r1,u,four,x,0,never\n"
-    drifted = 'appId,appTitle,review_id,username,rating,review_text,likes,review_time\na,A,r2,u,4,"x\ny",lots,2025/01/01 09:00\n'
+    drifted = (
+        "appId,appTitle,review_id,username,rating,review_text,likes,review_time\n"
+        'a,A,r2,u,4,"x\ny",lots,2025/01/01 09:00\n'
+    )
     write_file(input_dir, "review_batches/1.csv", usual)
     write_file(input_dir, "drifted_reviews/1.csv", drifted)
-    assert_rows(logs.stream_clean_feeds(spark, input_dir, output_dir), [("batch", None, "bad_score", 1, None), ("drift", "a", "accepted", 1, 4.0)])
+    assert_rows(
+        logs.stream_clean_feeds(spark, input_dir, output_dir),
+        [("batch", None, "bad_score", 1, None), ("drift", "a", "accepted", 1, 4.0)],
+    )
     assert rows_of(spark.read.parquet(f"{output_dir}/accepted_reviews"), "content", "thumbsUpCount") == [("x\ny", 0)]
-    assert rows_of(spark.read.parquet(f"{output_dir}/quarantined_reviews"), "app_id", "score", "at") == [("NULL", "four", "never")]
+    quarantine = spark.read.parquet(f"{output_dir}/quarantined_reviews")
+    assert rows_of(quarantine, "app_id", "score", "at") == [("NULL", "four", "never")]

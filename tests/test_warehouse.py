@@ -15,11 +15,25 @@ from tests.awkward_data import CRAWL_TIMES, awkward_feeds
 from tests.comparing import assert_rows, assert_same_table, rows_of
 from tests.tables import feed_frame, frame, stored_report, write_feeds
 
-APP = {"appId": "a", "title": "Alpha", "developer": "Dev", "genre": "Tools", "genreId": "TOOLS", "score": 4.830139, "free": True}
+APP = {
+    "appId": "a",
+    "title": "Alpha",
+    "developer": "Dev",
+    "genre": "Tools",
+    "genreId": "TOOLS",
+    "score": 4.830139,
+    "free": True,
+}
 
 
 def review(name, hour, text=None, day=1):
-    return {"reviewId": name, "app_id": "a", "score": 5, "content": text or name, "at": f"2025-03-{day:02d}T{hour:02d}:00:00"}
+    return {
+        "reviewId": name,
+        "app_id": "a",
+        "score": 5,
+        "content": text or name,
+        "at": f"2025-03-{day:02d}T{hour:02d}:00:00",
+    }
 
 
 def texts(fact):
@@ -46,9 +60,14 @@ def test_compat_mode_inverts_is_paid_and_keys_developers_by_app(spark):
 
 @pytest.mark.parametrize(
     ("edits", "by_mark", "by_merge"),
-    [([], ["r1", "r4"], ["r1", "r2", "r3", "r4"]), ([review("r1", 12, "edited")], ["r1"], ["edited", "r2", "r3", "r4"])],
+    [
+        ([], ["r1", "r4"], ["r1", "r2", "r3", "r4"]),
+        ([review("r1", 12, "edited")], ["r1"], ["edited", "r2", "r3", "r4"]),
+    ],
 )
-def test_the_mark_skips_late_reviews_and_edits_but_a_merge_does_not(spark, input_dir, output_dir, edits, by_mark, by_merge):
+def test_the_mark_skips_late_reviews_and_edits_but_a_merge_does_not(
+    spark, input_dir, output_dir, edits, by_mark, by_merge
+):
     def load():
         jobs = (warehouse.fact_reviews_incremental, warehouse.fact_reviews_merge)
         return [texts(job(spark, input_dir, output_dir, cutoffs=())) for job in jobs]
@@ -70,7 +89,9 @@ def test_without_a_mark_a_load_takes_everything_and_repeats_nothing(spark, input
 def test_the_mark_is_found_even_if_staging_lost_the_latest_stored_review(spark, tmp_path, output_dir):
     kept = review("kept", 10, day=1)
     first = write_feeds(tmp_path / "first", raw_apps=[APP], raw_reviews=[kept, review("lost", 10, day=9)])
-    second = write_feeds(tmp_path / "second", raw_apps=[APP], raw_reviews=[kept, review("before", 9), review("after", 11)])
+    second = write_feeds(
+        tmp_path / "second", raw_apps=[APP], raw_reviews=[kept, review("before", 9), review("after", 11)]
+    )
     warehouse.fact_reviews(spark, first, output_dir)
     assert texts(warehouse.fact_reviews_incremental(spark, second, output_dir)) == ["after", "kept", "lost"]
 
@@ -85,7 +106,9 @@ def test_only_tracked_changes_open_a_version(spark, input_dir, output_dir):
     first, second = datetime(2025, 1, 1), datetime(2025, 2, 1)
 
     def snapshot(time, **apps):
-        crawl = [{"crawled_at": time, "appId": name, "price": price, "score": score} for name, (price, score) in apps.items()]
+        crawl = [
+            {"crawled_at": time, "appId": name, "price": price, "score": score} for name, (price, score) in apps.items()
+        ]
         history = warehouse.app_history_snapshot(spark, write_feeds(input_dir, app_crawls=crawl), output_dir)
         return rows_of(history, "app_id", "price", "catalog_rating", "valid_from", "valid_to", "is_current")
 
@@ -111,17 +134,21 @@ def test_merging_crawls_one_by_one_equals_merging_them_at_once(spark, awkward_di
 
 def test_restated_days_equal_a_rebuild_and_arrivals_count_once(spark, input_dir, output_dir):
     late = {"landed_at": datetime(2025, 11, 1), "score": 1}
-    write_feeds(input_dir, raw_reviews=[review("r1", 9), review("r2", 9, day=2), review("r3", 9) | late, review("r4", 9, day=3) | late])
+    write_feeds(
+        input_dir,
+        raw_reviews=[review("r1", 9), review("r2", 9, day=2), review("r3", 9) | late, review("r4", 9, day=3) | late],
+    )
     assert_rows(
         warehouse.restate_daily_metrics(spark, input_dir, output_dir),
         [("a", date(2025, 3, 1), "restated", 1, 5.0, 2, 3.0), ("a", date(2025, 3, 3), "inserted", None, None, 1, 1.0)],
     )
     assert warehouse.restate_daily_metrics(spark, input_dir, output_dir).isEmpty()
     write_feeds(input_dir, raw_reviews=[review("r5", 9) | {"landed_at": datetime(2025, 12, 1)}])
-    assert rows_of(warehouse.restate_daily_metrics(spark, input_dir, output_dir), "old_reviews", "daily_reviews") == [(2, 3)]
+    restated = warehouse.restate_daily_metrics(spark, input_dir, output_dir)
+    assert rows_of(restated, "old_reviews", "daily_reviews") == [(2, 3)]
 
     stored = KeyedTable(spark, f"{output_dir}/daily_totals", schemas.DAILY_TOTALS, ["app_id", "date"]).read()
-    assert_same_table(stored, increments.daily_totals(feeds.REVIEWS.read(spark, input_dir)))
+    assert_same_table(stored.drop("replaces"), increments.daily_totals(feeds.REVIEWS.read(spark, input_dir)))
 
 
 def test_a_second_build_changes_nothing_and_a_later_one_adds_what_is_new(spark, tmp_path, output_dir):
@@ -130,7 +157,9 @@ def test_a_second_build_changes_nothing_and_a_later_one_adds_what_is_new(spark,
 
     first = write_feeds(tmp_path / "first", raw_apps=[APP], raw_reviews=[review("r1", 10)])
     assert build(first) == build(first) == dict.fromkeys(warehouse.MODEL_KEYS, 1)
-    assert stored_report(output_dir, "warehouse_build") == {"job": "warehouse_build", "tests_run": 28, "tests_failed": []}
+    assert stored_report(output_dir, "warehouse_build") == {
+        "job": "warehouse_build", "tests_run": 28, "tests_failed": []
+    }
 
     reviews = [review("r1", 10), review("too late", 9), review("r2", 11)]
     sizes = build(write_feeds(tmp_path / "second", raw_apps=[APP | {"title": None}], raw_reviews=reviews))
@@ -151,5 +180,7 @@ def test_checks_count_failures_and_list_the_rows_behind_them(spark):
         checks.Relationship("child", "owner", parent="parent", parent_column="key"),
     ]
     report = checks.quality_report(models, suite).where(~F.col("passed")).drop("passed")
-    assert_rows(report, [(check.model, check.column, check.name, count) for check, count in zip(suite, [2, 1, 1, 2, 2])])
+    assert_rows(
+        report, [(check.model, check.column, check.name, count) for check, count in zip(suite, [2, 1, 1, 2, 2])]
+    )
     assert [check.violations(models).count() for check in suite] == [2, 1, 3, 4, 2]
