@@ -31,7 +31,7 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     work is done once more for every use. It cannot do so to the output of a generator, here one of one row.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select(*(named(name) for name in rows.columns if name not in columns), F.inline(F.array(values)))
 
 
 def with_absent_as_null(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.text import trimmed
+from storepulse.functions.text import is_blank, trimmed
 from storepulse.operators.joins import lookup
 from storepulse.scratch import materialize
 
@@ -56,7 +56,7 @@ def field_is(key: str, variant_type: str) -> Column:
 
 
 def file_has(key: str) -> Column:
-    """Whether any record of the line's file has the key. It must be among the `keys` of `audit_files`."""
+    """Whether any record of the line's file has the key. Lines must be joined to an audit of that key."""
     return F.col(f"has_{key}")
 
 
@@ -81,16 +81,20 @@ def audit_files(lines: DataFrame, keys: Sequence[str] = (), file: Sequence[str]
     )
 
 
-def malformed_lines(lines: DataFrame, audit: DataFrame, file: Sequence[str] = ("file_name",)) -> DataFrame:
-    """The lines that are neither blank nor a record, unchanged."""
-    bad_files = audit.where(~F.col("loadable")).select(*file)
-    suspects = lookup(lines, bad_files, list(file), "left_semi")
+def unloadable_files(audit: DataFrame, file: Sequence[str] = ("file_name",)) -> DataFrame:
+    """The files of an audit that have a malformed line, with how many they have and where the first is."""
+    return audit.where(~F.col("loadable")).select(*file, "malformed_lines", "first_bad_line")
+
+
+def malformed_lines(lines: DataFrame, unloadable: DataFrame, file: Sequence[str] = ("file_name",)) -> DataFrame:
+    """The lines that are neither blank nor a record, unchanged. Only the `unloadable` files are parsed."""
+    suspects = lookup(lines, unloadable, list(file), "left_semi")
     return parse_lines(suspects).where(_is_malformed()).select(*lines.columns)
 
 
-def loadable_records(lines: DataFrame, audit: DataFrame) -> DataFrame:
-    """The parsed records of the files without a malformed line, each with its file's row of `audit`."""
-    return parse_lines(lookup(lines, audit.where("loadable"), "file_name", "inner")).where(~F.col("blank"))
+def loadable_records(lines: DataFrame, unloadable: DataFrame) -> DataFrame:
+    """The parsed records of all files but the `unloadable` ones."""
+    return parse_lines(lookup(lines.where(~is_blank("line")), unloadable, "file_name", "left_anti"))
 
 
 def _type_of_value() -> Column:

@@ -38,7 +38,7 @@ def apps_catalog(raw_apps: DataFrame) -> DataFrame:
 def apps_catalog_of_files(records: DataFrame) -> DataFrame:
     """`apps_catalog` for many JSON-lines files in one pass, each file choosing its own sources.
 
-    `records` come from `json_lines.loadable_records`, with an audit of the `APP_SHAPE_KEYS`.
+    `records` come from `json_lines.loadable_records`, each with its file's audit of the `APP_SHAPE_KEYS`.
     """
     installs = (
         F.when(file_has("realInstalls"), to_count(field_text("realInstalls")))

@@ -15,7 +15,7 @@ from storepulse.scratch import materialize
 
 SMALL_GROUP = 20_000
 
-_LARGE_GROUPS = 1000
+_FEW_KEYS = 1000
 _RANGE = "_range"
 
 
@@ -43,16 +43,11 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     return running_total(rows, order, F.lit(1), name)
 
 
-def _large_groups(rows: DataFrame, key: str, small_group: int) -> list:
-    """The keys that seem to hold over `small_group` rows, largest first and at most `_LARGE_GROUPS` of them.
-
-    Any key beyond those holds under a thousandth of the table. The sample steers only how rows are spread
-    over tasks, never what comes out.
-    """
+def _large_groups(rows: DataFrame, key: str, small_group: int) -> DataFrame:
+    """The keys that seem to hold over `small_group` rows. The sample steers only where work is done."""
     fraction = min(1.0, 100 / small_group)
     sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    large = sizes.where(F.col("count") > small_group * fraction)
-    return [row[key] for row in large.orderBy(F.desc("count")).take(_LARGE_GROUPS)]
+    return sizes.where(F.col("count") > small_group * fraction).select(key)
 
 
 def _with_lag(rows: DataFrame, partition: Sequence[str], order: Sequence[str], values: Column) -> DataFrame:
@@ -74,13 +69,15 @@ def _with_lag_across_ranges(rows: DataFrame, key: str, order: Sequence[str], val
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], small_group: int = SMALL_GROUP) -> DataFrame:
     """Add `previous`, a struct of the row just before among those with the same `key`; null for the first.
 
-    The key must not be null, and `order` must not tie within it. Keys with up to about `small_group` rows go
-    through an ordinary window, and only larger ones are cut into ranges.
+    The key must not be null, and `order` must not tie within it. Keys with more than about `small_group` rows
+    are cut into ranges. If those are few, all others go through an ordinary window, which is cheaper.
     """
     values = F.struct(*(column for column in rows.columns if column != key))
-    large = _large_groups(rows, key, small_group)
+    large = [row[key] for row in _large_groups(rows, key, small_group).take(_FEW_KEYS + 1)]
     if not large:
         return _with_lag(rows, [key], order, values)
+    if len(large) > _FEW_KEYS:
+        return _with_lag_across_ranges(rows, key, order, values)
     is_large = F.col(key).isin(large)
     in_small_groups = _with_lag(rows.where(~is_large), [key], order, values)
     return in_small_groups.unionByName(_with_lag_across_ranges(rows.where(is_large), key, order, values))

@@ -53,7 +53,7 @@ def contradiction_kpis(flagged: DataFrame) -> DataFrame:
 
 
 def contradictory_reviews(flagged: DataFrame) -> DataFrame:
-    """The contradictions, with what a reader needs to judge them."""
+    """The contradictions, with what a reader needs to assess them."""
     return flagged.where("contradiction").select("line_no", "app_id", "userName", "score", "sentiment", "content")
 
 

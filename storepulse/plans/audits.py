@@ -29,7 +29,8 @@ def json_file_audit(spark: SparkSession, input_dir: str, output_dir: str | None
     output = Output(spark, output_dir)
     lines, file = _json_lines(spark, input_dir), ("feed", "file_name")
     audit = output.write_parquet("json_file_audit/files", json_lines.audit_files(lines, file=file))
-    output.write_parquet("json_file_audit/quarantine", json_lines.malformed_lines(lines, audit, file))
+    unloadable = output.write_parquet("json_file_audit/unloadable_files", json_lines.unloadable_files(audit, file))
+    output.write_parquet("json_file_audit/quarantine", json_lines.malformed_lines(lines, unloadable, file))
     output.report("json_file_audit", tables=output.row_counts)
     return audit
 

@@ -65,6 +65,13 @@ def app_leaderboard(spark: SparkSession, input_dir: str) -> DataFrame:
     return metrics.app_leaderboard(kpis.select(*LEADERBOARD_COLUMNS))
 
 
+def top_apps(spark: SparkSession, input_dir: str, count: int = 10) -> DataFrame:
+    """Give the KPIs of the most reviewed apps."""
+    reviews = lenient.apps_reviews(feeds.UNORDERED_REVIEWS.read(spark, input_dir))
+    apps = keep_first(feeds.APPS.read(spark, input_dir), ["appId"])
+    return metrics.top_apps(attach_title(metrics.app_kpis(reviews), apps), count)
+
+
 def top_app_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the smoothed daily rating of the most reviewed app."""
     reviews = lenient.apps_reviews(feeds.UNORDERED_REVIEWS.read(spark, input_dir))
@@ -128,5 +135,5 @@ def pages_to_dashboard(
         "publish": lambda: _publish(output),
     }
     run_from(stages, start_at)
-    output.report("pages_to_dashboard", started_at=start_at, rows_written=output.row_counts)
+    output.report("pages_to_dashboard", started_at=start_at, tables=output.row_counts)
     return output.read_csv(SUMMARY, schemas.APP_SUMMARY)

@@ -216,6 +216,12 @@ def enrich_reviews(spark: SparkSession, input_dir: str, output_dir: str | None =
     return enriched
 
 
+def unmatched_app_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Before the catalog update is applied, list the apps whose clean reviews it would leave without a title."""
+    apps = catalog.catalog_of_update(_catalog_lines(spark, input_dir))
+    return catalog.unmatched_app_ids(_clean_batch(spark, input_dir), apps)
+
+
 def upsert_catalog_update(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the catalog update into the stored catalog, keeping the apps it omits; say what befell each app.
 

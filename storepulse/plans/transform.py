@@ -1,64 +1,41 @@
-"""Turning raw JSON-lines files into typed tables, and handing typed tables on as CSV."""
+"""Turning raw JSON-lines files into typed tables, and handing typed tables on as CSV.
 
-from collections.abc import Callable, Sequence
+A file with a malformed line was probably cut off or mixed with another, so it is rejected whole and listed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.operators import json_lines, lenient
+from storepulse.operators.joins import lookup
 from storepulse.scratch import materialize
-from storepulse.session import together
+from storepulse.session import spread
 from storepulse.sources import feeds
 from storepulse.sources.csv import read_csv
 from storepulse.sources.output import Output
 
 
-def _transform_files(
-    output: Output,
-    job: str,
-    table: str,
-    lines: DataFrame,
-    typing: Callable[[DataFrame], DataFrame],
-    shape_keys: Sequence[str] = (),
-) -> DataFrame:
-    audit = materialize(json_lines.audit_files(lines, shape_keys))
-    rejected = audit.where(~F.col("loadable")).select("file_name", "malformed_lines", "first_bad_line")
-    rejected_table = f"{table}_rejected_files"
-    typed, _ = together(
-        output.spark,
-        lambda: output.write_csv(table, typing(json_lines.loadable_records(lines, audit))),
-        lambda: output.write_csv(rejected_table, rejected),
-    )
-    output.report(job, rows_written=output.row_counts[table], files_rejected=output.row_counts[rejected_table])
-    return typed
-
-
 def transform_app_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn JSON-lines app files of differing shapes into the typed catalog.
-
-    A file with a malformed line was probably cut off, so it is rejected whole and listed.
-    """
+    """Turn JSON-lines app files of differing shapes into the typed catalog."""
+    output = Output(spark, output_dir)
     lines = feeds.APP_FILES.read(spark, input_dir)
-    return _transform_files(
-        Output(spark, output_dir),
-        "transform_app_files",
-        "apps_catalog",
-        lines,
-        lenient.apps_catalog_of_files,
-        lenient.APP_SHAPE_KEYS,
-    )
+    audit = materialize(json_lines.audit_files(lines, lenient.APP_SHAPE_KEYS))
+    rejected = output.write_csv("rejected_app_files", json_lines.unloadable_files(audit))
+    records = json_lines.loadable_records(lookup(lines, audit, "file_name"), rejected)
+    catalog = output.write_csv("apps_catalog", lenient.apps_catalog_of_files(records))
+    output.report("transform_app_files", tables=output.row_counts)
+    return catalog
 
 
 def transform_review_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn JSON-lines review files into the typed reviews, with UTC times and null for bad values.
-
-    A file with a malformed line was probably cut off, so it is rejected whole and listed.
-    """
+    """Turn JSON-lines review files into the typed reviews, with UTC times and null for bad values."""
+    output = Output(spark, output_dir)
     lines = feeds.REVIEW_FILES.read(spark, input_dir)
-    return _transform_files(
-        Output(spark, output_dir), "transform_review_files", "apps_reviews", lines, lenient.apps_reviews_of_files
-    )
+    rejected = output.write_csv("rejected_review_files", json_lines.unloadable_files(json_lines.audit_files(lines)))
+    records = json_lines.loadable_records(lines, rejected)
+    reviews = output.write_csv("apps_reviews", lenient.apps_reviews_of_files(records))
+    output.report("transform_review_files", tables=output.row_counts)
+    return reviews
 
 
 def reviews_csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,5 +44,5 @@ def reviews_csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str
     Free text survives exactly, except that a consumer takes null tokens such as `NULL` for null.
     """
     output = Output(spark, output_dir)
-    output.write_csv("reviews_export", lenient.apps_reviews(feeds.REVIEWS.read(spark, input_dir)))
+    output.write_csv("reviews_export", lenient.apps_reviews(spread(feeds.REVIEWS.read(spark, input_dir))))
     return read_csv(spark, output.location("reviews_export"), schemas.NUMBERED_REVIEWS)

@@ -245,9 +245,9 @@ def restate_daily_metrics(
 
 
 def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Run the warehouse's data tests on the models that the raw data would give, without storing them."""
+    """Run the warehouse's data tests on the models that the raw data would give, without publishing them."""
     staged_apps, staged_reviews = _staged_apps(spark, input_dir), _staged_reviews(spark, input_dir)
-    apps = _app_dimension(staged_apps)
+    apps = materialize(_app_dimension(staged_apps))
     models = {
         "stage_apps": staged_apps,
         "stage_reviews": staged_reviews,

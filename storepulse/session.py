@@ -54,9 +54,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of only a few files among all cores before costly work on each row. Large ones stay as is."""
+    """Share a small scan of few files among all cores before costly work on each of its rows.
+
+    A Parquet row group goes to a single task however the file is split. Larger scans are left as they are.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_narrow = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores / 2
+    return scan.repartition(cores) if is_narrow else scan
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -16,7 +16,7 @@ from storepulse.operators.review_log import current_versions, dated, rated, sign
 from storepulse.plans import predictions
 from storepulse.sources import feeds
 from tests.comparing import assert_rows, assert_same_table, rows_of
-from tests.tables import feed_frame, frame, stored_report, write_feeds
+from tests.tables import feed_frame, frame, published, stored_report, write_feeds
 
 
 def test_learned_sentiment_beats_the_commonest_label_and_can_be_reloaded(spark, sample_dir, output_dir):
@@ -36,7 +36,7 @@ def test_learned_sentiment_beats_the_commonest_label_and_can_be_reloaded(spark,
         (None, "neutral"),
     ]
     texts = frame(spark, "content string", [(text,) for text, _ in expected])
-    assert_rows(SentimentModel.load(f"{output_dir}/sentiment_model")(texts), expected)
+    assert_rows(SentimentModel.load(str(published(output_dir, "sentiment_model")))(texts), expected)
 
 
 @pytest.mark.parametrize(

@@ -41,10 +41,10 @@ def test_each_app_file_chooses_its_own_sources_or_is_rejected_whole(spark, input
         catalog.select("line_no", "appId", "installs", "price"),
         [(1, "a", None, 0.0), (3, None, None, 2.0), (4, "b", 1000, None)],
     )
-    assert stored_csv(output_dir, "apps_catalog_rejected_files") == [
+    assert stored_csv(output_dir, "rejected_app_files") == [
         {"file_name": "3.jsonl", "malformed_lines": "1", "first_bad_line": "6"}
     ]
-    assert stored_report(output_dir, "transform_app_files")["rows_written"] == 3
+    assert stored_report(output_dir, "transform_app_files")["tables"] == {"apps_catalog": 3, "rejected_app_files": 1}
     assert {file.name: file.read_text() for file in Path(input_dir, "app_json_lines").iterdir()} == files
 
 

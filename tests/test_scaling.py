@@ -1,8 +1,10 @@
 """What keeps the jobs working on a cluster: balanced tasks, pruned scans and shared scratch space."""
 
 import re
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +73,12 @@ def test_previous_rows_do_not_depend_on_the_size_of_groups(spark, as_if_large, s
     assert_rows(found.select("line", F.col("previous.line").alias("before")), expected)
 
 
+def test_previous_rows_when_large_groups_are_too_many_to_list(spark, as_if_large):
+    rows = with_previous(spark.range(6000).withColumn("key", F.col("id") % 2000), "key", ["id"], small_group=1)
+    expected = F.when(F.col("id") >= 2000, F.col("id") - 2000)
+    assert rows.where(F.col("previous.id").eqNullSafe(expected)).count() == 6000
+
+
 def test_a_whole_table_is_numbered_in_many_tasks(skewed, as_if_large):
     numbered = number_rows(skewed, [F.desc("line_no")], "place")
     assert numbered.where(F.col("place") + F.col("line_no") == 60_000).count() == 60_000
@@ -103,10 +111,23 @@ def test_jobs_that_need_no_text_read_none_and_stay_in_the_jvm(spark, sample_dir,
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored, measures = scratch.materialize_measured(spark.range(5), total=F.sum("id"))
     assert measures == {"total": 10}
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
+    assert all(urlparse(scratch.shared_folder(spark)).path in file for file in stored.inputFiles())
+
+
+def session_on(master, **settings):
+    """A stand-in for a session, since the tests can start only a local one."""
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert scratch.shared_folder(session_on("yarn", **{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(session_on("yarn"))
+
+
+def test_a_local_session_without_a_shared_folder_gets_one():
+    local = session_on("local[2]")
+    assert Path(scratch.shared_folder(local)).is_dir()
+    assert scratch.shared_folder(local) == scratch.shared_folder(local)
