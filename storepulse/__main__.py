@@ -46,8 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = parser.parse_args(arguments)
     if given.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
 
     job, options = JOBS[given.job], dict(given.set)

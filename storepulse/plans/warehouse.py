@@ -95,11 +95,9 @@ def _fact_table(output: Output) -> KeyedTable:
 
 def _load_past_mark(fact: KeyedTable, staged_reviews: DataFrame, apps: DataFrame, batch: int | None = None) -> None:
     mark = increments.high_water_mark(staged_reviews, fact.read()) if fact.exists() else None
-    if mark is None:
-        fact.upsert(star_schema.fact_reviews(staged_reviews, apps), batch)
-    else:
-        # No stored review has a row later than the mark, so upserting these rows comes down to appending them.
-        fact.append(star_schema.fact_reviews(staged_reviews.where(F.col("review_at") > mark), apps), batch)
+    taken = staged_reviews if mark is None else staged_reviews.where(F.col("review_at") > mark)
+    # No stored review has a row later than the mark, so rows past a mark are all of new reviews.
+    fact.upsert(star_schema.fact_reviews(taken, apps), batch, is_new=mark is not None)
 
 
 def _update_history(output: Output, snapshots: DataFrame) -> DataFrame:
@@ -204,7 +202,7 @@ def fact_reviews_merge(
     for cutoff in (*cutoffs, None):
         arrivals = star_schema.fact_reviews(pending.where(increments.landed_before(cutoff)), apps)
         stored = fact.read().select("review_id", *version)
-        fact.upsert(increments.newer_versions(arrivals, stored, "review_id", version))
+        fact.upsert(increments.newer_versions(arrivals, stored, "review_id", version), is_new=F.isnull("replaces"))
         pending = pending.where(~increments.landed_before(cutoff))
     return fact.read().drop(*version)
 
@@ -240,8 +238,8 @@ def restate_daily_metrics(
     covered = increments.latest_time(table.read(), "landed_through")
     arrivals = reviews if covered is None else reviews.where(F.col("landed_at") > covered)
     arrived = materialize(increments.daily_totals(arrivals))
-    restated = table.upsert(increments.restate_daily_totals(arrived, table.matching(arrived)))
-    return increments.describe_restatement(restated)
+    restated = increments.restate_daily_totals(arrived, table.matching(arrived))
+    return increments.describe_restatement(table.upsert(restated, is_new=F.isnull("replaces")))
 
 
 def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,23 +13,27 @@ from pyspark.sql import types as T
 from storepulse import folders
 from storepulse.operators.joins import having_key_in, lookup
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
-_FINISHED_COMMIT = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>[a-z]+)-(?P<batch>\d*)-\w+)/_SUCCESS")
+# A commit's rows lie in subfolders by what they do: form the whole table, add keys, replace or remove them.
+_WHOLE, _INSERT, _UPDATE, _DELETE = "whole", "insert", "update", "delete"
+_VISIBLE, _SUPERSEDING = {_WHOLE, _INSERT, _UPDATE}, {_UPDATE, _DELETE}
+
+_FINISHED = "_COMMITTED"
+_COMMIT_FOLDER = re.compile(r".*/commit-(?P<number>\d+)(?:-batch-(?P<batch>\d+))?-\w+")
 
 
 class _Commit(NamedTuple):
     number: int
-    kind: str
-    batch: str
     path: str
+    batch: str | None
+    changes: set[str]
 
 
 class KeyedTable:
-    """Each change is written to a folder of its own and counts once Spark has marked it finished.
+    """Each change is written to a folder of its own, a commit, and counts once that is marked finished.
 
     So a change costs as much as its own rows, a run that stops midway leaves the table as it was, and a
-    DataFrame from `read` stays valid while later changes are written. A change that names its
-    `batch` is applied only once, however often the batch is replayed. One writer at a time is assumed.
+    DataFrame from `read` stays valid while later changes are written. A change that names its `batch` is
+    applied only once, however often the batch is replayed. One writer at a time is assumed.
     """
 
     def __init__(
@@ -56,91 +61,94 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist yet."""
-        commits = self._live_commits()
-        rows = self._scan(commits)
-        upserts = [commit for commit in commits[1:] if commit.kind == _UPSERT]
-        if upserts:
+        commits = _live(self._commits())
+        rows = self._scan(commits, _VISIBLE)
+        if _superseding(commits[1:]):
             rewritten = (
-                self._scan(upserts)
+                self._scan(commits[1:], _SUPERSEDING)
                 .groupBy(*(F.col(key).alias(f"_new_{key}") for key in self.keys))
                 .agg(F.max("_commit").alias("_new_commit"))
             )
-            superseded = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in self.keys]
-            superseded.append(F.col("_commit") < F.col("_new_commit"))
-            rows = lookup(rows, rewritten, superseded, "left_anti")
-        return self._visible(rows)
+            same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in self.keys]
+            rows = lookup(rows, rewritten, [*same_key, F.col("_commit") < F.col("_new_commit")], "left_anti")
+        return rows.drop("_commit")
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `rows`. If those are few, the table is not shuffled for it."""
         return having_key_in(self.read(), rows.select(*self.keys).distinct(), self.keys)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
-        return self._write(rows, _FULL, batch)
+        return self._commit(rows, _WHOLE)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add rows whose keys the table is known not to hold, and return them as stored.
-
-        Readers pay nothing for appended rows, whereas upserted keys cost them a join.
-        """
-        return self._write(rows, _APPEND, batch)
+        """Add rows whose keys the table is known not to hold, and return them as stored."""
+        return self._commit(rows, _INSERT, batch)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, remove: Column | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, batch: int | None = None, remove: Column | None = None, is_new: Column | bool = False
+    ) -> DataFrame:
         """Let `rows` take the place of all stored rows with their keys, and return them as stored.
 
-        A row for which `remove` is true takes its key out of the table instead.
+        A row for which `remove` is true takes its key out of the table instead. Say which rows have a key that
+        `is_new` if that is known: readers then need not look for older rows with that key.
         """
-        return self._write(rows, _UPSERT, batch, remove)
+        if _superseding(_live(self._commits())) >= self.compact_after:
+            self.compact()
+        if remove is None and isinstance(is_new, bool):
+            return self._commit(rows, _INSERT if is_new else _UPDATE, batch)
+        kept = F.when(F.lit(is_new), _INSERT).otherwise(_UPDATE)
+        return self._commit(rows, kept if remove is None else F.when(remove, _DELETE).otherwise(kept), batch)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one commit. This happens by itself every `compact_after` upserts."""
+        """Rewrite the current rows as one commit. This happens by itself after `compact_after` upserts."""
         self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that the current rows no longer need, for a retention policy to clear away."""
-        live = self._live_commits()
-        return [commit.path for commit in self._commits() if commit.number < live[0].number]
-
-    def _commits(self) -> list[_Commit]:
-        markers = folders.matching(self.spark, f"{self.path}/*/_SUCCESS")
-        found = filter(None, map(_FINISHED_COMMIT.fullmatch, markers))
-        return sorted(_Commit(int(part["number"]), part["kind"], part["batch"], part["path"]) for part in found)
-
-    def _live_commits(self) -> list[_Commit]:
+        """Folders that neither the current rows nor a replay of the latest batch need, for a retention policy."""
         commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return commits[start:]
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        stored = T.StructType(list(self.schema)).add("_commit", "integer").add("_removed", "boolean")
-        rows = self.spark.read.schema(stored).parquet(*(commit.path for commit in commits))
-        # Telling the optimizer that a new table is empty lets it drop every join with it.
-        return rows if commits else rows.limit(0)
-
-    def _visible(self, scan: DataFrame) -> DataFrame:
-        return scan.where(~F.col("_removed")).select(*self.schema.names)
+        needed = [*_live(commits), *[commit for commit in commits if commit.batch][-1:]]
+        return [commit.path for commit in commits if commit not in needed]
 
-    def _write(
-        self, rows: DataFrame, kind: str, batch: int | None = None, remove: Column | None = None
-    ) -> DataFrame:
-        label = "" if batch is None else str(batch)
+    def _commits(self) -> list[_Commit]:
+        contents = defaultdict(set)
+        for entry in folders.matching(self.spark, f"{self.path}/commit-*/{{{_FINISHED},_change=*}}"):
+            folder, _, name = entry.rpartition("/")
+            contents[folder].add(name.removeprefix("_change="))
+        finished = (_COMMIT_FOLDER.fullmatch(folder) for folder, names in contents.items() if _FINISHED in names)
+        return sorted(_Commit(int(part["number"]), part[0], part["batch"], contents[part[0]]) for part in finished)
+
+    def _scan(self, commits: Sequence[_Commit], changes: set[str]) -> DataFrame:
+        paths = [f"{commit.path}/_change={change}" for commit in commits for change in sorted(commit.changes & changes)]
+        stored = T.StructType(list(self.schema)).add("_commit", "integer")
+        rows = self.spark.read.schema(stored).parquet(*paths)
+        # Telling the optimizer that there are no rows lets it drop every join with them.
+        return rows if paths else rows.limit(0)
+
+    def _commit(self, rows: DataFrame, change: Column | str, batch: int | None = None) -> DataFrame:
         commits = self._commits()
-        done_before = [commit for commit in commits if label and commit.batch == label]
-        if done_before:
-            return self._visible(self._scan(done_before))
-        if kind == _UPSERT and self._needs_compaction():
-            self.compact()
-            commits = self._commits()
-
-        number = commits[-1].number + 1 if commits else 1
-        path = f"{self.path}/{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
-        removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self.schema),
-            F.lit(number).alias("_commit"),
-            removed.alias("_removed"),
-        ).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return self._visible(self._scan([_Commit(number, kind, label, path)]))
-
-    def _needs_compaction(self) -> bool:
-        return sum(commit.kind == _UPSERT for commit in self._live_commits()) >= self.compact_after
+        number = next((commit.number for commit in commits if commit.batch == str(batch)), None)
+        if number is None:
+            number = commits[-1].number + 1 if commits else 1
+            self._write(rows, change, number, batch)
+        return self._scan([commit for commit in self._commits() if commit.number == number], _VISIBLE).drop("_commit")
+
+    def _write(self, rows: DataFrame, change: Column | str, number: int, batch: int | None) -> None:
+        label = "" if batch is None else f"-batch-{batch}"
+        path = f"{self.path}/commit-{number:08d}{label}-{uuid.uuid4().hex[:8]}"
+        columns = [*(F.col(field.name).cast(field.dataType) for field in self.schema), F.lit(number).alias("_commit")]
+        if isinstance(change, str):
+            rows.select(*columns).write.parquet(f"{path}/_change={change}")
+        else:
+            rows.select(*columns, change.alias("_change")).write.partitionBy("_change").parquet(path)
+        folders.write_text(self.spark, f"{path}/{_FINISHED}", "")
+
+
+def _live(commits: Sequence[_Commit]) -> Sequence[_Commit]:
+    """The commits from the latest one that holds the whole table."""
+    return commits[max((index for index, commit in enumerate(commits) if _WHOLE in commit.changes), default=0) :]
+
+
+def _superseding(commits: Sequence[_Commit]) -> int:
+    """How many of the commits may have replaced or removed earlier rows."""
+    return sum(bool(commit.changes & _SUPERSEDING) for commit in commits)

@@ -144,7 +144,7 @@ def stream_latest_ratings(
         # The histograms move by the versions as stored, so a failure between the two writes does no harm.
         stored = versions.matching(arrivals).drop("replaces")
         newer = increments.newer_versions(arrivals, stored, "reviewId", ["line_no"])
-        changes = _star_changes(versions.upsert(newer, batch))
+        changes = _star_changes(versions.upsert(newer, batch, is_new=F.isnull("replaces")))
         totals = increments.add_to_totals(changes, histograms.read(), ["app_id"], metrics.STAR_COLUMNS)
         counted = totals.withColumn("reviews", add_up(map(F.col, metrics.STAR_COLUMNS)))
         histograms.upsert(counted, batch, remove=F.col("reviews") == 0)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.sources.keyed_table import KeyedTable
 from tests.comparing import assert_rows
+from tests.running import final_plan
 from tests.tables import frame
 
 SCHEMA = "id string, value int"
@@ -42,6 +43,26 @@ def test_a_removed_key_can_come_back(table, rows):
     assert_rows(table.read(), [("a", 5), ("b", None)])
 
 
+def test_rows_known_to_be_new_cost_readers_no_join(table, rows):
+    table.replace(rows(("a", 1)))
+    table.upsert(rows(("b", 2)), is_new=F.col("id") != "a")
+    assert "Join" not in final_plan(table.read())
+    table.upsert(rows(("a", 3), ("c", 3)), is_new=F.col("id") != "a")
+    assert_rows(table.read(), [("a", 3), ("b", 2), ("c", 3)])
+
+
+def test_a_table_can_be_replaced_by_an_empty_one(table, rows):
+    table.replace(rows(("a", 1)))
+    table.replace(rows())
+    assert_rows(table.read(), [])
+
+
+def test_the_latest_batch_is_kept_for_a_replay_even_after_compaction(table, rows):
+    table.append(rows(("a", 1)), batch=0)
+    table.compact()
+    assert table.obsolete_folders() == []
+
+
 def test_a_replayed_batch_is_applied_once(table, rows):
     table.append(rows(("a", 1)), batch=0)
     assert_rows(table.append(rows(("a", 2)), batch=0), [("a", 1)])
@@ -59,10 +80,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
 
 def test_a_change_leaves_stored_files_and_earlier_reads_alone(table, rows, output_dir):
     table.replace(rows(("a", 1), ("b", 1)))
-    before, files = table.read(), {file: file.stat().st_mtime_ns for file in Path(output_dir).glob("*/part-*")}
+    before, files = table.read(), {file: file.stat().st_mtime_ns for file in Path(output_dir).rglob("part-*")}
     table.upsert(before.where("id = 'a'").withColumn("value", F.lit(2)))
     assert_rows(before, [("a", 1), ("b", 1)])
-    assert files == {file: file.stat().st_mtime_ns for file in files}
+    assert files and files == {file: file.stat().st_mtime_ns for file in files}
 
 
 def test_compaction_keeps_the_rows_and_frees_older_folders(table, rows):
@@ -71,4 +92,4 @@ def test_compaction_keeps_the_rows_and_frees_older_folders(table, rows):
     assert_rows(table.read(), [("latest", 4), *((f"own {batch}", batch) for batch in range(5))])
     obsolete = [Path(folder).name for folder in table.obsolete_folders()]
     assert len(obsolete) == 3
-    assert not [file for file in table.read().inputFiles() if Path(file).parent.name in obsolete]
+    assert not [file for file in table.read().inputFiles() if set(Path(file).parts) & set(obsolete)]
