@@ -1,10 +1,19 @@
 """Lenient typing of raw apps and reviews: a bad value becomes null and no row is ever dropped."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import lenient_installs, to_count, to_number
-from storepulse.operators.columns import as_count, as_number, as_utc_time, present, with_absent_as_null
+from storepulse.operators.columns import (
+    as_count,
+    as_number,
+    as_utc_time,
+    present,
+    with_absent_as_null,
+    with_computed_once,
+)
 from storepulse.operators.json_lines import field_is, field_text, file_has
 from storepulse.schemas import CATALOG_COLUMNS, REVIEW_COLUMNS
 
@@ -35,29 +44,33 @@ def apps_catalog(raw_apps: DataFrame) -> DataFrame:
     )
 
 
+def _from_best_source(keys: Sequence[str]) -> Column:
+    best, *others = keys
+    return F.when(file_has(best), field_text(best)).otherwise(_from_best_source(others) if others else None)
+
+
 def apps_catalog_of_files(records: DataFrame) -> DataFrame:
     """`apps_catalog` for many JSON-lines files in one pass, each file choosing its own sources.
 
     `records` come from `json_lines.loadable_records`, each with its file's audit of the `APP_SHAPE_KEYS`.
     """
-    installs = (
-        F.when(file_has("realInstalls"), to_count(field_text("realInstalls")))
-        .when(file_has("minInstalls"), to_count(field_text("minInstalls")))
-        .when(field_is("installs", "STRING"), lenient_installs(field_text("installs")))
-        .otherwise(to_count(field_text("installs")))
-    )
+    has_count = F.greatest(*map(file_has, INSTALL_SOURCES[:-1]))
     is_free = file_has("price") & field_is("free", "BOOLEAN") & (field_text("free") == "true")
-    return records.select(
-        "line_no",
-        F.when(file_has("appId"), field_text("appId")).otherwise(field_text("app_id")).alias("appId"),
-        field_text("title").alias("title"),
-        field_text("developer").alias("developer"),
-        to_number(field_text("score")).alias("score"),
-        to_count(field_text("ratings")).alias("ratings"),
-        installs.alias("installs"),
-        field_text("genre").alias("genre"),
-        F.when(is_free, 0.0).otherwise(to_number(field_text("price"))).alias("price"),
+    texts = with_computed_once(
+        records,
+        appId=_from_best_source(ID_SOURCES),
+        installs=_from_best_source(INSTALL_SOURCES),
+        is_label=~has_count & field_is("installs", "STRING"),
+        price=F.when(is_free, "0").otherwise(field_text("price")),
+        **{name: field_text(name) for name in ("title", "developer", "score", "ratings", "genre")},
     )
+    numbers = {
+        "score": to_number("score"),
+        "ratings": to_count("ratings"),
+        "installs": F.when(F.col("is_label"), lenient_installs("installs")).otherwise(to_count("installs")),
+        "price": to_number("price"),
+    }
+    return texts.withColumns(numbers).select("line_no", *CATALOG_COLUMNS)
 
 
 def apps_reviews(raw_reviews: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ class JsonFeed(StreamableFeed):
         return in_file_order(records).drop("file_name")
 
     def _stream_files(self, spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
-        records = self._with_landing_time(reader.options(**jsonl.READ_OPTIONS).json(path, schema=self.schema))
+        records = self._with_landing_time(jsonl.parse_records(reader.text(path), self.schema))
         if "line_no" not in records.columns:
             return records
         unnumbered = F.raise_error(f"This job needs a line_no in every record of {self.name}.")

@@ -5,19 +5,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.functions.numbers import finite
+from storepulse.functions.text import WHITESPACE, is_blank
 from storepulse.functions.times import iso_text
 from storepulse.operators.columns import named
 
-READ_OPTIONS = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
+_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 
-def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read JSON lines. Blank lines are skipped and a malformed line fails the job.
 
-    Without a schema, Spark infers the columns and their types in an extra pass over the files.
+def parse_records(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """The records of a text scan or stream. Blank lines are skipped and a malformed line fails the job.
+
+    Spark's JSON reader would silently drop a second record glued to the same line. Between brackets, as here,
+    that is a syntax error.
     """
-    return spark.read.options(**READ_OPTIONS).json(path, schema=schema)
+    record = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(record), _STRICT)
+    not_an_object = F.raise_error(F.concat(F.lit("Malformed line, not a JSON object: "), "value"))
+    checked = F.when(F.ltrim("value", F.lit(WHITESPACE)).startswith("{"), parsed).otherwise(not_an_object)
+    return lines.where(~is_blank("value")).select(F.inline(checked))
+
+
+def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read JSON lines strictly. Without a schema, columns and types are inferred in an extra pass."""
+    if schema is None:
+        schema = spark.read.options(**_STRICT).json(path).schema
+    return parse_records(spark.read.text(path), schema)
 
 
 def _json_value(value: Column, kind: T.DataType) -> Column:

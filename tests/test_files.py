@@ -21,9 +21,10 @@ def test_jsonl_skips_blank_lines_and_infers_types(spark, input_dir):
     assert_rows(records, [(1.0, ["é"]), (2.5, None)])
 
 
-def test_a_malformed_json_line_fails_the_read(spark, input_dir):
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_jsonl(spark, write_file(input_dir, "a.jsonl", '{"id": 1}\n{"id": \n'), "id int").collect()
+@pytest.mark.parametrize("line", ['{"id": ', '{"id": 2}{"id": 3}', '{"id": 2} x', '{"id": "two"}', "[]", "null"])
+def test_a_malformed_json_line_fails_the_read(spark, input_dir, line):
+    with pytest.raises(Exception, match="Malformed"):
+        read_jsonl(spark, write_file(input_dir, "a.jsonl", f'{{"id": 1}}\n{line}\n'), "id int").collect()
 
 
 def test_jsonl_keeps_nulls_and_renders_times_at_any_depth(spark, output_dir):
