@@ -26,7 +26,7 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.ltrim(text, F.lit(WHITESPACE)) == ""
 
 
-def null_if_token(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+def null_if_token(text: ColumnOrName, tokens: Sequence[str | Column] = NULL_TOKENS) -> Column:
     """Null where the whole text is one of `tokens`, otherwise the text."""
     text = as_column(text)
     return F.when(~text.isin(*tokens), text)

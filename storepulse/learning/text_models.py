@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import ratings
@@ -14,7 +14,7 @@ from storepulse.functions.sentiment import NEUTRAL, SENTIMENTS, searchable
 from storepulse.functions.text import is_blank
 from storepulse.operators.review_log import current_versions, dated, rated
 from storepulse.operators.sentiment import usable_labels
-from storepulse.scratch import materialize
+from storepulse.scratch import cached, materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
@@ -39,6 +39,12 @@ def with_features(rows: DataFrame) -> DataFrame:
     return hashing.transform(terms).drop("_tokens", "_terms")
 
 
+def _fit(estimator: Estimator, examples: DataFrame, label: Column) -> Model:
+    """Fit on cached features, because an estimator goes over its input more than once."""
+    with cached(with_features(examples).select("features", label.alias("label"))) as training:
+        return estimator.fit(training)
+
+
 def with_split(reviews: DataFrame, labels: DataFrame, hold_out_every: int = 5) -> DataFrame:
     """Add readers' verdicts as `labelled`, and the `split` that says which rows a model may learn from."""
     split = (
@@ -63,7 +69,7 @@ class SentimentModel:
             return cls(PipelineModel([SQLTransformer(statement=always_neutral)]))
         label = F.array_position(F.lit(list(SENTIMENTS)), F.col("labelled")) - 1
         classifier = LogisticRegression(family="multinomial", regParam=0.05, maxIter=ITERATIONS)
-        fitted = classifier.fit(with_features(examples).withColumn("label", label))
+        fitted = _fit(classifier, examples, label)
         return cls(PipelineModel([fitted.setRawPredictionCol("").setProbabilityCol("")]))
 
     @classmethod
@@ -95,8 +101,8 @@ def implied_scores(reviews: DataFrame, learn_before: str, mismatch_stars: float
     if examples.isEmpty():
         predicted = to_predict.withColumn("prediction", F.lit((lowest + highest) / 2))
     else:
-        regression = LinearRegression(labelCol="score", regParam=0.01, standardization=False, maxIter=ITERATIONS)
-        predicted = regression.fit(with_features(examples)).transform(with_features(to_predict))
+        regression = LinearRegression(regParam=0.01, standardization=False, maxIter=ITERATIONS)
+        predicted = _fit(regression, examples, F.col("score")).transform(with_features(to_predict))
     is_far_off = ratings.is_valid("score") & (F.abs(F.col("score") - F.col("predicted_score")) >= mismatch_stars)
     on_scale = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     scored = predicted.select("reviewId", "app_id", "score", on_scale.alias("predicted_score"))

@@ -58,7 +58,8 @@ def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
 def null_out_tokens(rows: DataFrame, names: Sequence[str], tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Turn CSV spellings of a missing value into null in the text columns among `names`."""
     text_columns = [name for name, kind in rows.dtypes if kind == "string" and name in names]
-    return rows.withColumns({name: null_if_token(named(name), tokens) for name in text_columns})
+    literals = [F.lit(token) for token in tokens]
+    return rows.withColumns({name: null_if_token(named(name), literals) for name in text_columns})
 
 
 def null_out_non_finite(rows: DataFrame) -> DataFrame:

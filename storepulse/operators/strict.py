@@ -44,8 +44,8 @@ def standardize(delivery: DataFrame, new_names: Mapping[str, str] = DRIFTED_NAME
 
 
 def first_copies(delivery: DataFrame) -> DataFrame:
-    """The earliest line of each review id, valid or not, with null tokens as null."""
-    return keep_first(null_out_tokens(delivery, REVIEW_COLUMNS), ["reviewId"])
+    """The earliest line of each review id, valid or not. Null tokens in place of an id become null."""
+    return keep_first(null_out_tokens(delivery, ["reviewId", "app_id"]), ["reviewId"])
 
 
 def grade(delivery: DataFrame, extra_time_formats: Sequence[str] = ()) -> DataFrame:

@@ -62,7 +62,7 @@ STAGING_RULES = {
     Relationship("stage_reviews", "app_id", parent="stage_apps"): "unknown_app",
 }
 
-# The UTC times of the loads with which a new fact table catches up, before it loads all that has landed.
+# The UTC times of the loads with which a new fact or history catches up, before it loads all the rest.
 LOAD_CUTOFFS = ("2025-01-01", "2025-07-01")
 
 
@@ -100,13 +100,14 @@ def _load_past_mark(fact: KeyedTable, staged_reviews: DataFrame, apps: DataFrame
     fact.upsert(star_schema.fact_reviews(taken, apps), batch, is_new=mark is not None)
 
 
-def _update_history(output: Output, snapshots: DataFrame) -> DataFrame:
+def _update_history(output: Output, runs: Sequence[DataFrame]) -> DataFrame:
+    """Merge each run's snapshots into the stored history, then publish it with its current flag."""
     table = output.keyed_table("app_history", schemas.APP_HISTORY, ["app_id", "valid_from"])
-    stored = table.read()
-    latest_change = increments.latest_time(stored, "valid_from") if table.exists() else None
-    if latest_change is not None:
-        snapshots = snapshots.where(F.col("valid_from") >= latest_change)
-    table.upsert(history.merge_snapshots(snapshots, stored, "app_id", history.TRACKED_COLUMNS))
+    for snapshots in runs:
+        stored = table.read()
+        latest_change = increments.latest_time(stored, "valid_from") if table.exists() else None
+        recent = snapshots if latest_change is None else snapshots.where(F.col("valid_from") >= latest_change)
+        table.upsert(history.merge_snapshots(recent, stored, "app_id", history.TRACKED_COLUMNS))
     return output.write_parquet("dim_apps_scd", history.with_current_flag(table.read()))
 
 
@@ -212,9 +213,17 @@ def incremental_load_gaps(spark: SparkSession, input_dir: str, cutoffs: Sequence
     return increments.missed_by_mark(feeds.REVIEWS.read(spark, input_dir), feeds.APPS.read(spark, input_dir), cutoffs)
 
 
-def app_history_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge catalog crawls into the type-2 history of each app's name, developer, category and price."""
-    return _update_history(Output(spark, output_dir), history.crawl_snapshots(feeds.CRAWLS.read(spark, input_dir)))
+def app_history_snapshot(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoffs: Sequence[str] = LOAD_CUTOFFS
+) -> DataFrame:
+    """Merge catalog crawls into the type-2 history of each app's name, developer, category and price.
+
+    Every crawl counts as a snapshot of its own, but all crawls up to the next of the `cutoffs` are merged in
+    one pass, and stored before the following ones are.
+    """
+    snapshots = history.crawl_snapshots(feeds.CRAWLS.read(spark, input_dir))
+    portions = [snapshots.where(F.col("valid_from") < F.lit(cutoff).cast("timestamp")) for cutoff in cutoffs]
+    return _update_history(Output(spark, output_dir), [*portions, snapshots])
 
 
 def reviews_as_of_history(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -305,7 +314,7 @@ def warehouse_build(
     def take_snapshot() -> None:
         taken_at = F.lit(as_of or datetime.now(UTC).isoformat()).cast("timestamp").alias("valid_from")
         snapshot = keep_first(staged_apps, ["app_id"]).select(*history.VERSION_COLUMNS, taken_at)
-        models["dim_apps_scd"] = _update_history(output, snapshot)
+        models["dim_apps_scd"] = _update_history(output, [snapshot])
 
     together(
         spark, build_apps_and_fact, take_snapshot, lambda: rebuild("dim_date", star_schema.dim_date(staged_reviews))

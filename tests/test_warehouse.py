@@ -109,7 +109,7 @@ def test_only_tracked_changes_open_a_version(spark, input_dir, output_dir):
         crawl = [
             {"crawled_at": time, "appId": name, "price": price, "score": score} for name, (price, score) in apps.items()
         ]
-        history = warehouse.app_history_snapshot(spark, write_feeds(input_dir, app_crawls=crawl), output_dir)
+        history = warehouse.app_history_snapshot(spark, write_feeds(input_dir, app_crawls=crawl), output_dir, ())
         return rows_of(history, "app_id", "price", "catalog_rating", "valid_from", "valid_to", "is_current")
 
     snapshot(first, a=(1.0, 4.0), b=(None, 4.0), c=(1.0, 4.0))
@@ -128,8 +128,8 @@ def test_merging_crawls_one_by_one_equals_merging_them_at_once(spark, awkward_di
     crawls = awkward_feeds(seed=1)["app_crawls"]
     for number, time in enumerate(CRAWL_TIMES):
         one_crawl = write_feeds(tmp_path / str(number), app_crawls=[row for row in crawls if row["crawled_at"] == time])
-        history = warehouse.app_history_snapshot(spark, one_crawl, output_dir)
-    assert_same_table(history, warehouse.app_history_snapshot(spark, awkward_dir))
+        history = warehouse.app_history_snapshot(spark, one_crawl, output_dir, cutoffs=())
+    assert_same_table(history, warehouse.app_history_snapshot(spark, awkward_dir, cutoffs=()))
 
 
 def test_restated_days_equal_a_rebuild_and_arrivals_count_once(spark, input_dir, output_dir):
