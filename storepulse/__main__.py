@@ -29,6 +29,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name shown by `list`")
     run.add_argument("--input", required=True, help="folder that holds the feeds")
     run.add_argument("--output", help="folder for tables, state and reports; without it, rows are only shown")
+    run.add_argument(
+        "--save-result",
+        action="store_true",
+        help="store the returned table as results/JOB even if the job publishes tables of its own",
+    )
     run.add_argument("--master", help="Spark master, if not given to spark-submit")
     run.add_argument(
         "--set",
@@ -53,6 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(set(options) - set(parameters)):
         parser.error(f"{given.job} has no parameter {', '.join(unknown)}; it takes {parameters or 'none'}")
+    if given.save_result and not given.output:
+        parser.error("--save-result needs --output")
     publishes = "output_dir" in parameters
     if publishes:
         options["output_dir"] = given.output
@@ -66,10 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{given.job}: {missing}\n")
     if not given.output:
         result.show(truncate=40)
-    elif not publishes:
-        output = Output(spark, given.output)
-        output.write_parquet(given.job, result)
-        output.report(given.job, rows_written=output.row_counts[given.job])
+    elif given.save_result or not publishes:
+        Output(spark, given.output).write_parquet(f"results/{given.job}", result).show(truncate=40)
 
 
 if __name__ == "__main__":

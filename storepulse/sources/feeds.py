@@ -60,7 +60,8 @@ class StreamableFeed(Feed):
     def stream(self, spark: SparkSession, input_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The feed as a stream, oldest files first. By default a batch takes all files that are new."""
         configure(spark)
-        reader = spark.readStream
+        # By default Spark skips a new file whose date is over a week older than that of the newest one.
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._is_archived(spark, input_dir):
@@ -80,8 +81,8 @@ class JsonFeed(StreamableFeed):
     """JSON-lines records of a known schema.
 
     Records that do not state their `line_no` or `landed_at` get them from their place in the files and
-    from the file's time. A stream cannot number records, so a streaming job that orders by `line_no`
-    needs the records to carry it.
+    from the file's time; either all records of a feed state their `line_no` or none does. A stream cannot
+    number records, so a streaming job that orders by `line_no` needs the records to carry it.
     """
 
     def _read_files(self, spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from storepulse.__main__ import main
 from storepulse.jobs import JOBS
-from tests.tables import stored_csv, stored_parquet, stored_report
+from tests.tables import stored_csv, stored_parquet
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -13,21 +13,22 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(JOBS)
 
 
-def test_a_publishing_job_writes_its_tables(spark, awkward_dir, output_dir):
-    main(["run", "batch_daily_metrics", "--input", awkward_dir, "--output", output_dir])
-    assert stored_csv(output_dir, "batch_daily_metrics")
+def test_a_publishing_job_writes_its_tables_and_on_request_its_result(spark, awkward_dir, output_dir):
+    main(["run", "batch_daily_metrics", "--input", awkward_dir, "--output", output_dir, "--save-result"])
+    days = stored_csv(output_dir, "batch_daily_metrics")
+    assert len(days) == len(stored_parquet(output_dir, "results/batch_daily_metrics")) > 0
 
 
 def test_an_analysis_is_shown_or_stored(spark, awkward_dir, output_dir, capsys):
     main(["run", "normalize_installs", "--input", awkward_dir])
     assert "installs_lenient" in capsys.readouterr().out
     main(["run", "normalize_installs", "--input", awkward_dir, "--output", output_dir])
-    assert len(stored_parquet(output_dir, "normalize_installs")) == 60
+    assert len(stored_parquet(output_dir, "results/normalize_installs")) == 60
 
 
 def test_parameters_reach_the_job(spark, awkward_dir, output_dir):
     main(["run", "incremental_load_gaps", "--input", awkward_dir, "--output", output_dir, "--set", "cutoffs=[]"])
-    assert stored_report(output_dir, "incremental_load_gaps")["rows_written"] == 0
+    assert len(stored_parquet(output_dir, "results/incremental_load_gaps")) == 0
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ from storepulse.learning import forecast, recommend, segments, topics
 from storepulse.learning.text_models import SentimentModel
 from storepulse.operators.dedupe import keep_first
 from storepulse.operators.review_log import current_versions, dated, rated, signed
-from storepulse.plans import predictions
+from storepulse.plans import deliveries, predictions
 from storepulse.sources import feeds
 from tests.comparing import assert_rows, assert_same_table, rows_of
 from tests.tables import feed_frame, frame, published, stored_report, write_feeds
@@ -36,7 +36,10 @@ def test_learned_sentiment_beats_the_commonest_label_and_can_be_reloaded(spark,
         (None, "neutral"),
     ]
     texts = frame(spark, "content string", [(text,) for text, _ in expected])
-    assert_rows(SentimentModel.load(str(published(output_dir, "sentiment_model")))(texts), expected)
+    model = SentimentModel.load(str(published(output_dir, "sentiment_model")))
+    assert_rows(model(texts), expected)
+    kpis = deliveries.sentiment_report(spark, sample_dir, classifier=model)
+    assert not kpis.where("contradiction_count > 0").isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,7 @@
 """Streams end with the same tables however their input is cut up and wherever they are interrupted."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -104,6 +106,14 @@ def test_an_edit_takes_its_stars_back_from_the_app_it_leaves(spark, input_dir, o
     assert_rows(histograms, [("b", 0, 1, 0, 0, 0, 1, 2.0)])
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_skipped(spark, input_dir, output_dir):
+    aggregates.stream_app_kpis(spark, write_feeds(input_dir, raw_reviews=ratings(5, 1)), output_dir)
+    write_feeds(input_dir, raw_reviews=ratings(1, 1))
+    long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(max(Path(input_dir, "raw_reviews.parquet").iterdir()), (long_ago, long_ago))
+    assert rows_of(aggregates.stream_app_kpis(spark, input_dir, output_dir), "avg_score") == [(3.0,)]
+
+
 def test_late_rows_are_kept_in_a_table_of_their_own(spark, input_dir, output_dir):
     lines = [
         f'{{"reviewId": "{name}", "app_id": "a", "at": "2025-01-01", "landed_at": "2025-01-08T00:00:0{second}Z"}}\n'

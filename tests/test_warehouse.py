@@ -58,6 +58,13 @@ def test_compat_mode_inverts_is_paid_and_keys_developers_by_app(spark):
     assert (star_schema.dim_developers(staged).count(), star_schema.dim_apps(staged, categories).count()) == (1, 2)
 
 
+def test_a_compat_build_repeats_reviews_and_fails_its_own_tests(spark, input_dir, output_dir):
+    write_feeds(input_dir, raw_apps=[APP, APP | {"appId": "b"}], raw_reviews=[review("r1", 10)])
+    assert ("fact_reviews", 2, 1) in rows_of(warehouse.warehouse_build(spark, input_dir, output_dir, compat=True))
+    failed = stored_report(output_dir, "warehouse_build")["tests_failed"]
+    assert sorted(test["model"] for test in failed) == ["dim_apps", "fact_reviews"]
+
+
 @pytest.mark.parametrize(
     ("edits", "by_mark", "by_merge"),
     [
