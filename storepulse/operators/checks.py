@@ -13,6 +13,9 @@ from storepulse.operators.joins import lookup
 
 Models = Mapping[str, DataFrame]
 
+# If a model has this column, `quality_report` counts each of its rows that many times.
+COPIES = "_copies"
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -76,20 +79,25 @@ def _results(rows: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
+def _count(rows: DataFrame, condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col(COPIES) if COPIES in rows.columns else 1))
+
+
 def _count_nulls(rows: DataFrame, checks: Sequence[NotNull]) -> DataFrame:
-    return _results(rows, {check: F.count_if(F.col(check.column).isNull()) for check in checks})
+    return _results(rows, {check: _count(rows, F.isnull(check.column)) for check in checks})
 
 
 def _count_repeats(rows: DataFrame, unique: Unique, on_the_way: Sequence[NotNull]) -> DataFrame:
-    nulls = [F.count_if(F.col(check.column).isNull()).alias(f"_nulls_{check.column}") for check in on_the_way]
-    by_value = rows.groupBy(unique.column).agg(F.count("*").alias("_rows"), *nulls)
+    nulls = [_count(rows, F.isnull(check.column)).alias(f"_nulls_{check.column}") for check in on_the_way]
+    by_value = rows.groupBy(unique.column).agg(_count(rows, F.lit(True)).alias("_rows"), *nulls)
     failures = {check: F.sum(f"_nulls_{check.column}") for check in on_the_way}
     repeats = F.count_if(F.col(unique.column).isNotNull() & (F.col("_rows") > 1))
     return _results(by_value, {**failures, unique: repeats})
 
 
 def _count_orphans(models: Models, check: Relationship) -> DataFrame:
-    by_value = models[check.model].groupBy(check.column).agg(F.count(check.column).alias("_rows"))
+    rows = models[check.model]
+    by_value = rows.groupBy(check.column).agg(_count(rows, F.isnotnull(check.column)).alias("_rows"))
     return _results(by_value.join(check.parent_values(models), check.column, "left_anti"), {check: F.sum("_rows")})
 
 

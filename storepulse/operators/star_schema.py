@@ -120,12 +120,14 @@ def app_keys(staged_apps: DataFrame) -> DataFrame:
     )
 
 
-def fact_reviews(staged_reviews: DataFrame, apps: DataFrame) -> DataFrame:
+def fact_reviews(staged_reviews: DataFrame, apps: DataFrame, *from_app: str) -> DataFrame:
     """One row per review and row of `apps` with its app id, so reviews of unlisted apps are left out.
 
     The date key follows from the time and the developer key comes with the app, so one join is enough.
+    `from_app` names further columns of `apps` to keep.
     """
-    return lookup(staged_reviews, apps.select("app_id", "app_key", "developer_key"), "app_id", "inner").select(
+    keys = apps.select("app_id", "app_key", "developer_key", *from_app)
+    return lookup(staged_reviews, keys, "app_id", "inner").select(
         F.col("review_key").alias("review_id"),
         "app_key",
         "developer_key",
@@ -135,4 +137,5 @@ def fact_reviews(staged_reviews: DataFrame, apps: DataFrame) -> DataFrame:
         "review_text",
         "review_version",
         *present(staged_reviews, LINEAGE_COLUMNS),
+        *from_app,
     )

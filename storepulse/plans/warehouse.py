@@ -255,6 +255,11 @@ def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the warehouse's data tests on the models that the raw data would give, without publishing them."""
     staged_apps, staged_reviews = _staged_apps(spark, input_dir), _staged_reviews(spark, input_dir)
     apps = materialize(_app_dimension(staged_apps))
+    # An app with n rows gives each of its reviews n fact rows. They can differ only in the developer
+    # key, which is not tested, so they are counted rather than made.
+    each_app = apps.groupBy("app_id", "app_key").agg(
+        F.lit(None).alias("developer_key"), F.count("*").alias(checks.COPIES)
+    )
     models = {
         "stage_apps": staged_apps,
         "stage_reviews": staged_reviews,
@@ -262,7 +267,7 @@ def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
         "dim_developers": star_schema.dim_developers(staged_apps),
         "dim_date": star_schema.dim_date(staged_reviews),
         "dim_apps": apps,
-        "fact_reviews": star_schema.fact_reviews(staged_reviews, apps),
+        "fact_reviews": star_schema.fact_reviews(staged_reviews, each_app, checks.COPIES).drop("developer_key"),
     }
     return checks.quality_report(models, DATA_TESTS)
 

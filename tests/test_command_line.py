@@ -1,5 +1,7 @@
 """Running jobs by name."""
 
+from pathlib import Path
+
 import pytest
 
 from storepulse.__main__ import main
@@ -13,6 +15,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(JOBS)
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in JOBS if f"- `{name}`: " not in readme] == []
+
+
 def test_a_publishing_job_writes_its_tables_and_on_request_its_result(spark, awkward_dir, output_dir):
     main(["run", "batch_daily_metrics", "--input", awkward_dir, "--output", output_dir, "--save-result"])
     days = stored_csv(output_dir, "batch_daily_metrics")

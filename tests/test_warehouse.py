@@ -191,3 +191,10 @@ def test_checks_count_failures_and_list_the_rows_behind_them(spark):
         report, [(check.model, check.column, check.name, count) for check, count in zip(suite, [2, 1, 1, 2, 2])]
     )
     assert [check.violations(models).count() for check in suite] == [2, 1, 3, 4, 2]
+
+
+def test_the_quality_report_counts_a_fact_that_is_too_large_to_build(spark, input_dir):
+    unrated = [review(f"r{number}", 10) | {"score": None} for number in range(100_000)]
+    report = warehouse.quality_report(spark, write_feeds(input_dir, raw_apps=[APP] * 50_000, raw_reviews=unrated))
+    failed = report.where("model = 'fact_reviews' AND NOT passed")
+    assert rows_of(failed, "column_name", "failures") == [("rating", 5_000_000_000), ("review_id", 100_000)]
