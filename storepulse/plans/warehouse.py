@@ -103,11 +103,10 @@ def _load_past_mark(fact: KeyedTable, staged_reviews: DataFrame, apps: DataFrame
 def _update_history(output: Output, runs: Sequence[DataFrame]) -> DataFrame:
     """Merge each run's snapshots into the stored history, then publish it with its current flag."""
     table = output.keyed_table("app_history", schemas.APP_HISTORY, ["app_id", "valid_from"])
+    latest_change = increments.latest_time(table.read(), "valid_from") if table.exists() else None
     for snapshots in runs:
-        stored = table.read()
-        latest_change = increments.latest_time(stored, "valid_from") if table.exists() else None
         recent = snapshots if latest_change is None else snapshots.where(F.col("valid_from") >= latest_change)
-        table.upsert(history.merge_snapshots(recent, stored, "app_id", history.TRACKED_COLUMNS))
+        table.upsert(history.merge_snapshots(recent, table.read(), "app_id", history.TRACKED_COLUMNS))
     return output.write_parquet("dim_apps_scd", history.with_current_flag(table.read()))
 
 
@@ -221,9 +220,12 @@ def app_history_snapshot(
     Every crawl counts as a snapshot of its own, but all crawls up to the next of the `cutoffs` are merged in
     one pass, and stored before the following ones are.
     """
-    snapshots = history.crawl_snapshots(feeds.CRAWLS.read(spark, input_dir))
-    portions = [snapshots.where(F.col("valid_from") < F.lit(cutoff).cast("timestamp")) for cutoff in cutoffs]
-    return _update_history(Output(spark, output_dir), [*portions, snapshots])
+    portions, pending = [], history.crawl_snapshots(feeds.CRAWLS.read(spark, input_dir))
+    for cutoff in cutoffs:
+        is_before = F.col("valid_from") < F.lit(cutoff).cast("timestamp")
+        portions.append(pending.where(is_before))
+        pending = pending.where(~is_before)
+    return _update_history(Output(spark, output_dir), [*portions, pending])
 
 
 def reviews_as_of_history(spark: SparkSession, input_dir: str) -> DataFrame:
