@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.joins import lookup
-from storepulse.scratch import materialize, materialize_measured
+from storepulse.scratch import materialize, materialize_measured, release
 
 # Steps between two stored states. Steps of one query share the shuffle of their unchanging input, but the
 # time to plan a query grows faster than its length.
@@ -15,8 +15,14 @@ _STEPS_PER_QUERY = 7
 
 def iterate(state: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply the steps in turn, storing the state now and then so that a lost executor costs only a few."""
+    stored = None
     for done, step in enumerate(steps):
-        state = step(materialize(state) if done and done % _STEPS_PER_QUERY == 0 else state)
+        if done and done % _STEPS_PER_QUERY == 0:
+            state = materialize(state)
+            if stored is not None:
+                release(stored)
+            stored = state
+        state = step(state)
     return state
 
 
@@ -43,18 +49,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node, parent = F.col("node"), F.col("parent")
     links = _downhill(links.withColumn("moved", F.lit(True)), node, parent).distinct()
-    while True:
-        links, progress = materialize_measured(links, moved=F.count_if("moved"))
-        if not progress["moved"]:
-            break
+    links, progress = materialize_measured(links, moved=F.count_if("moved"))
+    while progress["moved"]:
         hooks = links.groupBy("node").agg(F.min("parent").alias("hook"))
         hooked = lookup(lookup(links, hooks, "node"), hooks.toDF("parent", "parent_hook"), "parent")
         is_hook = parent == F.col("hook")
-        links = _downhill(
+        moved = _downhill(
             hooked.withColumn("moved", ~is_hook | F.isnotnull("parent_hook")),
             F.when(is_hook, node).otherwise(F.col("hook")),
             F.coalesce("parent_hook", parent),
         )
+        earlier, (links, progress) = links, materialize_measured(moved, moved=F.count_if("moved"))
+        release(earlier)
     return links.select(F.explode(F.array(node, parent)).alias("node"), parent.alias("component")).distinct()
 
 

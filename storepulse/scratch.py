@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,6 +12,8 @@ from storepulse.folders import file_system
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -40,9 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     their joins from the table's real size.
     """
     spark = rows.sparkSession
-    path = f"{new_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -52,6 +57,13 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+def release(stored: DataFrame) -> None:
+    """Free the space of a table that `materialize` returned, once nothing will read it again."""
+    system, location = file_system(stored.sparkSession, _folder_of.pop(stored))
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several outputs are written from them."""
