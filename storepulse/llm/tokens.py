@@ -52,6 +52,7 @@ class TokenEncoder:
         byte_pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         before_pair, inside_pair = self._cutting_places
         is_cut[:-2] = before_pair.take(byte_pairs)
+        is_cut[text_offsets - 1] = False
         is_cut[1:-1] |= inside_pair.take(byte_pairs)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
