@@ -92,7 +92,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
         .agg(F.count("*").alias("rows"))
         .groupBy("component")
         .agg(F.min(candidate).alias("winner"))
-        .select("winner.*")
+        .select("winner.doc_id", "winner.text_hash", "winner.rows")
     )
     rows = spare_name(documents, "_rows")
     marked = attach(documents, winners.withColumnRenamed("rows", rows), doc_id=F.col("doc_id"), text_hash=text_hash())
