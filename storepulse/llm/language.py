@@ -17,7 +17,7 @@ MAX_LANGUAGES = 200
 MIN_MARGIN = 0.01
 
 _LEVEL = 6
-_TYPICAL_TEXT_BYTES = 4096
+_BLOCK_BYTES = 4096
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
@@ -86,11 +86,16 @@ class CompressionClassifier:
         if not self._primed or not any(map(str.isalpha, text)):
             return None, 0.0
         data = _normalized(text)
-        (smallest, language), *others = sorted((len(each.compress(data)), name) for name, each in self._primed.items())
-        runner_up = min([len(self._plain.compress(data)), *(size for size, _ in others)])
+        (smallest, language), *others = sorted((_size(data, each), name) for name, each in self._primed.items())
+        runner_up = min([_size(data, self._plain), *(size for size, _ in others)])
         return language, max(0.0, 1 - smallest / runner_up)
 
 
+def _size(data: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    """The compressed size, block by block. In one piece, a long text would soon serve as its own dictionary."""
+    return sum(len(compressor.compress(data[at : at + _BLOCK_BYTES])) for at in range(0, len(data), _BLOCK_BYTES))
+
+
 def _normalized(text: str) -> bytes:
     return f" {text} ".lower().replace("\n", " ").encode()
 
@@ -99,7 +104,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     # The frame's fixed bytes are left out, since they would narrow the margins of short texts.
     settings = zstandard.ZstdCompressionParameters.from_level(
         _LEVEL,
-        source_size=_TYPICAL_TEXT_BYTES,
+        source_size=_BLOCK_BYTES,
         dict_size=SAMPLED_DOCUMENTS * SAMPLED_CHARS,
         min_match=4,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
