@@ -60,7 +60,8 @@ def later_occurrences(
     ends = range_ends(sample, order)[:-1]
     end_hashes = integer_array([end[0] for end in ends])
     at_edge = [F.col(key[0]).eqNullSafe(F.get(end_hashes, F.col("range") - back)) for back in (0, 1)]
-    same_hash = Window.partitionBy("range", *key)
+    # The hash comes first because Spark sorts fastest on the first column, and a task's range is constant.
+    same_hash = Window.partitionBy(*key, "range")
     in_order = same_hash.orderBy(*place)
 
     streamed = materialize(
