@@ -128,14 +128,21 @@ def _join_intervals(links: DataFrame) -> DataFrame:
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add `source_text` and `text`, the two stretches that a candidate points at."""
-    for side in ("source_", ""):
-        named = texts.toDF(*(side + name for name in texts.columns))
-        text, begin, end = (F.col(side + name) for name in ("text", "begin", "end"))
-        excerpt = F.substring(text, (begin + 1).cast("int"), (end - begin).cast("int"))
-        candidates = lookup(candidates, named, [side + "doc_id", side + "text_hash"]).withColumn(side + "text", excerpt)
-    # The candidates of one very long document are spread too.
-    return candidates.repartition(shuffle_partitions(candidates), *_PLACE)
+    """Add `text` and `source_text`, the two stretches that a candidate points at, in one join with the texts."""
+    sides = {"text": "", "source_text": "source_"}
+    requests = [
+        F.struct(F.lit(side).alias("side"), *(F.col(prefix + name).alias(name) for name in _PLACE))
+        for side, prefix in sides.items()
+    ]
+    wanted = candidates.select(F.struct("*").alias("candidate"), F.inline(F.array(*requests)))
+    excerpt = F.substring("text", (F.col("begin") + 1).cast("int"), (F.col("end") - F.col("begin")).cast("int"))
+    return (
+        lookup(wanted, texts, ["doc_id", "text_hash"])
+        .select("candidate.*", "side", excerpt.alias("excerpt"))
+        .repartition(shuffle_partitions(candidates), *_PLACE)
+        .groupBy(*candidates.columns)
+        .agg(*(F.max(F.when(F.col("side") == side, F.col("excerpt"))).alias(side) for side in sides))
+    )
 
 
 def _sign(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
