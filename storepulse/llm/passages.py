@@ -9,13 +9,14 @@
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -76,14 +77,15 @@ def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch())
         rows.mapInArrow(partial(_sign, search), "signature long, doc_id long, text_hash long, begin long, end long")
         for rows in (texts, steering_sample(texts))
     )
-    candidates = _join_intervals(later_occurrences(signatures, sample, ["signature"], _PLACE, min_documents=2))
-    verified = materialize(
-        _with_excerpts(candidates, texts).mapInArrow(partial(_verify, search), from_arrow_schema(_VERIFIED))
-    )
-    unmatched, sample = (
-        rows.select("doc_id", "text_hash", F.inline("unmatched")) for rows in (verified, steering_sample(verified))
-    )
-    copies = later_occurrences(unmatched, sample, ["hash", "second_hash"], _PLACE, min_documents=2)
+    with _freeing_shuffle_files(documents.sparkSession):
+        candidates = _join_intervals(later_occurrences(signatures, sample, ["signature"], _PLACE, min_documents=2))
+        verified = materialize(
+            _with_excerpts(candidates, texts).mapInArrow(partial(_verify, search), from_arrow_schema(_VERIFIED))
+        )
+        unmatched, sample = (
+            rows.select("doc_id", "text_hash", F.inline("unmatched")) for rows in (verified, steering_sample(verified))
+        )
+        copies = later_occurrences(unmatched, sample, ["hash", "second_hash"], _PLACE, min_documents=2)
     verbatim = _join_intervals(copies.where(F.col("doc_id") != F.col("first.doc_id")))
     similar = verified.select("doc_id", "text_hash", F.inline("passages"))
     return similar.unionByName(verbatim.drop("source_text_hash").withColumn("similarity", F.lit(1.0)))
@@ -106,6 +108,18 @@ def drop_repeated_passages(documents: DataFrame, search: PassageSearch = Passage
     return with_fields(marked, remainder(F.col("text").cast("binary"), "passages"))
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once its result is stored, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _join_intervals(links: DataFrame) -> DataFrame:
     """Merge the links between two texts that overlap in both."""
     links = links.select(*_PLACE, *(F.col("first")[name].alias(f"source_{name}") for name in _PLACE))
