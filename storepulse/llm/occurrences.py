@@ -77,12 +77,13 @@ def later_occurrences(
         .where(F.col("may_continue") | (here != F.col("first")))
         .withColumn("documents", 1 + F.count_if("new_document").over(same_hash))
         .where(F.col("may_continue") | (F.col("documents") >= min_documents))
-        .select(*place, "first", F.when(F.col("may_continue"), F.struct(*key)).alias("open_key"))
+        .select(*place, "first", "new_document", F.when(F.col("may_continue"), F.struct(*key)).alias("open_key"))
     )
     unsettled = streamed.where(F.isnotnull("open_key")).drop("first")
+    opens_document = F.coalesce("new_document", F.lit(True))
     firsts = (
         unsettled.groupBy("open_key")
-        .agg(F.min(here).alias("first"), F.count_distinct(document).alias("documents"))
+        .agg(F.min(here).alias("first"), F.count_if(opens_document).alias("documents"))
         .where(F.col("documents") >= min_documents)
     )
     # One row per range at most.
