@@ -1,5 +1,7 @@
 """Each operator applied with its production settings to all `documents` of an input folder."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from storepulse.llm import language, licenses, lines, mixing, packing, passages,
 from storepulse.llm.documents import attach, on_all_cores, read_documents, whole_text
 from storepulse.scratch import materialize, new_folder
 
+# What `deduplicated_lines` gives, as a DuckDB statement over the view `documents`.
+DEDUPLICATED_LINES_SQL = (files(__package__) / "sql" / "deduplicated_lines.sql").read_text("utf-8")
+
 
 def token_records(spark: SparkSession, input_dir: str, folder: str | None = None) -> DataFrame:
     """Write all documents as token records, read them back, and give each one's place, length and checksum."""
