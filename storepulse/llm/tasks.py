@@ -16,11 +16,14 @@ from storepulse.scratch import new_folder
 # Bytes that a task works on at a time. Working arrays take some tens of times as much.
 PORTION_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application, wherever it is installed."""
+    """Make this library importable on the executors, wherever it is installed, and have them get small batches."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, PORTION_BYTES * 3 // 4)
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(__file__).parents[1], io.BytesIO()
