@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from array import array
 from functools import cached_property
 from pathlib import Path
 from string import ascii_letters
@@ -92,16 +93,38 @@ class TokenEncoder:
         return before, inside
 
 
+class _GrowingArray:
+    """Binary values in Arrow's layout, in buffers that grow in place. The first value is empty."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    def size(self) -> int:
+        return len(self._data) + len(self._offsets) * self._offsets.itemsize
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = flat_bytes(values)
+        self._offsets.frombytes((offsets[1:] + len(self._data)).astype(np.int32).tobytes())
+        self._data += data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
+
+
 class _WordMemory:
-    """The ids of words met before, in Arrow arrays, which take a fraction of the memory of a dict."""
+    """The ids of words met before, in a fraction of the memory that a dict would take."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._words = self._ids = pa.array([b""])
+        self._words, self._ids = _GrowingArray(), _GrowingArray()
         self._entry_by_hash = np.zeros(_MEMORY_SLOTS, np.int32)
 
     def is_full(self) -> bool:
-        return self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES
+        return self._words.size() + self._ids.size() > _MEMORY_BYTES
 
     def ids_of(self, words: pa.Array) -> pa.Array:
         slots = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64) % _MEMORY_SLOTS
@@ -109,8 +132,10 @@ class _WordMemory:
         is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
         new = words.filter(is_new)
         entries[is_new] = self._entry_by_hash[slots[is_new]] = len(self._words) + np.arange(len(new))
-        encoded = (self._encode(new[first : first + _WORDS_PER_CALL]) for first in range(0, len(new), _WORDS_PER_CALL))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        encoded = [self._encode(new[first : first + _WORDS_PER_CALL]) for first in range(0, len(new), _WORDS_PER_CALL)]
+        self._words.extend(new)
+        for ids in encoded:
+            self._ids.extend(ids)
         return self._ids.take(entries)
 
     def _encode(self, words: pa.Array) -> pa.Array:
