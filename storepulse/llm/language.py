@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.documents import whole_text, with_fields
@@ -29,18 +29,18 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each `lang`, from a bounded sample of the labelled texts.
 
-    The sample is `sampled_documents` distinct texts per language, and of each an excerpt of `sampled_chars` code
-    points. Both are picked by a hash of the text, so neither ids nor row order nor copies matter. Rows without a
-    language or without a letter are ignored. More than `max_languages` raise an error, which bounds the model's size.
+    Each language's texts are dealt into `sampled_documents` lots, and each lot gives an excerpt of `sampled_chars`
+    code points from one text. All picks go by a hash of the text, so neither ids nor row order nor copies matter.
+    Rows without a language or without a letter are ignored. More than `max_languages` raise an error, which bounds
+    the model's size.
     """
     text, draw = F.col("text"), F.col("draw")
     drawn = labelled.where(F.isnotnull("lang") & text.rlike(r"\p{L}")).withColumn("draw", F.xxhash64(text))
     start = F.pmod(draw, F.greatest(F.length(text) - sampled_chars + 1, F.lit(1))).cast("int") + 1
-    excerpts = drawn.select("lang", "draw", text.substr(start, F.lit(sampled_chars)).alias("excerpt")).distinct()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     samples = (
-        excerpts.withColumn("rank", rank)
-        .where(F.col("rank") <= sampled_documents)
+        drawn.select("lang", "draw", text.substr(start, F.lit(sampled_chars)).alias("excerpt"))
+        .groupBy("lang", F.pmod(F.xxhash64(draw), F.lit(sampled_documents)))
+        .agg(F.min_by("excerpt", "draw").alias("excerpt"))
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list("excerpt")), " "))
         .take(max_languages + 1)
