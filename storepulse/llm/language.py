@@ -18,6 +18,8 @@ MIN_MARGIN = 0.01
 
 _LEVEL = 6
 _BLOCK_BYTES = 4096
+# Without something to gain, zstandard stores a few words as they are, whatever the dictionary.
+_FILLER = bytes(32)
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
@@ -93,7 +95,8 @@ class CompressionClassifier:
 
 def _size(data: bytes, compressor: zstandard.ZstdCompressor) -> int:
     """The compressed size, block by block. In one piece, a long text would soon serve as its own dictionary."""
-    return sum(len(compressor.compress(data[at : at + _BLOCK_BYTES])) for at in range(0, len(data), _BLOCK_BYTES))
+    blocks = (data[at : at + _BLOCK_BYTES] + _FILLER for at in range(0, len(data), _BLOCK_BYTES))
+    return sum(len(compressor.compress(block)) for block in blocks)
 
 
 def _normalized(text: str) -> bytes:
