@@ -103,8 +103,9 @@ def train_license_model(
     """Fit and calibrate the classifier on a bounded sample.
 
     Each family gets `examples_per_family` variations of its templates. The unknown class gets statements of other
-    licences, and up to `background_paragraphs` paragraphs of `documents` that match no template, picked by hash.
-    A quarter of all examples is held out to fit a temperature and an offset of the unknown class.
+    licences, and up to `background_paragraphs` paragraphs of `documents`, picked by hash, that have at most 1000
+    code points and match no template. A quarter of all examples is held out to fit a temperature and an offset of
+    the unknown class.
     """
     wording = {name: family.names + family.notices for name, family in families.items()}
     ngrams = NGrams([*(text for texts in wording.values() for text in texts), *STATEMENTS, *OTHER_LICENSES])

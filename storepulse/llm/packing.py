@@ -86,7 +86,7 @@ def place_pieces(pieces: DataFrame, streams: int, window: int = WINDOW) -> DataF
 
     Documents are dealt by hash to independent streams, one task each, and arrive there in hash order. The result
     therefore does not depend on how the input is partitioned. Repeats of a document are numbered from 0 in `copy`,
-    and each round of repeats arrives after the one before, so that they seldom share a window.
+    and arrive in the order of that number, so that they seldom share a window.
     """
     ship_library(pieces.sparkSession)
     stream = spare_name(pieces, "_stream")

@@ -28,6 +28,7 @@ from storepulse.llm.tasks import offsets_of, portions, ship_library
 from storepulse.operators.joins import lookup
 from storepulse.scratch import materialize
 
+_PAGE_BYTES = 1 << 18
 _PLACE = ["doc_id", "text_hash", "begin", "end"]
 _PAIR = ["doc_id", "text_hash", "source_doc_id", "source_text_hash"]
 _PASSAGE = pa.struct(
@@ -121,13 +122,19 @@ def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
 
 
 def _join_intervals(links: DataFrame) -> DataFrame:
-    """Merge the links between two texts that overlap in both."""
+    """Merge the links between two texts that overlap in both.
+
+    A new interval starts on each page of the text, which bounds the excerpts that are compared at once. Every
+    subsequence still lies within one interval, because it lies within one link.
+    """
+    page = F.floor(F.col("begin") / _PAGE_BYTES)
     links = links.select(*_PLACE, *(F.col("first")[name].alias(f"source_{name}") for name in _PLACE))
     in_order = Window.partitionBy(*_PAIR).orderBy("begin", "end", "source_begin", "source_end")
     is_apart = (
         (F.col("begin") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         | (F.col("source_begin") > F.lag("source_end").over(in_order))
         | (F.col("source_end") < F.lag("source_begin").over(in_order))
+        | (page != F.lag(page).over(in_order))
     )
     return (
         links.withColumn("is_apart", is_apart)

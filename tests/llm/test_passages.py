@@ -94,3 +94,9 @@ def test_planted_passages_go_and_everything_else_stays(spark, as_if_large):
     assert sum(removed[number] > 0 for number in too_short + originals) <= 1
     assert all(removed[number] >= 75 for number in near)
     assert all([removed[number] > 0 for number in three] == [False, False, True] for three in decoyed)
+
+
+def test_a_very_long_near_copy_is_compared_page_by_page(spark):
+    rows = [(1, prose("long", 90_000)), (2, edited(prose("long", 90_000), 20_000, 50_000, 80_000))]
+    results = sorted(passages.drop_repeated_passages(documents(spark, rows)).collect())
+    assert [(len(row.passages), row.n_removed_words) for row in results] == [(0, 0), (3, 90_000)]
