@@ -39,6 +39,17 @@ def with_absent_as_null(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast("string") for name in names if name not in rows.columns})
 
 
+def widened(declared: T.DataType, found: T.DataType) -> T.DataType:
+    """The `declared` type, followed in each of its structs by the fields that only `found` has."""
+    if isinstance(declared, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(widened(declared.elementType, found.elementType))
+    if not (isinstance(declared, T.StructType) and isinstance(found, T.StructType)):
+        return declared
+    others = {field.name: field.dataType for field in found}
+    known = {field.name: widened(field.dataType, others.pop(field.name, field.dataType)) for field in declared}
+    return T.StructType([T.StructField(name, kind) for name, kind in (known | others).items()])
+
+
 def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
     """Fail at once, and by name, if the table lacks any of `names`."""
     missing = [name for name in names if name not in rows.columns]

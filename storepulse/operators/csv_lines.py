@@ -18,7 +18,18 @@ TOO_MANY_FIELDS = "too_many_fields"
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
 
-def _unquoted(field: Column) -> Column:
+def is_record(line: Column) -> Column:
+    """Whether the text is one CSV record whose quoting is sound."""
+    return F.concat(line, F.lit(",")).rlike(rf"\A(?:{_FIELD})++\z")
+
+
+def raw_fields(record: Column) -> Column:
+    """The fields of a sound record, still in their quotes."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
+
+
+def unquoted(field: Column) -> Column:
+    """The text that one of the `raw_fields` stands for."""
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)
 
@@ -28,13 +39,12 @@ def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Fields that a short line lacks, null tokens and all fields of a malformed line are null.
     """
-    closed = F.concat("line", F.lit(","))
-    fields = F.when(closed.rlike(rf"\A(?:{_FIELD})++\z"), F.regexp_extract_all(closed, F.lit(_FIELD)))
+    fields = F.when(is_record(F.col("line")), raw_fields(F.col("line")))
     problem = F.when(F.col("fields").isNull(), BROKEN_QUOTING).when(
         F.array_size("fields") > len(columns), TOO_MANY_FIELDS
     )
     values = [
-        F.when(F.col("problem").isNull(), _unquoted(F.get("fields", index))).alias(name)
+        F.when(F.col("problem").isNull(), unquoted(F.get("fields", index))).alias(name)
         for index, name in enumerate(columns)
     ]
     split = (

@@ -9,10 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.text import is_blank, trimmed
+from storepulse.functions.text import WHITESPACE, is_blank, trimmed
+from storepulse.operators.columns import with_computed_once
 from storepulse.operators.joins import lookup
 from storepulse.scratch import materialize
 
+SEAL = "_seal"
+
+# Everything up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
+
 _KIND_OF_VARIANT_TYPE = {
     "ARRAY": "array",
     "BIGINT": "long",
@@ -24,22 +30,43 @@ _KIND_OF_VARIANT_TYPE = {
 }
 
 
+def sealed(line: Column) -> Column:
+    """The line as the start of a JSON array that goes on with an object holding the line's hash.
+
+    A parser stops after one value and overlooks whatever follows. The seal exposes that: it is the array's second
+    element only if the line was one whole value.
+    """
+    return F.concat(F.lit("["), line, F.lit(f',{{"{SEAL}":'), F.xxhash64(line).cast("string"), F.lit("}]"))
+
+
+def is_one_object(line: Column, found_seal: Column) -> Column:
+    """Whether a line is exactly one JSON object, given the `SEAL` of the second element of its `sealed` form."""
+    return F.ltrim(line, F.lit(WHITESPACE)).startswith("{") & (found_seal == F.xxhash64(line))
+
+
+def malformed_error(line: Column) -> Column:
+    """Fails the job, quoting the line."""
+    return F.raise_error(F.concat(F.lit("Malformed line, not exactly one JSON object: "), line))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `blank`, and `record`: the parsed line if it is exactly one JSON object, otherwise null."""
-    # The parser stops after one value and overlooks whatever follows. Parsing "[<line>,<its hash>]"
-    # exposes that: the hash is the second element only if the line was one whole value.
-    text, seal = F.col("_text"), F.xxhash64("_text")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_record = text.startswith("{") & (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
+    text = F.col("_text")
+    is_record = is_one_object(text, F.try_variant_get("_sealed", f"$[1].{SEAL}", "bigint"))
     is_tight = F.col("line").startswith("{") & F.col("line").endswith("}")
     return (
         lines.withColumn("_text", F.when(is_tight, F.col("line")).otherwise(trimmed("line")))
-        .withColumn("_sealed", sealed)
+        .withColumn("_sealed", F.try_parse_json(sealed(text)))
         .withColumns({"blank": text == "", "record": F.when(is_record, F.variant_get("_sealed", "$[0]", "variant"))})
         .drop("_text", "_sealed")
     )
 
 
+def require_records(lines: DataFrame) -> DataFrame:
+    """Add `record` to lines that must all be JSON objects. Any other fails the job."""
+    return with_computed_once(parse_lines(lines), record=F.coalesce("record", malformed_error(F.col("line"))))
+
+
 def field_value(key: str) -> Column:
     """A top-level value of `record` as a variant; null only if the key is absent."""
     return F.variant_get("record", f"$.{key}", "variant")
@@ -55,6 +82,17 @@ def field_is(key: str, variant_type: str) -> Column:
     return F.schema_of_variant(field_value(key)) == variant_type
 
 
+def field_as_written(key: str) -> Column:
+    """Like `field_text`, but a bare number keeps its spelling, such as `1.10` or `1e3`.
+
+    Parsing loses the spelling, so for such a value the line is parsed again with all numbers in quotes.
+    """
+    text = field_text(key)
+    is_number = F.left(text, F.lit(1)).isin(*"-0123456789I") & ~field_is(key, "STRING")
+    quoted = F.parse_json(F.regexp_replace(trimmed("line"), _UP_TO_NUMBER, '$1"$2"'))
+    return F.when(is_number, F.variant_get(quoted, f"$.{key}", "string")).otherwise(text)
+
+
 def file_has(key: str) -> Column:
     """Whether any record of the line's file has the key. Lines must be joined to an audit of that key."""
     return F.col(f"has_{key}")

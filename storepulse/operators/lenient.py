@@ -1,6 +1,6 @@
 """Lenient typing of raw apps and reviews: a bad value becomes null and no row is ever dropped."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from storepulse.operators.columns import (
     with_absent_as_null,
     with_computed_once,
 )
-from storepulse.operators.json_lines import field_is, field_text, file_has
+from storepulse.operators.json_lines import field_as_written, field_is, field_text, file_has
 from storepulse.schemas import CATALOG_COLUMNS, REVIEW_COLUMNS
 
 # Where a value comes from, best source first. The choice is made for a whole table or file, never row by
@@ -44,9 +44,9 @@ def apps_catalog(raw_apps: DataFrame) -> DataFrame:
     )
 
 
-def _from_best_source(keys: Sequence[str]) -> Column:
+def _from_best_source(keys: Sequence[str], read: Callable[[str], Column]) -> Column:
     best, *others = keys
-    return F.when(file_has(best), field_text(best)).otherwise(_from_best_source(others) if others else None)
+    return F.when(file_has(best), read(best)).otherwise(_from_best_source(others, read) if others else None)
 
 
 def apps_catalog_of_files(records: DataFrame) -> DataFrame:
@@ -58,11 +58,12 @@ def apps_catalog_of_files(records: DataFrame) -> DataFrame:
     is_free = file_has("price") & field_is("free", "BOOLEAN") & (field_text("free") == "true")
     texts = with_computed_once(
         records,
-        appId=_from_best_source(ID_SOURCES),
-        installs=_from_best_source(INSTALL_SOURCES),
+        appId=_from_best_source(ID_SOURCES, field_as_written),
+        installs=_from_best_source(INSTALL_SOURCES, field_text),
         is_label=~has_count & field_is("installs", "STRING"),
         price=F.when(is_free, "0").otherwise(field_text("price")),
-        **{name: field_text(name) for name in ("title", "developer", "score", "ratings", "genre")},
+        **{name: field_as_written(name) for name in ("title", "developer", "genre")},
+        **{name: field_text(name) for name in ("score", "ratings")},
     )
     numbers = {
         "score": to_number("score"),
@@ -89,4 +90,6 @@ def apps_reviews(raw_reviews: DataFrame) -> DataFrame:
 
 def apps_reviews_of_files(records: DataFrame) -> DataFrame:
     """`apps_reviews` for records from `json_lines.loadable_records`."""
-    return apps_reviews(records.select("line_no", *(field_text(name).alias(name) for name in REVIEW_COLUMNS)))
+    parsed_later = ("score", "thumbsUpCount", "at")
+    texts = ((field_text if name in parsed_later else field_as_written)(name).alias(name) for name in REVIEW_COLUMNS)
+    return apps_reviews(records.select(*present(records, ["line_no"]), *texts))

@@ -1,7 +1,7 @@
 """Strict cleaning of CSV review deliveries: a row with a bad score or time never reaches a KPI."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,12 @@ def standardize(delivery: DataFrame, new_names: Mapping[str, str] = DRIFTED_NAME
     return renamed
 
 
+def standardize_all(parts: Iterable[DataFrame], new_names: Mapping[str, str] = DRIFTED_NAMES) -> DataFrame:
+    """The parts of a delivery, each with a header of its own, as one table under the usual names."""
+    renamed = (standardize(part, new_names) for part in parts)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), renamed)
+
+
 def first_copies(delivery: DataFrame) -> DataFrame:
     """The earliest line of each review id, valid or not. Null tokens in place of an id become null."""
     return keep_first(null_out_tokens(delivery, ["reviewId", "app_id"]), ["reviewId"])

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse import schemas
 from storepulse.functions.numbers import or_zero
-from storepulse.operators import lenient, metrics
+from storepulse.operators import metrics
 from storepulse.operators.catalog import attach_title
 from storepulse.operators.dedupe import keep_first
 from storepulse.plans.landing import land_app_metadata, land_review_pages
 from storepulse.plans.stages import run_from
 from storepulse.session import together
-from storepulse.sources import feeds
+from storepulse.sources import feeds, typed
 from storepulse.sources.output import Output
 
 TYPED_CATALOG = "typed/apps_catalog"
@@ -26,14 +26,12 @@ LEADERBOARD_COLUMNS = ("app_id", "title", "avg_score", "total_reviews")
 
 def apps_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the raw app records as the typed catalog, dropping no row."""
-    catalog = lenient.apps_catalog(feeds.APPS.read(spark, input_dir))
-    return Output(spark, output_dir).write_parquet(TYPED_CATALOG, catalog)
+    return Output(spark, output_dir).write_parquet(TYPED_CATALOG, typed.catalog(spark, input_dir))
 
 
 def apps_reviews(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the raw review log as the typed reviews, dropping no row."""
-    reviews = lenient.apps_reviews(feeds.UNORDERED_REVIEWS.read(spark, input_dir))
-    return Output(spark, output_dir).write_parquet(TYPED_REVIEWS, reviews)
+    return Output(spark, output_dir).write_parquet(TYPED_REVIEWS, typed.reviews(spark, input_dir))
 
 
 def _store_typed_tables(input_dir: str, output: Output) -> list[DataFrame]:
@@ -60,22 +58,22 @@ def daily_app_metrics(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 def app_leaderboard(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank all reviewed apps by mean score, with their review volume."""
-    reviews = lenient.apps_reviews(feeds.UNORDERED_REVIEWS.read(spark, input_dir))
-    kpis = attach_title(metrics.app_kpis(reviews), keep_first(feeds.APPS.read(spark, input_dir), ["appId"]))
+    reviews = typed.reviews(spark, input_dir)
+    kpis = attach_title(metrics.app_kpis(reviews), keep_first(typed.catalog(spark, input_dir), ["appId"]))
     return metrics.app_leaderboard(kpis.select(*LEADERBOARD_COLUMNS))
 
 
 def top_apps(spark: SparkSession, input_dir: str, count: int = 10) -> DataFrame:
     """Give the KPIs of the most reviewed apps."""
-    reviews = lenient.apps_reviews(feeds.UNORDERED_REVIEWS.read(spark, input_dir))
-    apps = keep_first(feeds.APPS.read(spark, input_dir), ["appId"])
+    reviews = typed.reviews(spark, input_dir)
+    apps = keep_first(typed.catalog(spark, input_dir), ["appId"])
     return metrics.top_apps(attach_title(metrics.app_kpis(reviews), apps), count)
 
 
 def top_app_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the smoothed daily rating of the most reviewed app."""
-    reviews = lenient.apps_reviews(feeds.UNORDERED_REVIEWS.read(spark, input_dir))
-    apps = keep_first(feeds.APPS.read(spark, input_dir), ["appId"])
+    reviews = typed.reviews(spark, input_dir)
+    apps = keep_first(typed.catalog(spark, input_dir), ["appId"])
     return metrics.top_app_trend(metrics.app_kpis(reviews), attach_title(metrics.daily_app_metrics(reviews), apps))
 
 

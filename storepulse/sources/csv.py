@@ -9,13 +9,13 @@ from pyspark.sql import types as T
 from storepulse.functions.text import NULL_TOKENS, is_blank
 from storepulse.functions.times import iso_text
 from storepulse.operators.columns import named, null_out_non_finite, null_out_tokens
-from storepulse.operators.csv_lines import accepted, rejected, split_lines
 from storepulse.operators.dedupe import keep_first
+from storepulse.sources.csv_files import MalformedFileError, read_csv_files
 from storepulse.sources.lines import read_lines
 
 _DIALECT = {"header": "true", "escape": '"'}
 
-READ_OPTIONS = {
+_READ_OPTIONS = {
     **_DIALECT,
     "multiLine": "true",
     "enforceSchema": "false",
@@ -45,22 +45,28 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     rows.withColumns(times).write.options(**WRITE_OPTIONS).csv(path, mode=mode)
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Exactly what `write_csv` was given. The files are trusted, so use `read_csv` for anyone else's."""
+    return spark.read.options(**_READ_OPTIONS).csv(path, schema=schema)
+
+
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | str | None = None,
-    null_tokens: Sequence[str] = NULL_TOKENS,
-    line_breaks_in_fields: bool = True,
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
-    """Read CSV files. A file whose header differs from the expected one fails the job.
+    """Read CSV files with one header. Another header, broken quoting or a record with surplus fields fails the job.
 
     Without a schema every column is text. With one, a value that does not fit its type becomes null.
-    Pass no `null_tokens` to get back exactly what `write_csv` was given. Where no field holds a line
-    break, say so: Spark can then split a large file between tasks.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", line_breaks_in_fields)
-    rows = reader.csv(path, schema=schema)
-    return null_out_non_finite(null_out_tokens(rows, rows.columns, null_tokens)) if null_tokens else rows
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    found = read_csv_files(spark, path).require_sound()
+    headers = found.headers()
+    expected = schema.names if schema else next(iter(headers), [])
+    if other := [header for header in headers if header != expected]:
+        raise MalformedFileError(f"A file in {path} has the header {other[0]}, not {expected}.")
+    rows = found.table(expected)
+    rows = null_out_tokens(rows, rows.columns, null_tokens) if null_tokens else rows
+    typed = {field.name: named(field.name).try_cast(field.dataType) for field in schema or ()}
+    return null_out_non_finite(rows.withColumns(typed))
 
 
 def read_csv_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -71,9 +77,3 @@ def read_csv_lines(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
     if unexpected:
         raise ValueError(f"{unexpected.file_name} starts with {unexpected.line!r}, not with {list(columns)}.")
     return lines.join(headers.select("line_no"), "line_no", "left_anti")
-
-
-def read_csv_tolerant(spark: SparkSession, path: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Read messy CSV files as (records, rejected lines). Short lines are padded rather than rejected."""
-    split = split_lines(read_csv_lines(spark, path, columns), columns)
-    return accepted(split), rejected(split)

@@ -6,16 +6,20 @@ published the folder, its current version is read.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from storepulse import folders, schemas
-from storepulse.operators.columns import null_out_non_finite
+from storepulse.functions.text import is_blank
+from storepulse.operators.columns import null_out_non_finite, widened
 from storepulse.session import configure
 from storepulse.sources import csv, jsonl, versions
+from storepulse.sources.csv_files import read_csv_files
 from storepulse.sources.lines import in_file_order, read_lines
 
 
@@ -24,27 +28,31 @@ class Feed(ABC):
     """A named input. A feed without a schema takes its columns from the data."""
 
     name: str
-    schema: str | None = None
+    schema: StructType | str | None = None
 
     def exists(self, spark: SparkSession, input_dir: str) -> bool:
         """Whether the folder holds this feed in either form."""
-        return self._is_archived(spark, input_dir) or folders.exists(spark, f"{input_dir}/{self.name}")
+        return self.is_archived(spark, input_dir) or folders.exists(spark, f"{input_dir}/{self.name}")
 
     def read(self, spark: SparkSession, input_dir: str) -> DataFrame:
         """All rows of the feed. NaN and infinity read as null."""
         configure(spark)
-        if self._is_archived(spark, input_dir):
+        if self.is_archived(spark, input_dir):
             rows = spark.read.load(f"{input_dir}/{self.name}.parquet", "parquet", self.schema)
         else:
-            rows = self._read_files(spark, self._file_folder(spark, input_dir))
+            rows = self._read_files(spark, self.file_folder(spark, input_dir))
         return null_out_non_finite(rows)
 
-    def _is_archived(self, spark: SparkSession, input_dir: str) -> bool:
+    def is_archived(self, spark: SparkSession, input_dir: str) -> bool:
+        """Whether the folder holds this feed as a Parquet table, which then counts instead of any files."""
         return folders.exists(spark, f"{input_dir}/{self.name}.parquet")
 
-    def _file_folder(self, spark: SparkSession, input_dir: str) -> str:
+    def file_folder(self, spark: SparkSession, input_dir: str) -> str:
+        """The folder with the feed's files as they arrived."""
         path = f"{input_dir}/{self.name}"
         if not folders.exists(spark, path):
+            if self.is_archived(spark, input_dir):
+                raise FileNotFoundError(f"This job needs the files {path}/, not their archive.")
             raise FileNotFoundError(f"{input_dir} holds neither {self.name}/ nor {self.name}.parquet.")
         version = versions.current(spark, path)
         return f"{path}/{version}" if version else path
@@ -54,22 +62,24 @@ class Feed(ABC):
         """The feed's rows from a folder of files as they arrived."""
 
 
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark skips a new file whose date is over a week older than that of the newest one.
+    reader = configure(spark).readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 class StreamableFeed(Feed):
     """A feed whose files can also be taken up one by one as they arrive."""
 
     def stream(self, spark: SparkSession, input_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The feed as a stream, oldest files first. By default a batch takes all files that are new."""
-        configure(spark)
-        # By default Spark skips a new file whose date is over a week older than that of the newest one.
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._is_archived(spark, input_dir):
+        reader = _stream_reader(spark, files_per_batch)
+        if self.is_archived(spark, input_dir):
             schema = self.schema or self.read(spark, input_dir).schema
             # A stream's path must be a folder or a pattern, and the archive may be a single file.
             rows = reader.schema(schema).parquet(f"{input_dir}/{{{self.name}.parquet}}")
         else:
-            rows = self._stream_files(spark, reader, self._file_folder(spark, input_dir))
+            rows = self._stream_files(spark, reader, self.file_folder(spark, input_dir))
         return null_out_non_finite(rows)
 
     @abstractmethod
@@ -77,19 +87,48 @@ class StreamableFeed(Feed):
         """The feed's rows from a folder into which files keep arriving."""
 
 
+def _non_blank(text: DataFrame) -> DataFrame:
+    return text.where(~is_blank("value")).select(F.col("value").alias("line"))
+
+
 class JsonFeed(StreamableFeed):
     """JSON-lines records of a known schema.
 
     Records that do not state their `line_no` or `landed_at` get them from their place in the files and
-    from the file's time; either all records of a feed state their `line_no` or none does. A stream cannot
-    number records, so a streaming job that orders by `line_no` needs the records to carry it.
+    from the file's time. A feed in which only some records state their `line_no` has no order, and is refused.
+    A stream cannot number records, so a streaming job that orders by `line_no` needs the records to carry it.
     """
 
+    def with_all_fields(self, spark: SparkSession, input_dir: str) -> "JsonFeed":
+        """This feed with a schema that also has every undeclared field of its present records, at any depth."""
+        if self.is_archived(spark, input_dir):
+            found = spark.read.parquet(f"{input_dir}/{self.name}.parquet", mergeSchema=True).schema
+        else:
+            found = jsonl.infer_schema(spark, self.file_folder(spark, input_dir))
+        return replace(self, schema=widened(StructType.fromDDL(self.schema), found))
+
+    def read_unparsed(self, spark: SparkSession, input_dir: str) -> DataFrame:
+        """Each non-blank `line` of the feed's files with its file's `path`, and `line_no` if the schema has it."""
+        lines = _non_blank(configure(spark).read.text(self.file_folder(spark, input_dir)))
+        lines = lines.withColumn("path", F.col("_metadata.file_path"))
+        if "line_no" in StructType.fromDDL(self.schema).names:
+            lines = lines.withColumn("line_no", F.get_json_object("line", "$.line_no").cast("bigint"))
+        return self._numbered(lines)
+
+    def stream_unparsed(self, spark: SparkSession, input_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """Each non-blank `line` of the feed's files as they arrive."""
+        return _non_blank(_stream_reader(spark, files_per_batch).text(self.file_folder(spark, input_dir)))
+
     def _read_files(self, spark: SparkSession, path: str) -> DataFrame:
-        records = self._with_landing_time(jsonl.read_jsonl(spark, path, self.schema))
-        if "line_no" not in records.columns or records.limit(1).where("line_no IS NULL").isEmpty():
-            return records
-        return in_file_order(records).drop("file_name")
+        return self._numbered(self._with_landing_time(jsonl.read_jsonl(spark, path, self.schema)))
+
+    def _numbered(self, scan: DataFrame) -> DataFrame:
+        if "line_no" not in scan.columns:
+            return scan
+        records, numbered = scan.agg(F.count("*"), F.count("line_no")).first()
+        if 0 < numbered < records:
+            raise ValueError(f"Only {numbered} of the {records} records of {self.name} have a line_no.")
+        return scan if numbered == records else in_file_order(scan).drop("file_name")
 
     def _stream_files(self, spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
         records = self._with_landing_time(jsonl.parse_records(reader.text(path), self.schema))
@@ -107,16 +146,31 @@ class JsonFeed(StreamableFeed):
 
 @dataclass(frozen=True)
 class CsvFeed(StreamableFeed):
-    """CSV files, as text under the names in their header. An `ordered` feed adds `line_no` and `file_name`."""
+    """CSV files, as text under the names in their header. An `ordered` feed adds `line_no` and `file_name`.
+
+    Reading fails if a file is malformed. A file can be checked only as a whole, so a stream of files gives just
+    the `path` of each, for `read_csv_files`.
+    """
 
     ordered: bool = False
 
+    def read_by_header(self, spark: SparkSession, input_dir: str) -> list[DataFrame]:
+        """The feed as one table per distinct header. Without files, that is an empty table of reviews."""
+        if self.is_archived(spark, input_dir):
+            return [self.read(spark, input_dir)]
+        return self._tables(configure(spark), self.file_folder(spark, input_dir))
+
+    def _tables(self, spark: SparkSession, path: str) -> list[DataFrame]:
+        found = read_csv_files(spark, path).require_sound()
+        origin = ["line_no", "file_name"] if self.ordered else []
+        return [found.table(header, origin) for header in found.headers() or [schemas.REVIEW_COLUMNS]]
+
     def _read_files(self, spark: SparkSession, path: str) -> DataFrame:
-        records = csv.read_csv(spark, path, null_tokens=())
-        return in_file_order(records) if self.ordered else records
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), self._tables(spark, path))
 
     def _stream_files(self, spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
-        return reader.options(**csv.READ_OPTIONS).csv(path, schema=csv.read_csv(spark, path).schema)
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return reader.load(path, "binaryFile", schema, recursiveFileLookup=True).select("path")
 
 
 @dataclass(frozen=True)

@@ -5,33 +5,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.functions.numbers import finite
-from storepulse.functions.text import WHITESPACE, is_blank
+from storepulse.functions.text import is_blank
 from storepulse.functions.times import iso_text
 from storepulse.operators.columns import named
+from storepulse.operators.json_lines import SEAL, is_one_object, malformed_error, sealed
 
 WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
-_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_records(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
     """The records of a text scan or stream. Blank lines are skipped and a malformed line fails the job.
 
-    Spark's JSON reader would silently drop a second record glued to the same line. Between brackets, as here,
-    that is a syntax error.
+    Spark's JSON reader would silently drop a second record glued to the same line, so each line must pass the
+    test by which `json_lines` audits files.
     """
     record = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), T.ArrayType(record), _STRICT)
-    not_an_object = F.raise_error(F.concat(F.lit("Malformed line, not a JSON object: "), "value"))
-    checked = F.when(F.ltrim("value", F.lit(WHITESPACE)).startswith("{"), parsed).otherwise(not_an_object)
-    return lines.where(~is_blank("value")).select(F.inline(checked))
+    line, elements = F.col("value"), T.ArrayType(T.StructType(list(record)).add(SEAL, "long"))
+    parsed = lines.where(~is_blank(line)).withColumn("elements", F.from_json(sealed(line), elements, _STRICT))
+    checked = F.when(is_one_object(line, F.get("elements", 1)[SEAL]), F.slice("elements", 1, 1))
+    return parsed.select(F.inline(checked.otherwise(malformed_error(line)))).drop(SEAL)
+
+
+def infer_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The columns and types of all records, from a pass of its own. A folder without files has none."""
+    return spark.read.options(**_STRICT).json(path).schema if spark.read.text(path).inputFiles() else T.StructType()
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read JSON lines strictly. Without a schema, columns and types are inferred in an extra pass."""
-    if schema is None:
-        schema = spark.read.options(**_STRICT).json(path).schema
-    return parse_records(spark.read.text(path), schema)
+    return parse_records(spark.read.text(path), infer_schema(spark, path) if schema is None else schema)
 
 
 def _json_value(value: Column, kind: T.DataType) -> Column:

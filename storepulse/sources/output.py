@@ -4,14 +4,14 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse import folders, scratch
 from storepulse.session import configure
 from storepulse.sources import versions
-from storepulse.sources.csv import read_csv, write_csv
+from storepulse.sources.csv import read_written_csv, write_csv
 from storepulse.sources.jsonl import read_jsonl, write_jsonl
 from storepulse.sources.keyed_table import KeyedTable
 
@@ -61,7 +61,7 @@ class Output:
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a table as CSV files with a header."""
-        return read_csv(self.spark, self._replace_table(name, rows, write_csv), rows.schema, null_tokens=())
+        return read_written_csv(self.spark, self._replace_table(name, rows, write_csv), rows.schema)
 
     def write_jsonl(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a table as JSON lines."""
@@ -73,11 +73,13 @@ class Output:
 
     def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """A table that was published as CSV, with every value exactly as it was written."""
-        return read_csv(self.spark, self.location(name), schema, null_tokens=())
+        return read_written_csv(self.spark, self.location(name), schema)
 
-    def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: StructType | str, keys: Sequence[str], partition: Column | None = None
+    ) -> KeyedTable:
         """A table that is updated by key from run to run instead of being replaced."""
-        return KeyedTable(self.spark, self.path(name), schema, keys)
+        return KeyedTable(self.spark, self.path(name), schema, keys, partition)
 
     def report(self, job: str, **figures) -> None:
         """Log a run's figures and publish them as `reports/<job>`."""

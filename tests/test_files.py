@@ -6,8 +6,10 @@ from random import Random
 
 import pytest
 
+from storepulse.operators import csv_lines, json_lines
 from storepulse.sources import feeds, versions
-from storepulse.sources.csv import read_csv, read_csv_tolerant, write_csv
+from storepulse.sources.csv import read_csv, read_csv_lines, read_written_csv, write_csv
+from storepulse.sources.csv_files import MalformedFileError, read_csv_files
 from storepulse.sources.jsonl import read_jsonl, write_jsonl
 from storepulse.sources.lines import read_lines
 from storepulse.sources.output import Output
@@ -21,7 +23,18 @@ def test_jsonl_skips_blank_lines_and_infers_types(spark, input_dir):
     assert_rows(records, [(1.0, ["é"]), (2.5, None)])
 
 
-@pytest.mark.parametrize("line", ['{"id": ', '{"id": 2}{"id": 3}', '{"id": 2} x', '{"id": "two"}', "[]", "null"])
+NOT_ONE_OBJECT = [
+    '{"id": ', '{"id": 2}{"id": 3}', '{"id": 2} x', "[]", "null", '{"id": 1},{"id": 2}', '{"id": 3}] {"id": 4}',
+    '{"id": 3},{"_seal": 0}', '{"other": NaN}',
+]
+
+
+def test_the_audit_counts_as_malformed_what_the_reader_refuses(spark, input_dir):
+    lines = read_lines(spark, write_file(input_dir, "a.jsonl", "\n".join([' {"id": 1} ', *NOT_ONE_OBJECT])))
+    assert rows_of(json_lines.audit_files(lines), "records", "malformed_lines") == [(1, len(NOT_ONE_OBJECT))]
+
+
+@pytest.mark.parametrize("line", [*NOT_ONE_OBJECT, '{"id": "two"}'])
 def test_a_malformed_json_line_fails_the_read(spark, input_dir, line):
     with pytest.raises(Exception, match="Malformed"):
         read_jsonl(spark, write_file(input_dir, "a.jsonl", f'{{"id": 1}}\n{line}\n'), "id int").collect()
@@ -49,6 +62,7 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, output_dir
     rows = frame(spark, "first string, last string", [*texts, (None, "x"), ("x" * 50_000, None)])
     write_csv(rows, f"{output_dir}/texts")
     assert_same_table(read_csv(spark, f"{output_dir}/texts", rows.schema, null_tokens=()), rows)
+    assert_same_table(read_written_csv(spark, f"{output_dir}/texts", rows.schema), rows)
     assert {tuple(record.values()) for record in csv_records(f"{output_dir}/texts")} >= set(texts)
 
 
@@ -62,18 +76,50 @@ def test_csv_writes_utc_times_with_their_offset(spark, output_dir):
     assert_same_table(read_csv(spark, f"{output_dir}/times", rows.schema), rows)
 
 
-@pytest.mark.parametrize("line_breaks_in_fields", [True, False])
-def test_csv_null_tokens_and_unfit_values_read_as_null(spark, input_dir, line_breaks_in_fields):
+def test_csv_null_tokens_and_unfit_values_read_as_null(spark, input_dir):
     folder = write_file(input_dir, "a.csv", 'name,score\r\nN/A,1.5\r\n"",NaN\r\n NA,junk\r\n')
-    rows = read_csv(spark, folder, "name string, score double", line_breaks_in_fields=line_breaks_in_fields)
+    rows = read_csv(spark, folder, "name string, score double")
     assert_rows(rows, [(None, 1.5), (None, None), (" NA", None)])
 
 
 def test_a_csv_file_with_other_columns_fails_the_read(spark, input_dir):
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(MalformedFileError, match="has the header"):
         read_csv(spark, write_file(input_dir, "a.csv", "score,name\n1,x\n"), "name string, score string").collect()
 
 
+DAMAGED_CSV = {
+    "unclosed first.csv": ('1,a\n"2,b\n3,c\n', "broken_quoting"),
+    "unclosed+last.csv": ('1,a\n2,"b\n3,c\n', "broken_quoting"),
+    "closed by the next.csv": ('1,"a\n2,"b\n3,c\n', "broken_quoting"),
+    "older/glued.csv": ("1,a\n2,b,3,c\n", "too_many_fields"),
+    "older/long and split.csv": ('1,"a\nb",\n', "too_many_fields"),
+}
+
+
+def test_damaged_csv_files_are_named_and_never_loaded_short(spark, input_dir):
+    for name, (text, _) in DAMAGED_CSV.items():
+        write_file(input_dir, name, f"id,name\n{text}")
+    write_file(input_dir, "sound.csv", '\ufeffid,name\r\n1,"a\r\n\r\nb"\r\n\r\n2')
+    found = read_csv_files(spark, input_dir)
+    assert_rows(found.malformed(), [(name, problem) for name, (_, problem) in DAMAGED_CSV.items()])
+    assert_rows(found.table(["id", "name"]), [("1", "a\r\n\r\nb"), ("2", None)])
+    with pytest.raises(MalformedFileError, match="closed by the next.csv: broken_quoting"):
+        read_csv(spark, input_dir)
+
+
+def test_one_csv_file_with_line_breaks_in_fields_is_read_in_blocks(spark, input_dir, use_settings):
+    use_settings({"spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "1"})
+    texts = ['a ""line"", and\n' * (number % 7) ** 2 for number in range(60)]
+    write_file(input_dir, "a.csv", "id,text\n" + "".join(f'{number},"{text}"\n' for number, text in enumerate(texts)))
+    records = read_csv_files(spark, f"{input_dir}/a.csv").table(["id", "text"], ["line_no"])
+    assert_rows(records, [(number + 2, str(number), text.replace('""', '"')) for number, text in enumerate(texts)])
+
+
+def read_csv_tolerant(spark, path, columns):
+    split = csv_lines.split_lines(read_csv_lines(spark, path, columns), columns)
+    return csv_lines.accepted(split), csv_lines.rejected(split)
+
+
 def test_tolerant_csv_pads_short_lines_and_rejects_malformed_ones(spark, input_dir):
     folder = write_file(input_dir, "a.csv", '\ufeffid,"name"\n1,"a, ""b"""\n2\n\n3,a,\n4,"open\n5,in"side\n')
     records, rejected = read_csv_tolerant(spark, folder, ["id", "name"])
@@ -109,6 +155,14 @@ def test_raw_review_files_get_line_numbers_and_landing_times(spark, input_dir):
     assert_rows(reviews.where("landed_at IS NOT NULL").select("line_no", "reviewId"), [(1, "a"), (2, "b"), (3, "c")])
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_partly_numbered_feed_is_refused(spark, input_dir, order):
+    write_file(input_dir, "raw_apps/1.jsonl", "\n".join(['{"appId": "a", "line_no": 7}', '{"appId": "a"}'][::order]))
+    for read in (feeds.APPS.read, feeds.APPS.read_unparsed):
+        with pytest.raises(ValueError, match="Only 1 of the 2 records"):
+            read(spark, input_dir)
+
+
 def test_a_table_is_replaced_only_by_a_write_that_finishes(spark, output_dir):
     output = Output(spark, output_dir)
     first = output.write_csv("numbers", spark.range(2))
