@@ -25,7 +25,10 @@ JOBS: dict[str, Job] = {
 def equivalent_sql(job: Job) -> str | None:
     """One DuckDB statement that gives the job's result from views named like the feeds, if SQL can say it."""
     query = files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
-    if not query.is_file():
-        return None
+    return with_common_tables(query.read_text("utf-8")) if query.is_file() else None
+
+
+def with_common_tables(query: str) -> str:
+    """A DuckDB query, preceded by the cleaned and staged tables that such queries build on."""
     common_tables = (files("storepulse.plans") / "sql" / "common_tables.sql").read_text("utf-8")
-    return f"{common_tables}\nSELECT * FROM (\n{query.read_text('utf-8')})"
+    return f"{common_tables}\nSELECT * FROM (\n{query})"

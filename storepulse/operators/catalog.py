@@ -49,6 +49,13 @@ def orphan_app_ids(reviews: DataFrame, apps: DataFrame) -> DataFrame:
     return used.join(listed_app_ids(apps), "app_id", "left_anti")
 
 
+def compare_orphans(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `orphan_app_ids` of the same reviews under two catalogs, each with the `status` that the change gave it."""
+    both = before.withColumn("is_after", F.lit(False)).union(after.withColumn("is_after", F.lit(True)))
+    status = F.when(F.min("is_after"), "newly_orphaned").when(F.max("is_after"), "still_orphaned").otherwise("resolved")
+    return both.groupBy("app_id").agg(status.alias("status"), F.max("review_rows").alias("review_rows"))
+
+
 def enrich_reviews(reviews: DataFrame, apps: DataFrame) -> DataFrame:
     """Each review beside its app's catalog row, `unmatched` if that yields no title.
 

@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schemas
-from storepulse.operators import catalog, csv_lines, lenient, metrics, sentiment, strict
+from storepulse.operators import catalog, csv_lines, metrics, sentiment, strict
 from storepulse.operators.columns import present
 from storepulse.operators.dedupe import keep_first
 from storepulse.plans.stages import run_from
-from storepulse.scratch import materialize, materialize_measured
+from storepulse.scratch import materialize, materialize_measured, release
 from storepulse.session import together
-from storepulse.sources import feeds
-from storepulse.sources.output import Output
+from storepulse.sources import csv_files, feeds, typed
+from storepulse.sources.output import Output, log
 
 CLEAN_BATCH = "refresh_review_batch/clean_reviews"
 
 
 def _review_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
-    return strict.standardize(feeds.REVIEW_DELIVERY.read(spark, input_dir))
+    return strict.standardize_all(feeds.REVIEW_DELIVERY.read_by_header(spark, input_dir))
 
 
 def _clean_batch(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -52,15 +52,23 @@ def _review_tables(graded: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _publish(output: Output, job: str, tables: Mapping[str, DataFrame], **figures) -> dict[str, DataFrame]:
-    """Write a job's tables, main table first, and then its report. Returns the tables as stored."""
+def _publish(
+    output: Output, job: str, tables: Mapping[str, DataFrame], working_copy: DataFrame | None = None, **figures
+) -> dict[str, DataFrame]:
+    """Write a job's tables, main table first, and then its report. Returns the tables as stored.
+
+    The `working_copy` of the delivery that they were made from is freed.
+    """
 
     def writer(name: str) -> Callable[[], DataFrame]:
         return lambda: output.write_csv(f"{job}/{name}", tables[name])
 
     stored = dict(zip(tables, together(output.spark, *map(writer, tables))))
+    if working_copy is not None:
+        release(working_copy)
     sizes = {name: output.row_counts[f"{job}/{name}"] for name in tables}
-    output.report(job, **figures, rows_written=next(iter(sizes.values())), tables=sizes)
+    figures.setdefault("rows_written", next(iter(sizes.values())))
+    output.report(job, **figures, tables=sizes)
     return stored
 
 
@@ -76,7 +84,7 @@ def refresh_review_batch(spark: SparkSession, input_dir: str, output_dir: str |
     if feeds.APPS.exists(spark, input_dir):
         tables["orphan_app_ids"] = catalog.orphan_app_ids(graded, feeds.APPS.read(spark, input_dir))
     figures = {"rows_loaded": loaded, "duplicates": loaded - sum(counts.values()), **counts}
-    return _publish(Output(spark, output_dir), "refresh_review_batch", tables, **figures)["clean_reviews"]
+    return _publish(Output(spark, output_dir), "refresh_review_batch", tables, graded, **figures)["clean_reviews"]
 
 
 def refresh_drifted_batch(
@@ -87,11 +95,11 @@ def refresh_drifted_batch(
     extra_time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Refresh clean reviews and KPIs from a delivery whose sender renamed the columns."""
-    delivered = feeds.DRIFTED_DELIVERY.read(spark, input_dir)
-    delivery = strict.standardize(delivered, new_names)
-    graded, counts = _grade(delivery, extra_time_formats)
-    figures = {"columns": dict(zip(delivered.columns, delivery.columns)), "rows_loaded": sum(counts.values()), **counts}
-    stored = _publish(Output(spark, output_dir), "refresh_drifted_batch", _review_tables(graded), **figures)
+    parts = feeds.DRIFTED_DELIVERY.read_by_header(spark, input_dir)
+    graded, counts = _grade(strict.standardize_all(parts, new_names), extra_time_formats)
+    columns = {name: new_names.get(name, name) for part in parts for name in part.columns}
+    figures = {"columns": columns, "rows_loaded": sum(counts.values()), **counts}
+    stored = _publish(Output(spark, output_dir), "refresh_drifted_batch", _review_tables(graded), graded, **figures)
     return stored["clean_reviews"]
 
 
@@ -104,8 +112,8 @@ def refresh_dirty_batch(spark: SparkSession, input_dir: str, output_dir: str | N
     tables = _review_tables(graded)
     to_publish = tables if counts["kept"] else {"clean_reviews": tables["clean_reviews"]}
     figures = {"rows_loaded": sum(counts.values()), **counts}
-    stored = _publish(Output(spark, output_dir), "refresh_dirty_batch", to_publish, **figures)
-    return stored.get("app_kpis", tables["app_kpis"])
+    stored = _publish(Output(spark, output_dir), "refresh_dirty_batch", to_publish, graded, **figures)
+    return stored.get("app_kpis", tables["app_kpis"].limit(0))
 
 
 def refresh_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,33 +135,69 @@ def refresh_catalog(spark: SparkSession, input_dir: str, output_dir: str | None
         tables["unmatched_app_ids"] = catalog.unmatched_app_ids(_stored_clean_batch(output), apps)
     elif feeds.REVIEW_DELIVERY.exists(spark, input_dir):
         tables["unmatched_app_ids"] = catalog.unmatched_app_ids(_clean_batch(spark, input_dir), apps)
-    return _publish(output, "refresh_catalog", tables, **figures)["apps_catalog"]
+    return _publish(output, "refresh_catalog", tables, split, **figures)["apps_catalog"]
 
 
 def sentiment_report(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    refresh: bool = True,
+    refresh: bool | None = None,
     classifier: sentiment.Classifier = sentiment.score_sentiment,
 ) -> DataFrame:
     """Score the stored clean reviews and publish, per app, how often the text contradicts the stars.
 
-    The clean reviews are refreshed first unless `refresh` is off, in which case they must be there already.
+    If none are stored, the delivery in the input folder is cleaned first; without one the job stops. `refresh`
+    forces or forbids that cleaning.
+
     Any `classifier`, such as a loaded `SentimentModel`, can take the place of the keyword rule.
     """
     output = Output(spark, output_dir)
+    if refresh is None:
+        refresh = not output.has(CLEAN_BATCH) and feeds.REVIEW_DELIVERY.exists(spark, input_dir)
     if refresh:
         refresh_review_batch(spark, input_dir, output.folder)
     clean = _stored_clean_batch(output)
     flagged = sentiment.flag_contradictions(classifier(clean).select(*clean.columns, "sentiment"))
-    flagged, figures = materialize_measured(flagged, rows_loaded=F.count("*"))
+    scored = output.write_csv("sentiment_report/reviews_with_sentiment", flagged)
     tables = {
-        "reviews_with_sentiment": flagged,
-        "contradiction_kpis": sentiment.contradiction_kpis(flagged),
-        "contradictory_reviews": sentiment.contradictory_reviews(flagged),
+        "contradiction_kpis": sentiment.contradiction_kpis(scored),
+        "contradictory_reviews": sentiment.contradictory_reviews(scored),
     }
-    return _publish(output, "sentiment_report", tables, **figures)["contradiction_kpis"]
+    rows = output.row_counts["sentiment_report/reviews_with_sentiment"]
+    return _publish(output, "sentiment_report", tables, rows_loaded=rows, rows_written=rows)["contradiction_kpis"]
+
+
+def load_review_csv_folder(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load review CSV files of mixed headers, rejecting and quarantining each malformed file instead of stopping.
+
+    Copies are kept. Returns per file its kind of `header`, whether it was `rejected`, and what it contributed.
+    """
+    output, job = Output(spark, output_dir), "load_review_csv_folder"
+    folder = feeds.REVIEW_DELIVERY.file_folder(spark, input_dir)
+    found = csv_files.read_csv_files(spark, folder)
+    parts = [found.table(header, ["file_name"]) for header in found.headers() or [schemas.REVIEW_COLUMNS]]
+    graded, counts = _grade(strict.standardize_all(parts))
+    clean = strict.accepted_rows(graded).select("file_name", *schemas.REVIEW_COLUMNS)
+    output.replace(f"{job}/quarantine", lambda path: csv_files.copy_files(spark, folder, found.malformed(), path))
+    tables = {"clean_reviews": clean, "rejected_files": found.malformed()}
+    for file in _publish(output, job, tables, **counts)["rejected_files"].toLocalIterator():
+        log.error("Rejected the malformed CSV file %s: %s", file.file_name, file.problem)
+
+    loaded = graded.groupBy("file_name").agg(F.count("*").alias("loaded"))
+    kept = clean.groupBy("file_name").agg(
+        F.count("*").alias("kept"),
+        F.sum(F.length("content")).alias("content_chars"),
+        F.avg("score").alias("avg_rating"),
+    )
+    is_drifted = F.arrays_overlap("header", F.lit(list(strict.DRIFTED_NAMES)))
+    files = found.files.select(
+        "file_name",
+        F.when(is_drifted, "drifted").otherwise("usual").alias("header"),
+        F.isnotnull("problem").alias("rejected"),
+    )
+    summary = files.join(loaded, "file_name", "left").join(kept, "file_name", "left")
+    return summary.fillna(0, ["loaded", "kept", "content_chars"])
 
 
 def refresh_all_deliveries(
@@ -193,6 +237,16 @@ def orphan_app_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     return catalog.orphan_app_ids(reviews, feeds.APPS.read(spark, input_dir))
 
 
+def recheck_orphans_after_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show which of the delivery's unlisted apps the catalog update resolves, newly orphans or leaves orphaned."""
+    output, table = Output(spark, output_dir), "recheck_orphans_after_refresh/apps_catalog"
+    reviews = materialize(strict.first_copies(_review_delivery(spark, input_dir)).select("app_id"))
+    old = output.write_parquet(table, typed.catalog(spark, input_dir).drop("line_no"))
+    before = materialize(catalog.orphan_app_ids(reviews, old))
+    new = output.write_parquet(table, catalog.catalog_of_update(_catalog_lines(spark, input_dir)))
+    return catalog.compare_orphans(before, catalog.orphan_app_ids(reviews, new))
+
+
 def contradictory_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the clean batch reviews whose text and stars disagree, for someone to read."""
     scored = sentiment.score_sentiment(_clean_batch(spark, input_dir))
@@ -231,7 +285,7 @@ def upsert_catalog_update(spark: SparkSession, input_dir: str, output_dir: str |
     update = catalog.catalog_of_update(_catalog_lines(spark, input_dir)).where(has_id)
     table = Output(spark, output_dir).keyed_table("merged_catalog", update.schema, ["appId"])
     if not table.exists():
-        table.replace(keep_first(lenient.apps_catalog(feeds.APPS.read(spark, input_dir)).where(has_id), ["appId"]))
+        table.replace(keep_first(typed.catalog(spark, input_dir).where(has_id), ["appId"]))
     before = table.read()
     return catalog.describe_upsert(before, table.upsert(update))
 
@@ -239,8 +293,8 @@ def upsert_catalog_update(spark: SparkSession, input_dir: str, output_dir: str |
 def unify_review_feeds(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the review log and both CSV feeds into one table of each review's latest valid version."""
     by_trust = {
-        "log": lenient.apps_reviews(feeds.UNORDERED_REVIEWS.read(spark, input_dir)),
+        "log": typed.reviews(spark, input_dir),
         "batch": strict.clean_reviews(_review_delivery(spark, input_dir)),
-        "drift": strict.clean_reviews(strict.standardize(feeds.DRIFTED_DELIVERY.read(spark, input_dir))),
+        "drift": strict.clean_reviews(strict.standardize_all(feeds.DRIFTED_DELIVERY.read_by_header(spark, input_dir))),
     }
     return Output(spark, output_dir).write_parquet("unified_reviews", strict.latest_across_feeds(by_trust))

@@ -6,20 +6,21 @@ The output folder of these jobs is a valid input folder for the jobs that read `
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators import pages
-from storepulse.scratch import materialize
+from storepulse.operators import json_lines, pages, whole_records
+from storepulse.scratch import materialize, materialize_measured
+from storepulse.session import together
 from storepulse.sources import feeds, jsonl, versions
 from storepulse.sources.output import Output
 from storepulse.streaming.runner import append_to_files, catch_up
 
 
 def land_app_metadata(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save fetched app records, nested fields included, as the raw JSON-lines catalog.
+    """Save fetched app records, nested and undeclared fields included, as the raw JSON-lines catalog.
 
     An empty fetch is far more likely a failure than an empty store, so it leaves the earlier catalog alone.
     """
     output = Output(spark, output_dir)
-    apps = feeds.APPS.read(spark, input_dir)
+    apps = feeds.APPS.with_all_fields(spark, input_dir).read(spark, input_dir)
     saved = apps if apps.isEmpty() else output.write_jsonl(feeds.APPS.name, apps)
     output.report("land_app_metadata", records_saved=output.row_counts.get(feeds.APPS.name, 0))
     return saved
@@ -46,9 +47,45 @@ def land_review_pages(
     output = Output(spark, output_dir)
     log = _current_log(output, new_ingest)
     names = materialize(pages.app_names(feeds.APPS.read(spark, input_dir)))
-    reviews = jsonl.json_ready(pages.tag_reviews(feeds.PAGES.stream(spark, input_dir, files_per_batch), names))
+    arriving = feeds.PAGES.with_all_fields(spark, input_dir).stream(spark, input_dir, files_per_batch)
+    reviews = jsonl.json_ready(pages.tag_reviews(arriving, names))
     counted = reviews.observe("landed", F.count("*").alias("reviews"))
     batches = catch_up(append_to_files(counted, output, log, "json", **jsonl.WRITE_OPTIONS))
     landed = sum(metrics["reviews"] for batch in batches for metrics in batch["observedMetrics"].values())
     output.report("land_review_pages", log=log, reviews_landed=landed)
     return jsonl.read_jsonl(spark, output.path(log), reviews.schema)
+
+
+def land_whole_records(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, new_ingest: bool = True
+) -> DataFrame:
+    """Land the records of JSON-lines files with every field as it came, whatever its name or type.
+
+    Lines that are not one JSON object are skipped and counted. Apps replace the earlier ones. Reviews are tagged with
+    their app's title and start an empty log, or without `new_ingest` are appended to the current one. Both lie
+    under `whole_records`, which is an input folder for other jobs. Returns the landed records.
+    """
+    output = Output(spark, output_dir)
+    catalog, log = (f"whole_records/{feed.name}" for feed in (feeds.APPS, feeds.REVIEWS))
+
+    def parse(feed: feeds.Feed) -> tuple[DataFrame, dict]:
+        lines = json_lines.parse_lines(feed.read(spark, input_dir)).select("line_no", "record")
+        lines, counts = materialize_measured(lines, saved=F.count("record"), skipped=F.count_if(F.isnull("record")))
+        return lines.where(F.isnotnull("record")), counts
+
+    (apps, app_counts), (reviews, review_counts) = together(
+        spark, lambda: parse(feeds.APP_FILES), lambda: parse(feeds.REVIEW_FILES)
+    )
+    append = whole_records.review_lines(reviews, apps).write.mode("append").text
+    together(
+        spark,
+        lambda: output.replace(catalog, whole_records.app_lines(apps).write.text),
+        lambda: output.replace(log, append) if new_ingest or not output.has(log) else append(output.location(log)),
+    )
+    output.report("land_whole_records", apps=app_counts, reviews=review_counts)
+
+    def landed(feed: str, table: str) -> DataFrame:
+        lines = spark.read.text(output.location(table)).toDF("line")
+        return whole_records.describe_landed(lines).select(F.lit(feed).alias("feed"), "*")
+
+    return landed("apps", catalog).union(landed("reviews", log))

@@ -170,6 +170,60 @@ json_lines AS (
 loadable_records AS (
     SELECT * FROM json_lines WHERE NOT is_blank QUALIFY bool_and(record IS NOT NULL) OVER (PARTITION BY feed, file_name)
 ),
+typed_app_files AS (
+    WITH shapes AS (
+        SELECT file_name, list_distinct(flatten(list(json_keys(record)))) AS keys
+        FROM loadable_records WHERE feed = 'apps' GROUP BY file_name
+    ),
+    chosen AS (
+        SELECT line_no, record, keys,
+            list_filter(['realInstalls', 'minInstalls', 'installs'], lambda key: list_contains(keys, key))[1] AS source,
+            upper(regexp_replace(trim(record ->> 'installs', white_space), '[,+]', '', 'g')) AS label,
+            list_value(record ->> 'score', record ->> 'ratings', record ->> source, record ->> 'price')
+                .list_transform(lambda value: try_cast(regexp_extract(trim(value, white_space),
+                    '^' || number_form || '$') AS DOUBLE))
+                .list_transform(lambda number: if(isfinite(number), number, NULL)) AS numbers
+        FROM loadable_records JOIN shapes USING (file_name), settings
+        WHERE feed = 'apps'
+    )
+    SELECT line_no, record ->> if('appId' IN keys, 'appId', 'app_id') AS appId,
+        record ->> 'title' AS title, record ->> 'developer' AS developer,
+        numbers[1] AS score, try_cast(trunc(numbers[2]) AS BIGINT) AS ratings,
+        CASE
+            WHEN source <> 'installs' OR json_type(record,
+                '$.installs') <> 'VARCHAR' THEN try_cast(trunc(numbers[3]) AS BIGINT)
+            WHEN regexp_full_match(label, '\d+(\.\d+)?[KMB]?')
+                THEN try_cast(trunc(try_cast(rtrim(label, 'KMB') AS DOUBLE)
+                    * 1000 ** strpos('KMB', label[-1])) AS BIGINT)
+            ELSE try_cast(regexp_replace(label, '\D', '', 'g') AS BIGINT)
+        END AS installs,
+        record ->> 'genre' AS genre,
+        CASE WHEN 'price' NOT IN keys THEN NULL WHEN (record -> 'free')::VARCHAR = 'true' THEN 0
+            ELSE numbers[4] END AS price
+    FROM chosen
+),
+typed_review_files AS (
+    SELECT line_no, record ->> 'app_id' AS app_id, record ->> 'app_name' AS app_name, record ->> 'reviewId' AS reviewId,
+        record ->> 'userName' AS userName, if(isfinite(numbers[1]), numbers[1], NULL) AS score,
+        record ->> 'content' AS content,
+        try_cast(trunc(numbers[2]) AS BIGINT) AS thumbsUpCount,
+        CASE
+            WHEN written LIKE '0000%' THEN NULL
+            WHEN regexp_full_match(written, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?)?')
+                THEN try_cast(written AS TIMESTAMP)
+            WHEN regexp_full_match(written,
+                '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)')
+                THEN timezone('UTC', try_cast(written AS TIMESTAMPTZ))
+        END AS "at"
+    FROM (
+        SELECT line_no, record, trim(record ->> 'at', white_space) AS written,
+            list_value(record ->> 'score', record ->> 'thumbsUpCount')
+                .list_transform(lambda value: try_cast(regexp_extract(trim(value, white_space),
+                    '^' || number_form || '$') AS DOUBLE))
+                AS numbers
+        FROM loadable_records, settings WHERE feed = 'reviews'
+    )
+),
 
 -- The warehouse models.
 staged_apps AS (

@@ -1,19 +1 @@
-SELECT line_no, record ->> 'app_id' AS app_id, record ->> 'app_name' AS app_name, record ->> 'reviewId' AS reviewId,
-    record ->> 'userName' AS userName, if(isfinite(numbers[1]), numbers[1], NULL) AS score,
-    record ->> 'content' AS content,
-    try_cast(trunc(numbers[2]) AS BIGINT) AS thumbsUpCount,
-    CASE
-        WHEN written LIKE '0000%' THEN NULL
-        WHEN regexp_full_match(written, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?)?')
-            THEN try_cast(written AS TIMESTAMP)
-        WHEN regexp_full_match(written, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)')
-            THEN timezone('UTC', try_cast(written AS TIMESTAMPTZ))
-    END AS "at"
-FROM (
-    SELECT line_no, record, trim(record ->> 'at', white_space) AS written,
-        list_value(record ->> 'score', record ->> 'thumbsUpCount')
-            .list_transform(lambda value: try_cast(regexp_extract(trim(value, white_space), '^' || number_form || '$')
-                AS DOUBLE))
-            AS numbers
-    FROM loadable_records, settings WHERE feed = 'reviews'
-)
+SELECT * FROM typed_review_files

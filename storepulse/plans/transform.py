@@ -4,13 +4,18 @@ A file with a malformed line was probably cut off or mixed with another, so it i
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse import schemas
-from storepulse.operators import json_lines, lenient
+from storepulse.operators import json_lines, lenient, metrics
+from storepulse.operators.catalog import attach_title
+from storepulse.operators.columns import null_out_tokens
 from storepulse.operators.joins import lookup
+from storepulse.plans.dashboard import APP_KPIS, DAILY_METRICS
+from storepulse.plans.stages import run_from
 from storepulse.scratch import materialize
-from storepulse.session import spread
-from storepulse.sources import feeds
+from storepulse.session import spread, together
+from storepulse.sources import feeds, typed
 from storepulse.sources.csv import read_csv
 from storepulse.sources.output import Output
 
@@ -38,11 +43,46 @@ def transform_review_files(spark: SparkSession, input_dir: str, output_dir: str
     return reviews
 
 
+def json_files_to_kpis(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, start_at: str = "type"
+) -> DataFrame:
+    """Take dirty JSON-lines files to published app KPIs and daily metrics, in a chain that no bad value aborts.
+
+    The stage `type` stores the typed catalog and reviews, and `measure` reads only those, so a run can `start_at`
+    it. Returns both published tables as one, told apart by their `grain`.
+    """
+    output = Output(spark, output_dir)
+
+    def type_files() -> None:
+        together(
+            spark,
+            lambda: transform_app_files(spark, input_dir, output.folder),
+            lambda: transform_review_files(spark, input_dir, output.folder),
+        )
+
+    def measure() -> None:
+        catalog = null_out_tokens(output.read_csv("apps_catalog", schemas.TYPED_CATALOG), schemas.CATALOG_COLUMNS)
+        reviews = null_out_tokens(output.read_csv("apps_reviews", schemas.NUMBERED_REVIEWS), schemas.REVIEW_COLUMNS)
+        together(
+            spark,
+            lambda: output.write_csv(APP_KPIS, attach_title(metrics.app_kpis(reviews), catalog)),
+            lambda: output.write_csv(DAILY_METRICS, attach_title(metrics.daily_app_metrics(reviews), catalog)),
+        )
+
+    run_from({"type": type_files, "measure": measure}, start_at)
+    output.report("json_files_to_kpis", started_at=start_at, tables=output.row_counts)
+    days = output.read_csv(DAILY_METRICS, schemas.DAILY_APP_METRICS).selectExpr(
+        "'day' AS grain", "app_id", "date", "title", "daily_reviews AS reviews", "daily_avg_score AS avg_score"
+    )
+    apps = output.read_csv(APP_KPIS, schemas.APP_KPIS).withColumnRenamed("total_reviews", "reviews")
+    return days.unionByName(apps.withColumn("grain", F.lit("app")), allowMissingColumns=True)
+
+
 def reviews_csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the typed reviews as CSV and return them as a consumer loads them.
 
     Free text survives exactly, except that a consumer takes null tokens such as `NULL` for null.
     """
     output = Output(spark, output_dir)
-    output.write_csv("reviews_export", lenient.apps_reviews(spread(feeds.REVIEWS.read(spark, input_dir))))
+    output.write_csv("reviews_export", spread(typed.reviews(spark, input_dir, feeds.REVIEWS)))
     return read_csv(spark, output.location("reviews_export"), schemas.NUMBERED_REVIEWS)

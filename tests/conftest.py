@@ -45,7 +45,9 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     """Every feed, without a single row."""
-    return write_feeds(tmp_path_factory.mktemp("empty"), **{name: [] for name in awkward_feeds(seed=1)})
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "review_batches").mkdir()
+    return write_feeds(folder, **{name: [] for name in awkward_feeds(seed=1)})
 
 
 @pytest.fixture

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from storepulse.operators import catalog, strict
 from storepulse.plans import deliveries
 from storepulse.sources import feeds
+from storepulse.sources.csv_files import MalformedFileError
 from storepulse.sources.output import MissingTableError
 from tests.comparing import assert_rows, assert_same_table, rows_of
-from tests.tables import frame, stored_csv, stored_report, write_feeds, write_file
+from tests.tables import frame, published, stored_csv, stored_report, stored_text, write_feeds, write_file
 
 HEADER = "app_id,app_name,reviewId,userName,score,content,thumbsUpCount,at\n"
 
@@ -124,6 +125,64 @@ def test_the_sentiment_report_stops_without_clean_reviews(spark, delivered, outp
         deliveries.sentiment_report(spark, delivered, output_dir, refresh=False)
 
 
+def test_the_sentiment_report_prefers_stored_clean_reviews_and_needs_some(spark, refreshed, input_dir, output_dir):
+    with pytest.raises(MissingTableError, match="refresh_review_batch/clean_reviews"):
+        deliveries.sentiment_report(spark, input_dir, output_dir)
+    write_file(input_dir, "review_batches/batch.csv", HEADER)
+    assert deliveries.sentiment_report(spark, input_dir, refreshed).count() == 5
+
+
+@pytest.mark.parametrize("job", [deliveries.cleaning_audit, deliveries.refresh_dirty_batch])
+def test_a_delivery_with_a_malformed_file_is_refused(spark, input_dir, job):
+    write_file(input_dir, "review_batches/batch.csv", DIRTY_BATCH.replace("Word score", '"Word score'))
+    with pytest.raises(MalformedFileError, match="batch.csv"):
+        job(spark, input_dir)
+
+
+def test_a_delivery_may_mix_the_usual_and_the_drifted_header(spark, input_dir):
+    write_file(input_dir, "review_batches/1.csv", HEADER + DRIFTED_ROWS.splitlines()[0])
+    write_file(input_dir, "review_batches/2.csv", DRIFTED_BATCH)
+    assert_rows(deliveries.cleaning_audit(spark, input_dir), [("1.csv", 1, 0, 0, 0, 1), ("2.csv", 2, 1, 0, 0, 1)])
+
+
+def test_a_folder_load_quarantines_malformed_files_and_takes_the_rest(spark, input_dir, output_dir, caplog):
+    glued = DRIFTED_BATCH.replace("08:00\n", "08:00,").replace("\n", "\r\n")
+    for name, text in {"1.csv": DIRTY_BATCH, "2.csv": DRIFTED_BATCH, "3.csv": glued}.items():
+        write_file(input_dir, f"review_batches/{name}", text)
+    assert_rows(
+        deliveries.load_review_csv_folder(spark, input_dir, output_dir),
+        [
+            ("1.csv", "usual", False, 10, 5, 36, 3.3),
+            ("2.csv", "drifted", False, 2, 2, 17, 3.5),
+            ("3.csv", "drifted", True, 0, 0, 0, None),
+        ],
+    )
+    assert stored_text(published(output_dir, "load_review_csv_folder/quarantine") / "file_name=3.csv") == glued
+    assert len(stored_csv(output_dir, "load_review_csv_folder/clean_reviews")) == 7
+    assert "3.csv: too_many_fields" in caplog.text
+
+
+def test_a_catalog_update_resolves_creates_and_leaves_orphans(spark, input_dir):
+    write_feeds(
+        input_dir,
+        raw_apps=[{"appId": "kept"}, {"appId": "dropped"}, {}],
+        catalog_update_lines=[{"line": "kept"}, {"line": "added"}, {"line": ",No id"}],
+        review_batches=[
+            {"reviewId": name, "app_id": app}
+            for name, app in zip("abcdeff", ["kept", "dropped", "added", "added", "NULL", "never", "added"])
+        ],
+    )
+    assert_rows(
+        deliveries.recheck_orphans_after_refresh(spark, input_dir),
+        [
+            ("added", "resolved", 2),
+            ("dropped", "newly_orphaned", 1),
+            ("never", "still_orphaned", 1),
+            (None, "still_orphaned", 1),
+        ],
+    )
+
+
 def test_another_classifier_can_replace_the_keywords(spark, delivered):
     kpis = deliveries.sentiment_report(
         spark, delivered, classifier=lambda rows: rows.withColumn("sentiment", F.lit("negative"))
