@@ -11,6 +11,7 @@ from storepulse.functions.times import period_number
 from storepulse.scratch import materialize
 
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
+_FILTER_WORDS = 1 << 20
 
 
 def lookup(
@@ -58,3 +59,20 @@ def having_key_in(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     wanted = table.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys))
     same_key = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
     return lookup(rows, wanted, same_key, "left_semi")
+
+
+def possibly_having_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` whose key is a row of `keys`, and a few more, found without shuffling `rows`.
+
+    The keys are folded into a Bloom filter of at most 2 ** 20 words, which can be broadcast however many they are.
+    Up to some ten million keys, it lets under a tenth of the other rows through.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(_FILTER_WORDS))
+    one, other = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, skip).bitwiseAND(63).cast("int"))
+        for skip in (0, 6)
+    )
+    bits = one.bitwiseOR(other)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits], "left_semi")

@@ -3,7 +3,8 @@
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,18 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse import folders
-from storepulse.operators.joins import having_key_in, lookup
+from storepulse.operators.joins import having_key_in, lookup, possibly_having_key_in
+
+# The column that holds a row's partition in the condition given to `KeyedTable.read`.
+PARTITION = "_partition"
+
+Batch = int | str
 
 # A commit's rows lie in subfolders by what they do: form the whole table, add keys, replace or remove them.
 _WHOLE, _INSERT, _UPDATE, _DELETE = "whole", "insert", "update", "delete"
 _VISIBLE, _SUPERSEDING = {_WHOLE, _INSERT, _UPDATE}, {_UPDATE, _DELETE}
 
 _FINISHED = "_COMMITTED"
-_COMMIT_FOLDER = re.compile(r".*/commit-(?P<number>\d+)(?:-batch-(?P<batch>\d+))?-\w+")
+_COMMIT_FOLDER = re.compile(r".*/commit-(?P<number>\d+)(?:-since-(?P<since>\d+))?(?:-batch-(?P<batch>\w+))?-\w+")
 
 
 class _Commit(NamedTuple):
+    """One folder of changes. It stands for all commits from `since` to its own `number`."""
+
     number: int
+    since: int
     path: str
     batch: str | None
     changes: set[str]
@@ -33,7 +42,8 @@ class KeyedTable:
 
     So a change costs as much as its own rows, a run that stops midway leaves the table as it was, and a
     DataFrame from `read` stays valid while later changes are written. A change that names its `batch` is
-    applied only once, however often the batch is replayed. One writer at a time is assumed.
+    applied only once, however often the batch is replayed. Readers never need more than `compact_after`
+    commits. Rows are filed by the integer `partition`, if given. One writer at a time is assumed.
     """
 
     def __init__(
@@ -42,66 +52,67 @@ class KeyedTable:
         path: str,
         schema: T.StructType | str,
         keys: Sequence[str],
-        compact_after: int = 32,
+        partition: Column | None = None,
+        compact_after: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.partition = partition
         self.compact_after = compact_after
+        self._known: list[_Commit] = []
 
     def exists(self) -> bool:
         """Whether anything, even an empty change, has been committed."""
         return bool(self._commits())
 
-    def has_batch(self, batch: int) -> bool:
+    def has_batch(self, batch: Batch) -> bool:
         """Whether the change of that batch has been committed."""
         return any(commit.batch == str(batch) for commit in self._commits())
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table does not exist yet."""
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The current rows; none if the table does not exist yet. A condition on `PARTITION` skips other files."""
         commits = _live(self._commits())
         rows = self._scan(commits, _VISIBLE)
-        if _superseding(commits[1:]):
-            rewritten = (
-                self._scan(commits[1:], _SUPERSEDING)
-                .groupBy(*(F.col(key).alias(f"_new_{key}") for key in self.keys))
-                .agg(F.max("_commit").alias("_new_commit"))
-            )
-            same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in self.keys]
-            rows = lookup(rows, rewritten, [*same_key, F.col("_commit") < F.col("_new_commit")], "left_anti")
-        return rows.drop("_commit")
+        return self._current(rows if partitions is None else rows.where(partitions), commits)
+
+    def last_partition(self) -> int | None:
+        """The highest partition that has files, found without reading any."""
+        files = self._scan(_live(self._commits()), _VISIBLE).inputFiles()
+        return max(map(int, re.findall(rf"/{PARTITION}=(-?\d+)/", " ".join(files))), default=None)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in `rows`. If those are few, the table is not shuffled for it."""
-        return having_key_in(self.read(), rows.select(*self.keys).distinct(), self.keys)
+        """The current rows whose key occurs in `rows`. Nearly all others are dropped before any shuffle."""
+        wanted = rows.select(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys)).distinct()
+        commits = _live(self._commits())
+        near = self._current(self._scan(commits, _VISIBLE), commits, lambda scan: possibly_having_key_in(scan, wanted))
+        return having_key_in(near, wanted, self.keys)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
         return self._commit(rows, _WHOLE)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows whose keys the table is known not to hold, and return them as stored."""
         return self._commit(rows, _INSERT, batch)
 
     def upsert(
-        self, rows: DataFrame, batch: int | None = None, remove: Column | None = None, is_new: Column | bool = False
+        self, rows: DataFrame, batch: Batch | None = None, remove: Column | None = None, is_new: Column | bool = False
     ) -> DataFrame:
         """Let `rows` take the place of all stored rows with their keys, and return them as stored.
 
         A row for which `remove` is true takes its key out of the table instead. Say which rows have a key that
         `is_new` if that is known: readers then need not look for older rows with that key.
         """
-        if _superseding(_live(self._commits())) >= self.compact_after:
-            self.compact()
         if remove is None and isinstance(is_new, bool):
             return self._commit(rows, _INSERT if is_new else _UPDATE, batch)
         kept = F.when(F.lit(is_new), _INSERT).otherwise(_UPDATE)
         return self._commit(rows, kept if remove is None else F.when(remove, _DELETE).otherwise(kept), batch)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one commit. This happens by itself after `compact_after` upserts."""
+        """Rewrite the current rows as one commit."""
         self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
@@ -111,44 +122,94 @@ class KeyedTable:
         return [commit.path for commit in commits if commit not in needed]
 
     def _commits(self) -> list[_Commit]:
-        contents = defaultdict(set)
-        for entry in folders.matching(self.spark, f"{self.path}/commit-*/{{{_FINISHED},_change=*}}"):
+        """All finished commits. After the first listing, only those that follow the known ones are looked for."""
+        while found := self._list(f"{self._known[-1].number + 1:08d}-*" if self._known else "*"):
+            self._known = [*self._known, *found]
+        return self._known
+
+    def _list(self, pattern: str) -> list[_Commit]:
+        contents, commits = defaultdict(set), []
+        for entry in folders.matching(self.spark, f"{self.path}/commit-{pattern}/{{{_FINISHED},_change=*}}"):
             folder, _, name = entry.rpartition("/")
             contents[folder].add(name.removeprefix("_change="))
-        finished = (_COMMIT_FOLDER.fullmatch(folder) for folder, names in contents.items() if _FINISHED in names)
-        return sorted(_Commit(int(part["number"]), part[0], part["batch"], contents[part[0]]) for part in finished)
+        for folder, names in contents.items():
+            if _FINISHED in names:
+                part = _COMMIT_FOLDER.fullmatch(folder)
+                since = 1 if _WHOLE in names else int(part["since"] or part["number"])
+                commits.append(_Commit(int(part["number"]), since, folder, part["batch"], names))
+        return sorted(commits)
 
     def _scan(self, commits: Sequence[_Commit], changes: set[str]) -> DataFrame:
         paths = [f"{commit.path}/_change={change}" for commit in commits for change in sorted(commit.changes & changes)]
-        stored = T.StructType(list(self.schema)).add("_commit", "integer")
-        rows = self.spark.read.schema(stored).parquet(*paths)
+        stored = T.StructType(list(self.schema)).add("_commit", "integer").add(PARTITION, "integer")
+        # Without the option, Spark refuses partition folders under more than one parent.
+        rows = self.spark.read.schema(stored).option("ignoreInvalidPartitionPaths", True).parquet(*paths)
         # Telling the optimizer that there are no rows lets it drop every join with them.
         return rows if paths else rows.limit(0)
 
-    def _commit(self, rows: DataFrame, change: Column | str, batch: int | None = None) -> DataFrame:
-        commits = self._commits()
-        number = next((commit.number for commit in commits if commit.batch == str(batch)), None)
-        if number is None:
-            number = commits[-1].number + 1 if commits else 1
-            self._write(rows, change, number, batch)
-        return self._scan([commit for commit in self._commits() if commit.number == number], _VISIBLE).drop("_commit")
-
-    def _write(self, rows: DataFrame, change: Column | str, number: int, batch: int | None) -> None:
-        label = "" if batch is None else f"-batch-{batch}"
-        path = f"{self.path}/commit-{number:08d}{label}-{uuid.uuid4().hex[:8]}"
-        columns = [*(F.col(field.name).cast(field.dataType) for field in self.schema), F.lit(number).alias("_commit")]
-        if isinstance(change, str):
-            rows.select(*columns).write.parquet(f"{path}/_change={change}")
+    def _current(
+        self, scan: DataFrame, commits: Sequence[_Commit], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The scanned rows that no later commit replaced or removed. `narrow` may filter by key."""
+        rows = narrow(scan)
+        if any(commit.changes & _SUPERSEDING for commit in commits[1:]):
+            rewritten = (
+                narrow(self._scan(commits[1:], _SUPERSEDING))
+                .groupBy(*(F.col(key).alias(f"_new_{key}") for key in self.keys))
+                .agg(F.max("_commit").alias("_new_commit"))
+            )
+            same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in self.keys]
+            rows = lookup(rows, rewritten, [*same_key, F.col("_commit") < F.col("_new_commit")], "left_anti")
+        return rows.drop("_commit", PARTITION)
+
+    def _commit(self, rows: DataFrame, change: Column | str, batch: Batch | None = None) -> DataFrame:
+        commit = next((commit for commit in self._commits() if commit.batch == str(batch)), None)
+        if commit is None:
+            if change is not _WHOLE:
+                self._merge_commits()
+            columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+            partition = F.lit(self.partition).cast("int").alias(PARTITION)
+            number = F.lit(self._next_number()).alias("_commit")
+            label = "" if batch is None else f"-batch-{batch}"
+            marked = rows.select(*columns, number, partition, F.lit(change).alias("_change"))
+            commit = self._write(marked, label, change if isinstance(change, str) else None)
+        return self._scan([commit], _VISIBLE).drop("_commit", PARTITION)
+
+    def _merge_commits(self) -> None:
+        """If commits are too many, merge from the first that stands for no more changes than all later ones.
+
+        A row is thereby rewritten only when its commit doubles, so about log n times in n changes.
+        """
+        live = _live(self._commits())
+        if len(live) < self.compact_after:
+            return
+        outweighed = (at for at, each in enumerate(live) if each.number - each.since < live[-1].number - each.number)
+        first = next(outweighed, len(live) - 2)
+        if first == 0:
+            self.compact()
         else:
-            rows.select(*columns, change.alias("_change")).write.partitionBy("_change").parquet(path)
+            changes = (_INSERT, _UPDATE, _DELETE)
+            parts = (self._scan(live[first:], {change}).withColumn("_change", F.lit(change)) for change in changes)
+            self._write(reduce(DataFrame.unionByName, parts), f"-since-{live[first].since:08d}")
+
+    def _next_number(self) -> int:
+        return self._known[-1].number + 1 if self._known else 1
+
+    def _write(self, rows: DataFrame, label: str, only_change: str | None = None) -> _Commit:
+        path = f"{self.path}/commit-{self._next_number():08d}{label}-{uuid.uuid4().hex[:8]}"
+        partitions = [] if self.partition is None else [PARTITION]
+        if only_change:
+            rows.drop("_change").write.parquet(f"{path}/_change={only_change}", partitionBy=partitions or None)
+        else:
+            rows.write.parquet(path, partitionBy=["_change", *partitions])
         folders.write_text(self.spark, f"{path}/{_FINISHED}", "")
+        return self._commits()[-1]
 
 
-def _live(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-    """The commits from the latest one that holds the whole table."""
-    return commits[max((index for index, commit in enumerate(commits) if _WHOLE in commit.changes), default=0) :]
-
-
-def _superseding(commits: Sequence[_Commit]) -> int:
-    """How many of the commits may have replaced or removed earlier rows."""
-    return sum(bool(commit.changes & _SUPERSEDING) for commit in commits)
+def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits that no later one stands for."""
+    live = []
+    for commit in reversed(commits):
+        if not live or commit.number < live[0].since:
+            live.insert(0, commit)
+    return live

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from storepulse.functions import ratings
 from storepulse.functions.numbers import add_up
 from storepulse.functions.times import week_start
-from storepulse.operators import bursts, catalog, increments, lenient, metrics, sentiment
+from storepulse.operators import bursts, catalog, increments, metrics, sentiment
 from storepulse.operators.review_log import dated, of_apps, rated
 from storepulse.scratch import cached
-from storepulse.sources import feeds
+from storepulse.sources import feeds, typed
+from storepulse.sources.keyed_table import Batch
 from storepulse.sources.output import Output
 from storepulse.streaming.runner import append_to_files, catch_up, for_each_batch, upsert_changes
 
@@ -21,7 +22,7 @@ def stream_app_kpis(
 ) -> DataFrame:
     """Keep the per-app KPI table current as reviews land."""
     output = Output(spark, output_dir)
-    kpis = metrics.app_kpis(lenient.apps_reviews(feeds.UNORDERED_REVIEWS.stream(spark, input_dir, files_per_batch)))
+    kpis = metrics.app_kpis(typed.review_stream(spark, input_dir, files_per_batch))
     table = output.keyed_table("live_app_kpis", kpis.schema, ["app_id"])
     catch_up(upsert_changes(kpis, output, table))
     return table.read()
@@ -101,7 +102,7 @@ def stream_contradiction_rates(
     schema = "category_id string, week_start date, reviews bigint, contradictions bigint"
     table = output.keyed_table("weekly_contradictions", schema, keys)
 
-    def add_batch(arrivals: DataFrame, batch: int) -> None:
+    def add_batch(arrivals: DataFrame, batch: Batch) -> None:
         by_app = arrivals.groupBy("app_id", "week_start").agg(
             F.count("*").alias("reviews"), F.count_if("contradiction").alias("contradictions")
         )
@@ -140,12 +141,12 @@ def stream_latest_ratings(
     histogram_schema = ", ".join(["app_id string", *(f"{name} bigint" for name in (*metrics.STAR_COLUMNS, "reviews"))])
     histograms = output.keyed_table("live_star_histograms", histogram_schema, ["app_id"])
 
-    def apply_batch(arrivals: DataFrame, batch: int) -> None:
+    def apply_batch(arrivals: DataFrame, batch: Batch) -> None:
         # The histograms move by the versions as stored, so a failure between the two writes does no harm.
         stored = versions.matching(arrivals).drop("replaces")
         newer = increments.newer_versions(arrivals, stored, "reviewId", ["line_no"])
         changes = _star_changes(versions.upsert(newer, batch, is_new=F.isnull("replaces")))
-        totals = increments.add_to_totals(changes, histograms.read(), ["app_id"], metrics.STAR_COLUMNS)
+        totals = increments.add_to_totals(changes, histograms.matching(changes), ["app_id"], metrics.STAR_COLUMNS)
         counted = totals.withColumn("reviews", add_up(map(F.col, metrics.STAR_COLUMNS)))
         histograms.upsert(counted, batch, remove=F.col("reviews") == 0)
 
@@ -170,7 +171,7 @@ def stream_complaint_bursts(
     complaints = dated(reviews.where(ratings.is_low("score"))).select("app_id", "review_at", "thumbsUpCount")
     table = output.keyed_table("complaint_bursts", bursts.fragments(complaints, gap).schema, ["app_id", "first_at"])
 
-    def merge_batch(arrivals: DataFrame, batch: int) -> None:
+    def merge_batch(arrivals: DataFrame, batch: Batch) -> None:
         with cached(bursts.fragments(arrivals, gap)) as new:
             stored = table.read().join(new, "app_id", "left_semi")
             table.upsert(bursts.merge(new, stored, gap), batch, remove=F.col("absorbed"))

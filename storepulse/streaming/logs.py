@@ -1,13 +1,17 @@
 """Streams that only ever append to their tables."""
 
 from datetime import timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.functions import ColumnOrName
 from storepulse.functions.text import null_if_token
+from storepulse.functions.times import period_number
 from storepulse.operators import history, strict
 from storepulse.operators.catalog import LISTING_COLUMNS
+from storepulse.operators.columns import with_absent_as_null
 from storepulse.operators.dedupe import keep_first
 from storepulse.operators.joins import within_interval
 from storepulse.operators.review_log import dated, of_apps, rated, with_time
@@ -15,8 +19,10 @@ from storepulse.schemas import REVIEW_COLUMNS
 from storepulse.scratch import cached
 from storepulse.session import together
 from storepulse.sources import feeds
+from storepulse.sources.csv_files import read_csv_files
+from storepulse.sources.keyed_table import PARTITION, Batch
 from storepulse.sources.output import Output
-from storepulse.streaming.runner import append_to_files, catch_up, for_each_batch
+from storepulse.streaming.runner import catch_up, for_each_batch
 
 
 def stream_dedupe_reviews(
@@ -33,7 +39,7 @@ def stream_dedupe_reviews(
     )
     table = output.keyed_table("first_copies", reviews.schema, ["reviewId"])
 
-    def append_unseen(arrivals: DataFrame, batch: int) -> None:
+    def append_unseen(arrivals: DataFrame, batch: Batch) -> None:
         seen = table.matching(arrivals).select(F.col("reviewId").alias("seen_id"))
         is_seen = F.col("reviewId").eqNullSafe(F.col("seen_id"))
         table.append(keep_first(arrivals, ["reviewId"]).join(seen, is_seen, "left_anti"), batch)
@@ -47,19 +53,41 @@ def stream_clean_feeds(
 ) -> DataFrame:
     """Validate both CSV review feeds as files arrive, into one clean table and one quarantine.
 
-    Returns how many rows the two tables hold per feed, app and outcome.
+    A malformed file must not block the stream, so it is quarantined as one row with its name, and its problem as
+    the outcome. Returns how many rows the two tables hold per feed, app and outcome.
     """
     output = Output(spark, output_dir)
-
-    def graded(name: str, feed: feeds.CsvFeed) -> DataFrame:
-        delivery = strict.standardize(feed.stream(spark, input_dir, files_per_batch))
-        return strict.grade(delivery.select(F.lit(name).alias("feed"), *REVIEW_COLUMNS))
-
-    both = graded("batch", feeds.REVIEW_DELIVERY).unionByName(graded("drift", feeds.DRIFTED_DELIVERY))
-    tables = {"accepted_reviews": strict.accepted_rows(both), "quarantined_reviews": strict.rejected_rows(both)}
-    catch_up(*(append_to_files(rows, output, name) for name, rows in tables.items()))
-
-    accepted, rejected = (spark.read.schema(rows.schema).parquet(output.path(name)) for name, rows in tables.items())
+    deliveries = {"batch": feeds.REVIEW_DELIVERY, "drift": feeds.DRIFTED_DELIVERY}
+    of_files = {name: feed for name, feed in deliveries.items() if not feed.is_archived(spark, input_dir)}
+
+    def labelled(name: str, rows: DataFrame) -> DataFrame:
+        columns = ["path", "file_name", *REVIEW_COLUMNS]
+        return with_absent_as_null(rows, columns).select(F.lit(name).alias("feed"), *columns)
+
+    def arriving(name: str) -> DataFrame:
+        stream = deliveries[name].stream(spark, input_dir, files_per_batch)
+        return labelled(name, stream if name in of_files else strict.standardize(stream).drop("path"))
+
+    both = arriving("batch").union(arriving("drift"))
+    graded_stream = strict.grade(both.drop("path"))
+    clean = output.keyed_table("accepted_reviews", strict.accepted_rows(graded_stream).schema, [])
+    quarantine = output.keyed_table("quarantined_reviews", strict.rejected_rows(graded_stream).schema, [])
+
+    def validate(arrivals: DataFrame, batch: Batch) -> None:
+        parts = [strict.grade(arrivals.where(F.isnull("path")))]
+        for name, feed in of_files.items():
+            # One row per new file, a list that Spark's file source holds in memory as well.
+            if paths := [row.path for row in arrivals.where(F.col("feed") == name).select("path").collect()]:
+                found = read_csv_files(spark, feed.file_folder(spark, input_dir), paths)
+                tables = (strict.standardize(found.table(header, ["file_name"])) for header in found.headers())
+                parts += [strict.grade(labelled(name, table)) for table in tables]
+                parts.append(found.malformed().toDF("file_name", "outcome").withColumn("feed", F.lit(name)))
+        with cached(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)) as graded:
+            clean.append(strict.accepted_rows(graded), batch)
+            quarantine.append(strict.rejected_rows(graded), batch)
+
+    catch_up(for_each_batch(both, output, clean.name, validate))
+    accepted, rejected = clean.read(), quarantine.read()
     return (
         accepted.select("feed", "app_id", F.lit(strict.ACCEPTED).alias("outcome"), "score")
         .union(rejected.select("feed", null_if_token("app_id"), "outcome", F.lit(None)))
@@ -82,8 +110,8 @@ def stream_app_changes(
     last_seen = output.keyed_table("last_sightings", history.sightings(crawls).schema, ["app_id"])
     events = output.keyed_table("app_changes", history.change_events(last_seen.read()).schema, ["app_id", "changed_at"])
 
-    def log_changes(arrivals: DataFrame, batch: int) -> None:
-        known = last_seen.read()
+    def log_changes(arrivals: DataFrame, batch: Batch) -> None:
+        known = last_seen.matching(arrivals.selectExpr("appId AS app_id"))
         unseen = (
             history.sightings(arrivals)
             .join(known.select("app_id", F.col("crawled_at").alias("known_at")), "app_id", "left")
@@ -110,8 +138,9 @@ def stream_reviews_after_crawl(
 
     A partner may arrive at any later time, so both sides must be kept for good. They are kept as Parquet
     rather than as the state of a stream-stream join, which could neither be that large nor split a hot key.
+    They are filed by week, and a batch reads only the weeks in which it can find partners.
     """
-    output = Output(spark, output_dir)
+    output, span = Output(spark, output_dir), timedelta(days=days)
     crawls = feeds.CRAWLS.stream(spark, input_dir, files_per_batch).selectExpr(
         "line_no AS crawl_line", "appId AS app_id", "crawled_at", "score AS store_score"
     )
@@ -120,23 +149,35 @@ def stream_reviews_after_crawl(
     )
 
     def pair(crawls: DataFrame, reviews: DataFrame) -> DataFrame:
-        pairs = within_interval(reviews, "review_at", crawls, "crawled_at", timedelta(days=days), on="app_id")
+        pairs = within_interval(reviews, "review_at", crawls, "crawled_at", span, on="app_id")
         return pairs.select(
             "crawl_line", "review_line", "app_id", "crawled_at", "review_at", "store_score", "review_score"
         )
 
-    seen_crawls = output.keyed_table("seen_crawls", crawls.withColumn("batch", F.lit(0)).schema, ["crawl_line"])
-    seen_reviews = output.keyed_table("seen_reviews", reviews.schema, ["review_line"])
+    def week_of(time: ColumnOrName) -> Column:
+        return period_number(time, timedelta(weeks=1))
+
+    def in_weeks(rows: DataFrame, start: Column, end: Column) -> Column:
+        """The partitions that the rows' spans of time touch. The calendar bounds their number."""
+        weeks = rows.select(F.explode(F.sequence(week_of(start), week_of(end)))).distinct()
+        return F.col(PARTITION).isin([week for (week,) in weeks.collect()])
+
+    with_batch = crawls.withColumn("batch", F.lit("")).schema
+    seen_crawls = output.keyed_table("seen_crawls", with_batch, ["crawl_line"], partition=week_of("crawled_at"))
+    seen_reviews = output.keyed_table("seen_reviews", reviews.schema, ["review_line"], partition=week_of("review_at"))
     table = output.keyed_table("reviews_after_crawl", pair(crawls, reviews).schema, ["crawl_line", "review_line"])
 
-    def pair_arrivals(arrivals: DataFrame, batch: int) -> None:
+    def pair_arrivals(arrivals: DataFrame, batch: Batch) -> None:
         new_crawls, new_reviews = together(
             spark,
             lambda: seen_crawls.append(arrivals.dropna(subset="crawl_line").withColumn("batch", F.lit(batch)), batch),
             lambda: seen_reviews.append(arrivals.dropna(subset="review_line"), batch),
         )
-        earlier_crawls = seen_crawls.read().where(F.col("batch") < batch)
-        table.append(pair(new_crawls, seen_reviews.read()).union(pair(earlier_crawls, new_reviews)), batch)
+        crawled, written = F.col("crawled_at"), F.col("review_at")
+        near_reviews = seen_reviews.read(in_weeks(new_crawls, crawled, crawled + span))
+        near_crawls = seen_crawls.read(in_weeks(new_reviews, written - span, written))
+        earlier_crawls = near_crawls.where(F.col("batch") != batch)
+        table.append(pair(new_crawls, near_reviews).union(pair(earlier_crawls, new_reviews)), batch)
 
     both = of_apps(crawls.unionByName(reviews, allowMissingColumns=True))
     catch_up(for_each_batch(both, output, table.name, pair_arrivals))

@@ -1,11 +1,12 @@
 """Exactly-once sinks, and running streams until they have caught up."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from storepulse.sources.keyed_table import KeyedTable
+from storepulse.sources.keyed_table import Batch, KeyedTable
 from storepulse.sources.output import Output
 
 _POLL_SECONDS = 5
@@ -24,13 +25,19 @@ def append_to_files(
 
 
 def for_each_batch(
-    stream: DataFrame, output: Output, name: str, handle: Callable[[DataFrame, int], object]
+    stream: DataFrame, output: Output, name: str, handle: Callable[[DataFrame, Batch], object]
 ) -> DataStreamWriter:
-    """Hand each batch to `handle` with the batch's number.
+    """Hand each batch to `handle` with a name that no other batch has.
 
-    A batch is replayed after a failure, so `handle` must pass that number on to the `KeyedTable` it writes.
+    A batch is replayed after a failure, so `handle` must pass that name on to the `KeyedTable` it writes. The name
+    holds the id of the checkpoint, because a new checkpoint numbers its batches from 0 again.
     """
-    return _checkpointed(stream, output, name).foreachBatch(handle)
+
+    def handle_named(rows: DataFrame, number: int) -> None:
+        query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(rows, f"{uuid.UUID(query).hex}_{number}")
+
+    return _checkpointed(stream, output, name).foreachBatch(handle_named)
 
 
 def upsert_changes(
@@ -38,7 +45,7 @@ def upsert_changes(
 ) -> DataStreamWriter:
     """Upsert into `table` the rows of a streaming aggregation that each batch changed."""
 
-    def upsert(changed: DataFrame, batch: int) -> None:
+    def upsert(changed: DataFrame, batch: Batch) -> None:
         if table.has_batch(batch):
             # Spark saves the aggregation's state only as the batch is computed, so a replay must compute it.
             changed.write.save(format="noop", mode="append")

@@ -1,11 +1,14 @@
 """The table that incremental and streaming jobs keep their results in."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.sources.keyed_table import KeyedTable
+from storepulse import folders
+from storepulse.operators.joins import possibly_having_key_in
+from storepulse.sources.keyed_table import PARTITION, KeyedTable
 from tests.comparing import assert_rows
 from tests.running import final_plan
 from tests.tables import frame
@@ -93,3 +96,46 @@ def test_compaction_keeps_the_rows_and_frees_older_folders(table, rows):
     obsolete = [Path(folder).name for folder in table.obsolete_folders()]
     assert len(obsolete) == 3
     assert not [file for file in table.read().inputFiles() if set(Path(file).parts) & set(obsolete)]
+
+
+def test_forty_batches_leave_few_commits_to_read_or_list(spark, table, rows, output_dir, monkeypatch):
+    listed, matching, expected = [], folders.matching, {}
+    monkeypatch.setattr(folders, "matching", lambda *where: listed.append(found := matching(*where)) or found)
+    table.compact_after = 5
+    for batch in range(40):
+        if batch % 8 == 7:
+            table.upsert(rows((str(batch - 1), -1), (str(batch - 7), batch)), batch, remove=F.col("value") < 0)
+            expected[str(batch - 7)] = batch
+            del expected[str(batch - 1)]
+        else:
+            table.append(rows((str(batch), batch)), batch)
+            expected[str(batch)] = batch
+        assert len({re.search(r"commit-\d+", file)[0] for file in table.read().inputFiles()}) <= 5
+    assert max(map(len, listed)) <= 4
+    assert len(list(Path(output_dir).glob("*/_change=whole"))) <= 3
+    assert_rows(KeyedTable(spark, output_dir, SCHEMA, ["id"]).read(), list(expected.items()))
+
+
+def test_matching_gives_the_current_rows_of_just_those_keys(table, rows):
+    table.append(rows(("a", 1), ("b", 1), ("c", 1), (None, 1)))
+    table.upsert(rows(("a", 2), ("b", 0)), remove=F.col("value") == 0)
+    assert_rows(table.matching(rows(("a", 9), ("a", 9), ("b", 9), (None, 9), ("z", 9))), [("a", 2), (None, 1)])
+
+
+def test_the_key_filter_keeps_all_wanted_rows_and_few_others_without_a_shuffle(spark, as_if_large):
+    stored, wanted = spark.range(1_000_000), spark.range(0, 1_000_000, 10)
+    passed = possibly_having_key_in(stored, wanted)
+    assert passed.where("id % 10 = 0").count() == 100_000 and passed.count() < 101_000
+    assert "Exchange hashpartitioning(id" not in final_plan(passed.where("id < 10"))
+
+
+def test_a_read_of_one_partition_skips_the_others_and_rows_that_moved_away(spark, rows, output_dir):
+    table = KeyedTable(spark, output_dir, SCHEMA, ["id"], partition=F.col("value"))
+    table.append(rows(("a", 1), ("b", 1), ("c", None)))
+    table.upsert(rows(("b", 12)))
+    table.append(rows())
+    first = table.read(F.col(PARTITION) == 1)
+    assert re.search(rf"PartitionFilters: \[[^]]*{PARTITION}", final_plan(first))
+    assert_rows(first, [("a", 1)])
+    assert_rows(table.read(), [("a", 1), ("b", 12), ("c", None)])
+    assert table.last_partition() == 12

@@ -1,6 +1,7 @@
 """Streams end with the same tables however their input is cut up and wherever they are interrupted."""
 
 import os
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -137,12 +138,41 @@ def test_arriving_csv_files_are_cleaned_or_quarantined_as_delivered(spark, input
         "appId,appTitle,review_id,username,rating,review_text,likes,review_time\n"
         'a,A,r2,u,4,"x\ny",lots,2025/01/01 09:00\n'
     )
-    write_file(input_dir, "review_batches/1.csv", usual)
+    for feed in ("review_batches", "drifted_reviews"):
+        Path(input_dir, feed).mkdir(parents=True)
+    assert logs.stream_clean_feeds(spark, input_dir, output_dir).isEmpty()
+
+    write_file(input_dir, "review_batches/[1] first.csv", usual)
+    write_file(input_dir, "review_batches/2.csv", drifted)
     write_file(input_dir, "drifted_reviews/1.csv", drifted)
+    # Damage made up for the test.
+    write_file(input_dir, "drifted_reviews/unclosed.csv", usual.replace("never", '"never'))
+    write_file(input_dir, "drifted_reviews/long.csv", usual.replace("never", "never,more"))
     assert_rows(
         logs.stream_clean_feeds(spark, input_dir, output_dir),
-        [("batch", None, "bad_score", 1, None), ("drift", "a", "accepted", 1, 4.0)],
+        [
+            ("batch", None, "bad_score", 1, None),
+            ("batch", "a", "accepted", 1, 4.0),
+            ("drift", "a", "accepted", 1, 4.0),
+            ("drift", None, "broken_quoting", 1, None),
+            ("drift", None, "too_many_fields", 1, None),
+        ],
+    )
+    accepted = KeyedTable(spark, f"{output_dir}/accepted_reviews", "content string, thumbsUpCount bigint", [])
+    assert_rows(accepted.read(), [("x\ny", 0)] * 2)
+    raw_values = "file_name string, app_id string, score string, at string"
+    assert_rows(
+        KeyedTable(spark, f"{output_dir}/quarantined_reviews", raw_values, []).read(),
+        [
+            ("[1] first.csv", "NULL", "four", "never"),
+            ("unclosed.csv", None, None, None),
+            ("long.csv", None, None, None),
+        ],
     )
-    assert rows_of(spark.read.parquet(f"{output_dir}/accepted_reviews"), "content", "thumbsUpCount") == [("x\ny", 0)]
-    quarantine = spark.read.parquet(f"{output_dir}/quarantined_reviews")
-    assert rows_of(quarantine, "app_id", "score", "at") == [("NULL", "four", "never")]
+
+
+def test_batches_of_a_new_checkpoint_are_not_taken_for_those_of_the_old(spark, input_dir, output_dir):
+    logs.stream_dedupe_reviews(spark, write_feeds(input_dir, raw_reviews=[{"reviewId": "old"}]), output_dir)
+    shutil.rmtree(f"{output_dir}/checkpoints")
+    stored = logs.stream_dedupe_reviews(spark, write_feeds(input_dir, raw_reviews=[{"reviewId": "new"}]), output_dir)
+    assert rows_of(stored, "reviewId") == [("new",), ("old",)]
