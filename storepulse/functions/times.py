@@ -48,10 +48,15 @@ def date_key(time: ColumnOrName) -> Column:
     return F.year(time) * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
 
 
+def month_of_key(key: ColumnOrName) -> Column:
+    """The month of a `date_key` as the integer yyyyMM."""
+    return (as_column(key) / 100).cast("int")
+
+
 def date_of_key(key: ColumnOrName) -> Column:
     """The day that a `date_key` stands for."""
     key = as_column(key)
-    return F.make_date((key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+    return F.make_date((key / 10_000).cast("int"), month_of_key(key) % 100, key % 100)
 
 
 def is_weekend(time: ColumnOrName) -> Column:

@@ -65,7 +65,7 @@ def merge_snapshots(snapshots: DataFrame, history: DataFrame, key: str, tracked:
     that a snapshot lacks stays open. Snapshots no later than a key's open version are ignored, so merging
     the same ones again changes nothing.
     """
-    open_versions = history.where(F.col("valid_to").isNull()).drop("valid_to")
+    open_versions = history.where(F.col("valid_to").isNull()).drop("valid_to").join(snapshots, key, "left_semi")
     timeline = open_versions.withColumn("_stored", F.lit(True)).unionByName(
         snapshots.withColumn("_stored", F.lit(False))
     )
@@ -76,6 +76,11 @@ def merge_snapshots(snapshots: DataFrame, history: DataFrame, key: str, tracked:
     return changed.select(*history.columns)
 
 
+def snapshot_index(snapshots: DataFrame, key: str) -> DataFrame:
+    """Each snapshot's `valid_from` with a `checksum` of its keys, by which it can be known again."""
+    return snapshots.groupBy("valid_from").agg(F.bit_xor(F.xxhash64(key)).alias("checksum"))
+
+
 def with_current_flag(history: DataFrame) -> DataFrame:
     """Add `is_current`, true for each key's open version."""
     return history.withColumn("is_current", F.col("valid_to").isNull())

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from storepulse.functions import ColumnOrName
 from storepulse.functions.numbers import add_up, or_zero
-from storepulse.functions.times import date_of_key
 from storepulse.operators.catalog import listed_app_ids
 from storepulse.operators.dedupe import keep_first
 from storepulse.operators.joins import lookup
@@ -32,18 +31,10 @@ def latest_time(rows: DataFrame, time: ColumnOrName) -> Column | None:
 def high_water_mark(staged_reviews: DataFrame, fact: DataFrame) -> Column | None:
     """The latest time among the staged rows whose review is in the fact; None if there is none.
 
-    The fact keeps only the day of a review, so the time has to come from staging. The mark nearly always
-    lies on or after the fact's last day, so those few staged rows are tried before all of them are.
+    The fact keeps only the day of a review, so the time has to come from staging.
     """
-    loaded = fact.select(F.col("review_id").alias("review_key"))
-
-    def latest_loaded(candidates: DataFrame) -> Column | None:
-        times = candidates.groupBy("review_key").agg(F.max("review_at").alias("review_at"))
-        return latest_time(lookup(loaded, materialize(times), "review_key", "inner"), "review_at")
-
-    last_day = fact.agg(date_of_key(F.max("date_key"))).scalar()
-    mark = latest_loaded(staged_reviews.where(F.to_date("review_at") >= last_day))
-    return latest_loaded(staged_reviews) if mark is None else mark
+    times = staged_reviews.groupBy(F.col("review_key").alias("review_id")).agg(F.max("review_at").alias("review_at"))
+    return latest_time(lookup(fact.select("review_id"), times, "review_id", "inner"), "review_at")
 
 
 def newer_versions(arrivals: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -66,8 +57,21 @@ def add_to_totals(increments: DataFrame, stored: DataFrame, keys: Sequence[str],
     return joined.withColumns({name: F.col(name) + or_zero(f"replaces.{name}") for name in sums})
 
 
+def log_position(log: DataFrame, earlier: Row | None = None) -> Column:
+    """How far an append log reaches now: a struct of its `last_line` and a `checksum` of all its lines.
+
+    Fails if the lines up to an `earlier` position are no longer the same, since totals that count them are then wrong.
+    """
+    line = F.xxhash64("line_no", "reviewId")
+    old_line = F.when(F.col("line_no") <= F.lit(earlier and earlier.last_line), line)
+    last_line, checksum, as_before = log.agg(F.max("line_no"), F.bit_xor(line), F.bit_xor(old_line)).first()
+    if earlier and as_before != earlier.checksum:
+        raise ValueError(f"The log has changed at or before line {earlier.last_line}; rebuild in a new output folder.")
+    return F.struct(F.lit(last_line).cast("long").alias("last_line"), F.lit(checksum).cast("long").alias("checksum"))
+
+
 def daily_totals(reviews: DataFrame) -> DataFrame:
-    """Daily app metrics as sums that later arrivals can be added to, with the latest landing they cover."""
+    """Daily app metrics as sums that later arrivals can be added to."""
     return (
         dated(of_apps(reviews))
         .groupBy("app_id", F.to_date("review_at").alias("date"))
@@ -75,7 +79,6 @@ def daily_totals(reviews: DataFrame) -> DataFrame:
             F.count("reviewId").alias("daily_reviews"),
             F.count("score").alias("scores"),
             or_zero(F.sum("score")).alias("score_sum"),
-            F.max("landed_at").alias("landed_through"),
         )
     )
 

@@ -18,6 +18,9 @@ from storepulse.operators.joins import lookup
 # Where a staged row came from. These columns order and version rows, and are not published.
 LINEAGE_COLUMNS = ("line_no", "landed_at")
 
+# What the fact takes over from a review that no key, dimension or test depends on.
+REVIEW_DETAILS = ("thumbs_up_count", "review_text", "review_version")
+
 
 def money_or_rating(name: str) -> Column:
     """A number rounded half up to the warehouse's three decimals."""
@@ -133,9 +136,6 @@ def fact_reviews(staged_reviews: DataFrame, apps: DataFrame, *from_app: str) ->
         "developer_key",
         date_key("review_at").alias("date_key"),
         "rating",
-        "thumbs_up_count",
-        "review_text",
-        "review_version",
-        *present(staged_reviews, LINEAGE_COLUMNS),
+        *present(staged_reviews, [*REVIEW_DETAILS, *LINEAGE_COLUMNS]),
         *from_app,
     )

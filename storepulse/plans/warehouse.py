@@ -7,18 +7,20 @@ tables that persist from run to run.
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schemas
-from storepulse.operators import checks, history, increments, star_schema
+from storepulse.functions.times import date_key, date_of_key, iso_text, month_of_key
+from storepulse.operators import archive, checks, history, increments, star_schema
 from storepulse.operators.checks import NotNull, Relationship, Unique
 from storepulse.operators.dedupe import keep_first
 from storepulse.operators.joins import lookup
+from storepulse.operators.review_log import with_time
 from storepulse.scratch import materialize
 from storepulse.session import together
 from storepulse.sources import feeds
-from storepulse.sources.keyed_table import KeyedTable
+from storepulse.sources.keyed_table import PARTITION, KeyedTable
 from storepulse.sources.output import Output
 
 MODEL_KEYS = {
@@ -62,7 +64,7 @@ STAGING_RULES = {
     Relationship("stage_reviews", "app_id", parent="stage_apps"): "unknown_app",
 }
 
-# The UTC times of the loads with which a new fact or history catches up, before it loads all the rest.
+# The UTC times of the loads with which a new fact or archive catches up, before it loads all the rest.
 LOAD_CUTOFFS = ("2025-01-01", "2025-07-01")
 
 
@@ -89,25 +91,69 @@ def _publish_view(name: str, staged: DataFrame) -> DataFrame:
     return view
 
 
+def _without_details(staged_reviews: DataFrame) -> DataFrame:
+    """What the date dimension and the data tests need of the reviews, stored so that the log is parsed once."""
+    return materialize(staged_reviews.drop("app_name", *star_schema.REVIEW_DETAILS, *star_schema.LINEAGE_COLUMNS))
+
+
 def _fact_table(output: Output) -> KeyedTable:
-    return output.keyed_table("fact_reviews", schemas.FACT_REVIEWS, ["review_id"])
+    return output.keyed_table("fact_reviews", schemas.FACT_REVIEWS, ["review_id"], partition=month_of_key("date_key"))
+
+
+def _past_mark(fact: KeyedTable, staged_reviews: DataFrame) -> DataFrame | None:
+    """The staged rows after the fact's high-water mark; None if it has no mark.
+
+    The mark nearly always lies on or after the fact's last day. So the log is read once for the rows from that day
+    on, which give both the mark and the result. Only if they hold no loaded review is the whole log consulted.
+    """
+
+    def past_mark(rows: DataFrame) -> DataFrame | None:
+        mark = increments.high_water_mark(rows, fact.read())
+        return None if mark is None else rows.where(F.col("review_at") > mark)
+
+    if (month := fact.last_partition()) is not None:
+        last_day = fact.read(F.col(PARTITION) == month).agg(date_of_key(F.max("date_key"))).scalar()
+        if (taken := past_mark(materialize(staged_reviews.where(F.to_date("review_at") >= last_day)))) is not None:
+            return taken
+    return past_mark(staged_reviews) if fact.exists() else None
 
 
 def _load_past_mark(fact: KeyedTable, staged_reviews: DataFrame, apps: DataFrame, batch: int | None = None) -> None:
-    mark = increments.high_water_mark(staged_reviews, fact.read()) if fact.exists() else None
-    taken = staged_reviews if mark is None else staged_reviews.where(F.col("review_at") > mark)
+    taken = _past_mark(fact, staged_reviews)
     # No stored review has a row later than the mark, so rows past a mark are all of new reviews.
-    fact.upsert(star_schema.fact_reviews(taken, apps), batch, is_new=mark is not None)
+    is_new = taken is not None
+    fact.upsert(star_schema.fact_reviews(taken if is_new else staged_reviews, apps), batch, is_new=is_new)
 
 
-def _update_history(output: Output, runs: Sequence[DataFrame]) -> DataFrame:
-    """Merge each run's snapshots into the stored history, then publish it with its current flag."""
-    table = output.keyed_table("app_history", schemas.APP_HISTORY, ["app_id", "valid_from"])
-    latest_change = increments.latest_time(table.read(), "valid_from") if table.exists() else None
-    for snapshots in runs:
-        recent = snapshots if latest_change is None else snapshots.where(F.col("valid_from") >= latest_change)
-        table.upsert(history.merge_snapshots(recent, table.read(), "app_id", history.TRACKED_COLUMNS))
-    return output.write_parquet("dim_apps_scd", history.with_current_flag(table.read()))
+def _catch_up(fact: KeyedTable, staged_reviews: DataFrame, apps: DataFrame, cutoffs: Sequence[str]) -> None:
+    for number, cutoff in enumerate(cutoffs):
+        if not fact.has_batch(number):
+            _load_past_mark(fact, staged_reviews.where(increments.landed_before(cutoff)), apps, number)
+    _load_past_mark(fact, staged_reviews, apps)
+
+
+def _update_history(output: Output, name: str, snapshots: DataFrame) -> DataFrame:
+    """Merge the snapshots that are new to the stored history `name`, then publish it with its current flag.
+
+    A history can only grow at its end, so a new snapshot that is older than a merged one is an error.
+    """
+    versions = output.keyed_table(f"{name}_versions", schemas.APP_HISTORY, ["app_id", "valid_from"])
+    new = history.snapshot_index(snapshots, "app_id")
+    merged = output.keyed_table(f"{name}_snapshots", new.schema, new.columns)
+    if merged.exists():
+        new = materialize(new.join(merged.read(), new.columns, "left_anti"))
+        is_late = F.col("valid_from") < merged.read().agg(F.max("valid_from")).scalar()
+        if late := new.where(is_late).select(iso_text("valid_from")).first():
+            raise ValueError(f"{name} already holds later snapshots than the new one of {late[0]}; rebuild it.")
+        snapshots = lookup(snapshots, new, "valid_from", "left_semi")
+    versions.upsert(history.merge_snapshots(snapshots, versions.read(), "app_id", history.TRACKED_COLUMNS))
+    # A stop before the snapshots are recorded does no harm, since merging them again changes nothing.
+    _, published = together(
+        output.spark,
+        lambda: merged.append(new),
+        lambda: output.write_parquet(name, history.with_current_flag(versions.read())),
+    )
+    return published
 
 
 def stage_apps(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -159,12 +205,7 @@ def fact_reviews_incremental(
     `backfill_fact_gaps` adds them, and `fact_reviews_merge` misses nothing in the first place.
     """
     fact = _fact_table(Output(spark, output_dir))
-    apps = _keys_of_app_rows(spark, input_dir)
-    reviews = _staged_reviews(spark, input_dir)
-    for number, cutoff in enumerate(cutoffs):
-        if not fact.has_batch(number):
-            _load_past_mark(fact, reviews.where(increments.landed_before(cutoff)), apps, number)
-    _load_past_mark(fact, reviews, apps)
+    _catch_up(fact, _staged_reviews(spark, input_dir), _keys_of_app_rows(spark, input_dir), cutoffs)
     return fact.read()
 
 
@@ -172,12 +213,13 @@ def backfill_fact_gaps(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoffs: Sequence[str] = LOAD_CUTOFFS
 ) -> DataFrame:
     """Load the fact table past its mark, then add the reviews that the mark skipped, and return their rows."""
-    output = Output(spark, output_dir)
-    loaded = fact_reviews_incremental(spark, input_dir, output.folder, cutoffs).select("review_id").distinct()
-    due = star_schema.fact_reviews(_staged_reviews(spark, input_dir), _keys_of_app_rows(spark, input_dir))
+    fact = _fact_table(Output(spark, output_dir))
+    reviews, apps = _staged_reviews(spark, input_dir), _keys_of_app_rows(spark, input_dir)
+    _catch_up(fact, reviews, apps, cutoffs)
+    due, loaded = star_schema.fact_reviews(reviews, apps), fact.read().select("review_id").distinct()
     # The few missing keys are found first, so that review texts need not be shuffled to look for them.
     missing = materialize(due.select("review_id").distinct().join(loaded, "review_id", "left_anti"))
-    return _fact_table(output).append(lookup(due, missing, "review_id", "left_semi"))
+    return fact.append(lookup(due, missing, "review_id", "left_semi"))
 
 
 def fact_reviews_merge(
@@ -200,8 +242,9 @@ def fact_reviews_merge(
     if landed_since:
         pending = pending.where(~increments.landed_before(landed_since))
     for cutoff in (*cutoffs, None):
-        arrivals = star_schema.fact_reviews(pending.where(increments.landed_before(cutoff)), apps)
-        stored = fact.read().select("review_id", *version)
+        portion = pending.where(increments.landed_before(cutoff))
+        arrivals = star_schema.fact_reviews(portion, apps)
+        stored = fact.matching(portion.selectExpr("review_key AS review_id")).select("review_id", *version)
         fact.upsert(increments.newer_versions(arrivals, stored, "review_id", version), is_new=F.isnull("replaces"))
         pending = pending.where(~increments.landed_before(cutoff))
     return fact.read().drop(*version)
@@ -212,20 +255,36 @@ def incremental_load_gaps(spark: SparkSession, input_dir: str, cutoffs: Sequence
     return increments.missed_by_mark(feeds.REVIEWS.read(spark, input_dir), feeds.APPS.read(spark, input_dir), cutoffs)
 
 
-def app_history_snapshot(
+def archive_review_log(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoffs: Sequence[str] = LOAD_CUTOFFS
 ) -> DataFrame:
+    """Add the log's new rows, however old their reviews, to a typed archive that is split by review month.
+
+    A new archive first catches up with one run per cutoff. Each run fails unless the archive then holds as many rows
+    as it saw. Returns what each month holds.
+    """
+    log = with_time(feeds.REVIEWS.read(spark, input_dir))
+    schema, month = log.withColumn("run", F.lit(1)).schema, month_of_key(date_key("review_at"))
+    table = Output(spark, output_dir).keyed_table("review_archive", schema, ["line_no"], partition=month)
+    last_run = table.read().agg(F.max("run")).first()[0] or 0
+    for run, cutoff in enumerate((*cutoffs[last_run:], None), last_run + 1):
+        seen = log.where(increments.landed_before(cutoff))
+        new = archive.not_yet_archived(seen, table.read()) if table.exists() else seen
+        if not new.isEmpty():
+            table.append(new.withColumn("run", F.lit(run)))
+        if (archived := table.read().count()) != (expected := seen.count()):
+            raise ValueError(f"After run {run} the archive holds {archived} rows, but the log has {expected}.")
+    return archive.describe_months(table.read())
+
+
+def app_history_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge catalog crawls into the type-2 history of each app's name, developer, category and price.
 
-    Every crawl counts as a snapshot of its own, but all crawls up to the next of the `cutoffs` are merged in
-    one pass, and stored before the following ones are.
+    Every crawl counts as a snapshot of its own, but all new ones are merged in one pass. A crawl that turns up
+    after a later one was merged fails the job.
     """
-    portions, pending = [], history.crawl_snapshots(feeds.CRAWLS.read(spark, input_dir))
-    for cutoff in cutoffs:
-        is_before = F.col("valid_from") < F.lit(cutoff).cast("timestamp")
-        portions.append(pending.where(is_before))
-        pending = pending.where(~is_before)
-    return _update_history(Output(spark, output_dir), [*portions, pending])
+    snapshots = materialize(history.crawl_snapshots(feeds.CRAWLS.read(spark, input_dir)))
+    return _update_history(Output(spark, output_dir), "app_history", snapshots)
 
 
 def reviews_as_of_history(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -238,25 +297,44 @@ def restate_daily_metrics(
 ) -> DataFrame:
     """Add newly landed reviews to the stored daily app metrics, and list the days that this changed.
 
-    A new table is first built from the rows that landed before `first_cutoff`. The table knows the latest
-    landing it covers, so a run takes only later rows and writes only the days they touch.
+    A new table is first built from the rows that landed before `first_cutoff`. Each write records which lines of
+    the log the table then `covers`, so a run takes only the other lines, whenever they landed, and writes only the
+    days they touch.
     """
     table = Output(spark, output_dir).keyed_table("daily_totals", schemas.DAILY_TOTALS, ["app_id", "date"])
-    reviews = feeds.UNORDERED_REVIEWS.read(spark, input_dir)
+    reviews = feeds.REVIEWS.read(spark, input_dir)
+    most_complete = F.struct("covers.last_line", F.isnull("covers.landed_before"))
+
+    def coverage() -> Row | None:
+        return table.read().agg(F.max_by("covers", most_complete)).first()[0]
+
+    def totals(rows: DataFrame, landed_before: str | None = None) -> DataFrame:
+        covers = position.withField("landed_before", F.lit(landed_before).cast("string"))
+        return increments.daily_totals(rows.where(increments.landed_before(landed_before))).withColumn("covers", covers)
+
+    covered = coverage()
+    position = increments.log_position(reviews, covered)
     if not table.exists():
-        first_totals = increments.daily_totals(reviews.where(increments.landed_before(first_cutoff)))
-        table.replace(first_totals.withColumn("replaces", F.lit(None)))
-    covered = increments.latest_time(table.read(), "landed_through")
-    arrivals = reviews if covered is None else reviews.where(F.col("landed_at") > covered)
-    arrived = materialize(increments.daily_totals(arrivals))
+        table.replace(totals(reviews, first_cutoff).withColumn("replaces", F.lit(None)))
+        covered = coverage()
+    if covered:
+        is_covered = (F.col("line_no") <= covered.last_line) & increments.landed_before(covered.landed_before)
+        reviews = reviews.where(~is_covered)
+    arrived = materialize(totals(reviews))
     restated = increments.restate_daily_totals(arrived, table.matching(arrived))
     return increments.describe_restatement(table.upsert(restated, is_new=F.isnull("replaces")))
 
 
 def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the warehouse's data tests on the models that the raw data would give, without publishing them."""
-    staged_apps, staged_reviews = _staged_apps(spark, input_dir), _staged_reviews(spark, input_dir)
-    apps = materialize(_app_dimension(staged_apps))
+
+    def app_models() -> tuple[DataFrame, DataFrame]:
+        staged = materialize(_staged_apps(spark, input_dir))
+        return staged, materialize(_app_dimension(staged))
+
+    (staged_apps, apps), staged_reviews = together(
+        spark, app_models, lambda: _without_details(_staged_reviews(spark, input_dir))
+    )
     # An app with n rows gives each of its reviews n fact rows. They can differ only in the developer
     # key, which is not tested, so they are counted rather than made.
     each_app = apps.groupBy("app_id", "app_key").agg(
@@ -298,10 +376,10 @@ def warehouse_build(
     """
     output = Output(spark, output_dir)
     staged_apps, staged_reviews = _staged_apps(spark, input_dir, compat), _staged_reviews(spark, input_dir)
-    models = {
-        "stage_apps": _publish_view("stage_apps", staged_apps),
-        "stage_reviews": _publish_view("stage_reviews", staged_reviews),
-    }
+    _publish_view("stage_apps", staged_apps)
+    _publish_view("stage_reviews", staged_reviews)
+    staged_apps = materialize(staged_apps)
+    models = {"stage_apps": staged_apps}
 
     def rebuild(name: str, rows: DataFrame) -> DataFrame:
         models[name] = output.write_parquet(name, rows)
@@ -321,11 +399,13 @@ def warehouse_build(
     def take_snapshot() -> None:
         taken_at = F.lit(as_of or datetime.now(UTC).isoformat()).cast("timestamp").alias("valid_from")
         snapshot = keep_first(staged_apps, ["app_id"]).select(*history.VERSION_COLUMNS, taken_at)
-        models["dim_apps_scd"] = _update_history(output, [snapshot])
+        models["dim_apps_scd"] = _update_history(output, "dim_apps_scd", snapshot)
 
-    together(
-        spark, build_apps_and_fact, take_snapshot, lambda: rebuild("dim_date", star_schema.dim_date(staged_reviews))
-    )
+    def build_dates() -> None:
+        models["stage_reviews"] = _without_details(staged_reviews)
+        rebuild("dim_date", star_schema.dim_date(models["stage_reviews"]))
+
+    together(spark, build_apps_and_fact, take_snapshot, build_dates)
     results = output.write_parquet("quality_report", checks.quality_report(models, DATA_TESTS))
     failed = [row.asDict() for row in results.where(~F.col("passed")).drop("passed").collect()]
     output.report("warehouse_build", tests_run=len(DATA_TESTS), tests_failed=failed)

@@ -69,6 +69,7 @@ APP_HISTORY = """
 """
 
 DAILY_TOTALS = """
-    app_id string, date date, daily_reviews bigint, scores bigint, score_sum bigint, landed_through timestamp,
+    app_id string, date date, daily_reviews bigint, scores bigint, score_sum bigint,
+    covers struct<last_line: bigint, checksum: bigint, landed_before: string>,
     replaces struct<daily_reviews: bigint, scores: bigint, score_sum: bigint>
 """

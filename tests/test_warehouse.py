@@ -1,7 +1,9 @@
 """The star schema over several runs: incremental facts, app history, restated days and data tests."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,7 +118,7 @@ def test_only_tracked_changes_open_a_version(spark, input_dir, output_dir):
         crawl = [
             {"crawled_at": time, "appId": name, "price": price, "score": score} for name, (price, score) in apps.items()
         ]
-        history = warehouse.app_history_snapshot(spark, write_feeds(input_dir, app_crawls=crawl), output_dir, ())
+        history = warehouse.app_history_snapshot(spark, write_feeds(input_dir, app_crawls=crawl), output_dir)
         return rows_of(history, "app_id", "price", "catalog_rating", "valid_from", "valid_to", "is_current")
 
     snapshot(first, a=(1.0, 4.0), b=(None, 4.0), c=(1.0, 4.0))
@@ -135,8 +137,8 @@ def test_merging_crawls_one_by_one_equals_merging_them_at_once(spark, awkward_di
     crawls = awkward_feeds(seed=1)["app_crawls"]
     for number, time in enumerate(CRAWL_TIMES):
         one_crawl = write_feeds(tmp_path / str(number), app_crawls=[row for row in crawls if row["crawled_at"] == time])
-        history = warehouse.app_history_snapshot(spark, one_crawl, output_dir, cutoffs=())
-    assert_same_table(history, warehouse.app_history_snapshot(spark, awkward_dir, cutoffs=()))
+        history = warehouse.app_history_snapshot(spark, one_crawl, output_dir)
+    assert_same_table(history, warehouse.app_history_snapshot(spark, awkward_dir))
 
 
 def test_restated_days_equal_a_rebuild_and_arrivals_count_once(spark, input_dir, output_dir):
@@ -153,9 +155,92 @@ def test_restated_days_equal_a_rebuild_and_arrivals_count_once(spark, input_dir,
     write_feeds(input_dir, raw_reviews=[review("r5", 9) | {"landed_at": datetime(2025, 12, 1)}])
     restated = warehouse.restate_daily_metrics(spark, input_dir, output_dir)
     assert rows_of(restated, "old_reviews", "daily_reviews") == [(2, 3)]
+    equal_and_earlier = [review("r6", 9) | {"landed_at": datetime(2025, month, 1)} for month in (12, 1)]
+    restated = warehouse.restate_daily_metrics(spark, write_feeds(input_dir, raw_reviews=equal_and_earlier), output_dir)
+    assert rows_of(restated, "old_reviews", "daily_reviews") == [(3, 5)]
 
     stored = KeyedTable(spark, f"{output_dir}/daily_totals", schemas.DAILY_TOTALS, ["app_id", "date"]).read()
-    assert_same_table(stored.drop("replaces"), increments.daily_totals(feeds.REVIEWS.read(spark, input_dir)))
+    assert_same_table(stored.drop("covers", "replaces"), increments.daily_totals(feeds.REVIEWS.read(spark, input_dir)))
+
+
+def test_restating_refuses_a_log_that_changed_below_its_last_line(spark, input_dir, output_dir):
+    write_feeds(input_dir, raw_reviews=[review("r", 9) | {"line_no": 5}])
+    warehouse.restate_daily_metrics(spark, input_dir, output_dir)
+    with pytest.raises(ValueError, match="changed at or before line 5"):
+        warehouse.restate_daily_metrics(spark, write_feeds(input_dir, raw_reviews=[review("s", 9)]), output_dir)
+
+
+def test_a_build_leaves_the_crawl_history_in_the_same_folder_whole(spark, awkward_dir, output_dir):
+    warehouse.warehouse_build(spark, awkward_dir, output_dir)
+    history = warehouse.app_history_snapshot(spark, awkward_dir, output_dir)
+    assert_same_table(history, warehouse.app_history_snapshot(spark, awkward_dir))
+
+
+def test_a_crawl_older_than_a_merged_one_is_refused(spark, input_dir, output_dir):
+    def merge(month):
+        write_feeds(input_dir, app_crawls=[{"crawled_at": datetime(2025, month, 1), "appId": "a"}])
+        return warehouse.app_history_snapshot(spark, input_dir, output_dir)
+
+    assert merge(1).count() == merge(3).count() == 1
+    with pytest.raises(ValueError, match="new one of 2025-02-01"):
+        merge(2)
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """A function that calls a job and gives the final plans of all the queries that it ran."""
+    queries = spark._jsparkSession.sharedState().statusStore()
+
+    def last_query():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return queries.executionsList().last().executionId()
+
+    def run(job):
+        spark.range(1).collect()
+        before = last_query()
+        job().collect()
+        numbers = range(before + 1, last_query() + 1)
+        return [queries.planGraph(number).makeDotFile(queries.executionMetrics(number)) for number in numbers]
+
+    return run
+
+
+def scans(plans, column):
+    """The file scans among the plans that read the column."""
+    return [scan for plan in plans for scan in re.findall(r'tooltip="(FileScan .*)', plan) if f"{column}#" in scan]
+
+
+def test_the_quality_report_reads_each_feed_once(spark, awkward_dir, executed_plans):
+    plans = executed_plans(lambda: warehouse.quality_report(spark, awkward_dir))
+    assert len(scans(plans, "reviewId")) == len(scans(plans, "appId")) == 1
+
+
+def test_a_usual_load_reads_the_log_once_and_one_month_for_the_last_day(spark, input_dir, output_dir, executed_plans):
+    def load(*reviews, **others):
+        folder = write_feeds(input_dir, raw_reviews=reviews, **others)
+        return warehouse.fact_reviews_incremental(spark, folder, output_dir, cutoffs=()).select("review_text")
+
+    load(review("january", 9) | {"at": "2025-01-05"}, review("march", 9), raw_apps=[APP])
+    plans = executed_plans(lambda: load(review("new", 10)))
+    assert len(scans(plans, "reviewId")) == 1
+    (last_day,) = set(scans(plans, "date_key"))
+    assert re.search(r"PartitionFilters: [^]]*= 202503", last_day)
+
+
+def test_the_archive_takes_each_line_once_and_leaves_other_months_alone(spark, input_dir, output_dir):
+    def archive(*reviews):
+        return warehouse.archive_review_log(spark, write_feeds(input_dir, raw_reviews=reviews), output_dir)
+
+    def files_of(month):
+        return {file: file.stat().st_mtime_ns for file in Path(output_dir).rglob(f"_partition={month}/*.parquet")}
+
+    old = review("old", 9) | {"at": "2024-05-05", "landed_at": datetime(2024, 6, 1)}
+    first = [(date(2024, 5, 1), 1, 1, 3, 1, 1, 1), (date(2025, 3, 1), 2, 1, 2, 2, 3, 2), (None, 1, 0, 0, 4, 4, 2)]
+    assert_rows(archive(old, review("é", 9), review("é", 10), {}), first)
+    march = files_of(202503)
+    assert_rows(archive(), first)
+    assert_rows(archive(old), [(date(2024, 5, 1), 2, 1, 6, 1, 5, 3), *first[1:]])
+    assert march and files_of(202503) == march
 
 
 def test_a_second_build_changes_nothing_and_a_later_one_adds_what_is_new(spark, tmp_path, output_dir):
