@@ -1,83 +1,65 @@
-"""Item-to-item recommendations whose cost grows with the ratings, not with users times apps."""
+"""Recommending the best-liked apps of the niches that a user cares about. All ratings count, at a cost per rating."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import ratings
 from storepulse.functions.numbers import or_zero
+from storepulse.learning.niches import find_niches
 from storepulse.operators.catalog import listed_app_ids
 from storepulse.operators.dedupe import top_per_group
 from storepulse.operators.joins import lookup
-from storepulse.operators.ordering import number_rows, with_previous
+from storepulse.operators.ordering import number_rows
 from storepulse.operators.review_log import of_apps, signed
-from storepulse.scratch import materialize, materialize_measured
+from storepulse.scratch import materialize
 
-# An app's affinities are weakened as if it had this many more neighbours, so that a few cannot dominate.
+# A niche's likings are weakened as if it had this many more neutral reviews, so that a few cannot dominate.
 SHRINKAGE = 20
 
-
-def _likings(reviews: DataFrame) -> DataFrame:
-    """One row per user and reviewed app: the latest valid score as a `liking` up to 1, or 0 without one."""
-    latest_score = F.max_by("score", F.when(ratings.is_valid("score"), F.col("line_no")))
-    return (
-        signed(of_apps(reviews))
-        .groupBy("userName", "app_id")
-        .agg(or_zero(latest_score / ratings.STARS[-1]).alias("liking"), F.max("line_no").alias("line_no"))
-    )
+_NEUTRAL_STARS = 3
 
 
-def _affinities(likings: DataFrame, listed: DataFrame, total_liking: float) -> DataFrame:
-    """How much the users of a `source` app like each listed `app_id`. A null source stands for all users.
+def recommend(reviews: DataFrame, apps: DataFrame, count: int = 10) -> DataFrame:
+    """For every named user, the `count` listed apps they have not reviewed that suit them best.
 
-    Two apps are neighbours when a user reviewed one right after the other. That yields two links per rating,
-    where pairing all of a user's apps would yield their square.
+    A user's latest score for an app counts for it above three stars and against it below. An app's `strength` is
+    the sum of those likings per review in the store or, if that is more and the user has reviewed in the app's
+    niche, per review in that niche.
     """
-    both_ways = F.array(
-        F.struct(F.col("previous.app_id").alias("source"), "app_id", "liking"),
-        F.struct(F.col("app_id").alias("source"), "previous.app_id", "previous.liking"),
-    )
-    links = materialize(
-        with_previous(likings, "userName", ["line_no"])
-        .where(F.col("previous").isNotNull())
-        .select(F.inline(both_ways))
-        .groupBy("source", "app_id")
-        .agg(F.sum("liking").alias("liking"))
-    )
-    totals = links.groupBy("source").agg((F.sum("liking") + SHRINKAGE).alias("total"))
-    by_source = lookup(lookup(links, totals, "source"), listed, "app_id", "left_semi").select(
-        "source", "app_id", (F.col("liking") / F.col("total")).alias("affinity")
-    )
-    overall = listed.join(likings.groupBy("app_id").agg(F.sum("liking").alias("liking")), "app_id", "left").select(
-        F.lit(None), "app_id", or_zero("liking") / (total_liking + SHRINKAGE)
-    )
-    return by_source.union(overall)
+    likings = materialize(user_likings(reviews))
+    found = candidates(likings, find_niches(likings), listed_app_ids(apps), count)
+    best_claims = found.groupBy("userName", "app_id").agg(F.max("strength").alias("strength"))
+    unseen = best_claims.join(likings, ["userName", "app_id"], "left_anti")
+    ranked = top_per_group(unseen, ["userName"], [F.desc("strength"), "app_id"], count)
+    return ranked.select("userName", "place", "app_id", "strength")
 
 
-def recommend(reviews: DataFrame, apps: DataFrame, count: int = 10) -> DataFrame:
-    """For every named user, the `count` listed apps they have not reviewed that suit them best.
+def user_likings(reviews: DataFrame) -> DataFrame:
+    """One row per user and reviewed app: the latest valid score as a `liking` from -1 to 1, or 0 without one."""
+    latest_score = F.max_by("score", F.when(ratings.is_valid("score"), F.col("line_no")))
+    liking = or_zero((latest_score - _NEUTRAL_STARS) / (ratings.STARS[-1] - _NEUTRAL_STARS))
+    return signed(of_apps(reviews)).groupBy("userName", "app_id").agg(liking.alias("liking"))
+
 
-    An app's `strength` is its best claim on the user: its affinity to an app they rated, times how much they
-    liked that one, or else its general popularity.
+def candidates(likings: DataFrame, niches: DataFrame, listed: DataFrame, count: int) -> DataFrame:
+    """Rows (`userName`, `app_id`, `strength`) among which each user's best `count` unseen apps are sure to be.
 
-    The result is exact. A user who has reviewed n apps can find nothing better beyond the first `count` + n
-    entries of any source's list, so only those are looked up.
+    Apps are ranked once per niche, and once for the whole store, whose niche is null. A user who has reviewed n apps
+    of a list can find nothing better beyond its first `count` + n. As an app is in only one niche, that makes at most
+    2 * (`count` + 1) candidates per rating.
     """
-    likings, overall = materialize_measured(_likings(reviews), liking=or_zero(F.sum("liking")))
-    affinities = _affinities(likings, listed_app_ids(apps), overall["liking"])
-    entries = materialize(number_rows(affinities, ["source", F.desc("affinity"), "app_id"], "entry"))
-    lists = entries.groupBy("source").agg(F.min("entry"), F.max("entry")).toDF("list", "first", "last")
+    own_and_store = F.explode(F.array_distinct(F.array("niche", F.lit(None))))
+    placed = lookup(likings, niches, "app_id").withColumn("niche", own_and_store)
+    volumes = placed.groupBy(F.col("niche").alias("list")).agg(F.count("*").alias("volume"))
+    liked = likings.groupBy("app_id").agg(F.sum("liking").alias("liking")).join(niches, "app_id")
+    in_lists = listed.join(liked, "app_id", "left").withColumn("niche", own_and_store)
+    same_list = F.col("niche").eqNullSafe(F.col("list"))
+    strength = or_zero(F.col("liking") / (F.col("volume") + SHRINKAGE))
+    rated = lookup(in_lists, volumes, same_list).select("niche", "app_id", strength.alias("strength"))
+    entries = number_rows(rated, ["niche", F.desc("strength"), "app_id"], "entry")
+    lists = entries.groupBy("niche").agg(F.min("entry"), F.max("entry")).toDF("list", "first", "last")
 
-    users = likings.groupBy("userName").agg(F.count("*").alias("seen"))
-    liked = lookup(likings.where(F.col("liking") > 0), users, "userName").select("userName", "seen", "app_id", "liking")
-    tastes = liked.union(users.select("userName", "seen", F.lit(None), F.lit(1.0)))
+    interests = placed.groupBy("userName", "niche").agg(F.count("*").alias("seen"))
     worth_a_look = F.sequence("first", F.least("last", F.col("first") + F.col("seen") + (count - 1)))
-    wanted = lookup(tastes, lists, F.col("app_id").eqNullSafe(F.col("list")), "inner").select(
-        "userName", "liking", F.explode(worth_a_look).alias("entry")
-    )
-    claims = lookup(wanted, entries, "entry").select(
-        "userName", "app_id", (F.col("liking") * F.col("affinity")).alias("strength")
-    )
-    best_claims = claims.groupBy("userName", "app_id").agg(F.max("strength").alias("strength"))
-    unseen = best_claims.join(likings, ["userName", "app_id"], "left_anti")
-    ranked = top_per_group(unseen, ["userName"], [F.desc("strength"), "app_id"], count)
-    return ranked.select("userName", "place", "app_id", "strength")
+    wanted = lookup(interests, lists, same_list, "inner").select("userName", F.explode(worth_a_look).alias("entry"))
+    return lookup(wanted, entries, "entry").select("userName", "app_id", "strength")

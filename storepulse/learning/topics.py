@@ -1,69 +1,61 @@
-"""The recurring topics of complaints, by latent Dirichlet allocation."""
+"""The recurring topics of complaints, by bisecting k-means on their TF-IDF vectors.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+A complaint is a sentence or two, so it is taken to have one topic. Words are hashed, which needs no vocabulary and
+leaves none out, and every pass of the training reads every complaint.
+"""
+
+from pyspark.ml.clustering import BisectingKMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import ratings
 from storepulse.functions.text import words
+from storepulse.operators.dedupe import top_per_group
+from storepulse.operators.joins import lookup
 from storepulse.operators.review_log import current_versions, of_apps, rated
-from storepulse.scratch import materialize_measured
-
-TOPIC_MIX = "app_id string, topic int, top_words string, complaints bigint, share double"
-
-# Online LDA learns from mini-batches. Together they amount to at least this many passes over all complaints.
-_PASSES, _BATCHES, _SMALLEST_BATCH = 2, 20, 2000
-
-
-def _vocabulary(complaints: DataFrame, size: int) -> list[str]:
-    """The `size` words that most complaints use. A word of a single complaint cannot be a recurring topic."""
-    usage = complaints.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") > 1)
-    return [row.word for row in usage.orderBy(F.desc("count"), "word").limit(size).collect()]
+from storepulse.scratch import materialize, materialize_measured
 
 
 def complaint_topics(
-    reviews: DataFrame, topics: int = 8, vocabulary_size: int = 10_000, words_shown: int = 8, seed: int = 0
+    reviews: DataFrame, topics: int = 8, hash_buckets: int = 1 << 16, words_shown: int = 8, seed: int = 0
 ) -> DataFrame:
-    """Per app and `topic` of low-rated reviews: the topic's `top_words` and its `share` of the app's complaints.
+    """Per app and `topic` of its low-rated reviews: the topic's `top_words` and its `share` of the app's `complaints`.
 
-    An app's shares add up to 1. `complaints` counts its low-rated reviews that use a word of the vocabulary.
+    Complaints without a word other than stop words have a null topic, so every complaining app has a row and its
+    shares add up to 1.
     """
     stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
+    has_words = F.size("words") > 0
     complaints, corpus = materialize_measured(
         rated(of_apps(current_versions(reviews)))
-        .where(ratings.is_low("score") & F.col("content").isNotNull())
-        .select("app_id", F.array_except(words("content"), stop_words).alias("words")),
-        size=F.count("*"),
+        .where(ratings.is_low("score"))
+        .select("app_id", F.array_except(words(F.coalesce("content", F.lit(""))), stop_words).alias("words")),
+        worded=F.count_if(has_words),
+    )
+    assigned = complaints.where(~has_words).withColumn("topic", F.lit(None).cast("int"))
+    if corpus["worded"]:
+        assigned = materialize(assigned.union(_with_topic(complaints.where(has_words), topics, hash_buckets, seed)))
+
+    mixes = assigned.groupBy("app_id", "topic").count()
+    mixes = mixes.withColumn("complaints", F.sum("count").over(Window.partitionBy("app_id")))
+    return lookup(mixes, _top_words(assigned, words_shown), "topic").select(
+        "app_id", "topic", "top_words", "complaints", (F.col("count") / F.col("complaints")).alias("share")
     )
-    vocabulary = _vocabulary(complaints, vocabulary_size)
-    if not vocabulary:
-        return reviews.sparkSession.createDataFrame([], TOPIC_MIX)
 
-    documents = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(complaints)
-    batch_share = min(1.0, max(_PASSES / _BATCHES, _SMALLEST_BATCH / corpus["size"]))
-    lda = LDA(k=topics, maxIter=_BATCHES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-    model = lda.setOptimizeDocConcentration(False).fit(documents)
-    top_words = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(words_shown).collect())
-    ]
 
-    # A complaint without a known word gets a mix of all zeros.
-    mixes = model.transform(documents).select("app_id", vector_to_array("topicDistribution").alias("mix"))
-    totals = mixes.groupBy("app_id").agg(
-        F.count_if(F.array_max("mix") > 0).alias("complaints"),
-        F.array(*(F.sum(F.col("mix")[index]) for index in range(topics))).alias("weights"),
-    )
-    return (
-        totals.where(F.col("complaints") > 0)
-        .select("app_id", "complaints", F.posexplode("weights").alias("index", "weight"))
-        .select(
-            "app_id",
-            (F.col("index") + 1).alias("topic"),
-            F.lit(top_words)[F.col("index")].alias("top_words"),
-            "complaints",
-            (F.col("weight") / F.col("complaints")).alias("share"),
-        )
-    )
+def _with_topic(complaints: DataFrame, topics: int, hash_buckets: int, seed: int) -> DataFrame:
+    counted = HashingTF(numFeatures=hash_buckets, inputCol="words", outputCol="counts").transform(complaints)
+    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
+    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
+    clustered = BisectingKMeans(k=topics, maxIter=8, seed=seed).fit(vectors).transform(vectors)
+    return clustered.select(*complaints.columns, (F.col("prediction") + 1).alias("topic"))
+
+
+def _top_words(assigned: DataFrame, count: int) -> DataFrame:
+    """Each topic's most telling words: those that it uses often, and that are seldom used elsewhere."""
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    telling = F.col("count") / F.sum("count").over(Window.partitionBy("word")) * F.col("count")
+    best = top_per_group(uses.withColumn("telling", telling), ["topic"], [F.desc("telling"), "word"], count)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+    return best.groupBy("topic").agg(F.array_join(in_order["word"], " ").alias("top_words"))

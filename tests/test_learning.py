@@ -2,14 +2,14 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import pairwise
+from itertools import product
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.learning import forecast, recommend, segments, topics
+from storepulse.learning import forecast, niches, recommend, segments, topics
 from storepulse.learning.text_models import SentimentModel
 from storepulse.operators.dedupe import keep_first
 from storepulse.operators.review_log import current_versions, dated, rated, signed
@@ -143,8 +143,16 @@ def test_planted_complaint_topics_are_recovered(spark):
     main_topics = topics.complaint_topics(
         feed_frame(spark, "raw_reviews", reviews), topics=2, words_shown=4
     ).where("share > 0.8")
-    found = {row.app_id: (sorted(row.top_words.split()), row.complaints) for row in main_topics.collect()}
-    assert found == {app: (sorted(words), 60) for app, words in themes.items()}
+    found = {row.app_id: (sorted((row.top_words or "").split()), row.complaints) for row in main_topics.collect()}
+    assert found == {"a": (sorted(themes["a"]), 61), "b": (sorted(themes["b"]), 60), "c": ([], 1)}
+
+
+def test_a_small_apps_topic_survives_beside_many_commoner_words(spark):
+    common = " ".join(map("".join, product("bcdfgjkqvxz", repeat=4)))
+    texts = [("large", common)] * 6 + [("small", "battery drains")] * 5
+    reviews = [{"reviewId": str(n), "app_id": app, "score": 1, "content": text} for n, (app, text) in enumerate(texts)]
+    mixes = topics.complaint_topics(feed_frame(spark, "raw_reviews", reviews))
+    assert rows_of(mixes.where("app_id = 'small'"), "top_words", "complaints", "share") == [("battery drains", 5, 1.0)]
 
 
 def test_each_apps_topic_shares_add_up_to_one(spark, awkward_dir):
@@ -154,6 +162,33 @@ def test_each_apps_topic_shares_add_up_to_one(spark, awkward_dir):
     assert totals and totals == pytest.approx([1] * len(totals))
 
 
+def test_low_stars_count_against_an_app_and_all_of_a_users_ratings_count(spark):
+    log = [(user, app, 5) for user in range(40) for app in (f"first {user % 2}", f"own {user}", f"second {user % 2}")]
+    log += [(user, "hated", 1) for user in range(40)]
+    log += [("even", "first 0", 5), ("odd", "first 1", 4), ("undecided", "first 0", None)]
+    listed = ["hated", "first 0", "first 1", "second 0", "second 1", "unrated"]
+    log += [("insatiable", app, 3) for app in listed[:-1]]
+    reviews = [{"userName": str(user), "app_id": app, "score": score} for user, app, score in log]
+    apps = feed_frame(spark, "raw_apps", [{"appId": app} for app in listed])
+    found = defaultdict(list)
+    for row in sorted(recommend.recommend(feed_frame(spark, "raw_reviews", reviews), apps, count=3).collect()):
+        found[row.userName].append(row.app_id)
+
+    assert (found["even"][0], found["odd"][0], found["insatiable"]) == ("second 0", "second 1", ["unrated"])
+    assert sorted(found["undecided"]) == ["first 1", "second 0", "second 1"]
+    assert not any("hated" in own for own in found.values())
+
+
+@pytest.mark.parametrize("apps_per_user", [50, 400])
+def test_candidates_grow_in_line_with_the_ratings(spark, apps_per_user):
+    likings = spark.range(20_000).selectExpr(
+        f"string(id DIV {apps_per_user}) AS userName", "string(id * 7 % 997) AS app_id", "double(1) AS liking"
+    )
+    listed = likings.select("app_id").distinct()
+    for niche in (F.col("app_id"), F.lit("all in one")):
+        assert recommend.candidates(likings, listed.withColumn("niche", niche), listed, 10).count() <= 2.4 * 20_000
+
+
 def test_recommendations_equal_scoring_every_app_for_every_user(spark):
     random = Random(0)
     log = [
@@ -161,35 +196,28 @@ def test_recommendations_equal_scoring_every_app_for_every_user(spark):
         for _ in range(250)
     ]
     listed = [f"app {number}" for number in range(2, 45)]
-    likings = defaultdict(dict)
+    reviews = feed_frame(
+        spark, "raw_reviews", [{"userName": user, "app_id": app, "score": score} for user, app, score in log]
+    )
+    niche_of = dict(niches.find_niches(recommend.user_likings(reviews)).collect())
+    likings, totals = defaultdict(dict), Counter()
     for user, app, score in log:
-        earlier = likings[user].pop(app, 0)
-        likings[user][app] = score / 5 if score else earlier
-    links = defaultdict(Counter)
+        likings[user][app] = (score - 3) / 2 if score else likings[user].get(app, 0)
     for liked in likings.values():
-        links[None].update(liked)
-        for first, second in pairwise(liked):
-            links[first][second] += liked[second]
-            links[second][first] += liked[first]
+        totals.update(liked)
+    volumes = Counter(niche_of[app] for liked in likings.values() for app in liked)
 
     def strength(liked, app):
-        return max(
-            liking * links[source][app] / (links[source].total() + recommend.SHRINKAGE)
-            for source, liking in {None: 1, **liked}.items()
-        )
+        shared = [volumes[niche_of[own]] for own in liked if niche_of[own] == niche_of.get(app)]
+        return max(totals[app] / (volume + recommend.SHRINKAGE) for volume in [volumes.total(), *shared])
 
-    reviews = feed_frame(
-        spark, "raw_reviews", [{"userName": user, "app_id": app, "score": score} for user, app, score in log]
-    )
-    found = recommend.recommend(
-        reviews, feed_frame(spark, "raw_apps", [{"appId": app} for app in listed]), count=3
-    ).collect()
-    for user, liked in likings.items():
-        own = sorted(row for row in found if row.userName == user)
-        best = sorted((strength(liked, app) for app in listed if app not in liked), reverse=True)[:3]
-        assert [row.strength for row in own] == pytest.approx(best)
-        assert [strength(liked, row.app_id) for row in own] == pytest.approx(best)
-        assert all(row.app_id in listed and row.app_id not in liked for row in own)
+    expected = [
+        (user, place, app, -negated)
+        for user, liked in likings.items()
+        for place, (negated, app) in zip((1, 2, 3), sorted((-strength(liked, a), a) for a in listed if a not in liked))
+    ]
+    apps = feed_frame(spark, "raw_apps", [{"appId": app} for app in listed])
+    assert_rows(recommend.recommend(reviews, apps, count=3), expected)
 
 
 def test_recommendations_find_more_held_out_apps_than_popularity_does(spark, sample_dir):
