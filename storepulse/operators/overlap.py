@@ -1,18 +1,23 @@
 """Finding things that have at least two members in common, exactly, without pairing up large groups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.functions import ColumnOrName
 from storepulse.functions.numbers import or_zero
 from storepulse.operators.dedupe import top_per_group
 from storepulse.operators.graphs import link_to_smallest
 from storepulse.operators.joins import lookup
+from storepulse.operators.ordering import number_rows
 from storepulse.scratch import materialize, materialize_measured
 
 MIN_SHARED = 2
 
 # A member of more sets than this is "broad". The bound decides how overlaps are found, never which.
-NARROW_REACH = 256
+NARROW_REACH = 128
+
+_BLOCK_SIZE = 128
+_PAIR = ["item", "other_item"]
 
 
 def _other(rows: DataFrame, *shared: str) -> DataFrame:
@@ -26,90 +31,139 @@ def closest_sets(memberships: DataFrame, count: int, narrow_reach: int = NARROW_
     Returns `item`, `place`, `other_item`, `shared` and `similarity`. Only items that share two members
     qualify; ties go to the larger overlap, then to the smaller item.
 
-    A narrow member votes for each pair of its few items. A broad member may be in nearly every set, so it
-    never does; `_add_broad_members` accounts for it instead.
+    A narrow member votes once for each pair of its few items. A broad member may be in nearly every set, so it
+    never does. The pairs found so far set a floor for each item, and `pairs_above_floor` adds those that could
+    reach it on broad members alone.
     """
     memberships = materialize(memberships.select("item", "member").distinct())
     sizes = memberships.groupBy("item").agg(F.count("*").alias("size"))
     reach = memberships.groupBy("member").agg(F.count("*").alias("reach"))
     broad, found = materialize_measured(reach.where(F.col("reach") > narrow_reach), members=F.count("*"))
-    if found["members"]:
-        pairs = materialize(_narrow_overlaps(lookup(memberships, broad, "member", "left_anti")))
-        pairs = _add_broad_members(pairs, lookup(memberships, broad, "member", "inner"), sizes, count)
-    else:
-        pairs = _narrow_overlaps(memberships)
+    if not found["members"]:
+        return _closest(_narrow_overlaps(memberships), sizes, count)
+
+    ranks = number_rows(broad, [F.desc("reach"), "member"], "rank")
+    ranked = materialize(lookup(memberships, ranks, "member", "inner").select("item", "rank"))
+    profiles = materialize(_profiles(ranked).join(sizes, "item"))
+    narrow = _narrow_overlaps(lookup(memberships, broad, "member", "left_anti"))
+    known = _add_broad_members(_once_each(narrow.union(_look_alikes(profiles, count))), ranked, profiles)
+    best = materialize(_closest(known, sizes, count))
+    floors = best.where(F.col("place") == count).select("item", F.col("similarity").alias("floor"))
+    contenders = _once_each(pairs_above_floor(ranked, profiles, floors, count).withColumn("shared", F.lit(0)))
+    # A contender's narrow members go uncounted. If it has any, it is among the best or has already lost to them.
+    both = _add_broad_members(contenders, ranked, profiles).union(best.select(*_PAIR, "shared"))
+    return _closest(_once_each(both), sizes, count)
+
+
+def pairs_above_floor(ranked: DataFrame, profiles: DataFrame, floors: DataFrame, count: int) -> DataFrame:
+    """The pairs whose broad members alone might give `item` a similarity of its `floor` or more.
+
+    A pair is met under its rarest shared member, so it shares no more than the members `remaining` from there on.
+    The items' 64-bit signatures bound it further (Sandes et al., "Bitmap Filter", 2020). Each member's items are
+    sorted by signature into blocks, and an item enters only the blocks whose summary leaves it a chance. Blocks are
+    dealt to all tasks, so no member is a hot key. Of the items with equal broad members, only the smallest can win.
+    """
+    tasks = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    remaining = F.row_number().over(Window.partitionBy("item").orderBy("rank"))
+    postings = ranked.withColumn("remaining", remaining).where(F.col("remaining") >= MIN_SHARED)
+    smallest = top_per_group(profiles, ["profile"], ["size", "item"], count + 1).drop("place")
+    entries = number_rows(lookup(postings, smallest, "item", "inner"), ["rank", "signature", "size", "item"], "block")
+    entries = materialize(_other(entries.withColumn("block", F.floor(F.col("block") / _BLOCK_SIZE)), "rank", "block"))
+    summaries = entries.groupBy("rank", "block").agg(
+        F.bit_or("other_signature").alias("any_has"),
+        F.bit_and("other_signature").alias("all_have"),
+        F.max("other_remaining").alias("most_remaining"),
+        F.min("other_size").alias("least_size"),
+        F.min(F.col("other_size") - F.col("other_broad")).alias("least_narrow"),
+    )
 
-    sized = lookup(lookup(pairs.where(F.col("shared") >= MIN_SHARED), sizes, "item"), _other(sizes), "other_item")
-    similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    best_first = [F.desc("similarity"), F.desc("shared"), "other_item"]
-    ranked = top_per_group(sized.withColumn("similarity", similarity), ["item"], best_first, count)
-    return ranked.select("item", "place", "other_item", "shared", "similarity")
+    def has_chance(any_has: str, all_have: str, other_remaining: str, other_size: str, other_narrow: Column) -> Column:
+        signature, size = F.col("signature"), F.col("size")
+        lacked = F.bit_count(signature.bitwiseAND(F.bitwise_not(any_has)))
+        extra = F.bit_count(F.bitwise_not(signature).bitwiseAND(F.col(all_have)))
+        shared = F.least("remaining", other_remaining, F.col("broad") - lacked)
+        union = size + F.greatest(other_narrow + extra, F.col(other_size) - shared)
+        return (shared >= MIN_SHARED) & (shared / union >= F.col("floor"))
+
+    probes = lookup(postings, profiles.join(floors, "item", "left").fillna(0.0, "floor"), "item")
+    probes = probes.where(F.col("remaining") / F.col("size") >= F.col("floor"))
+    summaries = materialize(summaries.withColumn("shelf", F.floor(F.col("block") / _BLOCK_SIZE)))
+    probes = lookup(probes, summaries.select("rank", "shelf").distinct(), "rank", "inner")
+    # Spark sizes tasks by their input, which is small here. Stated counts keep it from merging them.
+    visits = probes.repartition(tasks, "rank", "shelf").join(summaries, ["rank", "shelf"])
+    visits = visits.where(has_chance("any_has", "all_have", "most_remaining", "least_size", F.col("least_narrow")))
+    pairs = visits.repartition(tasks, "rank", "block").join(entries, ["rank", "block"])
+    narrow = F.col("other_size") - F.col("other_broad")
+    is_close = has_chance("other_signature", "other_signature", "other_remaining", "other_size", narrow)
+    return pairs.where(is_close & (F.col("item") != F.col("other_item"))).select(*_PAIR)
 
 
 def _narrow_overlaps(memberships: DataFrame) -> DataFrame:
     return (
         memberships.groupBy("member")
-        .agg(F.collect_list("item").alias("items"))
-        .select(F.explode("items").alias("item"), "items")
-        .select("item", F.explode("items").alias("other_item"))
-        .where(F.col("item") != F.col("other_item"))
-        .groupBy("item", "other_item")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select(F.posexplode("items").alias("before", "item"), "items")
+        .select("item", F.explode(F.slice("items", 1, F.col("before"))).alias("other_item"))
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
     )
 
 
-def _add_broad_members(pairs: DataFrame, broad: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    """Add broad members to the overlaps in `pairs`, and add the pairs that could win on broad members alone.
+def _once_each(pairs: DataFrame) -> DataFrame:
+    ends = F.least(*_PAIR).alias("item"), F.greatest(*_PAIR).alias("other_item")
+    return pairs.groupBy(*ends).agg(F.max("shared").alias("shared"))
 
-    Items with the same broad members have one `profile`, so overlaps are worked out between profiles. Of all
-    items that overlap a profile equally, the smallest are the most similar. Hence only the `count` smallest,
-    and one more in case it is the item itself, can be among the closest to any item of that profile.
-    """
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("high", "low")))
-    profiles = broad.groupBy("item").agg(
-        F.struct(F.max(F.struct("reach", "member")).alias("broadest"), fingerprint.alias("id")).alias("profile")
-    )
-    profiles = materialize(profiles.join(sizes, "item"))
-    profile_of = profiles.select("item", "profile")
-    both = ["profile", "other_profile"]
-    pairs = lookup(lookup(pairs, profile_of, "item"), _other(profile_of), "other_item")
-    contents = materialize(lookup(broad, profile_of, "item").select("profile", "member").distinct())
-    overlaps = materialize(_profile_overlaps(contents, pairs.select(*both).dropna()))
 
-    smallest = top_per_group(profiles, ["profile"], ["size", "item"], count + 1).drop("place")
-    contenders = lookup(overlaps.where(F.col("broad") >= MIN_SHARED), _other(smallest), "other_profile", "inner")
-    contenders = top_per_group(contenders, ["profile", "broad"], ["other_size", "other_item"], count + 1)
-    broad_only = lookup(profile_of, contenders, "profile", "inner").where(F.col("item") != F.col("other_item"))
-    return (
-        lookup(pairs, overlaps, both)
-        .select("item", "other_item", (F.col("shared") + or_zero("broad")).alias("shared"))
-        .union(broad_only.select("item", "other_item", "broad"))
-        .groupBy("item", "other_item")
-        .agg(F.max("shared").alias("shared"))
+def _closest(pairs: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """Each item's best partners among `pairs`, which has each pair in one direction."""
+    sized = lookup(lookup(pairs.where(F.col("shared") >= MIN_SHARED), sizes, "item"), _other(sizes), "other_item")
+    similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+    turned = F.struct(F.col("other_item").alias("item"), F.col("item").alias("other_item"))
+    both_ways = sized.select(F.inline(F.array(F.struct(*_PAIR), turned)), "shared", similarity.alias("similarity"))
+    ranked = top_per_group(both_ways, ["item"], [F.desc("similarity"), F.desc("shared"), "other_item"], count)
+    return ranked.select("item", "place", "other_item", "shared", "similarity")
+
+
+def _bit_of_rank() -> Column:
+    return F.expr("shiftleft(1L, int(rank % 64))")
+
+
+def _profiles(ranked: DataFrame) -> DataFrame:
+    """Per item: the number of its `broad` members, their `signature`, the `rarest`, and a 128-bit `profile` hash."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "rank")).alias(half) for half in ("high", "low"))
+    return ranked.groupBy("item").agg(
+        F.count("*").alias("broad"),
+        F.bit_or(_bit_of_rank()).alias("signature"),
+        F.max("rank").alias("rarest"),
+        F.struct(*halves).alias("profile"),
     )
 
 
-def _profile_overlaps(contents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The members shared (`broad`) by the `wanted` pairs of profiles and by every pair that shares two.
+def _look_alikes(profiles: DataFrame, count: int) -> DataFrame:
+    """A few likely partners for each item, its neighbours by signature. They only serve to raise its floor."""
 
-    Of two shared members, the narrower is the broadest of neither profile. So each profile's broadest member
-    stays out of the join and is checked afterwards, one pair at a time.
-    """
-    both = ["profile", "other_profile"]
-    narrower = contents.where(F.col("member") != F.col("profile.broadest.member"))
-    counted = (
-        narrower.join(_other(narrower, "member"), "member")
-        .select(*both, F.lit(1).alias("broad"))
-        .union(wanted.select(*both, F.lit(0)))
-        .groupBy(*both)
-        .agg(F.sum("broad").alias("broad"))
+    def neighbours(*order: ColumnOrName) -> DataFrame:
+        ranged = profiles.repartitionByRange(*order, "size", "item").withColumn("range", F.spark_partition_id())
+        following = Window.partitionBy("range").orderBy(*order, "size", "item").rowsBetween(1, count + 1)
+        others = ranged.withColumn("others", F.collect_list("item").over(following))
+        return others.select("item", F.explode("others"), F.lit(0))
+
+    return neighbours("rarest", "signature").union(neighbours(F.reverse(F.bin("signature"))))
+
+
+def _add_broad_members(pairs: DataFrame, ranked: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add to `shared` the broad members that both items have, 64 at a time, from the item that has fewer."""
+    word = F.floor(F.col("rank") / 64).alias("word")
+    words = ranked.groupBy("item", word).agg(F.bit_or(_bit_of_rank()).alias("bits"))
+    counts = profiles.select("item", "broad")
+    is_fewer = or_zero("broad") <= or_zero("other_broad")
+    turned = lookup(lookup(pairs, counts, "item"), _other(counts), "other_item").select(
+        *(F.when(is_fewer, F.col(one)).otherwise(F.col(other)).alias(one) for one, other in (_PAIR, _PAIR[::-1])),
+        "shared",
     )
-    holds_last_member = [
-        F.col("holder") == F.greatest(*both),
-        F.col("member") == F.least(*both)["broadest"]["member"],
-    ]
-    checked = lookup(counted, contents.withColumnRenamed("profile", "holder"), holds_last_member)
-    return checked.select(*both, (F.col("broad") + F.isnotnull("member").cast("int")).alias("broad"))
+    compared = lookup(lookup(turned, words, "item"), _other(words, "word"), ["other_item", "word"])
+    in_both = or_zero(F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))))
+    return compared.groupBy(*_PAIR).agg((F.max("shared") + in_both).alias("shared"))
 
 
 def co_occurrence_links(visits: DataFrame) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from storepulse import scratch
 from storepulse.operators import graphs, overlap
 from storepulse.operators.review_log import with_time
 from storepulse.plans import insights
@@ -32,6 +37,15 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     )
 
 
+def test_graph_loops_keep_only_their_last_pass(spark):
+    shared = Path(urlparse(scratch.shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    components = graphs.connected_components(spark.range(8).selectExpr("id AS node", "id + 1 AS parent"))
+    counted = graphs.iterate(spark.range(1), [lambda rows: rows.selectExpr("id + 1 AS id")] * 22)
+    assert (components.where("component = 0").count(), counted.first().id) == (9, 22)
+    assert len(set(shared.iterdir()) - before) == 2
+
+
 @pytest.mark.parametrize("narrow_reach", [1, 6, 1000])
 def test_closest_sets_are_exact_whichever_members_count_as_broad(spark, narrow_reach):
     random = Random(narrow_reach)
@@ -58,6 +72,24 @@ def test_members_of_every_set_do_not_cause_all_pairs(spark):
     assert_rows(closest.groupBy("other_item", "shared").count(), [(0, 3, 49_999), (1, 3, 49_999), (2, 3, 2)])
 
 
+def test_broad_members_of_differing_sets_cause_few_pairs_in_many_tasks(spark, as_if_large, monkeypatch):
+    sets = np.random.default_rng(0).integers(1 << 16, size=20_000)
+    memberships = [(item, bit) for item, bits in enumerate(sets.tolist()) for bit in range(16) if bits >> bit & 1]
+    search, searches = overlap.pairs_above_floor, []
+    monkeypatch.setattr(overlap, "pairs_above_floor", lambda *given: searches.append(found := search(*given)) or found)
+    closest = overlap.closest_sets(frame(spark, "item int, member int", memberships), 5).where("item % 50 = 0")
+
+    expected = []
+    for item in range(0, len(sets), 50):
+        shared, either = (np.bitwise_count(bits).astype(int) for bits in (sets & sets[item], sets | sets[item]))
+        order = np.lexsort((-shared, -shared / np.maximum(either, 1)))
+        rivals = order[(shared[order] >= 2) & (order != item)][:5].tolist()
+        expected += [(item, place, other) for place, other in enumerate(rivals, 1)]
+    assert_rows(closest.select("item", "place", "other_item"), expected)
+    by_task = [pairs for _, pairs in searches[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) < 150 * len(sets) and max(by_task) < sum(by_task) / 5
+
+
 def test_co_occurrence_links_connect_the_same_people_as_all_pairs_would(spark):
     random = Random(3)
     visits = {(random.randrange(150), random.randrange(25), random.randrange(3)) for _ in range(330)}
