@@ -41,22 +41,26 @@ def reading_sample(reviews: DataFrame, count: int = 3) -> DataFrame:
 def complaint_phrases(reviews: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The two-word phrases that make up at least `min_share` of all such phrases in low-rated reviews.
 
-    Phrases repeat so much that summing them within each task leaves little to shuffle, so the counts can
-    afford to be exact.
+    A first pass over all phrases finds, in fixed memory, a list that is sure to hold the frequent ones. A second
+    counts those exactly, and all others as one.
     """
     neighbours = F.arrays_zip("words", F.slice("words", 2, F.array_size("words")).alias("next"))
-    counts, totals = materialize_measured(
+    phrases = (
         rated(reviews)
         .where(ratings.is_low("score"))
         .select(words("content").alias("words"))
         .select(F.inline(neighbours).alias("first", "second"))
         .where(F.col("second").isNotNull())
-        .groupBy(F.concat_ws(" ", "first", "second").alias("phrase"))
+        .select(F.concat_ws(" ", "first", "second").alias("phrase"))
+    )
+    (candidates,) = phrases.freqItems(["phrase"], min_share / 2).first()
+    counts, totals = materialize_measured(
+        phrases.groupBy(F.when(F.col("phrase").isin(candidates), F.col("phrase")).alias("phrase"))
         .agg(F.count("*").alias("occurrences")),
         phrases=or_zero(F.sum("occurrences")),
     )
     counts = counts.withColumn("total_phrases", F.lit(totals["phrases"]).cast("bigint"))
-    return counts.where(F.try_divide("occurrences", "total_phrases") >= min_share)
+    return counts.where(F.isnotnull("phrase") & (F.try_divide("occurrences", "total_phrases") >= min_share))
 
 
 def telling_words(reviews: DataFrame, count: int = 25, min_reviews: int = 10) -> DataFrame:

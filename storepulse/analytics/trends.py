@@ -14,7 +14,8 @@ from storepulse.functions.numbers import finite, or_zero
 from storepulse.functions.sentiment import DEFAULT_LEXICON, searchable
 from storepulse.functions.times import month_start, week_start
 from storepulse.operators import history, metrics
-from storepulse.operators.joins import within_interval
+from storepulse.operators.catalog import with_category
+from storepulse.operators.joins import lookup, within_interval
 from storepulse.operators.ordering import with_previous
 from storepulse.operators.review_log import current_versions, dated, of_apps, rated
 from storepulse.scratch import materialize
@@ -194,3 +195,40 @@ def edit_transitions(reviews: DataFrame) -> DataFrame:
             F.avg(hours_since).alias("avg_hours"),
         )
     )
+
+
+def rating_change_drivers(reviews: DataFrame, apps: DataFrame) -> DataFrame:
+    """Split the change in each category's mean rating from one month to the next among its apps.
+
+    `rating_effect` is what an app adds by being rated differently, and `mix_effect` what it adds by making up a
+    different share of the reviews. Together they add up to the change. Both months must have reviews.
+    """
+    by_app = (
+        dated(rated(of_apps(current_versions(reviews))))
+        .groupBy("app_id", month_start("review_at").alias("month"))
+        .agg(F.count("*").alias("reviews"), F.sum("score").alias("stars"))
+    )
+    # Every month is the new one of its own comparison, and the old one of the next month's.
+    in_both_roles = with_category(by_app, apps).withColumn("age", F.explode(F.lit([0, 1])))
+    sums = {
+        f"{role}_{name}": or_zero(F.sum(F.when(F.col("age") == age, F.col(name))))
+        for age, role in enumerate(("new", "old"))
+        for name in ("reviews", "stars")
+    }
+    compared = materialize(
+        in_both_roles.groupBy("category_id", F.add_months("month", "age").alias("month"), "app_id").agg(
+            *(total.alias(name) for name, total in sums.items())
+        )
+    )
+    period = ["category_id", "month"]
+    totals = compared.groupBy(*period).agg(*(F.sum(name).alias(f"all_{name}") for name in sums))
+    measures = lookup(compared, totals.where("all_old_reviews > 0 AND all_new_reviews > 0"), period, "inner").select(
+        *period,
+        "app_id",
+        *((F.col(f"{role}_reviews") / F.col(f"all_{role}_reviews")).alias(f"{role}_share") for role in ("old", "new")),
+        *(F.try_divide(f"{role}_stars", f"{role}_reviews").alias(f"{role}_score") for role in ("old", "new")),
+        (F.col("all_old_stars") / F.col("all_old_reviews")).alias("old_mean"),
+    )
+    gained, lead = F.col("new_share") - F.col("old_share"), F.coalesce("old_score", "new_score") - F.col("old_mean")
+    rating_effect = or_zero(F.col("new_share") * (F.col("new_score") - F.col("old_score")))
+    return measures.withColumns({"rating_effect": rating_effect, "mix_effect": gained * lead}).drop("old_mean")

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import or_zero
-from storepulse.functions.text import is_blank
+from storepulse.functions.text import is_blank, null_if_token
 from storepulse.operators import strict
 from storepulse.operators.catalog import listed_app_ids
 from storepulse.operators.dedupe import keep_first
 from storepulse.operators.review_log import of_apps
+from storepulse.scratch import materialize
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,6 +40,36 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def match_columns(drifted: DataFrame, usual: DataFrame) -> DataFrame:
+    """Compare each text column of `drifted` with each of `usual` by how their values are distributed.
+
+    `overlap` sums, over the `shared_values`, the smaller of a value's two shares. A pair is `proposed` as a renaming
+    if it beats every other pair of either of its columns. Nulls and null tokens are ignored.
+    """
+
+    def shares(rows: DataFrame, side: str) -> DataFrame:
+        values = rows.unpivot([], rows.columns, side, "value").where(null_if_token("value").isNotNull())
+        counts = materialize(values.groupBy(side, "value").count())
+        # One row per column.
+        totals = F.broadcast(counts.groupBy(side).agg(F.sum("count").alias("total")))
+        return counts.join(totals, side).select(side, "value", (F.col("count") / F.col("total")).alias(f"{side}_share"))
+
+    sides = ["drifted_column", "usual_column"]
+    shared = shares(drifted, sides[0]).join(shares(usual, sides[1]), "value")
+    every_pair = drifted.sparkSession.range(0, 1, 1, 1)
+    for side, rows in zip(sides, (drifted, usual)):
+        every_pair = every_pair.withColumn(side, F.explode(F.lit(rows.columns)))
+    pairs = (
+        shared.select(*sides, F.least(*(f"{side}_share" for side in sides)).cast("decimal(30,28)").alias("share"))
+        .union(every_pair.select(*sides, F.lit(None)))
+        .groupBy(*sides)
+        # A sum of decimals does not depend on the order of rows, so equal columns tie.
+        .agg(F.count("share").alias("shared_values"), or_zero(F.sum("share").cast("double")).alias("overlap"))
+    )
+    as_good = (F.count("*").over(Window.partitionBy(side).orderBy(F.round("overlap", 14).desc())) for side in sides)
+    return pairs.withColumn("proposed", (F.col("overlap") > 0) & (F.greatest(*as_good) == 1))
+
+
 def reconcile_counts(raw_reviews: DataFrame, apps: DataFrame) -> DataFrame:
     """Per app, the review count and mean under the lenient, the strict and the warehouse rules."""
     by_review = (

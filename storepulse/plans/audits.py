@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators import catalog, history, json_lines, pages, profiling
+from storepulse.operators import catalog, history, json_lines, pages, profiling, strict
+from storepulse.schemas import REVIEW_COLUMNS
 from storepulse.sources import feeds
 from storepulse.sources.output import Output
 
@@ -56,6 +57,12 @@ def raw_review_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiling.profile_columns(reviews, reviews.columns)
 
 
+def match_drifted_columns(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Propose the renaming for a drifted review delivery from its values alone."""
+    usual = strict.standardize_all(feeds.REVIEW_DELIVERY.read_by_header(spark, input_dir)).select(*REVIEW_COLUMNS)
+    return profiling.match_columns(feeds.DRIFTED_DELIVERY.read(spark, input_dir), usual)
+
+
 def page_chain_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find paginated fetches that lost pages or broke off, so that those apps can be fetched again."""
     return pages.audit_fetches(feeds.PAGES.read(spark, input_dir))

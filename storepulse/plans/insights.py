@@ -45,6 +45,11 @@ def release_rating_shift(spark: SparkSession, input_dir: str) -> DataFrame:
     return trends.release_shifts(REVIEWS.read(spark, input_dir))
 
 
+def rating_change_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Explain each category's monthly rating change by app: rated differently, or reviewed more or less."""
+    return trends.rating_change_drivers(REVIEWS.read(spark, input_dir), APPS.read(spark, input_dir))
+
+
 def price_change_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare review volume and rating in the 30 days before and after each price change."""
     return trends.price_change_impact(UNORDERED_REVIEWS.read(spark, input_dir), CRAWLS.read(spark, input_dir))
