@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +29,7 @@ from storepulse.operators.joins import lookup
 from storepulse.scratch import materialize
 
 _PAGE_BYTES = 1 << 18
+_SLICE_BYTES = 1 << 15
 _PLACE = ["doc_id", "text_hash", "begin", "end"]
 _PAIR = ["doc_id", "text_hash", "source_doc_id", "source_text_hash"]
 _PASSAGE = pa.struct(
@@ -149,20 +150,34 @@ def _join_intervals(links: DataFrame) -> DataFrame:
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add `text` and `source_text`, the two stretches that a candidate points at, in one join with the texts."""
-    sides = {"text": "", "source_text": "source_"}
+    """Add `text` and `source_text`, the two stretches that a candidate points at, in one join with the texts.
+
+    Texts are joined in slices, or a very long one would be copied whole for each of its many candidates.
+    """
+
+    def slices(begin: Column, end: Column) -> Column:
+        return F.explode(F.sequence(begin - begin % _SLICE_BYTES, end, F.lit(_SLICE_BYTES))).alias("slice")
+
+    def cut(begin: Column, end: Column) -> Column:
+        return F.substring("text", (begin + 1).cast("int"), (end - begin).cast("int")).alias("text")
+
+    def joined(side: str) -> Column:
+        parts = F.sort_array(F.array_distinct(F.collect_list(F.when(F.col("side") == side, F.struct(start, "text")))))
+        return F.aggregate(parts["text"], F.lit(b""), lambda so_far, part: F.concat(so_far, part)).alias(side)
+
+    start, sides = F.col("slice"), {"text": "", "source_text": "source_"}
     requests = [
         F.struct(F.lit(side).alias("side"), *(F.col(prefix + name).alias(name) for name in _PLACE))
         for side, prefix in sides.items()
     ]
     wanted = candidates.select(F.struct("*").alias("candidate"), F.inline(F.array(*requests)))
-    excerpt = F.substring("text", (F.col("begin") + 1).cast("int"), (F.col("end") - F.col("begin")).cast("int"))
+    sliced = texts.select("*", slices(F.lit(0), F.length("text"))).withColumn("text", cut(start, start + _SLICE_BYTES))
     return (
-        lookup(wanted, texts, ["doc_id", "text_hash"])
-        .select("candidate.*", "side", excerpt.alias("excerpt"))
+        lookup(wanted.select("*", slices(F.col("begin"), F.col("end"))), sliced, ["doc_id", "text_hash", "slice"])
+        .select("candidate.*", "side", start, cut(F.greatest("begin", start) - start, F.col("end") - start))
         .repartition(shuffle_partitions(candidates), *_PLACE)
         .groupBy(*candidates.columns)
-        .agg(*(F.max(F.when(F.col("side") == side, F.col("excerpt"))).alias(side) for side in sides))
+        .agg(*map(joined, sides))
     )
 
 
