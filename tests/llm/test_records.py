@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from storepulse.llm import framing, queries, records, tokens
 from tests.llm.corpora import documents, prose, token_ids, tokenizer, tokenizer_file
 
-TRICKY = [*" \n\t\r.,'!1aZé日😀\x1c\x85  　", "'s", "'ll", "  ", "\n\n", "word", "<|endoftext|>"]
+TRICKY = [*" \n\t\r.,'!1aZé日😀\x1c\x85\xa0\u2003\u3000", "'s", "'ll", "  ", "\n\n", "word", "<|endoftext|>"]
 NAMES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 
 
