@@ -14,12 +14,17 @@ def app_names(apps: DataFrame) -> DataFrame:
 
 
 def tag_reviews(pages: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per review on the pages of the apps in `names`, with its page, `place` and app."""
+    """One row per review on the pages of the apps in `names`, with its page, `place` and app.
+
+    These take the place of any field of the review that has the same name.
+    """
+    own = pages.schema["reviews"].dataType.elementType.names
+    fields = (F.col("review")[name].alias(name) for name in own if name not in ("page_id", "place", *names.columns))
     return (
-        lookup(pages, names, "app_id", "inner")
+        lookup(pages.select("page_id", "app_id", "reviews"), names, "app_id", "inner")
         .select("page_id", "app_id", "app_name", F.posexplode("reviews").alias("index", "review"))
         .where(F.col("review").isNotNull())
-        .select("page_id", (F.col("index") + 1).alias("place"), "app_id", "app_name", "review.*")
+        .select("page_id", (F.col("index") + 1).alias("place"), "app_id", "app_name", *fields)
     )
 
 

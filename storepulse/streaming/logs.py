@@ -54,7 +54,8 @@ def stream_clean_feeds(
     """Validate both CSV review feeds as files arrive, into one clean table and one quarantine.
 
     A malformed file must not block the stream, so it is quarantined as one row with its name, and its problem as
-    the outcome. Returns how many rows the two tables hold per feed, app and outcome.
+    the outcome. A header that no known renaming covers does stop it. Returns how many rows the two tables hold per
+    feed, app and outcome.
     """
     output = Output(spark, output_dir)
     deliveries = {"batch": feeds.REVIEW_DELIVERY, "drift": feeds.DRIFTED_DELIVERY}

@@ -1,5 +1,6 @@
 """The star schema over several runs: incremental facts, app history, restated days and data tests."""
 
+import os
 import re
 from datetime import date, datetime
 from decimal import Decimal
@@ -9,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse import schemas
+from storepulse.jobs import equivalent_sql
 from storepulse.operators import checks, increments, star_schema
 from storepulse.plans import warehouse
 from storepulse.sources import feeds
 from storepulse.sources.keyed_table import KeyedTable
 from tests.awkward_data import CRAWL_TIMES, awkward_feeds
-from tests.comparing import assert_rows, assert_same_table, rows_of
+from tests.comparing import assert_rows, assert_same_table, rows_of, run_sql
 from tests.tables import feed_frame, frame, stored_report, write_feeds
 
 APP = {
@@ -170,10 +172,11 @@ def test_restating_refuses_a_log_that_changed_below_its_last_line(spark, input_d
         warehouse.restate_daily_metrics(spark, write_feeds(input_dir, raw_reviews=[review("s", 9)]), output_dir)
 
 
-def test_a_build_leaves_the_crawl_history_in_the_same_folder_whole(spark, awkward_dir, output_dir):
-    warehouse.warehouse_build(spark, awkward_dir, output_dir)
-    history = warehouse.app_history_snapshot(spark, awkward_dir, output_dir)
-    assert_same_table(history, warehouse.app_history_snapshot(spark, awkward_dir))
+def test_a_build_leaves_the_crawl_history_in_the_same_folder_whole(spark, output_dir):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    warehouse.warehouse_build(spark, folder, output_dir)
+    history = warehouse.app_history_snapshot(spark, folder, output_dir)
+    assert_same_table(history, run_sql(equivalent_sql(warehouse.app_history_snapshot), folder))
 
 
 def test_a_crawl_older_than_a_merged_one_is_refused(spark, input_dir, output_dir):
