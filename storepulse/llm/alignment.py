@@ -5,9 +5,12 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh64_intdigest
+
+from storepulse.llm.tasks import enumerate_groups, offsets_of
 
 _CHAIN = np.uint64(0x9E3779B97F4A7C15)
+# The shifts and factors of the SplitMix64 finalizer, which spreads each bit of a value over all others.
+_MIXING_STEPS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
 
 
 class Shingled(NamedTuple):
@@ -33,7 +36,7 @@ def shingle(text: bytes, shingle_words: int) -> Shingled:
     data = np.frombuffer(b" " + text + b" ", np.uint8)
     is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
     borders = np.flatnonzero(is_space[1:] != is_space[:-1])
-    words = np.fromiter(map(xxh64_intdigest, text.lower().split()), np.uint64)
+    words = _hash_words(text.lower(), borders[::2], borders[1::2])
     count = max(0, len(words) - shingle_words + 1)
     tokens = words[:count]
     for later in range(1, shingle_words):
@@ -41,6 +44,14 @@ def shingle(text: bytes, shingle_words: int) -> Shingled:
     return Shingled(tokens, borders[::2][:count], borders[1::2][shingle_words - 1 :])
 
 
+def shingle_each(texts: Sequence[bytes], shingle_words: int) -> Iterator[Shingled]:
+    """The shingles of each text. One pass over many short texts is much faster than a pass over each."""
+    tokens, begins, ends = shingle(b" ".join(texts), shingle_words)
+    borders = offsets_of([len(text) + 1 for text in texts])
+    for border, start, stop in zip(borders, np.searchsorted(begins, borders), np.searchsorted(ends, borders[1:])):
+        yield Shingled(tokens[start:stop], begins[start:stop] - border, ends[start:stop] - border)
+
+
 def shared_runs(ours: Sequence[int], theirs: Sequence[int]) -> list[Match]:
     """Runs of equal tokens that cannot be extended and together cover every token of `ours` that `theirs` has."""
     places = defaultdict(list)
@@ -82,6 +93,19 @@ def similar_stretches(
             chains += [chain[cut:], chain[:cut]]
 
 
+def _hash_words(text: bytes, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word: the sum over its chunks of eight bytes, each mixed with its distance to the end."""
+    eight_bytes_at = np.ndarray(len(text), "<u8", text + bytes(8), strides=1)
+    word, chunk = enumerate_groups((ends - begins + 7) >> 3)
+    starts = begins[word] + (chunk << 3)
+    to_end = (ends[word] - starts).view(np.uint64)
+    hashes = (eight_bytes_at[starts] << ((8 - np.minimum(to_end, 8)) << 3)) + to_end * _CHAIN
+    for shift, factor in _MIXING_STEPS:
+        hashes ^= hashes >> shift
+        hashes *= factor
+    return np.add.reduceat(hashes ^ hashes >> 31, np.flatnonzero(chunk == 0))
+
+
 def _run_through(ours: Sequence[int], theirs: Sequence[int], at: int, place: int) -> Match:
     shift, start, stop = place - at, at, at + 1
     lowest, highest = max(0, -shift), min(len(ours), len(theirs) - shift)

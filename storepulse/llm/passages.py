@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from storepulse.llm.alignment import Match, Shingled, shared_runs, shingle, similar_stretches
+from storepulse.llm.alignment import Match, Shingled, shared_runs, shingle, shingle_each, similar_stretches
 from storepulse.llm.compact_windows import band_signatures, odd_factors
 from storepulse.llm.documents import attach, shuffle_partitions, text_hash, whole_text, with_fields
 from storepulse.llm.occurrences import later_occurrences, steering_sample
@@ -208,23 +208,26 @@ def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterato
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy()):
             part = batch[rows]
-            passages, unmatched = zip(*(_compare(candidate, search, weights) for candidate in part.to_pylist()))
+            sides = (shingle_each(part[side].to_pylist(), search.shingle_words) for side in ("text", "source_text"))
+            places = part.select(["doc_id", "begin", "source_doc_id", "source_begin"]).to_pylist()
+            passages, unmatched = zip(*map(partial(_compare, search, weights), places, *sides))
             subsequences = pa.StructArray.from_arrays(list(np.concatenate(unmatched, axis=1)), _SUBSEQUENCE.names)
             grouped = pa.ListArray.from_arrays(offsets_of([each.shape[1] for each in unmatched]), subsequences)
             yield pa.record_batch([part["doc_id"], part["text_hash"], list(passages), grouped], schema=_VERIFIED)
 
 
-def _compare(candidate: dict, search: PassageSearch, weights: np.ndarray) -> tuple[list[tuple], np.ndarray]:
+def _compare(
+    search: PassageSearch, weights: np.ndarray, candidate: dict, ours: Shingled, theirs: Shingled
+) -> tuple[list[tuple], np.ndarray]:
     """A candidate's verified passages, and its subsequences that are not verbatim in the source."""
     begin, source, source_begin = candidate["begin"], candidate["source_doc_id"], candidate["source_begin"]
-    is_foreign = source != candidate["doc_id"]
-    if candidate["text"] == candidate["source_text"]:
-        whole = (begin, candidate["end"], source, source_begin, candidate["source_end"], 1.0)
-        return [whole] if is_foreign else [], np.zeros((4, 0), np.int64)
-
-    ours, theirs = (shingle(candidate[side], search.shingle_words) for side in ("text", "source_text"))
-    tokens = ours.tokens.tolist(), theirs.tokens.tolist()
-    runs = shared_runs(*tokens)
+    if np.array_equal(ours.tokens, theirs.tokens):
+        matches, unmatched = [Match(0, len(ours.tokens), 0, len(ours.tokens))], np.zeros((4, 0), np.int64)
+    else:
+        tokens = ours.tokens.tolist(), theirs.tokens.tolist()
+        runs = shared_runs(*tokens)
+        matches = similar_stretches(*tokens, runs, search.span, search.min_similarity)
+        unmatched = _outside_runs(ours, runs, begin, weights)
     passages = [
         (
             begin + ours.begins[match.start],
@@ -234,9 +237,9 @@ def _compare(candidate: dict, search: PassageSearch, weights: np.ndarray) -> tup
             source_begin + theirs.ends[match.source_stop - 1],
             match.similarity,
         )
-        for match in similar_stretches(*tokens, runs if is_foreign else [], search.span, search.min_similarity)
+        for match in (matches if source != candidate["doc_id"] else ())
     ]
-    return passages, _outside_runs(ours, runs, begin, weights)
+    return passages, unmatched
 
 
 def _outside_runs(excerpt: Shingled, runs: list[Match], begin: int, weights: np.ndarray) -> np.ndarray:

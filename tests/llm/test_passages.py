@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from storepulse.llm import passages, queries
+from storepulse.llm.alignment import shingle
 from storepulse.llm.compact_windows import band_signatures, compact_windows, odd_factors
 from tests.llm.corpora import documents, jaccard, prose, shingles, words
 
@@ -33,6 +34,13 @@ def test_subsequences_share_a_signature_exactly_when_they_share_all_min_hashes()
     assert len(both) == len({each[0] for each in both}) == len({each[1:] for each in both})
 
 
+def test_words_share_a_hash_exactly_when_they_are_equal_but_for_case():
+    text = f"a A a\0 \0a é É abcdefgh ABCDEFGH\tabcdefghi {'x' * 8}{'y' * 8} {'y' * 8}{'x' * 8}\n{prose(0, 9000)} "
+    tokens, begins, ends = shingle(text.encode(), 1)
+    assert [text.encode()[begin:end].decode() for begin, end in zip(begins, ends)] == words(text)
+    assert len(set(zip(tokens, shingles(text, 1)))) == len(set(tokens)) == len(set(shingles(text, 1)))
+
+
 def removed_words(text, found):
     data = (text or "").encode()
     return {at for each in found for at in range(len(data[: each.begin].split()), len(data[: each.end].split()))}
