@@ -1,7 +1,7 @@
 """Word shingles of texts, and the exact comparison of two excerpts by them."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -54,10 +54,7 @@ def shingle_each(texts: Sequence[bytes], shingle_words: int) -> Iterator[Shingle
 
 def shared_runs(ours: Sequence[int], theirs: Sequence[int]) -> list[Match]:
     """Runs of equal tokens that cannot be extended and together cover every token of `ours` that `theirs` has."""
-    places = defaultdict(list)
-    for place, token in enumerate(theirs):
-        places[token].append(place)
-    runs, at = [], 0
+    places, runs, at = _places_of_tokens(theirs), [], 0
     while at < len(ours):
         options = []
         for place in places.get(ours[at], ()):
@@ -106,6 +103,16 @@ def _hash_words(text: bytes, begins: np.ndarray, ends: np.ndarray) -> np.ndarray
     return np.add.reduceat(hashes ^ hashes >> 31, np.flatnonzero(chunk == 0))
 
 
+def _places_of_tokens(tokens: Sequence[int]) -> Mapping[int, Sequence[int]]:
+    # Few excerpts repeat a shingle, and without repeats no loop in Python is needed.
+    places = dict(zip(tokens, zip(range(len(tokens)))))
+    if len(places) < len(tokens):
+        places = defaultdict(list)
+        for place, token in enumerate(tokens):
+            places[token].append(place)
+    return places
+
+
 def _run_through(ours: Sequence[int], theirs: Sequence[int], at: int, place: int) -> Match:
     shift, start, stop = place - at, at, at + 1
     lowest, highest = max(0, -shift), min(len(ours), len(theirs) - shift)
