@@ -34,11 +34,11 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, sp
     """The nodes whose subtrees hold at least `span` tokens, in the Cartesian tree of each text `[start, end)`.
 
     Returns the rows `left`, `center` and `right`: the node's position and its subtree's, ordered by position. The
-    trees grow from their roots, all one level at a time. Ties go by a scrambled position, which keeps the tree of a
-    text that repeats one token shallow.
+    trees grow from their roots, all one level at a time. A hash's low half is replaced by its scrambled position, which
+    locates each minimum and keeps the tree of a text that repeats one token shallow.
     """
-    scrambled = np.arange(len(hashes), dtype=np.uint64) * _SCRAMBLE & _LOW_HALF
-    priorities = np.append(hashes & ~_LOW_HALF | scrambled, _LOW_HALF)
+    priorities = np.append(hashes, _LOW_HALF).astype("<u8", copy=False)
+    priorities.view("<u4")[::2] = np.arange(len(priorities), dtype=np.uint32) * _SCRAMBLE
     # Subtrees are listed from right to left, so that `reduceat` skips the gaps between them.
     left, right, nodes = starts[::-1], ends[::-1], [np.zeros((3, 0), np.int64)]
     while (is_wide := right - left >= span).any():
@@ -66,7 +66,8 @@ def band_signatures(
         first, last = np.maximum(left, center - span + 1), np.minimum(center, right - span)
         intervals.append(Signatures(first, last, hashes[center]))
 
-    first = np.unique(np.concatenate([each.first for each in intervals]))
+    first = np.sort(np.concatenate([each.first for each in intervals]), kind="stable")
+    first = first[np.diff(first, prepend=-1) > 0]
     covering = [(each, np.searchsorted(each.first, first, "right") - 1) for each in intervals]
     last = np.min([each.last[place] for each, place in covering], axis=0)
     signature = np.sum([each.signature[place] for each, place in covering], axis=0, dtype=np.uint64)
