@@ -10,6 +10,10 @@ class Family(NamedTuple):
     notices: tuple[str, ...]
 
 
+# The family that only reserves rights. Many notices do that before they grant a licence.
+PROPRIETARY = "proprietary"
+RESERVATION = "All rights reserved."
+
 # The notices are the wording that the licences' publishers ask authors to attach to a work.
 FAMILIES = {
     "Apache": Family(
@@ -94,10 +98,10 @@ FAMILIES = {
             "This work is dedicated to the public domain.",
         ),
     ),
-    "proprietary": Family(
+    PROPRIETARY: Family(
         ("a proprietary license",),
         (
-            "All rights reserved.",
+            RESERVATION,
             "No part of this publication may be reproduced without the prior written permission of the publisher.",
         ),
     ),

@@ -11,13 +11,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from storepulse.llm.documents import whole_text
-from storepulse.llm.license_templates import FAMILIES, LOOKALIKES, OTHER_LICENSES, STATEMENTS, VERSIONS, Family
-from storepulse.llm.tasks import binary_array, enumerate_groups, flat_bytes, portions, ship_library
+from storepulse.llm.license_templates import (
+    FAMILIES,
+    LOOKALIKES,
+    OTHER_LICENSES,
+    PROPRIETARY,
+    RESERVATION,
+    STATEMENTS,
+    VERSIONS,
+    Family,
+)
+from storepulse.llm.tasks import binary_array, enumerate_groups, flat_bytes, offsets_of, portions, ship_library
 
 UNKNOWN = "unknown"
 BACKGROUND_PARAGRAPHS = 1500
@@ -27,6 +36,8 @@ MIN_TEMPLATE_SHARE = 0.8
 
 _BACKGROUND_CHARS = 1000
 _HELD_OUT_EVERY = 4
+# The lengths in bytes that a line of hard-wrapped text has.
+_NARROWEST_WRAP, _WIDEST_WRAP = 40, 132
 # Letters in lower case, digits as they are, and a space for every other byte.
 _FOLDED = np.frombuffer(re.sub(rb"[^a-z0-9]", b" ", bytes(range(256)).lower()), np.uint8)
 _FINDINGS = pa.list_(
@@ -36,6 +47,7 @@ _FINDINGS = pa.list_(
             "family": pa.string(),
             "probability": pa.float64(),
             "template_share": pa.float64(),
+            "template_pairs": pa.int32(),
             "confirmed": pa.bool_(),
         }
     )
@@ -98,12 +110,11 @@ def train_license_model(
     families: Mapping[str, Family] = FAMILIES,
     background_paragraphs: int = BACKGROUND_PARAGRAPHS,
     examples_per_family: int = EXAMPLES_PER_FAMILY,
-    separator: str = "\n",
 ) -> LicenseModel:
     """Fit and calibrate the classifier on a bounded sample.
 
     Each family gets `examples_per_family` variations of its templates. The unknown class gets statements of other
-    licences, and up to `background_paragraphs` paragraphs of `documents`, picked by hash, that have at most 1000
+    licences, and up to `background_paragraphs` lines of `documents`, picked by hash, that have at most 1000
     code points and match no template. A quarter of all examples is held out to fit a temperature and an offset of
     the unknown class.
     """
@@ -113,7 +124,7 @@ def train_license_model(
         name: [frozenset(found[found >= len(ngrams.words)].tolist()) for found in ngrams.of_each(texts)]
         for name, texts in wording.items()
     }
-    sample = _sample_paragraphs(documents, background_paragraphs, separator)
+    sample = _sample_lines(documents, background_paragraphs)
     background = [
         paragraph
         for paragraph, features in zip(sample, ngrams.of_each(sample))
@@ -132,28 +143,31 @@ def scan_licenses(
     model: LicenseModel,
     min_probability: float = MIN_PROBABILITY,
     min_template_share: float = MIN_TEMPLATE_SHARE,
-    separator: str = "\n",
 ) -> DataFrame:
     """Classify every paragraph of every row, without a shuffle, and add `findings`, `families` and `license`.
 
-    `findings` lists the paragraphs, numbered from 0, whose likeliest class is a family with `min_probability` or
-    more. One is confirmed if it holds `min_template_share` of the word pairs of one of that family's templates.
-    `families` are the confirmed ones, sorted. `license` is the likeliest of them, of equal ones the first in the
-    text, and `unknown` if there is none, as for a null or empty text.
+    `findings` lists the paragraphs of `split_paragraphs`, numbered from 0, whose likeliest class is a family with
+    `min_probability` or more. One is confirmed if it holds `min_template_share` of the word pairs of one of that
+    family's templates; `template_pairs` counts those it holds of such templates. `families` are the confirmed ones,
+    sorted. `license` is the one with the most pairs, so that a notice outweighs a mention; then the likeliest, then
+    the first. It is `proprietary` only if no licence is granted, and `unknown` if nothing is confirmed, as for a null
+    or empty text.
     """
     ship_library(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def findings(texts: pa.Array) -> pa.Array:
-        parts = (pc.split_pattern(texts[rows], separator) for rows in portions(pc.binary_length(texts).to_numpy()))
+        parts = (split_paragraphs(texts[rows]) for rows in portions(pc.binary_length(texts).to_numpy()))
         scanned = (_scan(shared.value, part, min_probability, min_template_share) for part in parts)
         return pa.array([found for part in scanned for found in part], _FINDINGS)
 
+    def rank(found: Column) -> Column:
+        order = found["family"] == PROPRIETARY, -found["template_pairs"], -found["probability"], found["paragraph"]
+        return F.struct(*order, found["family"].alias("family"))
+
     confirmed = F.filter("findings", lambda found: found["confirmed"])
-    ranked = F.transform(
-        confirmed, lambda found: F.struct(-found["probability"], found["paragraph"], found["family"].alias("family"))
-    )
+    ranked = F.transform(confirmed, rank)
     return documents.withColumn("findings", findings(whole_text())).withColumns(
         {
             "families": F.array_sort(F.array_distinct(confirmed["family"])),
@@ -162,6 +176,21 @@ def scan_licenses(
     )
 
 
+def split_paragraphs(texts: pa.Array) -> pa.ListArray:
+    """The paragraphs of each text. A line ends one, unless it is as long as a wrapped line and ends no sentence."""
+    split = pc.split_pattern(texts.fill_null(""), "\n")
+    lines, first_lines = split.flatten(), offsets_of(split.value_lengths().to_numpy())
+    lengths = pc.binary_length(lines).to_numpy()
+    fitting = np.flatnonzero((lengths >= _NARROWEST_WRAP) & (lengths <= _WIDEST_WRAP))
+    is_finished = pc.match_substring_regex(lines.take(fitting), r"(^|[.!?])\W*$")
+    is_border = np.ones(len(lines) + 1, bool)
+    is_border[fitting + 1] = is_finished.to_numpy(zero_copy_only=False)
+    is_border[first_lines] = True
+    borders = np.flatnonzero(is_border)
+    paragraphs = pc.binary_join(pa.ListArray.from_arrays(borders, lines), pa.scalar(" ", lines.type))
+    return pa.ListArray.from_arrays(np.searchsorted(borders, first_lines), paragraphs)
+
+
 def template_share(features: np.ndarray, templates: Iterable[frozenset[int]]) -> float:
     """The largest share of a template's word pairs that is among `features`."""
     present = set(features.tolist())
@@ -176,8 +205,11 @@ def _scan(model: LicenseModel, texts: pa.ListArray, min_probability: float, min_
     findings = [[] for _ in range(len(texts))]
     for at in np.flatnonzero((best > 0) & (probability >= min_probability)):
         family = model.classes[best[at]]
-        share = template_share(features[offsets[at] : offsets[at + 1]], model.templates[family])
-        findings[document[at]].append((number[at], family, round(probability[at], 6), share, share >= min_share))
+        present, templates = features[offsets[at] : offsets[at + 1]], model.templates[family]
+        share = template_share(present, templates)
+        confirming = (template for template in templates if template_share(present, [template]) >= min_share)
+        pairs = len(set().union(*confirming).intersection(present.tolist()))
+        findings[document[at]].append((number[at], family, round(probability[at], 6), share, pairs, share >= min_share))
     return findings
 
 
@@ -187,21 +219,24 @@ def _words(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.replace_substring(folded, "licence", "license"))
 
 
-def _sample_paragraphs(documents: DataFrame, count: int, separator: str) -> list[str]:
-    paragraphs, draw = F.split(whole_text(), re.escape(separator)), F.xxhash64(whole_text())
-    chosen = F.get(paragraphs, F.pmod(draw, F.size(paragraphs)).cast("int"))
-    drawn = documents.select(draw.alias("draw"), chosen.alias("paragraph"))
-    fitting = drawn.where(F.length("paragraph") <= _BACKGROUND_CHARS).distinct()
-    return [row["paragraph"] for row in fitting.orderBy("draw").take(count)]
+def _sample_lines(documents: DataFrame, count: int) -> list[str]:
+    lines, draw = F.split(whole_text(), "\n"), F.xxhash64(whole_text())
+    drawn = documents.select(draw.alias("draw"), F.get(lines, F.pmod(draw, F.size(lines)).cast("int")).alias("line"))
+    fitting = drawn.where(F.length("line") <= _BACKGROUND_CHARS).distinct()
+    return [row["line"] for row in fitting.orderBy("draw").take(count)]
 
 
 def _examples(families: Sequence[Family], background: Sequence[str], count: int) -> Iterator[tuple[int, str]]:
-    """Class numbers with texts. Half the statements stand amid ordinary text, and long notices lose some words."""
+    """Class numbers with texts.
+
+    Half the statements stand amid ordinary text, some follow a reservation of rights, and long notices lose words.
+    """
     chance, ordinary = random.Random(0), [*background, *LOOKALIKES]
 
     def variation(family: Family) -> str:
         if chance.random() < len(family.names) / (len(family.names) + len(family.notices)):
             text = chance.choice(STATEMENTS).format(chance.choice(family.names) + chance.choice(VERSIONS))
+            text = f"{RESERVATION} {text}" if chance.random() < 0.1 else text
         else:
             words = chance.choice(family.notices).split()
             text = " ".join(word for word in words if len(words) < 15 or not word.islower() or chance.random() > 0.1)

@@ -1,11 +1,14 @@
 """The licence scan on wording that it was not trained on."""
 
+import textwrap
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from storepulse.llm import licenses, queries
+from storepulse.llm.license_templates import FAMILIES
 from tests.llm.corpora import documents, prose
 
 # These statements are made up for the test.
@@ -54,6 +57,35 @@ def test_every_paragraph_of_a_long_text_is_read(spark, model):
     assert [(found.paragraph, found.family) for found in row.findings] == [(0, "proprietary"), (9001, "CC-BY-NC")]
 
 
+def test_wrapped_lines_form_a_paragraph_that_stays_within_its_text():
+    line, rule = "a line that is long enough to have been wrapped", "-" * 60
+    texts = [f"{line}\n{line}.\r\nshort\n{line}", None, "", f"{line}\n\n{rule}\n{line * 3}\nend"]
+    assert licenses.split_paragraphs(pa.array(texts)).to_pylist() == [
+        [f"{line} {line}.\r", "short", line],
+        [""],
+        [""],
+        [f"{line} ", rule, line * 3, "end"],
+    ]
+
+
+@pytest.mark.parametrize(("width", "marker"), [(60, ""), (72, "# "), (100, " * ")])
+def test_notices_are_found_in_wrapped_comments(spark, model, width, marker):
+    notices = {notice: name for name, family in FAMILIES.items() for notice in family.notices}
+    texts = (textwrap.fill(notice, width, initial_indent=marker, subsequent_indent=marker) for notice in notices)
+    assert dict(zip(notices, (row.license for row in scan(spark, model, texts)))) == notices
+
+
+def test_a_grant_outweighs_reserved_rights_and_a_notice_outweighs_a_mention(spark, model):
+    # These headers are made up for the test.
+    expected = {
+        "Copyright 2031 Example Press.\nAll rights reserved.\n\nMIT License": "MIT",
+        "// (c) Example. All rights reserved. Use of this code is governed by a BSD-style license.": "BSD",
+        f"You may link it with works under the GNU Affero General Public License.\n{FAMILIES['GPL'].notices[0]}": "GPL",
+        "Copyright (c) 2020 the authors. All rights reserved.": "proprietary",
+    }
+    assert dict(zip(expected, (row.license for row in scan(spark, model, expected)))) == expected
+
+
 def test_a_prediction_that_no_template_confirms_names_no_licence(spark, model):
     (row,) = scan(spark, model, ["Redistribution and use in source and binary forms, with or without modification"])
     assert [(found.family, found.confirmed) for found in row.findings] == [("BSD", False)]
