@@ -1,7 +1,9 @@
 """Word shingles of texts, and the exact comparison of two excerpts by them."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +15,25 @@ _CHAIN = np.uint64(0x9E3779B97F4A7C15)
 _MIXING_STEPS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
 
 
+@dataclass(frozen=True)
+class Likeness:
+    """Two passages are alike if each has `min_words` words and their shingles have that Jaccard similarity."""
+
+    min_words: int = 50
+    shingle_words: int = 5
+    min_similarity: float = 0.8
+
+    @property
+    def span(self) -> int:
+        """The number of shingles in the shortest passage."""
+        return self.min_words - self.shingle_words + 1
+
+    @property
+    def max_lacking(self) -> int:
+        """How many shingles of the shortest passage one that is like it may lack."""
+        return math.floor(round(self.span * (1 - self.min_similarity) / (1 + self.min_similarity), 9))
+
+
 class Shingled(NamedTuple):
     """A text's `tokens`, the hashes of its word shingles, and the byte at which each `begins` and `ends`."""
 
@@ -90,6 +111,12 @@ def similar_stretches(
             chains += [chain[cut:], chain[:cut]]
 
 
+def count_per_subsequence(flags: np.ndarray, span: int) -> np.ndarray:
+    """How many of each `span` consecutive flags are set."""
+    sums = offsets_of(flags)
+    return sums[span:] - sums[:-span]
+
+
 def _hash_words(text: bytes, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word: the sum over its chunks of eight bytes, each mixed with its distance to the end."""
     eight_bytes_at = np.ndarray(len(text), "<u8", text + bytes(8), strides=1)

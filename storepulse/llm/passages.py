@@ -6,6 +6,7 @@
 4. The two excerpts of each candidate are compared exactly.
 5. The first holder of a signature may differ just where two later holders agree. So wherever an excerpt is not
    verbatim in its source, each of its subsequences is also matched by an exact hash, and no verbatim repeat is missed.
+6. A subsequence that is still untouched is searched for among the later holders, for it may nearly repeat one of them.
 """
 
 from collections.abc import Iterator
@@ -20,9 +21,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from storepulse.llm.alignment import Match, Shingled, shared_runs, shingle, shingle_each, similar_stretches
+from storepulse.llm.alignment import (
+    Likeness,
+    Match,
+    Shingled,
+    count_per_subsequence,
+    shared_runs,
+    shingle,
+    shingle_each,
+    similar_stretches,
+)
 from storepulse.llm.compact_windows import band_signatures, odd_factors
 from storepulse.llm.documents import attach, shuffle_partitions, text_hash, whole_text, with_fields
+from storepulse.llm.later_holders import add_later_matches
 from storepulse.llm.occurrences import later_occurrences, steering_sample
 from storepulse.llm.tasks import offsets_of, portions, ship_library
 from storepulse.operators.joins import lookup
@@ -32,37 +43,31 @@ _PAGE_BYTES = 1 << 18
 _SLICE_BYTES = 1 << 15
 _PLACE = ["doc_id", "text_hash", "begin", "end"]
 _PAIR = ["doc_id", "text_hash", "source_doc_id", "source_text_hash"]
+_EXCERPT = ["doc_id", "text_hash", "begin", "source_doc_id"]
 _PASSAGE = pa.struct(
     dict.fromkeys(["begin", "end", "source_doc_id", "source_begin", "source_end"], pa.int64())
     | {"similarity": pa.float64()}
 )
 _SUBSEQUENCE = pa.struct(dict.fromkeys(["hash", "second_hash", "begin", "end"], pa.int64()))
 _VERIFIED = pa.schema(
-    {"doc_id": pa.int64(), "text_hash": pa.int64(), "passages": pa.list_(_PASSAGE), "unmatched": pa.list_(_SUBSEQUENCE)}
+    dict.fromkeys(_EXCERPT, pa.int64())
+    | {"passages": pa.list_(_PASSAGE), "unmatched": pa.list_(_SUBSEQUENCE)}
+    | {"text": pa.binary(), "lacking": pa.list_(pa.int64()), "n_needed": pa.int64()}
 )
 _REMAINDER = pa.struct({"text": pa.string(), "n_removed_words": pa.int64()})
 
 
 @dataclass(frozen=True)
-class PassageSearch:
+class PassageSearch(Likeness):
     """What counts as a repeat, and how hard to look for it.
 
-    Passages have at least `min_words` words, and `min_similarity` is the Jaccard similarity of their shingles. Two
-    subsequences of similarity s share a signature with probability 1 - (1 - s ** hashes_per_band) ** bands, which
-    is 0.98 at 0.8 by default. A longer passage has several such chances.
+    Two subsequences of similarity s share a signature with probability 1 - (1 - s ** hashes_per_band) ** bands,
+    which is 0.98 at 0.8 by default. A longer passage has several such chances.
     """
 
-    min_words: int = 50
-    shingle_words: int = 5
-    min_similarity: float = 0.8
     bands: int = 4
     hashes_per_band: int = 2
 
-    @property
-    def span(self) -> int:
-        """The number of shingles in the shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
 
 def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row per passage that repeats one of a document with a smaller id. A document's passages may overlap.
@@ -79,18 +84,26 @@ def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch())
         rows.mapInArrow(partial(_sign, search), "signature long, doc_id long, text_hash long, begin long, end long")
         for rows in (texts, steering_sample(texts))
     )
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return pairs.mapInArrow(partial(_verify, search), from_arrow_schema(_VERIFIED))
+
+    def passages_of(verified: DataFrame) -> DataFrame:
+        return verified.select("doc_id", "text_hash", F.inline("passages"))
+
     with _freeing_shuffle_files(documents.sparkSession):
         candidates = _join_intervals(later_occurrences(signatures, sample, ["signature"], _PLACE, min_documents=2))
         verified = materialize(
-            _with_excerpts(candidates, texts).mapInArrow(partial(_verify, search), from_arrow_schema(_VERIFIED))
+            compared(_with_excerpts(candidates, texts)).withColumn("excerpt", F.monotonically_increasing_id())
         )
         unmatched, sample = (
             rows.select("doc_id", "text_hash", F.inline("unmatched")) for rows in (verified, steering_sample(verified))
         )
         copies = later_occurrences(unmatched, sample, ["hash", "second_hash"], _PLACE, min_documents=2)
-    verbatim = _join_intervals(copies.where(F.col("doc_id") != F.col("first.doc_id")))
-    similar = verified.select("doc_id", "text_hash", F.inline("passages"))
-    return similar.unionByName(verbatim.drop("source_text_hash").withColumn("similarity", F.lit(1.0)))
+        verbatim = _join_intervals(copies.where(F.col("doc_id") != F.col("first.doc_id"))).drop("source_text_hash")
+        found = passages_of(verified).unionByName(materialize(verbatim).withColumn("similarity", F.lit(1.0)))
+        differing = verified.where(F.isnotnull("text")).drop("passages", "unmatched")
+        return add_later_matches(found, differing, search, lambda pairs: passages_of(compared(pairs)))
 
 
 def drop_repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -210,24 +223,34 @@ def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterato
             part = batch[rows]
             sides = (shingle_each(part[side].to_pylist(), search.shingle_words) for side in ("text", "source_text"))
             places = part.select(["doc_id", "begin", "source_doc_id", "source_begin"]).to_pylist()
-            passages, unmatched = zip(*map(partial(_compare, search, weights), places, *sides))
+            passages, unmatched, lacking, needed = zip(*map(partial(_compare, search, weights), places, *sides))
+            counts = np.array([each.shape[1] for each in unmatched])
             subsequences = pa.StructArray.from_arrays(list(np.concatenate(unmatched, axis=1)), _SUBSEQUENCE.names)
-            grouped = pa.ListArray.from_arrays(offsets_of([each.shape[1] for each in unmatched]), subsequences)
-            yield pa.record_batch([part["doc_id"], part["text_hash"], list(passages), grouped], schema=_VERIFIED)
+            results = [
+                list(passages),
+                pa.ListArray.from_arrays(offsets_of(counts), subsequences),
+                pc.if_else(counts > 0, part["text"], None),
+                pa.ListArray.from_arrays(offsets_of(list(map(len, lacking))), np.concatenate(lacking).view(np.int64)),
+                list(needed),
+            ]
+            yield pa.record_batch([*part.select(_EXCERPT).columns, *results], schema=_VERIFIED)
 
 
 def _compare(
     search: PassageSearch, weights: np.ndarray, candidate: dict, ours: Shingled, theirs: Shingled
-) -> tuple[list[tuple], np.ndarray]:
-    """A candidate's verified passages, and its subsequences that are not verbatim in the source."""
+) -> tuple[list[tuple], np.ndarray, np.ndarray, int]:
+    """A candidate's verified passages, its subsequences that are not verbatim in the source, and `_shortfall`."""
     begin, source, source_begin = candidate["begin"], candidate["source_doc_id"], candidate["source_begin"]
+    shortfall = ours.tokens[:0], 0
     if np.array_equal(ours.tokens, theirs.tokens):
         matches, unmatched = [Match(0, len(ours.tokens), 0, len(ours.tokens))], np.zeros((4, 0), np.int64)
     else:
         tokens = ours.tokens.tolist(), theirs.tokens.tolist()
         runs = shared_runs(*tokens)
-        matches = similar_stretches(*tokens, runs, search.span, search.min_similarity)
+        matches = list(similar_stretches(*tokens, runs, search.span, search.min_similarity))
         unmatched = _outside_runs(ours, runs, begin, weights)
+        if source != candidate["doc_id"]:
+            shortfall = _shortfall(search, ours.tokens, runs, matches)
     passages = [
         (
             begin + ours.begins[match.start],
@@ -239,7 +262,22 @@ def _compare(
         )
         for match in (matches if source != candidate["doc_id"] else ())
     ]
-    return passages, unmatched
+    return passages, unmatched, *shortfall
+
+
+def _shortfall(
+    likeness: Likeness, tokens: np.ndarray, runs: list[Match], matches: list[Match]
+) -> tuple[np.ndarray, int]:
+    """The tokens that the source lacks in subsequences apart from all matches, and the fewest that a partner has."""
+    between = zip([0, *(match.stop for match in matches)], [*(match.start for match in matches), len(tokens)])
+    stretches = [slice(start, stop) for start, stop in between if stop - start >= likeness.span]
+    if not stretches:
+        return tokens[:0], 0
+    is_lacking = np.ones(len(tokens), bool)
+    for run in runs:
+        is_lacking[run.start : run.stop] = False
+    fewest = min(count_per_subsequence(is_lacking[each], likeness.span).min() for each in stretches)
+    return np.concatenate([tokens[each][is_lacking[each]] for each in stretches]), max(1, fewest - likeness.max_lacking)
 
 
 def _outside_runs(excerpt: Shingled, runs: list[Match], begin: int, weights: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from storepulse.llm import passages, queries
+from storepulse.llm import later_holders, passages, queries
 from storepulse.llm.alignment import shingle
 from storepulse.llm.compact_windows import band_signatures, compact_windows, odd_factors
 from tests.llm.corpora import documents, jaccard, prose, shingles, words
@@ -104,6 +104,53 @@ def test_planted_passages_go_and_everything_else_stays(spark, as_if_large):
     assert all([removed[number] > 0 for number in three] == [False, False, True] for three in decoyed)
 
 
+def framed(passages_in_order):
+    return [(n, f"{prose(n, 30, 'cc')} {text} {prose(-n - 0.5, 30, 'bb')}") for n, text in enumerate(passages_in_order)]
+
+
+def near_repeats_with_a_shared_signature(rows, search=passages.PassageSearch()):
+    """By brute force, each (`doc_id`, first word) of 50 words that an earlier document has but for one inner word."""
+    bands = odd_factors("min-hash", search.bands * search.hashes_per_band).reshape(search.bands, -1)
+    first_holder, repeats = {}, set()
+    for doc_id, text in sorted(rows):
+        sequence, tokens = words(text), shingle(text.encode(), 5).tokens
+        for at in range(len(sequence) - 49):
+            for band in bands:
+                signature = tuple(np.outer(band, tokens[at : at + 46]).min(axis=1).tolist())
+                for odd in range(at + 5, at + 45):
+                    key = signature, " ".join(sequence[at:odd]), " ".join(sequence[odd + 1 : at + 50])
+                    if first_holder.setdefault(key, doc_id) < doc_id:
+                        repeats.add((doc_id, at))
+    return repeats
+
+
+def test_variants_are_matched_among_each_other_when_the_first_holder_is_unlike_them(spark, as_if_large):
+    chance = random.Random(1)
+
+    def variant(seed, changes):
+        return " ".join(changes.get(at, word) for at, word in enumerate(prose(seed, 70).split()))
+
+    late_original = [variant("late", {chance.randrange(22, 48): f"own{n}"} if n != 10 else {}) for n in range(90)]
+    filled_forms = [variant("form", {at: f"entry{chance.randrange(5)}" for at in (22, 35, 47)}) for _ in range(40)]
+    rows = framed(late_original + filled_forms)
+    results = passages.drop_repeated_passages(documents(spark, rows)).collect()
+    assert_sound_and_complete(rows, results)
+
+    gone = {row.doc_id: removed_words(rows[row.doc_id][1], row.passages) for row in results}
+    repeats = near_repeats_with_a_shared_signature(rows)
+    assert len({doc_id for doc_id, _ in repeats}) > 100
+    assert [(doc_id, at) for doc_id, at in repeats if gone[doc_id].isdisjoint(range(at, at + 50))] == []
+
+
+def test_comparisons_grow_with_the_variants_and_not_with_their_pairs(spark, monkeypatch):
+    compared, pairs = [], later_holders._pairs
+    monkeypatch.setattr(later_holders, "_pairs", lambda *given: compared.append(pairs(*given).count()) or pairs(*given))
+    original, chance = prose("popular", 70), random.Random(2)
+    rows = framed(edited(original, chance.randrange(22, 48)).replace("edit", f"own{n}-") for n in range(3000))
+    assert passages.find_passages(documents(spark, rows)).select("doc_id").distinct().count() > 0.98 * len(rows)
+    assert 0 < sum(compared) < 40 * len(rows)
+
+
 def test_a_very_long_near_copy_is_compared_page_by_page(spark):
     rows = [(1, prose("long", 90_000)), (2, edited(prose("long", 90_000), 20_000, 50_000, 80_000))]
     results = sorted(passages.drop_repeated_passages(documents(spark, rows)).collect())
