@@ -35,15 +35,20 @@ def add_later_matches(
 
     `excerpts` are those that differ from their first holder, `source_doc_id`. Each has a number `excerpt`, `doc_id`,
     `text_hash`, `begin` and `text`. `lacking` lists the shingles of its unmatched subsequences that the first holder
-    does not have, of which a partner must have `n_needed`. `verify` turns pairs of excerpts into passages.
+    does not have, of which a partner must have `n_needed`. `unmatched` lists the subsequences that differ, in order.
+    `verify` turns pairs of excerpts into passages.
     """
+    # A passage that touches both the first and the last subsequence touches all.
+    core = {"begin": F.array_max("unmatched.begin"), "end": F.array_min("unmatched.end")}
+    needy = excerpts.where(F.col("n_needed") > 0).withColumnRenamed("begin", "start").withColumns(core)
+    searching = materialize(_untouched(needy.drop("unmatched"), passages).drop(*core))
     shared = materialize(
-        _postings(_beside(excerpts.where(F.col("n_needed") > 0), excerpts), likeness)
+        _postings(_beside(searching, excerpts), likeness)
         .groupBy("token")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where(F.col("first") < F.col("last"))
     )
-    probes = materialize(_untouched(_probes(excerpts, shared, likeness), passages))
+    probes = materialize(_untouched(_probes(searching, shared, likeness), passages))
     if probes.isEmpty():
         return passages
 
@@ -119,7 +124,7 @@ def _probes(excerpts: DataFrame, shared: DataFrame, likeness: Likeness) -> DataF
     start = F.col("start")
     return (
         excerpts.join(held_earlier, "excerpt")
-        .withColumns({"start": F.col("begin"), "probes": choose("text", "lacking", "held")})
+        .withColumn("probes", choose("text", "lacking", "held"))
         .select("excerpt", "doc_id", "text_hash", "source_doc_id", start, F.inline("probes"))
         .withColumns({"begin": start + F.col("begin"), "end": start + F.col("end")})
         .drop("start")
@@ -192,8 +197,10 @@ def _rarest(likeness: Likeness, excerpt: Shingled, lacking: list[int], held: lis
     holders = np.array([counts.get(token, np.inf) for token in tokens.tolist()], float)
     starts = np.flatnonzero(count_per_subsequence(holders == 0, span) <= likeness.max_lacking)
     starts = starts[(holders[starts] > 0) & (holders[starts + span - 1] > 0)]
-    lasts = starts + span - 1
+    if not len(starts):
+        return []
 
+    lasts = starts + span - 1
     by_rarity = starts[:, None] + np.argsort(sliding_window_view(holders, span)[starts], kind="stable")
     rarest = by_rarity[:, : likeness.max_lacking + 1]
     rarer_end = np.where(holders[starts] <= holders[lasts], starts, lasts)[:, None]

@@ -102,7 +102,7 @@ def find_passages(documents: DataFrame, search: PassageSearch = PassageSearch())
         copies = later_occurrences(unmatched, sample, ["hash", "second_hash"], _PLACE, min_documents=2)
         verbatim = _join_intervals(copies.where(F.col("doc_id") != F.col("first.doc_id"))).drop("source_text_hash")
         found = passages_of(verified).unionByName(materialize(verbatim).withColumn("similarity", F.lit(1.0)))
-        differing = verified.where(F.isnotnull("text")).drop("passages", "unmatched")
+        differing = verified.where(F.isnotnull("text")).drop("passages")
         return add_later_matches(found, differing, search, lambda pairs: passages_of(compared(pairs)))
 
 
