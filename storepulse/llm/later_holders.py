@@ -151,7 +151,7 @@ def _pairs(probes: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
         lookup(asking.agg(*ours), holders, "token", "inner")
         .where(F.col("source_doc_id") < F.col("doc_id"))
         # The count is stated because the pairs are far smaller than the texts that they are about to get.
-        .repartition(shuffle_partitions(probes), "excerpt")
+        .repartition(shuffle_partitions(probes), "excerpt", "source_excerpt")
         .groupBy("excerpt", "doc_id", "text_hash", "source_excerpt", "source_doc_id")
         .agg(*ours, *theirs)
     )
