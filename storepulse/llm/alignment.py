@@ -13,6 +13,8 @@ from storepulse.llm.tasks import enumerate_groups, offsets_of
 _CHAIN = np.uint64(0x9E3779B97F4A7C15)
 # The shifts and factors of the SplitMix64 finalizer, which spreads each bit of a value over all others.
 _MIXING_STEPS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
+# The direction in which each of the four borders of a match moves as the match grows.
+_OUTWARD = np.array([-1, 1, -1, 1])
 
 
 @dataclass(frozen=True)
@@ -89,26 +91,40 @@ def shared_runs(ours: Sequence[int], theirs: Sequence[int]) -> list[Match]:
 
 def similar_stretches(
     ours: Sequence[int], theirs: Sequence[int], runs: list[Match], span: int, min_similarity: float
-) -> Iterator[Match]:
-    """Chains of `runs` that are at least `span` tokens long on both sides and have that Jaccard similarity.
+) -> list[Match]:
+    """All chains of consecutive `runs` that are at least `span` tokens long on both sides and have that similarity.
 
-    A chain that falls short is split at its widest gap. So each result begins and ends with shared text.
+    So each result begins and ends with shared text. A chain that lies within another result is left out; the others
+    may overlap, and are in order of both their start and their stop.
     """
-    chains = [runs] if runs else []
-    while chains:
-        chain = chains.pop()
-        start, stop = min(run.start for run in chain), chain[-1].stop
-        source_start, source_stop = min(run.source_start for run in chain), max(run.source_stop for run in chain)
-        if min(stop - start, source_stop - source_start) < span:
-            continue
-        here, there = set(ours[start:stop]), set(theirs[source_start:source_stop])
-        shared = len(here & there)
-        similarity = shared / (len(here) + len(there) - shared)
-        if similarity >= min_similarity:
-            yield Match(start, stop, source_start, source_stop, similarity)
-        else:
-            cut = max(range(1, len(chain)), key=lambda at: (_gap(chain[at - 1], chain[at]), min(at, len(chain) - at)))
-            chains += [chain[cut:], chain[:cut]]
+    if not runs:
+        return []
+    starts, stops, source_starts, source_stops, _ = zip(*runs)
+    [whole] = _with_similarity(ours, theirs, [(min(starts), max(stops), min(source_starts), max(source_stops))])
+    if min(whole.stop - whole.start, whole.source_stop - whole.source_start) < span:
+        return []
+    if whole.similarity >= min_similarity:
+        return [whole]
+
+    borders = np.array([starts, stops, source_starts, source_stops]).T * _OUTWARD
+    only_ours, only_theirs, matches = _unshared_before(ours, theirs), _unshared_before(theirs, ours), []
+    for first in range(len(runs)):
+        chains = np.maximum.accumulate(borders[first:]) * _OUTWARD
+        start, stop, source_start, source_stop = chains.T
+        length, source_length = stop - start, source_stop - source_start
+        is_wanted = (np.minimum(length, source_length) >= span) & (stop > (matches[-1].stop if matches else 0))
+        if not is_wanted[-1]:
+            break
+        # Tokens that the other excerpt lacks bound the similarity from above, which spares most chains the counting.
+        own, source_own = only_ours[stop] - only_ours[start], only_theirs[source_stop] - only_theirs[source_start]
+        most_shared = np.minimum(length - own, source_length - source_own)
+        is_wanted &= most_shared / (most_shared + own + source_own) >= min_similarity
+        counted = _with_similarity(ours, theirs, chains[is_wanted].tolist())
+        if similar := [match for match in counted if match.similarity >= min_similarity]:
+            while matches and matches[-1].start >= similar[-1].start:
+                matches.pop()
+            matches.append(similar[-1])
+    return matches
 
 
 def count_per_subsequence(flags: np.ndarray, span: int) -> np.ndarray:
@@ -150,5 +166,22 @@ def _run_through(ours: Sequence[int], theirs: Sequence[int], at: int, place: int
     return Match(start, stop, start + shift, stop + shift)
 
 
-def _gap(before: Match, after: Match) -> int:
-    return max(after.start - before.stop, abs(after.source_start - before.source_stop))
+def _with_similarity(ours: Sequence[int], theirs: Sequence[int], growing: Sequence[Sequence[int]]) -> Iterator[Match]:
+    """Add the Jaccard similarity to stretches that each hold the one before, counting every token once."""
+    here, there, either, last = set(), set(), set(), None
+    for start, stop, source_start, source_stop in growing:
+        last = last or Match(start, start, source_start, source_start)
+        added = ours[start : last.start], ours[last.stop : stop]
+        source_added = theirs[source_start : last.source_start], theirs[last.source_stop : source_stop]
+        here.update(*added)
+        there.update(*source_added)
+        either.update(*added, *source_added)
+        last = Match(start, stop, source_start, source_stop, (len(here) + len(there) - len(either)) / len(either))
+        yield last
+
+
+def _unshared_before(tokens: Sequence[int], others: Sequence[int]) -> np.ndarray:
+    """How many of the tokens before each place `others` lacks. A repeated token counts only at its last place."""
+    places, is_unshared = dict(zip(tokens, range(len(tokens)))), np.zeros(len(tokens), bool)
+    is_unshared[[places[token] for token in places.keys() - others]] = True
+    return offsets_of(is_unshared)

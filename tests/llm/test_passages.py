@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from storepulse.llm import later_holders, passages, queries
-from storepulse.llm.alignment import shingle
+from storepulse.llm.alignment import shared_runs, shingle, similar_stretches
 from storepulse.llm.compact_windows import band_signatures, compact_windows, odd_factors
 from tests.llm.corpora import documents, jaccard, prose, shingles, words
 
@@ -142,6 +143,39 @@ def test_variants_are_matched_among_each_other_when_the_first_holder_is_unlike_t
     assert [(doc_id, at) for doc_id, at in repeats if gone[doc_id].isdisjoint(range(at, at + 50))] == []
 
 
+def test_a_near_repeat_goes_although_a_second_edit_follows_it(spark):
+    rows = framed(edited(prose(f"twice {n}", 70), *places) for n in range(20) for places in ((), (30, 60)))
+    results = passages.drop_repeated_passages(documents(spark, rows)).collect()
+    assert_sound_and_complete(rows, results)
+
+    gone = {row.doc_id: removed_words(rows[row.doc_id][1], row.passages) for row in results}
+    repeats = near_repeats_with_a_shared_signature(rows)
+    assert len({doc_id for doc_id, _ in repeats}) > 15
+    assert [(doc_id, at) for doc_id, at in repeats if not gone[doc_id].issuperset(range(at, at + 50))] == []
+
+
+@pytest.mark.parametrize("alphabet", [3, 30, 10_000])
+def test_the_stretches_are_all_similar_chains_that_lie_in_no_other(alphabet):
+    chance = random.Random(alphabet)
+    for _ in range(200):
+        theirs = chance.choices(range(alphabet), k=chance.randrange(10, 90))
+        ours = list(theirs)
+        for _ in range(chance.randrange(12)):
+            at, moved = chance.randrange(len(theirs)), chance.randrange(len(theirs))
+            new = chance.choices(range(-alphabet, 0), k=chance.randrange(4))
+            ours[at : at + chance.randrange(4)] = new if chance.random() < 0.8 else theirs[moved : moved + 6]
+        runs, similar = shared_runs(ours, theirs), set()
+        for first, end in combinations(range(len(runs) + 1), 2):
+            starts, stops, source_starts, source_stops, _ = zip(*runs[first:end])
+            here, there = ours[min(starts) : max(stops)], theirs[min(source_starts) : max(source_stops)]
+            if min(len(here), len(there)) >= 12 and jaccard(here, there) >= 0.8:
+                similar.add((min(starts), max(stops), min(source_starts), max(source_stops), jaccard(here, there)))
+        places = {each[:2] for each in similar}
+        widest = [(start, stop) for start, stop in places if sum(a <= start and stop <= b for a, b in places) == 1]
+        found = list(similar_stretches(ours, theirs, runs, 12, 0.8))
+        assert set(found) <= similar and [match[:2] for match in found] == sorted(widest)
+
+
 def test_comparisons_grow_with_the_variants_and_not_with_their_pairs(spark, monkeypatch):
     compared, pairs = [], later_holders._pairs
     monkeypatch.setattr(later_holders, "_pairs", lambda *given: compared.append(pairs(*given).count()) or pairs(*given))
