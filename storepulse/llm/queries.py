@@ -61,9 +61,8 @@ def predicted_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pack all documents into windows of 1024 tokens, and give each piece's place and checksum."""
-    documents = read_documents(spark, input_dir)
-    pieces = packing.cut_pieces(on_all_cores(documents)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    placed = packing.place_pieces(pieces, packing.streams_for(documents))
+    documents = on_all_cores(read_documents(spark, input_dir))
+    placed = packing.pack_documents(documents).withColumn("ids_crc32", F.crc32("ids"))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
