@@ -23,6 +23,8 @@ from storepulse.llm.tokens import ID_TYPE, shared_encoder
 
 WINDOW = 1024
 DOCUMENTS_PER_STREAM = 20_000
+# At three to four bytes a token, this much text gives about as many whole pieces as a stream takes short documents.
+BYTES_PER_STREAM = 64 << 20
 
 _PIECES = "doc_id long, doc_hash long, start long, length long, doc_tokens long, ids binary"
 
@@ -76,21 +78,25 @@ def cut_pieces(
     return rows.withColumn("doc_hash", F.xxhash64("doc_id", "text")).mapInArrow(partial(_cut, encoder, window), _PIECES)
 
 
-def streams_for(documents: DataFrame, documents_per_stream: int = DOCUMENTS_PER_STREAM) -> int:
-    """The number of streams in which to pack these documents. Longer streams leave less padding."""
-    return max(1, math.ceil(documents.count() / documents_per_stream))
+def streams_for(
+    documents: DataFrame, documents_per_stream: int = DOCUMENTS_PER_STREAM, bytes_per_stream: int = BYTES_PER_STREAM
+) -> int:
+    """The number of streams that these documents need by count and by size. Longer streams leave less padding."""
+    count, size = documents.select(F.count("*"), F.sum(F.octet_length(whole_text()))).first()
+    return max(1, math.ceil(count / documents_per_stream), math.ceil((size or 0) / bytes_per_stream))
 
 
 def place_pieces(pieces: DataFrame, streams: int, window: int = WINDOW) -> DataFrame:
     """Add the `sequence_id` of the window that each piece goes to, and its `offset` there.
 
-    Documents are dealt by hash to independent streams, one task each, and arrive there in hash order. The result
-    therefore does not depend on how the input is partitioned. Repeats of a document are numbered from 0 in `copy`,
-    and arrive in the order of that number, so that they seldom share a window.
+    Pieces are dealt by hash to independent streams, one task each, and arrive there in hash order. So a long document
+    is spread over the streams, and the result does not depend on how the input is partitioned. Repeats of a document
+    are numbered from 0 in `copy`, and arrive in the order of that number, so that they seldom share a window.
     """
     ship_library(pieces.sparkSession)
     stream = spare_name(pieces, "_stream")
-    dealt = pieces.drop("sequence_id", "offset").withColumn(stream, F.pmod("doc_hash", F.lit(streams)).cast("int"))
+    piece_hash = F.xxhash64("doc_hash", "start")
+    dealt = pieces.drop("sequence_id", "offset").withColumn(stream, F.pmod(piece_hash, F.lit(streams)).cast("int"))
     copy = F.row_number().over(Window.partitionBy(stream, "doc_hash", "start").orderBy("doc_id")) - 1
     arriving = dealt.repartitionById(streams, stream).withColumn("copy", copy)
     schema = StructType(list(arriving.schema)).add("sequence_id", "long").add("offset", "long")
