@@ -9,9 +9,9 @@ from storepulse.functions import ColumnOrName
 from storepulse.functions.numbers import add_up, or_zero
 from storepulse.operators.catalog import listed_app_ids
 from storepulse.operators.dedupe import keep_first
-from storepulse.operators.joins import lookup
+from storepulse.operators.joins import lookup, possibly_having_key_in
 from storepulse.operators.review_log import dated, of_apps, with_time
-from storepulse.scratch import materialize
+from storepulse.scratch import materialize, release
 
 
 def landed_before(cutoff: str | None) -> Column:
@@ -31,10 +31,25 @@ def latest_time(rows: DataFrame, time: ColumnOrName) -> Column | None:
 def high_water_mark(staged_reviews: DataFrame, fact: DataFrame) -> Column | None:
     """The latest time among the staged rows whose review is in the fact; None if there is none.
 
-    The fact keeps only the day of a review, so the time has to come from staging.
+    The fact keeps only the day of a review, so the time has to come from staging. The two usually share few reviews,
+    so each is thinned out by the other's keys before any are shuffled.
     """
-    times = staged_reviews.groupBy(F.col("review_key").alias("review_id")).agg(F.max("review_at").alias("review_at"))
-    return latest_time(lookup(fact.select("review_id"), times, "review_id", "inner"), "review_at")
+    staged = staged_reviews.select(F.col("review_key").alias("review_id"), "review_at")
+    loaded = materialize(possibly_having_key_in(fact.select("review_id"), staged.select("review_id")))
+    times = possibly_having_key_in(staged, loaded).groupBy("review_id").agg(F.max("review_at").alias("review_at"))
+    mark = latest_time(lookup(loaded, times, "review_id", "inner"), "review_at")
+    release(loaded)
+    return mark
+
+
+def not_yet_loaded(staged_reviews: DataFrame, fact: DataFrame) -> DataFrame:
+    """The staged rows whose review is not in the fact.
+
+    The missing keys are found first, so that the texts of nearly all loaded reviews are dropped before any shuffle.
+    """
+    loaded = fact.select(F.col("review_id").alias("review_key")).distinct()
+    missing = materialize(staged_reviews.select("review_key").distinct().join(loaded, "review_key", "left_anti"))
+    return lookup(possibly_having_key_in(staged_reviews, missing), missing, "review_key", "left_semi")
 
 
 def newer_versions(arrivals: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:

@@ -119,7 +119,7 @@ def _past_mark(fact: KeyedTable, staged_reviews: DataFrame) -> DataFrame | None:
 
 
 def _load_past_mark(fact: KeyedTable, staged_reviews: DataFrame, apps: DataFrame, batch: int | None = None) -> None:
-    taken = _past_mark(fact, staged_reviews)
+    taken = _past_mark(fact, staged_reviews.drop("review_id", "app_name", *star_schema.LINEAGE_COLUMNS))
     # No stored review has a row later than the mark, so rows past a mark are all of new reviews.
     is_new = taken is not None
     fact.upsert(star_schema.fact_reviews(taken if is_new else staged_reviews, apps), batch, is_new=is_new)
@@ -216,10 +216,7 @@ def backfill_fact_gaps(
     fact = _fact_table(Output(spark, output_dir))
     reviews, apps = _staged_reviews(spark, input_dir), _keys_of_app_rows(spark, input_dir)
     _catch_up(fact, reviews, apps, cutoffs)
-    due, loaded = star_schema.fact_reviews(reviews, apps), fact.read().select("review_id").distinct()
-    # The few missing keys are found first, so that review texts need not be shuffled to look for them.
-    missing = materialize(due.select("review_id").distinct().join(loaded, "review_id", "left_anti"))
-    return fact.append(lookup(due, missing, "review_id", "left_semi"))
+    return fact.append(star_schema.fact_reviews(increments.not_yet_loaded(reviews, fact.read()), apps))
 
 
 def fact_reviews_merge(

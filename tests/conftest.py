@@ -84,3 +84,22 @@ def as_if_large(use_settings):
     use_settings(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     )
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """A function that calls a job and gives the final plans of all the queries that it ran."""
+    queries = spark._jsparkSession.sharedState().statusStore()
+
+    def last_query():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return queries.executionsList().last().executionId()
+
+    def run(job):
+        spark.range(1).collect()
+        before = last_query()
+        job().collect()
+        numbers = range(before + 1, last_query() + 1)
+        return [queries.planGraph(number).makeDotFile(queries.executionMetrics(number)) for number in numbers]
+
+    return run

@@ -1,5 +1,6 @@
 """Running many jobs at once, and looking at the plans they ran."""
 
+import re
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -22,3 +23,15 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stood after running, with the choices that adaptive execution made."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(plans: Iterable[str]) -> list[int]:
+    """The number of rows in each shuffle of the `executed_plans`."""
+    return [int(rows.replace(",", "")) for rows in re.findall(r"shuffle records written: ([\d,]+)", "".join(plans))]
+
+
+def shuffled_bytes(plans: Iterable[str]) -> float:
+    """The size of all the shuffles of the `executed_plans`."""
+    units = {"B": 1, "KiB": 2**10, "MiB": 2**20, "GiB": 2**30}
+    sizes = re.findall(r"shuffle bytes written\D*([\d.]+) (\w+)", "".join(plans))
+    return sum(float(size) * units[unit] for size, unit in sizes)

@@ -5,6 +5,7 @@ import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from storepulse.sources import feeds
 from storepulse.sources.keyed_table import KeyedTable
 from tests.awkward_data import CRAWL_TIMES, awkward_feeds
 from tests.comparing import assert_rows, assert_same_table, rows_of, run_sql
+from tests.running import shuffled_bytes
 from tests.tables import feed_frame, frame, stored_report, write_feeds
 
 APP = {
@@ -189,25 +191,6 @@ def test_a_crawl_older_than_a_merged_one_is_refused(spark, input_dir, output_dir
         merge(2)
 
 
-@pytest.fixture
-def executed_plans(spark):
-    """A function that calls a job and gives the final plans of all the queries that it ran."""
-    queries = spark._jsparkSession.sharedState().statusStore()
-
-    def last_query():
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return queries.executionsList().last().executionId()
-
-    def run(job):
-        spark.range(1).collect()
-        before = last_query()
-        job().collect()
-        numbers = range(before + 1, last_query() + 1)
-        return [queries.planGraph(number).makeDotFile(queries.executionMetrics(number)) for number in numbers]
-
-    return run
-
-
 def scans(plans, column):
     """The file scans among the plans that read the column."""
     return [scan for plan in plans for scan in re.findall(r'tooltip="(FileScan .*)', plan) if f"{column}#" in scan]
@@ -230,6 +213,26 @@ def test_a_usual_load_reads_the_log_once_and_one_month_for_the_last_day(spark, i
     assert re.search(r"PartitionFilters: [^]]*= 202503", last_day)
 
 
+def long_reviews(count, length):
+    # The texts are made up for the test: random digits, which a shuffle cannot compress away.
+    random = Random(0)
+    return [review(f"r{number}", 10, random.randbytes(length // 2).hex()) for number in range(count)]
+
+
+def test_a_backfill_does_not_shuffle_loaded_texts(spark, input_dir, output_dir, as_if_large, executed_plans):
+    write_feeds(input_dir, raw_apps=[APP], raw_reviews=long_reviews(1000, 4000))
+    warehouse.fact_reviews(spark, input_dir, output_dir)
+    late = [review("late", 8), review("late", 9, "edited"), review("unlisted", 9) | {"app_id": "b"}]
+    write_feeds(input_dir, raw_reviews=late)
+
+    def backfill():
+        added = warehouse.backfill_fact_gaps(spark, input_dir, output_dir, cutoffs=())
+        assert sorted(texts(added)) == ["edited", "late"]
+        return added
+
+    assert 0 < shuffled_bytes(executed_plans(backfill)) < 1000 * 4000 / 4
+
+
 def test_the_archive_takes_each_line_once_and_leaves_other_months_alone(spark, input_dir, output_dir):
     def archive(*reviews):
         return warehouse.archive_review_log(spark, write_feeds(input_dir, raw_reviews=reviews), output_dir)
