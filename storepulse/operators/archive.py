@@ -5,14 +5,29 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import or_zero
 from storepulse.functions.times import month_start
-from storepulse.operators.joins import lookup
+from storepulse.operators.joins import lookup, possibly_having_key_in
 from storepulse.scratch import materialize
 
 
 def not_yet_archived(log: DataFrame, archive: DataFrame) -> DataFrame:
-    """The rows of the log whose `line_no` the archive lacks. Only the numbers are shuffled to find them."""
-    missing = materialize(log.select("line_no").join(archive, "line_no", "left_anti"))
-    return lookup(log, missing, "line_no", "left_semi")
+    """The rows of the log whose `line_no` the archive lacks.
+
+    Both sides are reduced to one word per block of 64 lines, with a bit for each line. The missing lines then take so
+    little room that Spark can broadcast them and leave the log where it is. Where even they are too many, a filter of
+    bounded size keeps most blocks without a new line out of the shuffle.
+    """
+    line = F.col("line_no").cast("long")
+    # Rows without a number get a block that no number has, and never count as archived.
+    block = F.coalesce(F.shiftright(line, 6), F.lit(1 << 62)).alias("_block")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), or_zero(line.bitwiseAND(63)).cast("int"))
+    logged = log.groupBy(block).agg(F.bit_or(bit).alias("_logged"))
+    stored = archive.where(line.isNotNull()).groupBy(block).agg(F.bit_or(bit).alias("_stored"))
+    lacking = F.col("_logged").bitwiseAND(F.bitwise_not(or_zero("_stored")))
+    blocks = logged.join(stored, "_block", "left").select("_block", lacking.alias("_lacking"))
+    missing = materialize(blocks.where(F.col("_lacking") != 0))
+
+    near = possibly_having_key_in(log.select("*", block), missing.select("_block"))
+    return lookup(near, missing, "_block", "inner").where(F.col("_lacking").bitwiseAND(bit) != 0).select(log.columns)
 
 
 def describe_months(archive: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from storepulse import schemas
 from storepulse.jobs import equivalent_sql
 from storepulse.operators import checks, increments, star_schema
+from storepulse.operators.archive import not_yet_archived
 from storepulse.plans import warehouse
 from storepulse.sources import feeds
 from storepulse.sources.keyed_table import KeyedTable
 from tests.awkward_data import CRAWL_TIMES, awkward_feeds
 from tests.comparing import assert_rows, assert_same_table, rows_of, run_sql
-from tests.running import shuffled_bytes
+from tests.running import shuffled_bytes, shuffled_rows
 from tests.tables import feed_frame, frame, stored_report, write_feeds
 
 APP = {
@@ -249,6 +250,20 @@ def test_the_archive_takes_each_line_once_and_leaves_other_months_alone(spark, i
     assert march and files_of(202503) == march
 
 
+def test_archived_lines_are_not_shuffled_to_find_the_new_ones(spark, as_if_large, executed_plans):
+    log = spark.range(1, 64_001).selectExpr("id AS line_no", "string(id) AS content")
+    plans = executed_plans(lambda: not_yet_archived(log, log.where("line_no <= 63000")))
+    assert max(shuffled_rows(plans)) < 1100
+
+
+def test_new_lines_are_found_whatever_their_numbers(spark):
+    numbers = [-(2**63), -65, -64, -1, 0, 1, 62, 63, 64, 127, 2**32, 2**32 + 31, 2**63 - 2, 2**63 - 1]
+    log = frame(spark, "line_no bigint", [(number,) for number in [*numbers, None] * 2])
+    for stored, new in [(numbers[::2], numbers[1::2]), (numbers[1::2], numbers[::2])]:
+        archive = frame(spark, "line_no bigint", [(number,) for number in [*stored, 5, None]])
+        assert_rows(not_yet_archived(log, archive), [(number,) for number in [*new, None] * 2])
+
+
 def test_a_second_build_changes_nothing_and_a_later_one_adds_what_is_new(spark, tmp_path, output_dir):
     def build(folder):
         return dict(rows_of(warehouse.warehouse_build(spark, folder, output_dir), "model", "row_count"))
