@@ -1,13 +1,14 @@
 """Grouping apps into niches, sets of apps that the same users review, by label propagation.
 
 Users vote for niches, not for pairs of apps, so a pass costs a few rows per review however many apps a user has.
+Those rows hold only numbers: users and apps are numbered once, before the first pass.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.operators.dedupe import top_per_group
 from storepulse.operators.joins import lookup
+from storepulse.operators.ordering import number_rows
 from storepulse.scratch import materialize, materialize_measured, release
 
 PASSES = 6
@@ -20,34 +21,46 @@ def find_niches(reviewed: DataFrame, passes: int = PASSES) -> DataFrame:
     their other apps, and the app joins the niche whose votes most exceed chance. A changing third of the apps sits a
     pass out, or two apps would swap niches for ever.
     """
+    # Numbers follow the order of the ids, so they break ties as the ids would.
+    numbered = number_rows(reviewed.groupBy("app_id").agg(F.count("*").alias("users")), ["app_id"], "app")
     apps, total = materialize_measured(
-        reviewed.groupBy("app_id").agg(F.count("*").alias("users"), F.col("app_id").alias("niche")),
-        reviews=F.sum("users"),
+        numbered.withColumns({"niche": F.col("app"), "volume": F.col("users")}), reviews=F.sum("users")
     )
+    voters = materialize(_voters(reviewed, apps))
     for number in range(passes):
-        moves = _best_niches(reviewed, apps, total["reviews"] or 1)
-        moves = moves.where(F.pmod(F.xxhash64(F.lit(number), "app_id"), F.lit(3)) > 0)
-        moved = apps.join(moves, "app_id", "left").select("app_id", "users", F.coalesce("best", "niche").alias("niche"))
-        earlier, apps = apps, materialize(moved)
+        takes_part = F.pmod(F.xxhash64(F.lit(number), "app_id"), F.lit(3)) > 0
+        moves = _best_niches(voters, apps.withColumn("takes_part", takes_part), total["reviews"] or 1)
+        moved = apps.join(moves, "app", "left").select(
+            "app_id", "app", "users", F.coalesce("best", "niche").alias("niche")
+        )
+        volumes = moved.groupBy("niche").agg(F.sum("users").alias("volume"))
+        earlier, apps = apps, materialize(lookup(moved, volumes, "niche"))
         release(earlier)
-    return apps.drop("users")
-
-
-def _best_niches(reviewed: DataFrame, apps: DataFrame, reviews: int) -> DataFrame:
-    volumes = apps.groupBy("niche").agg(F.sum("users").alias("volume"))
-    placed = lookup(reviewed.select("userName", "app_id"), lookup(apps, volumes, "niche"), "app_id")
-    held = placed.groupBy("userName", "niche", "volume").count()
-    favourites = top_per_group(held, ["userName"], [F.desc("count"), "volume", "niche"], 2).groupBy("userName")
-    favourites = favourites.agg(
-        F.min_by("niche", "place").alias("first"),
-        F.max("count").alias("apps_in_first"),
-        F.max(F.when(F.col("place") == 2, F.col("niche"))).alias("second"),
+    release(voters)
+    names = apps.select(F.col("app").alias("niche"), F.col("app_id").alias("name"))
+    return lookup(apps, names, "niche").select("app_id", F.col("name").alias("niche"))
+
+
+def _voters(reviewed: DataFrame, apps: DataFrame) -> DataFrame:
+    """The rows as numbers (`user`, `app`), without users of a single app, who have no other app to vote by."""
+    numbered = lookup(reviewed, apps.select("app_id", "app"), "app_id", "inner")
+    users = numbered.groupBy("userName").agg(F.collect_list("app").alias("apps")).where(F.size("apps") > 1)
+    return users.withColumn("user", F.monotonically_increasing_id()).select("user", F.explode("apps").alias("app"))
+
+
+def _best_niches(voters: DataFrame, apps: DataFrame, reviews: int) -> DataFrame:
+    placed = lookup(voters, apps.drop("app_id"), "app").repartition("user")
+    held = placed.withColumn("held", F.count("*").over(Window.partitionBy("user", "niche")))
+    # With a user's apps sorted by favourite niche, each takes its vote from the first of the others.
+    by_favour = Window.partitionBy("user").orderBy(F.desc("held"), "volume", "niche")
+    is_first = F.row_number().over(by_favour) == 1
+    vote, volume = (
+        F.when(is_first, F.lead(name).over(by_favour)).otherwise(F.first(name).over(by_favour))
+        for name in ("niche", "volume")
     )
-    rests_on_this_app = (F.col("first") == F.col("niche")) & (F.col("apps_in_first") == 1)
-    vote = F.when(rests_on_this_app, F.col("second")).otherwise(F.col("first"))
-    votes = lookup(placed, favourites, "userName").groupBy("app_id", "users", "niche", vote.alias("vote")).count()
-
-    others_volume = F.col("volume") - F.when(F.col("vote") == F.col("niche"), F.col("users")).otherwise(0)
-    shortfall = F.col("users") / reviews * others_volume - F.col("count")
-    counted = lookup(votes, volumes.withColumnRenamed("niche", "vote"), "vote", "inner")
-    return counted.groupBy("app_id").agg(F.min_by("vote", F.struct(shortfall, "vote")).alias("best"))
+    cast = held.withColumns({"vote": vote, "vote_volume": volume}).where("takes_part")
+
+    others_volume = F.col("vote_volume") - F.when(F.col("vote") == F.col("niche"), F.col("users")).otherwise(0)
+    votes = cast.groupBy("app", "users", "vote", others_volume.alias("others_volume")).count()
+    shortfall = F.col("users") / reviews * F.col("others_volume") - F.col("count")
+    return votes.groupBy("app").agg(F.min_by("vote", F.struct(shortfall, "vote")).alias("best"))

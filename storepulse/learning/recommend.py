@@ -17,6 +17,8 @@ from storepulse.scratch import materialize
 SHRINKAGE = 20
 
 _NEUTRAL_STARS = 3
+_PAGE_LENGTH = 32
+_RATINGS_PER_TASK = 25_000
 
 
 def recommend(reviews: DataFrame, apps: DataFrame, count: int = 10) -> DataFrame:
@@ -27,9 +29,7 @@ def recommend(reviews: DataFrame, apps: DataFrame, count: int = 10) -> DataFrame
     niche, per review in that niche.
     """
     likings = materialize(user_likings(reviews))
-    found = candidates(likings, find_niches(likings), listed_app_ids(apps), count)
-    best_claims = found.groupBy("userName", "app_id").agg(F.max("strength").alias("strength"))
-    unseen = best_claims.join(likings, ["userName", "app_id"], "left_anti")
+    unseen = candidates(likings, find_niches(likings), listed_app_ids(apps), count)
     ranked = top_per_group(unseen, ["userName"], [F.desc("strength"), "app_id"], count)
     return ranked.select("userName", "place", "app_id", "strength")
 
@@ -42,24 +42,70 @@ def user_likings(reviews: DataFrame) -> DataFrame:
 
 
 def candidates(likings: DataFrame, niches: DataFrame, listed: DataFrame, count: int) -> DataFrame:
-    """Rows (`userName`, `app_id`, `strength`) among which each user's best `count` unseen apps are sure to be.
+    """Rows (`userName`, `app_id`, `strength`) of unseen apps, among which each user's best `count` are sure to be.
 
     Apps are ranked once per niche, and once for the whole store, whose niche is null. A user who has reviewed n apps
     of a list can find nothing better beyond its first `count` + n. As an app is in only one niche, that makes at most
-    2 * (`count` + 1) candidates per rating.
+    2 * (`count` + 1) candidates per rating. They travel to their user as pages of a list and become rows only there,
+    so sifting and ranking them needs no further shuffle.
     """
-    own_and_store = F.explode(F.array_distinct(F.array("niche", F.lit(None))))
-    placed = lookup(likings, niches, "app_id").withColumn("niche", own_and_store)
-    volumes = placed.groupBy(F.col("niche").alias("list")).agg(F.count("*").alias("volume"))
-    liked = likings.groupBy("app_id").agg(F.sum("liking").alias("liking")).join(niches, "app_id")
-    in_lists = listed.join(liked, "app_id", "left").withColumn("niche", own_and_store)
+    # Spark would size the tasks by what they read, and the far larger rows that they make would then spill.
+    tasks = max(likings.sparkSession.sparkContext.defaultParallelism, likings.count() // _RATINGS_PER_TASK)
+    placed = lookup(likings, niches, "app_id").select("userName", "niche").repartition(tasks, "userName")
+    interests = _in_niche_and_store(placed).groupBy("userName", "niche").agg((F.count("*") + count).alias("depth"))
+    starts = F.sequence(F.lit(0), F.col("depth") - 1, F.lit(_PAGE_LENGTH))
+    wanted = interests.withColumn("start", F.explode(starts)).select(
+        "userName", F.struct("niche", "start").alias("page"), (F.col("depth") - F.col("start")).alias("length")
+    )
+    worth_a_look = (F.slice(name, 1, F.col("length")).alias(name) for name in ("app_id", "strength"))
+    offered = _with_pages(wanted, _pages(likings, niches, listed), count, tasks).select("userName", *worth_a_look)
+
+    # A reviewed app comes along as a page without strengths, which marks it as seen.
+    seen = likings.select("userName", F.array("app_id").alias("app_id"))
+    gathered = offered.unionByName(seen, allowMissingColumns=True).repartition(tasks, "userName")
+    claims = gathered.select("userName", F.inline(F.arrays_zip("app_id", F.coalesce("strength", F.array()))))
+    best_claims = (
+        claims.toDF("userName", "app_id", "strength")
+        .groupBy("userName", "app_id")
+        .agg(F.max("strength").alias("strength"), F.bool_or(F.isnull("strength")).alias("is_seen"))
+    )
+    return best_claims.where(~F.col("is_seen")).drop("is_seen")
+
+
+def _in_niche_and_store(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("niche", F.explode(F.array_distinct(F.array("niche", F.lit(None)))))
+
+
+def _pages(likings: DataFrame, niches: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ranked lists by `page` (niche, start): the arrays `app_id` and `strength`, and the list's `volume`."""
+    totals = likings.groupBy("app_id").agg(F.sum("liking").alias("liking"), F.count("*").alias("users"))
+    liked = materialize(totals.join(niches, "app_id"))
+    volumes = _in_niche_and_store(liked).groupBy(F.col("niche").alias("list")).agg(F.sum("users").alias("volume"))
+    in_lists = _in_niche_and_store(listed.join(liked, "app_id", "left"))
     same_list = F.col("niche").eqNullSafe(F.col("list"))
     strength = or_zero(F.col("liking") / (F.col("volume") + SHRINKAGE))
-    rated = lookup(in_lists, volumes, same_list).select("niche", "app_id", strength.alias("strength"))
+    rated = lookup(in_lists, volumes, same_list).select("niche", "volume", "app_id", strength.alias("strength"))
     entries = number_rows(rated, ["niche", F.desc("strength"), "app_id"], "entry")
-    lists = entries.groupBy("niche").agg(F.min("entry"), F.max("entry")).toDF("list", "first", "last")
+    lists = entries.groupBy("niche").agg(F.min("entry")).toDF("list", "first")
 
-    interests = placed.groupBy("userName", "niche").agg(F.count("*").alias("seen"))
-    worth_a_look = F.sequence("first", F.least("last", F.col("first") + F.col("seen") + (count - 1)))
-    wanted = lookup(interests, lists, same_list, "inner").select("userName", F.explode(worth_a_look).alias("entry"))
-    return lookup(wanted, entries, "entry").select("userName", "app_id", "strength")
+    position = F.col("entry") - F.col("first")
+    page = F.struct("niche", (position - position % _PAGE_LENGTH).alias("start"))
+    in_order = F.sort_array(F.collect_list(F.struct("entry", "app_id", "strength")))
+    pages = lookup(entries, lists, same_list).groupBy(page.alias("page"), "volume").agg(in_order.alias("entries"))
+    return materialize(pages.select("page", "volume", "entries.app_id", "entries.strength"))
+
+
+def _with_pages(wanted: DataFrame, pages: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Join each row to its `page`. A page that more users may want than suit one task is copied to several.
+
+    Reading far down a list takes many ratings in it, so such pages are few: at most some dozens per task.
+    """
+    most_readers = F.col("volume") / F.greatest(F.col("page.start") - count + 1, F.lit(1))
+    pages = pages.withColumn("copies", F.greatest(F.ceil(most_readers / _RATINGS_PER_TASK), F.lit(1)))
+    popular = F.broadcast(pages.where(F.col("copies") > 1).select("page", "copies"))
+    own_copy = or_zero(F.pmod(F.xxhash64("userName"), "copies"))
+    # If the join had to cast its key, if only to allow nulls, it would shuffle the dealt rows again.
+    wanted = wanted.withColumn("page", F.col("page").cast(pages.schema["page"].dataType))
+    dealt = wanted.join(popular, "page", "left").withColumn("copy", own_copy).drop("copies")
+    copied = pages.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return dealt.repartition(tasks, "page", "copy").join(copied.hint("shuffle_hash"), ["page", "copy"])

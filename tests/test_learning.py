@@ -1,5 +1,6 @@
 """Models beat the obvious baseline on rows they have not seen, and behave on little or awkward data."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import product
@@ -16,6 +17,7 @@ from storepulse.operators.review_log import current_versions, dated, rated, sign
 from storepulse.plans import deliveries, predictions
 from storepulse.sources import feeds
 from tests.comparing import assert_rows, assert_same_table, rows_of
+from tests.running import final_plan, shuffled_bytes, shuffled_rows
 from tests.tables import feed_frame, frame, published, stored_report, write_feeds
 
 
@@ -189,6 +191,35 @@ def test_candidates_grow_in_line_with_the_ratings(spark, apps_per_user):
         assert recommend.candidates(likings, listed.withColumn("niche", niche), listed, 10).count() <= 2.4 * 20_000
 
 
+def test_the_passes_that_find_niches_shuffle_no_user_names(spark, as_if_large, executed_plans):
+    random = Random(0)
+    names = [random.randbytes(1000).hex() for _ in range(500)]
+    rows = [(name, f"app {app}") for name in names for app in random.sample(range(40), 2)]
+    reviewed = frame(spark, "userName string, app_id string", rows)
+    plans = executed_plans(lambda: niches.find_niches(reviewed, passes=3))
+    assert 0 < shuffled_bytes(plans) < 2.5 * sum(len(name) for name, _ in rows)
+
+
+def test_candidates_are_not_shuffled_one_by_one(spark, executed_plans):
+    log = [{"userName": f"user {number}", "app_id": f"app {number % 40}", "score": 5} for number in range(500)]
+    apps = feed_frame(spark, "raw_apps", [{"appId": f"app {number}"} for number in range(40)])
+    plans = executed_plans(lambda: recommend.recommend(feed_frame(spark, "raw_reviews", log), apps))
+    assert max(shuffled_rows(plans)) <= 3 * len(log)
+
+
+def test_candidates_reach_as_far_down_a_list_as_a_user_has_seen(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "_RATINGS_PER_TASK", 10)
+    apps = [f"app {number:03d}" for number in range(120)]
+    depths = [1, 22, 23, 32, 64, 115]
+    rows = [(str(depth), app, 1.0) for depth in depths for app in apps[:depth]]
+    likings = frame(spark, "userName string, app_id string, liking double", rows)
+    listed = frame(spark, "app_id string", [(app,) for app in apps])
+    found = recommend.candidates(likings, listed.withColumn("niche", F.lit("all in one")), listed, 10)
+    tasks = max(spark.sparkContext.defaultParallelism, len(rows) // 10)
+    assert_rows(found.drop("strength"), [(str(depth), app) for depth in depths for app in apps[depth : depth + 10]])
+    assert re.findall(r"Exchange hashpartitioning\(.*page.*, (\d+)\)", final_plan(found)) == [str(tasks)] * 2
+
+
 def test_recommendations_equal_scoring_every_app_for_every_user(spark):
     random = Random(0)
     log = [
