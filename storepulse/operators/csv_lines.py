reviews_csv_round_trip: check CSV lines while they are first stored

Symptom: Loading CSV files went over the same text seven times and kept two scratch copies of it.
Evidence: For 1,000,000 reviews the job read 8,096,244 rows in 30 stages and wrote 550 MB; quoting, single-line records and record widths each took a full pass of their own.
Fix: Quoting and width are noted per line in the first pass and summed up per block. Only headers and records of several lines are stored again, and fields are split as they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 563 -> 641 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 5.32 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 319 -> 218 MB; at 6 GB of input CPU 2690 -> 2389 s, shuffle 8.54 -> 8.54 GB, spill 0.61 -> 0.57 GB, read 54.03 -> 32.02 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 663 -> 550 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 5.29 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 319 -> 436 MB.

@@ -28,6 +28,12 @@ def raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
 
 
+def field_count(record: Column) -> Column:
+    """How many `raw_fields` a sound record has, found without splitting it."""
+    bare = F.when(record.contains('"'), F.regexp_replace(record, '"[^"]*+"', "")).otherwise(record)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
+
+
 def unquoted(field: Column) -> Column:
     """The text that one of the `raw_fields` stands for."""
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -2,19 +2,22 @@
 
 Spark's reader swallows everything after an unclosed quote, cuts off surplus fields, and needs a whole file in one
 task if fields can hold line breaks. Here files are read as lines, in blocks. A line begins inside a quoted field
-exactly if an odd number of quotes precede it, and that follows from one count per block.
+exactly if an odd number of quotes precede it, and that follows from one count per block. Each line is checked for
+both cases as it is stored, so a file is judged without reading its text again.
 """
 
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.folders import file_system
+from storepulse.functions.numbers import or_zero
 from storepulse.functions.text import is_blank
-from storepulse.operators.csv_lines import BROKEN_QUOTING, TOO_MANY_FIELDS, is_record, raw_fields, unquoted
+from storepulse.operators.columns import with_computed_once
+from storepulse.operators.csv_lines import BROKEN_QUOTING, TOO_MANY_FIELDS, field_count, is_record, raw_fields, unquoted
 from storepulse.operators.joins import lookup
 from storepulse.operators.ordering import running_total
 from storepulse.scratch import materialize, release
@@ -22,6 +25,8 @@ from storepulse.scratch import materialize, release
 MAX_HEADERS = 100
 
 _BLOCK = ["file_name", "block"]
+# A block's lines form two groups, of which one begins inside quoted fields. Only the earlier blocks tell which.
+_GROUP = [*_BLOCK, "odd_before"]
 
 
 class MalformedFileError(ValueError):
@@ -70,37 +75,31 @@ class CsvFiles(NamedTuple):
 
 def read_csv_files(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> CsvFiles:
     """Read and check all CSV files below `folder`, or just those at `paths`. Blank lines are skipped."""
-    counted = materialize(_count_quotes(scan_lines(spark, folder, paths)))
-    lines = _number_records(counted)
-    continues, goes_on = F.col("starts_quoted"), F.col("ends_quoted")
-    closed = F.concat_ws("", F.when(continues, '"'), "line", F.when(goes_on, '"'))
-    is_broken = F.bool_or(~is_record(closed)) | (F.count_if(continues) != F.count_if(goes_on))
-    quoting = materialize(lines.groupBy("file_name").agg(is_broken.alias("broken"), F.min("line_no").alias("first")))
-
-    lines = lookup(lines, quoting, "file_name")
+    counted = materialize(_check_lines(_count_quotes(scan_lines(spark, folder, paths))))
+    groups = materialize(_check_groups(counted))
+    lines = _number_records(counted, groups)
+
+    # Records of one line stay where they are. Only longer ones and those that may be a header are stored again.
+    is_whole = ~F.col("starts_quoted") & ~F.col("ends_quoted")
+    may_be_header = F.col("place") == F.col("first_filled")
+    single = lines.where(is_whole & ~may_be_header & ~F.col("blank"))
     # Of a file with broken quoting only the header is kept. One of its records could be the whole file.
-    single = lines.where(~continues & ~goes_on & (~F.col("broken") | (F.col("line_no") == F.col("first"))))
+    is_first = (F.col("block") == 0) & (F.col("place") == 1)
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))
-    joined = (
-        lines.where((continues | goes_on) & ~F.col("broken"))
+    joined = materialize(
+        lines.where(F.when(F.col("broken"), is_whole & may_be_header & is_first).otherwise(~is_whole | may_be_header))
         .groupBy("file_name", "line_no")
         .agg(F.array_join(in_order["line"], "\n").alias("line"))
     )
-    whole = single.select(*joined.columns).union(joined).where(~is_blank("line"))
-    records = materialize(whole.select("file_name", "line_no", raw_fields(F.col("line")).alias("fields")))
-    release(counted)
+    files = materialize(_describe_files(groups, joined))
+    release(groups)
 
-    shapes = records.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line"),
-        F.transform(F.min_by("fields", "line_no"), unquoted).alias("header"),
-        F.max(F.size("fields")).alias("widest"),
-    )
-    problem = F.when(F.col("broken"), BROKEN_QUOTING).when(F.col("widest") > F.size("header"), TOO_MANY_FIELDS)
-    files = materialize(quoting.join(shapes, "file_name", "left").withColumn("problem", problem))
-    sound = lookup(records, files.where(F.isnull("problem")), "file_name", "inner")
+    whole = single.select(*joined.columns).union(joined)
+    sound = lookup(whole, files.where(F.isnull("problem")), "file_name", "inner")
+    body = sound.where(F.col("line_no") > F.col("header_line"))
     return CsvFiles(
         files.select("file_name", "header", "problem"),
-        sound.where(F.col("line_no") > F.col("header_line")).select("line_no", "file_name", "header", "fields"),
+        with_computed_once(body, fields=raw_fields(F.col("line"))).select("line_no", "file_name", "header", "fields"),
     )
 
 
@@ -136,25 +135,79 @@ def _count_quotes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _number_records(counted: DataFrame) -> DataFrame:
-    """Give each line the `line_no` of its record, and say whether it `starts_quoted` and `ends_quoted`."""
-    flips = F.col("odd_before") != F.col("odd_after")
-    blocks = counted.groupBy(*_BLOCK).agg(
-        F.count_if(flips).alias("flips"), F.max("odd_starts").alias("odd_starts"), F.max("place").alias("place")
+def _text(ends_quoted: Column) -> Column:
+    """The `line` without a final carriage return, unless that is part of a field."""
+    line = F.col("line")
+    return F.when(line.endswith("\r") & ~ends_quoted, F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _check_lines(counted: DataFrame) -> DataFrame:
+    """Whether each line is `blank`, `can_begin` a record and `can_continue` one, and its `width` as a whole record."""
+    flips, has_quotes = F.col("odd_before") != F.col("odd_after"), F.col("line").contains('"')
+    beginning = F.concat_ws("", _text(flips), F.when(flips, '"'))
+    continuation = F.concat_ws("", F.lit('"'), _text(~flips), F.when(~flips, '"'))
+    # Only quotes and commas matter here, so the patterns get one letter for all the text between two of them.
+    outline = F.when(has_quotes, F.regexp_replace(beginning, '[^",]+', "x")).otherwise(beginning)
+    checks = {
+        "blank": is_blank("outline"),
+        "can_begin": ~has_quotes | is_record(F.col("outline")),
+        "can_continue": ~has_quotes | is_record(continuation),
+        "width": field_count(F.col("outline")),
+    }
+    return counted.withColumn("outline", outline).withColumns(checks).drop("outline")
+
+
+def _check_groups(counted: DataFrame) -> DataFrame:
+    """Per group of lines: whether it `starts_quoted`, its number of `lines` and the place of its `first_filled` one.
+
+    Each also says whether its file's quoting is `broken`, and how many fields the file's `widest_line` has.
+    """
+    groups = counted.groupBy(*_GROUP).agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("odd_before") != F.col("odd_after")).alias("flips"),
+        F.min(F.when(~F.col("blank"), F.col("place"))).alias("first_filled"),
+        F.bool_and("can_begin").alias("can_begin"),
+        F.bool_and("can_continue").alias("can_continue"),
+        F.max("width").alias("width"),
     )
-    flips_before = F.sum("flips").over(Window.partitionBy("file_name").orderBy("block")) - F.col("flips")
-    in_field = F.col("block_starts_quoted")
+    in_file = Window.partitionBy("file_name")
+    flips_before = F.sum("flips").over(in_file.orderBy("block").rangeBetween(Window.unboundedPreceding, -1))
+    starts_quoted = F.col("starts_quoted")
+    is_sound = F.when(starts_quoted, F.col("can_continue")).otherwise(F.col("can_begin"))
+    return groups.withColumn("starts_quoted", F.col("odd_before") != (or_zero(flips_before) % 2 == 1)).select(
+        *_GROUP,
+        "starts_quoted",
+        "lines",
+        "first_filled",
+        (F.bool_or(~is_sound).over(in_file) | (F.sum("flips").over(in_file) % 2 == 1)).alias("broken"),
+        F.max(F.when(~starts_quoted, F.col("width"))).over(in_file).alias("widest_line"),
+    )
+
+
+def _number_records(counted: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give each line the `line_no` of its record and what is known of its group, and say whether it `ends_quoted`."""
+    starts_quoted = F.col("starts_quoted")
+    records = F.when(starts_quoted, 0).otherwise(F.col("lines"))
+    # The group that begins no record comes first, so that both groups count only the earlier blocks.
+    groups = running_total(groups, [*_BLOCK, starts_quoted.desc()], records, "sum")
+    groups = groups.select(*_GROUP, starts_quoted, "first_filled", "broken", (F.col("sum") - records).alias("before"))
+
+    in_field = F.col("odd_before") != starts_quoted
     records_begun = F.when(in_field, F.col("odd_starts")).otherwise(F.col("place") - F.col("odd_starts"))
-    blocks = blocks.withColumn("block_starts_quoted", flips_before % 2 == 1)
-    blocks = running_total(blocks, _BLOCK, records_begun, "sum")
-    blocks = blocks.select(*_BLOCK, in_field, (F.col("sum") - records_begun).alias("records_before"))
-
-    line, ends_quoted = F.col("line"), F.col("odd_after") != in_field
-    return lookup(counted, blocks, _BLOCK, "inner").select(
-        *_BLOCK,
-        "place",
-        (F.col("records_before") + records_begun).alias("line_no"),
-        (F.col("odd_before") != in_field).alias("starts_quoted"),
-        ends_quoted.alias("ends_quoted"),
-        F.when(line.endswith("\r") & ~ends_quoted, F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+    ends_quoted = F.col("odd_after") != in_field
+    return lookup(counted, groups, _GROUP, "inner").withColumns(
+        {"line_no": F.col("before") + records_begun, "ends_quoted": ends_quoted, "line": _text(ends_quoted)}
+    )
+
+
+def _describe_files(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """Each file's `header`, `header_line` and `problem`. `joined` holds all headers and records of several lines."""
+    shapes = joined.groupBy("file_name").agg(
+        F.min("line_no").alias("header_line"),
+        F.transform(raw_fields(F.min_by("line", "line_no")), unquoted).alias("header"),
+        F.max(field_count(F.col("line"))).alias("widest_joined"),
     )
+    is_too_wide = F.greatest("widest_line", "widest_joined") > F.size("header")
+    problem = F.when(F.col("broken"), BROKEN_QUOTING).when(is_too_wide, TOO_MANY_FIELDS)
+    files = groups.where((F.col("block") == 0) & ~F.col("odd_before")).join(shapes, "file_name", "left")
+    return files.select("file_name", "header", "header_line", problem.alias("problem"))

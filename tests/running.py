@@ -25,6 +25,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(plans: Iterable[str], source: str = "") -> list[int]:
+    """The number of rows in each file scan of the `executed_plans` whose description holds `source`."""
+    scans = [node for plan in plans for node in plan.splitlines() if "<b>Scan " in node and source in node]
+    return [int(rows.replace(",", "")) for rows in re.findall(r"number of output rows: ([\d,]+)", "".join(scans))]
+
+
 def shuffled_rows(plans: Iterable[str]) -> list[int]:
     """The number of rows in each shuffle of the `executed_plans`."""
     return [int(rows.replace(",", "")) for rows in re.findall(r"shuffle records written: ([\d,]+)", "".join(plans))]

@@ -14,6 +14,7 @@ from storepulse.sources.jsonl import read_jsonl, write_jsonl
 from storepulse.sources.lines import read_lines
 from storepulse.sources.output import Output
 from tests.comparing import assert_rows, assert_same_table, rows_of
+from tests.running import scanned_rows
 from tests.tables import csv_records, frame, stored_text, write_file
 
 
@@ -115,6 +116,47 @@ def test_one_csv_file_with_line_breaks_in_fields_is_read_in_blocks(spark, input_
     assert_rows(records, [(number + 2, str(number), text.replace('""', '"')) for number, text in enumerate(texts)])
 
 
+def test_csv_text_is_read_once_and_its_stored_lines_three_times(spark, input_dir, executed_plans):
+    write_file(input_dir, "a.csv", 'id,text\n0,"two\nlines"\n' + "1,one line\n" * 997)
+    plans = executed_plans(lambda: read_csv(spark, input_dir))
+    assert scanned_rows(plans, "Scan text") == [1000]
+    assert sum(scanned_rows(plans, "Scan parquet")) < 3100
+
+
+@pytest.mark.parametrize("block_bytes", ["5", "1m"])
+def test_odd_csv_files_read_the_same_wherever_their_blocks_end(spark, input_dir, use_settings, block_bytes):
+    use_settings({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": "8"})
+    texts = {
+        "1 blank": "\n \r\n",
+        "2 empty": "",
+        "3 late header": '\n\n\n\n\n\n\nid,name\n,\n7,""\n7,""\n \n8,"a\nb,c,d,""e""\n\nf"\r\n9',
+        "4 split header": '"i\nd",name\n1,a\n',
+        "5 unclosed header": '"id,name\n1,a\n',
+        "6 broken after a blank": '\nid,name\n1,a"b"\n',
+        "7 broken inside a field": 'id,name\n1,"a\n"b"\nc"\n',
+        "8 long last line": 'id,name\n1,a\n2,"b,c",',
+    }
+    for name, text in texts.items():
+        write_file(input_dir, name, text)
+    found = read_csv_files(spark, input_dir)
+    assert_rows(
+        found.files,
+        [
+            ("1 blank", None, None),
+            ("3 late header", ["id", "name"], None),
+            ("4 split header", ["i\nd", "name"], None),
+            ("5 unclosed header", None, "broken_quoting"),
+            ("6 broken after a blank", None, "broken_quoting"),
+            ("7 broken inside a field", ["id", "name"], "broken_quoting"),
+            ("8 long last line", ["id", "name"], "too_many_fields"),
+        ],
+    )
+    assert_rows(
+        found.table(["id", "name"], ["line_no"]),
+        [(11, None, None), (12, "7", ""), (13, "7", ""), (15, "8", 'a\nb,c,d,"e"\n\nf'), (16, "9", None)],
+    )
+
+
 def read_csv_tolerant(spark, path, columns):
     split = csv_lines.split_lines(read_csv_lines(spark, path, columns), columns)
     return csv_lines.accepted(split), csv_lines.rejected(split)
