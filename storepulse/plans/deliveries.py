@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schemas
+from storepulse.functions.text import null_if_token
 from storepulse.operators import catalog, csv_lines, metrics, sentiment, strict
 from storepulse.operators.columns import present
 from storepulse.operators.dedupe import keep_first
@@ -176,7 +177,8 @@ def load_review_csv_folder(spark: SparkSession, input_dir: str, output_dir: str
     output, job = Output(spark, output_dir), "load_review_csv_folder"
     folder = feeds.REVIEW_DELIVERY.file_folder(spark, input_dir)
     found = csv_files.read_csv_files(spark, folder)
-    parts = [found.table(header, ["file_name"]) for header in found.headers() or [schemas.REVIEW_COLUMNS]]
+    layouts = found.layouts(strict.DRIFTED_NAMES) or [[schemas.REVIEW_COLUMNS]]
+    parts = [found.table(header, ["file_name"], alike) for header, *alike in layouts]
     graded, counts = _grade(strict.standardize_all(parts))
     clean = strict.accepted_rows(graded).select("file_name", *schemas.REVIEW_COLUMNS)
     output.replace(f"{job}/quarantine", lambda path: csv_files.copy_files(spark, folder, found.malformed(), path))
@@ -184,11 +186,12 @@ def load_review_csv_folder(spark: SparkSession, input_dir: str, output_dir: str
     for file in _publish(output, job, tables, **counts)["rejected_files"].toLocalIterator():
         log.error("Rejected the malformed CSV file %s: %s", file.file_name, file.problem)
 
-    loaded = graded.groupBy("file_name").agg(F.count("*").alias("loaded"))
-    kept = clean.groupBy("file_name").agg(
-        F.count("*").alias("kept"),
-        F.sum(F.length("content")).alias("content_chars"),
-        F.avg("score").alias("avg_rating"),
+    is_kept = F.col("outcome") == strict.ACCEPTED
+    totals = graded.groupBy("file_name").agg(
+        F.count("*").alias("loaded"),
+        F.count_if(is_kept).alias("kept"),
+        F.sum(F.when(is_kept, F.length(null_if_token("content")))).alias("content_chars"),
+        F.avg(F.when(is_kept, F.col("parsed_score"))).alias("avg_rating"),
     )
     is_drifted = F.arrays_overlap("header", F.lit(list(strict.DRIFTED_NAMES)))
     files = found.files.select(
@@ -196,8 +199,7 @@ def load_review_csv_folder(spark: SparkSession, input_dir: str, output_dir: str
         F.when(is_drifted, "drifted").otherwise("usual").alias("header"),
         F.isnotnull("problem").alias("rejected"),
     )
-    summary = files.join(loaded, "file_name", "left").join(kept, "file_name", "left")
-    return summary.fillna(0, ["loaded", "kept", "content_chars"])
+    return files.join(totals, "file_name", "left").fillna(0, ["loaded", "kept", "content_chars"])
 
 
 def refresh_all_deliveries(

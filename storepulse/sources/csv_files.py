@@ -7,7 +7,8 @@ both cases as it is stored, so a file is judged without reading its text again.
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,7 @@ from storepulse.scratch import materialize, release
 
 MAX_HEADERS = 100
 
+_FEW_FILES = 10_000
 _BLOCK = ["file_name", "block"]
 # A block's lines form two groups, of which one begins inside quoted fields. Only the earlier blocks tell which.
 _GROUP = [*_BLOCK, "odd_before"]
@@ -60,17 +62,28 @@ class CsvFiles(NamedTuple):
             raise MalformedFileError(f"The files have over {MAX_HEADERS} different headers; do they have any?")
         return sorted(row.header for row in found)
 
-    def table(self, header: Sequence[str], origin: Sequence[str] = ()) -> DataFrame:
+    def layouts(self, new_names: Mapping[str, str]) -> list[list[list[str]]]:
+        """The `headers` in groups that have the same columns in the same order once `new_names` are applied."""
+        groups = defaultdict(list)
+        for header in self.headers():
+            groups[tuple(new_names.get(name, name) for name in header)].append(header)
+        return list(groups.values())
+
+    def table(
+        self, header: Sequence[str], origin: Sequence[str] = (), alike: Sequence[Sequence[str]] = ()
+    ) -> DataFrame:
         """The records under one header as text columns, after the `origin` columns `line_no` or `file_name`.
 
-        An empty field is null unless it is quoted, and so are the fields that a short record lacks.
+        An empty field is null unless it is quoted, and so are the fields that a short record lacks. The headers
+        `alike` are other names for the same columns; their records are taken in the same scan.
         """
         values = (
             unquoted(F.nullif(F.get("fields", place), F.lit(""))).alias(name)
             for place, name in enumerate(header)
             if name not in origin
         )
-        return self.records.where(F.col("header") == F.lit(list(header))).select(*origin, *values)
+        is_wanted = F.col("header").isin([F.lit(list(names)) for names in (header, *alike)])
+        return self.records.where(is_wanted).select(*origin, *values)
 
 
 def read_csv_files(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> CsvFiles:
@@ -103,15 +116,24 @@ def read_csv_files(spark: SparkSession, folder: str, paths: Sequence[str] | None
     )
 
 
-def scan_lines(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> DataFrame:
-    """Each `line` up to its line feed, with its `file_name` within `folder`. `block` and `place` order them."""
+def scan_lines(
+    spark: SparkSession, folder: str, paths: Sequence[str] | None = None, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Each `line` up to its line feed, with its `file_name` within `folder`. `block` and `place` order them.
+
+    If `names` are given, files with another `file_name` are not opened.
+    """
     system, location = file_system(spark, folder)
     depth = len(re.split("/+", system.makeQualified(location).toString()))
     parts = F.split("_metadata.file_path", "/+")
     below = F.slice(parts, F.least(F.lit(depth + 1), F.size(parts)), F.size(parts))
+    file_name = F.url_decode(F.replace(F.array_join(below, "/"), F.lit("+"), F.lit("%2B")))
     patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths or [folder]]
-    return spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).select(
-        F.url_decode(F.replace(F.array_join(below, "/"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+    text = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
+    if names is not None:
+        text = text.where(file_name.isin(list(names)))
+    return text.select(
+        file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
@@ -119,9 +141,16 @@ def scan_lines(spark: SparkSession, folder: str, paths: Sequence[str] | None = N
 
 
 def copy_files(spark: SparkSession, folder: str, files: DataFrame, target: str) -> None:
-    """Copy the files that `file_name` names, line for line, into one folder `file_name=...` each under `target`."""
-    lines = lookup(scan_lines(spark, folder), files, "file_name", "left_semi").orderBy(*_BLOCK, "place")
-    lines.select("file_name", "line").write.partitionBy("file_name").text(target)
+    """Copy the files that `file_name` names, line for line, into one folder `file_name=...` each under `target`.
+
+    The other files are skipped unread, unless the names are too many to list in a filter.
+    """
+    names = [file.file_name for file in files.take(_FEW_FILES + 1)]
+    if len(names) <= _FEW_FILES:
+        lines = scan_lines(spark, folder, names=names)
+    else:
+        lines = lookup(scan_lines(spark, folder), files, "file_name", "left_semi")
+    lines.orderBy(*_BLOCK, "place").select("file_name", "line").write.partitionBy("file_name").text(target)
 
 
 def _count_quotes(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from storepulse.sources import feeds
 from storepulse.sources.csv_files import MalformedFileError
 from storepulse.sources.output import MissingTableError
 from tests.comparing import assert_rows, assert_same_table, rows_of
+from tests.running import scanned_rows
 from tests.tables import frame, published, stored_csv, stored_report, stored_text, write_feeds, write_file
 
 HEADER = "app_id,app_name,reviewId,userName,score,content,thumbsUpCount,at\n"
@@ -162,6 +163,38 @@ def test_a_folder_load_quarantines_malformed_files_and_takes_the_rest(spark, inp
     assert "3.csv: too_many_fields" in caplog.text
 
 
+def test_a_folder_load_rereads_sound_files_neither_per_header_nor_for_the_quarantine(spark, input_dir, executed_plans):
+    texts = {"1.csv": HEADER + DRIFTED_ROWS * 250, "2.csv": DRIFTED_BATCH + DRIFTED_ROWS * 249, "3.csv": f'{HEADER}"'}
+    for name, text in texts.items():
+        write_file(input_dir, f"review_batches/{name}", text)
+    plans = executed_plans(lambda: deliveries.load_review_csv_folder(spark, input_dir))
+    assert sum(scanned_rows(plans, "Scan text")) < 1010
+    assert sum(rows >= 1000 for rows in scanned_rows(plans, "Scan parquet")) == 5
+
+
+def test_a_folder_load_accounts_for_nulls_copies_and_reordered_columns(spark, input_dir, output_dir):
+    texts = {
+        "copies.csv": DRIFTED_BATCH + DRIFTED_ROWS,
+        "header only.csv": HEADER,
+        "invalid.csv": f"{HEADER},,,,,,,\na1\n",
+        "nulls.csv": f"{HEADER},,,,4,NULL,,2025/02/05 08:00\n,,,,1,,,2025/02/05 08:00\n,,,,5,Bad time,,\n",
+        "reordered.csv": HEADER.replace("score,content", "content,rating") + "a1,,r1,,Fine,3,,2025/02/05 08:00\n",
+    }
+    for name, text in texts.items():
+        write_file(input_dir, f"review_batches/{name}", text)
+    assert_rows(
+        deliveries.load_review_csv_folder(spark, input_dir, output_dir),
+        [
+            ("copies.csv", "drifted", False, 4, 4, 34, 3.5),
+            ("header only.csv", "usual", False, 0, 0, 0, None),
+            ("invalid.csv", "usual", False, 2, 0, 0, None),
+            ("nulls.csv", "usual", False, 3, 2, 0, 2.5),
+            ("reordered.csv", "drifted", False, 1, 1, 4, 3.0),
+        ],
+    )
+    assert not list(published(output_dir, "load_review_csv_folder/quarantine").glob("file_name=*"))
+
+
 def test_a_catalog_update_resolves_creates_and_leaves_orphans(spark, input_dir):
     write_feeds(
         input_dir,

@@ -2,14 +2,16 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 from random import Random
+from urllib.parse import unquote
 
 import pytest
 
 from storepulse.operators import csv_lines, json_lines
 from storepulse.sources import feeds, versions
 from storepulse.sources.csv import read_csv, read_csv_lines, read_written_csv, write_csv
-from storepulse.sources.csv_files import MalformedFileError, read_csv_files
+from storepulse.sources.csv_files import MalformedFileError, copy_files, read_csv_files
 from storepulse.sources.jsonl import read_jsonl, write_jsonl
 from storepulse.sources.lines import read_lines
 from storepulse.sources.output import Output
@@ -157,6 +159,17 @@ def test_odd_csv_files_read_the_same_wherever_their_blocks_end(spark, input_dir,
     )
 
 
+@pytest.mark.parametrize("further_names", [0, 10_000])
+def test_just_the_named_files_are_copied_however_many_are_named(spark, input_dir, output_dir, further_names):
+    texts = {"a+b %41.csv": '2\r\n\n"1\n', "older/[é]*.csv": "3\n3\n"}
+    for name, text in {**texts, "other.csv": "4\n"}.items():
+        write_file(input_dir, name, text)
+    files = frame(spark, "file_name string", [(name,) for name in texts])
+    copy_files(spark, input_dir, files.union(spark.range(further_names).selectExpr("string(id)")), output_dir)
+    copies = {unquote(folder.name): stored_text(folder) for folder in Path(output_dir).glob("file_name=*")}
+    assert copies == {f"file_name={name}": text for name, text in texts.items()}
+
+
 def read_csv_tolerant(spark, path, columns):
     split = csv_lines.split_lines(read_csv_lines(spark, path, columns), columns)
     return csv_lines.accepted(split), csv_lines.rejected(split)
