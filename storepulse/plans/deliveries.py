@@ -4,6 +4,7 @@ Every job is a full refresh of its own tables, which lie under the job's name in
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from storepulse.sources.output import Output, log
 
 CLEAN_BATCH = "refresh_review_batch/clean_reviews"
 
+# The working copy of a graded delivery, and how many of its rows have each outcome.
+_Graded = tuple[DataFrame, dict[str, int]]
+
 
 def _review_delivery(spark: SparkSession, input_dir: str) -> DataFrame:
     return strict.standardize_all(feeds.REVIEW_DELIVERY.read_by_header(spark, input_dir))
@@ -39,9 +43,11 @@ def _catalog_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return csv_lines.split_lines(feeds.CATALOG_UPDATE.read(spark, input_dir), schemas.CATALOG_COLUMNS)
 
 
-def _grade(delivery: DataFrame, extra_time_formats: Sequence[str] = ()) -> tuple[DataFrame, dict]:
+def _grade(delivery: DataFrame, extra_time_formats: Sequence[str] = ()) -> _Graded:
     """Parse and validate a delivery once, for all the tables made from it, and count the outcomes."""
-    return materialize_measured(strict.grade(delivery, extra_time_formats), **strict.outcome_counts())
+    # The tables use only the parsed score and time.
+    graded = strict.grade(delivery, extra_time_formats).drop("score", "at")
+    return materialize_measured(graded, **strict.outcome_counts())
 
 
 def _review_tables(graded: DataFrame) -> dict[str, DataFrame]:
@@ -73,14 +79,23 @@ def _publish(
     return stored
 
 
-def refresh_review_batch(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_review_batch(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, shared: _Graded | None = None
+) -> DataFrame:
     """Refresh the clean reviews and their KPIs from a new delivery, and list the apps it does not know.
 
     Copies are removed before rows are validated, so an invalid first copy also costs a valid second one.
     Reviews of unknown apps are kept; without a catalog in the input folder they are not looked for.
+
+    `refresh_all_deliveries` passes the delivery, already graded, as `shared`.
     """
-    delivery = _review_delivery(spark, input_dir)
-    loaded, (graded, counts) = together(spark, delivery.count, lambda: _grade(strict.first_copies(delivery)))
+    if shared:
+        delivery, outcomes = shared
+        loaded = sum(outcomes.values())
+        graded, counts = materialize_measured(strict.first_copies(delivery), **strict.outcome_counts())
+    else:
+        delivery = _review_delivery(spark, input_dir)
+        loaded, (graded, counts) = together(spark, delivery.count, lambda: _grade(strict.first_copies(delivery)))
     tables = _review_tables(graded)
     if feeds.APPS.exists(spark, input_dir):
         tables["orphan_app_ids"] = catalog.orphan_app_ids(graded, feeds.APPS.read(spark, input_dir))
@@ -104,12 +119,16 @@ def refresh_drifted_batch(
     return stored["clean_reviews"]
 
 
-def refresh_dirty_batch(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_dirty_batch(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, shared: _Graded | None = None
+) -> DataFrame:
     """Clean a dirty delivery, copies and all, and publish per-app KPIs that its bad rows cannot reach.
 
     A delivery without one valid row leaves the earlier KPIs in place.
+
+    `refresh_all_deliveries` passes the delivery, already graded, as `shared`. This job uses it last and frees it.
     """
-    graded, counts = _grade(_review_delivery(spark, input_dir))
+    graded, counts = shared or _grade(_review_delivery(spark, input_dir))
     tables = _review_tables(graded)
     to_publish = tables if counts["kept"] else {"clean_reviews": tables["clean_reviews"]}
     figures = {"rows_loaded": sum(counts.values()), **counts}
@@ -210,10 +229,12 @@ def refresh_all_deliveries(
     With `start_at`, the jobs before the one named are not run again: their stored tables and reports count.
     """
     output = Output(spark, output_dir)
+    # Two jobs take the same delivery. It is read and graded when the first of them runs, if either does.
+    graded = cache(lambda: _grade(_review_delivery(spark, input_dir)))
     jobs = {
-        "refresh_review_batch": lambda: refresh_review_batch(spark, input_dir, output.folder),
+        "refresh_review_batch": lambda: refresh_review_batch(spark, input_dir, output.folder, shared=graded()),
         "refresh_drifted_batch": lambda: refresh_drifted_batch(spark, input_dir, output.folder),
-        "refresh_dirty_batch": lambda: refresh_dirty_batch(spark, input_dir, output.folder),
+        "refresh_dirty_batch": lambda: refresh_dirty_batch(spark, input_dir, output.folder, shared=graded()),
         "refresh_catalog": lambda: refresh_catalog(spark, input_dir, output.folder),
         "sentiment_report": lambda: sentiment_report(spark, input_dir, output.folder, refresh=False),
     }

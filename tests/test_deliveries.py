@@ -121,6 +121,25 @@ def test_a_resumed_run_uses_what_earlier_jobs_stored(spark, refreshed, input_dir
     assert_rows(deliveries.refresh_all_deliveries(spark, input_dir, refreshed, start_at="refresh_catalog"), ALL_COUNTS)
 
 
+@pytest.mark.parametrize("start_at", [None, "refresh_dirty_batch"])
+def test_all_jobs_share_one_scan_of_the_delivery_and_write_what_each_would_alone(
+    spark, awkward_dir, output_dir, executed_plans, use_settings, start_at
+):
+    use_settings({"spark.sql.maxMetadataStringLength": "10000"})
+
+    def written(job):
+        report = stored_report(output_dir, job)
+        return report, [sorted(stored_csv(output_dir, f"{job}/{table}"), key=str) for table in report["tables"]]
+
+    jobs = ["refresh_review_batch", "refresh_drifted_batch", "refresh_dirty_batch"]
+    for job in jobs:
+        getattr(deliveries, job)(spark, awkward_dir, output_dir)
+    alone = [written(job) for job in jobs]
+    plans = executed_plans(lambda: deliveries.refresh_all_deliveries(spark, awkward_dir, output_dir, start_at))
+    assert [written(job) for job in jobs] == alone
+    assert len(scanned_rows(plans, "review_batches.parquet")) == 1
+
+
 def test_the_sentiment_report_stops_without_clean_reviews(spark, delivered, output_dir):
     with pytest.raises(MissingTableError, match="refresh_review_batch/clean_reviews"):
         deliveries.sentiment_report(spark, delivered, output_dir, refresh=False)
